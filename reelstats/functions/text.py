@@ -29,6 +29,12 @@ def han_pairs(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?=(\p{IsHan}\p{IsHan}))"), 1)
 
 
+def text_units(text: Column | str) -> Column:
+    """Units that recur across texts in any script: terms, but character pairs within Han runs."""
+    spaced = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}&&\P{IsHan}]+"), 0)
+    return F.concat(spaced, han_pairs(text))
+
+
 def strip(text: Column) -> Column:
     """The text without white space of any script at either end."""
     return F.regexp_replace(text, rf"\A[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z", "")

@@ -49,6 +49,7 @@ def stack_analyses(results: Mapping[str, DataFrame]) -> DataFrame:
         rows.withColumnsRenamed(shared_names).withColumn("result_name", F.lit(name))
         for name, rows in {**results, "genre_stats": genres, "year_trend": years}.items()
     )
+    place = F.col("place").cast("int")
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(
-        "result_name", "genre", "place", *MAIN_COLUMNS[1:], "movie_count", "avg_rating"
+        "result_name", "genre", place, *MAIN_COLUMNS[1:], "movie_count", "avg_rating"
     )

@@ -114,14 +114,14 @@ def _effects_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
     nodes = stage(links.groupBy("node").agg(*_totals()))
     weight = F.col("row_count") + penalty
     shares = lookup(links, nodes.select("node", weight.alias("weight")), ["node"]).select(
-        "node", "source", (F.col("row_count") / F.col("weight")).alias("share")
+        "node", "source", (-F.col("row_count") / F.col("weight")).alias("share")
     )
     # The largest row sum of the two steps from years to directors and back bounds the eigenvalues.
     passed_on = nodes.select(F.col("node").alias("source"), (1 - penalty / weight).alias("kept"))
     two_steps = (
         lookup(shares.where(F.col("node.factor") == "year"), passed_on, ["source"])
         .groupBy("node")
-        .agg(F.sum(F.col("share") * F.col("kept")).alias("row_sum"))
+        .agg(F.sum(F.abs("share") * F.col("kept")).alias("row_sum"))
     )
     contraction = sqrt(two_steps.agg(F.max("row_sum")).first()[0] or 0.0)
     constants = nodes.select("node", (F.col("surplus") / weight).alias("constant"))

@@ -1,5 +1,29 @@
 """Ready-made queries over a folder of tables.
 
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame. The ``*_sql`` module
-beside each plan module states the same results in DuckDB SQL, and the tests compare the two.
+Every public function of a plan module takes ``(spark, data_dir)`` and returns a DataFrame. The
+``*_sql`` module beside it states the same results in DuckDB SQL, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all plan modules, by name."""
+    modules = (
+        importlib.import_module(f"{__name__}.{found.name}")
+        for found in pkgutil.iter_modules(__path__)
+        if not found.name.endswith("_sql")
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import terms, words
+from reelstats.operators import similarity, sketches, terms, words
 from reelstats.operators.cleaning import rated
 from reelstats.sources.tables import MOVIES, STOP_WORDS
 from reelstats.workspace import spread
@@ -49,3 +49,14 @@ def terms_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms most typical of each decade."""
     movies = _summaries(spark, data_dir, "year")
     return terms.terms_by_decade(movies, STOP_WORDS.read(spark, data_dir))
+
+
+def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that make up at least a thousandth of all summaries, with estimated counts."""
+    return sketches.approx_frequent_words(_summaries(spark, data_dir))
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five films with the most similar plot, for every film."""
+    movies = _summaries(spark, data_dir, "movie_id")
+    return similarity.similar_movies(movies, STOP_WORDS.read(spark, data_dir))
