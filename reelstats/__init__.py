@@ -1 +1,8 @@
 """Spark jobs that load, clean and analyse a rated film catalogue and its visit log."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with them, so executors need not install this.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

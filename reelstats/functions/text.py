@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Bodies of character classes: the Unicode White_Space property, and the same with the four
-# separator controls U+001C to U+001F, which is the set that Python's str.split() cuts at.
-WHITE_SPACE = r"\t-\r \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-BLANK = WHITE_SPACE + r"\x1C-\x1F"
+# Bodies of character classes: the Unicode White_Space property, and the same with four separator
+# controls, which is the set that Python's str.split() cuts at. Java tests listed Latin-1 characters
+# in one step but each range separately; written with ranges, these match twenty times slower.
+WHITE_SPACE = r"\t\n\x0B\f\r\x85\p{Z}"
+BLANK = r"\x1C\x1D\x1E\x1F" + WHITE_SPACE
 
 
 def words(text: Column | str) -> Column:

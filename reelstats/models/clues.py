@@ -1,11 +1,12 @@
 """What the predicting models know about a film, and which rows they may learn from.
 
 Every column is turned into discrete *clues*: a word of the summary, a director, a band of votes.
-The models are tables of statistics per clue, built by aggregation and applied by a join, so they
-need no bound on the vocabulary or on the number of directors.
+The models are tables of statistics per clue, built by aggregation and applied by a join. Most
+clues are hashed into a fixed number of slots, so their table has a known size and is broadcast.
+Directors are too many for that, but a film has few, so theirs is joined by a shuffle.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +15,16 @@ from pyspark.sql import functions as F
 from reelstats.functions.columns import without_nan
 from reelstats.functions.lists import distinct_pieces
 from reelstats.functions.text import text_units
+from reelstats.operators.joins import lookup
 from reelstats.workspace import stage
 
 # Rows whose id is a multiple of this are kept out of training, to measure accuracy on.
 HELD_OUT_EVERY = 5
 
+_MAX_KINDS = 8
+# With at most 160,000 slots in all, this bounds a broadcast model to about 50 MB.
+_MAX_BROADCAST_STATISTICS = 64
+
 
 @dataclass(frozen=True)
 class ClueKind:
@@ -30,8 +36,19 @@ class ClueKind:
 
     column: str
     prior_rows: float
+    slots: int | None
     extract: Callable[[Column], Column]
 
+    def clues(self, number: int) -> Column:
+        """The row's distinct clues as integers whose low bits hold this kind's ``number``."""
+
+        def encode(value: Column) -> Column:
+            slot = F.pmod(F.xxhash64(value), F.lit(self.slots or 2**60))
+            return slot * _MAX_KINDS + number
+
+        encoded = F.transform(self.extract(F.col(self.column)), encode)
+        return F.coalesce(F.array_distinct(encoded), F.array())
+
 
 def _names(packed: Column) -> Column:
     return distinct_pieces(F.lower(F.replace(packed, F.lit(" "))))
@@ -46,20 +63,20 @@ def _vote_band(votes: Column) -> Column:
 
 
 CLUE_KINDS = (
-    ClueKind("summary", 40, lambda text: F.array_distinct(text_units(text))),
-    ClueKind("directors", 2, _names),
-    ClueKind("genres", 10, _names),
-    ClueKind("countries", 10, _names),
-    ClueKind("year", 10, _band(5)),
-    ClueKind("rating_score", 10, _band(1)),
-    ClueKind("rating_count", 5, _vote_band),
-    ClueKind("runtime_minutes", 10, _band(15)),
+    ClueKind("summary", prior_rows=40, slots=2**17, extract=text_units),
+    ClueKind("directors", prior_rows=2, slots=None, extract=_names),
+    ClueKind("genres", prior_rows=10, slots=2**12, extract=_names),
+    ClueKind("countries", prior_rows=10, slots=2**12, extract=_names),
+    ClueKind("year", prior_rows=10, slots=2**12, extract=_band(5)),
+    ClueKind("rating_score", prior_rows=10, slots=2**12, extract=_band(1)),
+    ClueKind("rating_count", prior_rows=5, slots=2**12, extract=_vote_band),
+    ClueKind("runtime_minutes", prior_rows=10, slots=2**12, extract=_band(15)),
 )
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Catalogue rows as ``row_id, movie_id, known, is_training, clues``, stored for several passes."""
+    """Catalogue rows with ``row_id, movie_id, known, is_training`` and their clues, stored once."""
 
     rows: DataFrame
     kinds: tuple[ClueKind, ...]
@@ -68,13 +85,16 @@ class Examples:
     def of(cls, movies: DataFrame, target: str, known: Column) -> "Examples":
         """Prepare to predict the column ``target``, whose usable values are given by ``known``."""
         kinds = tuple(kind for kind in CLUE_KINDS if kind.column != target)
+        slotted = (kind.clues(number) for number, kind in enumerate(kinds) if kind.slots)
+        unslotted = (kind.clues(number) for number, kind in enumerate(kinds) if not kind.slots)
         is_held_out = (F.col("movie_id") % HELD_OUT_EVERY).eqNullSafe(0)
         rows = without_nan(movies).select(
             F.monotonically_increasing_id().alias("row_id"),
             "movie_id",
             known.alias("known"),
             (known.isNotNull() & ~is_held_out).alias("is_training"),
-            F.array(*(kind.extract(F.col(kind.column)) for kind in kinds)).alias("clues"),
+            F.concat(*slotted).alias("slotted"),
+            F.concat(*unslotted).alias("unslotted"),
         )
         return cls(stage(rows), kinds)
 
@@ -88,25 +108,38 @@ class Examples:
         """The held-out rows and those without a usable value."""
         return self.rows.where(~F.col("is_training"))
 
+    @property
+    def kind(self) -> Column:
+        """The position in ``kinds`` of the kind of a ``clue``."""
+        return (F.col("clue") % _MAX_KINDS).cast("int")
+
     @property
     def prior_rows(self) -> Column:
-        """The ``prior_rows`` of the kind of an exploded clue."""
-        return F.get(F.lit([float(kind.prior_rows) for kind in self.kinds]), "kind")
+        """The ``prior_rows`` of the kind of a ``clue``."""
+        return F.get(F.lit([float(kind.prior_rows) for kind in self.kinds]), self.kind)
 
 
 @dataclass(frozen=True)
 class Predictions:
-    """A model's predictions for all rows it did not learn from, and one row on how good they are."""
+    """A model's predictions for all rows it did not learn from, and one row on their quality."""
 
     rows: DataFrame
     evaluation: DataFrame
 
 
-def explode_clues(examples: DataFrame) -> DataFrame:
-    """Replace ``clues`` by one row for each: the index of its ``kind`` and a hash of the ``clue``."""
-    others = examples.drop("clues").columns
-    return (
-        examples.select(*others, F.posexplode("clues").alias("kind", "clues"))
-        .select(*others, "kind", F.explode("clues").alias("clue"))
-        .withColumn("clue", F.xxhash64("clue"))
-    )
+def clue_statistics(
+    rows: DataFrame, training: DataFrame, aggregates: Sequence[Column]
+) -> DataFrame:
+    """One row per ``clue`` of ``rows`` that occurs in ``training``, with its ``statistics`` there.
+
+    ``statistics`` is the array of the numeric ``aggregates`` over the clue's training rows.
+    """
+    parts = []
+    for clues in ("slotted", "unslotted"):
+        exploded = ["*", F.explode(clues).alias("clue")]
+        statistics = F.array(*aggregates).cast("array<float>").alias("statistics")
+        model = training.select(*exploded).groupBy("clue").agg(statistics)
+        if clues == "slotted" and len(aggregates) <= _MAX_BROADCAST_STATISTICS:
+            model = F.broadcast(model)
+        parts.append(lookup(rows.select(*exploded), model, ["clue"]))
+    return parts[0].union(parts[1])

@@ -124,7 +124,7 @@ def _effects_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
         .agg(F.sum(F.abs("share") * F.col("kept")).alias("row_sum"))
     )
     contraction = sqrt(two_steps.agg(F.max("row_sum")).first()[0] or 0.0)
-    constants = nodes.select("node", (F.col("surplus") / weight).alias("constant"))
-    return nodes.join(solve_fixed_point(shares, constants, contraction), "node").select(
-        "node.*", "row_count", F.col("value").alias("effect")
+    solved = solve_fixed_point(
+        shares, nodes.withColumn("constant", F.col("surplus") / weight), contraction
     )
+    return solved.select("node.*", "row_count", F.col("value").alias("effect"))

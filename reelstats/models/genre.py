@@ -1,12 +1,13 @@
 """Suggesting a film's main genre, by naive Bayes."""
 
+from math import log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.columns import array_literal
 from reelstats.functions.lists import pieces
-from reelstats.models.clues import Examples, Predictions, explode_clues
-from reelstats.operators.cleaning import commonest
-from reelstats.operators.joins import lookup
+from reelstats.models.clues import Examples, Predictions, clue_statistics
 from reelstats.workspace import stage
 
 
@@ -19,45 +20,39 @@ def predict_genre(movies: DataFrame, spellings: DataFrame) -> Predictions:
     standard = spellings.select(F.col("genre").alias("standard_genre")).distinct()
     labelled = movies.join(standard, pieces("genres")[0] == F.col("standard_genre"), "left")
     examples = Examples.of(labelled, "genres", F.col("standard_genre"))
-    training = examples.training.withColumnRenamed("known", "genre")
-    priors = stage(
-        training.groupBy("genre")
-        .count()
-        .withColumn("prior", F.col("count") / training.agg(F.count("*")).scalar())
-    )
-    baseline = priors.agg(commonest(F.col("genre"), F.col("count"))).scalar()
-
-    # Up to a factor that is the same for all genres, a clue multiplies a genre's odds by this.
-    # The factor is 1 for a genre never seen with the clue, so those need no entry.
-    support = F.log1p(F.col("count") / (examples.prior_rows * F.col("prior")))
-    model = (
-        explode_clues(training)
-        .groupBy("kind", "clue", "genre")
-        .count()
-        .join(priors.drop("count"), "genre")
-        .groupBy("kind", "clue")
-        .agg(F.collect_list(F.struct("genre", "prior", support.alias("support"))).alias("genres"))
-    )
-    doubt = -F.round(F.log(F.max("prior")) + F.sum("support"), 9)
-    likeliest = (
-        lookup(explode_clues(examples.to_predict), model, ["kind", "clue"])
-        .select("row_id", F.inline("genres"))
-        .groupBy("row_id", "genre")
-        .agg(doubt.alias("doubt"))
-        .groupBy("row_id")
-        .agg(F.min(F.struct("doubt", "genre"))["genre"].alias("genre"))
-    )
-    rows = stage(
-        examples.to_predict.join(likeliest, "row_id", "left").select(
-            "movie_id",
-            F.col("known").alias("known_genre"),
-            F.coalesce("genre", baseline).alias("predicted_genre"),
-        )
-    )
+    # One row per standard genre, the commonest first.
+    sizes = examples.training.groupBy("known").count().orderBy(F.desc("count"), "known").collect()
+    baseline = F.lit(sizes[0].known if sizes else None).cast("string")
+    rows = examples.to_predict.withColumn("predicted_genre", baseline)
+    if sizes:
+        rows = rows.join(_likeliest_genres(examples, dict(sizes)), "row_id", "left")
+        rows = rows.withColumn("predicted_genre", F.coalesce("likeliest", baseline))
+    rows = stage(rows.select("movie_id", F.col("known").alias("known_genre"), "predicted_genre"))
     known = F.col("known_genre")
-    evaluation = rows.withColumn("baseline", baseline).agg(
+    evaluation = rows.agg(
         F.count(known).alias("held_out_rows"),
         F.avg((known == F.col("predicted_genre")).cast("int")).alias("accuracy"),
-        F.avg((known == F.col("baseline")).cast("int")).alias("baseline_accuracy"),
+        F.avg((known == baseline).cast("int")).alias("baseline_accuracy"),
     )
     return Predictions(rows, evaluation)
+
+
+def _likeliest_genres(examples: Examples, sizes: dict[str, int]) -> DataFrame:
+    """``row_id, likeliest`` for the rows to predict that have a clue seen in training."""
+    genres = array_literal(list(sizes), "string")
+    priors = [size / sum(sizes.values()) for size in sizes.values()]
+    training = examples.training.withColumn("genre", F.array_position(genres, F.col("known")) - 1)
+    genre, prior_rows = F.col("genre"), examples.prior_rows
+    # Up to a term that is the same for all genres, a clue adds this to a genre's log odds.
+    supports = [
+        F.log1p(F.count_if(genre == number) / (prior_rows * prior))
+        for number, prior in enumerate(priors)
+    ]
+    odds = (F.sum(F.get("statistics", number)) + log(prior) for number, prior in enumerate(priors))
+    best = F.array_position("odds", F.array_max("odds")).cast("int")
+    return (
+        clue_statistics(examples.to_predict, training, supports)
+        .groupBy("row_id")
+        .agg(F.array(*odds).alias("odds"))
+        .select("row_id", F.element_at(genres, best).alias("likeliest"))
+    )

@@ -5,15 +5,14 @@ then learns how far to trust each kind of clue. It is fitted on deviations that
 own fold, since a rare clue would otherwise seem to predict its own row perfectly.
 """
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.numbers import sum_or_zero
-from reelstats.models.clues import Examples, Predictions, explode_clues
+from reelstats.models.clues import Examples, Predictions, clue_statistics
 from reelstats.operators.cleaning import mode_of
-from reelstats.operators.joins import lookup
 from reelstats.operators.validation import SCORE_RANGE, YEAR_RANGE
 from reelstats.workspace import stage
 
@@ -63,36 +62,35 @@ def _estimate(examples: Examples, plausible: tuple[float, float]) -> DataFrame:
         return examples.to_predict.withColumn("estimate", F.lit(mean).cast("double"))
     signals = _signals(examples, mean)
     names = signals.drop("row_id").columns
-    rows = stage(examples.rows.drop("clues").join(signals, "row_id", "left").fillna(0.0, names))
-    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
-    blend = LinearRegression(labelCol="known", solver="normal", regParam=0.01)
-    estimated = blend.fit(assembled.where("is_training")).transform(
-        assembled.where(~F.col("is_training"))
+    labels = examples.rows.select("row_id", "movie_id", "known", "is_training")
+    rows = stage(labels.join(signals, "row_id", "left").fillna(0.0, names))
+    features = array_to_vector(F.array(*names)).alias("features")
+    blend = LinearRegression(labelCol="known", solver="normal", regParam=0.01).fit(
+        rows.where("is_training").select("known", features)
     )
+    weights = blend.coefficients.toArray().tolist()
+    terms = (F.col(name) * weight for name, weight in zip(names, weights))
     lowest, highest = map(F.lit, plausible)
-    estimate = F.least(F.greatest(F.round("prediction", 3), lowest), highest)
-    return estimated.withColumn("estimate", estimate)
+    estimate = F.least(F.greatest(F.round(sum(terms, blend.intercept), 3), lowest), highest)
+    return rows.where(~F.col("is_training")).withColumn("estimate", estimate)
 
 
 def _signals(examples: Examples, mean: float) -> DataFrame:
     """Per ``row_id`` and kind of clue: the sum and the weighted mean of the clues' deviations."""
-    # Copies of a row share a fold, and rows to predict are in none.
-    fold = F.when(F.col("is_training"), F.pmod(F.xxhash64("clues"), F.lit(_FOLDS)).cast("int"))
-    clues = explode_clues(examples.rows.select("row_id", "known", fold.alias("fold"), "clues"))
-    deviation = F.col("known") - mean
-    usable = [F.col("fold") != left_out for left_out in range(_FOLDS + 1)]
-    model = (
-        clues.where(F.col("fold").isNotNull())
-        .groupBy("kind", "clue")
-        .agg(
-            F.array(*(F.count_if(rows) for rows in usable)).alias("counts"),
-            F.array(*(F.sum(F.when(rows, deviation)) for rows in usable)).alias("sums"),
-        )
-    )
-    left_out = F.coalesce("fold", F.lit(_FOLDS))
-    diluted = F.get("counts", left_out) + examples.prior_rows
-    effects = lookup(clues, model, ["kind", "clue"], "left").withColumns(
-        {"effect": F.get("sums", left_out) / diluted, "trust": F.get("counts", left_out) / diluted}
+    # Copies of a row share a fold. Rows to predict get one of their own, without training rows.
+    fold = F.when(F.col("is_training"), F.pmod(F.hash("slotted"), F.lit(_FOLDS))).otherwise(_FOLDS)
+    rows = examples.rows.withColumn("fold", fold)
+    aggregates, prior_rows = [], examples.prior_rows
+    for left_out in range(_FOLDS + 1):
+        deviation = F.when(F.col("fold") != left_out, F.col("known") - mean)
+        diluted = F.count(deviation) + prior_rows
+        aggregates += [F.sum(deviation) / diluted, F.count(deviation) / diluted]
+    effects = clue_statistics(rows, rows.where("is_training"), aggregates).withColumns(
+        {
+            "kind": examples.kind,
+            "effect": F.get("statistics", 2 * F.col("fold")),
+            "trust": F.get("statistics", 2 * F.col("fold") + 1),
+        }
     )
     signals = []
     for index, kind in enumerate(examples.kinds):

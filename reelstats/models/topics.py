@@ -12,13 +12,13 @@ from pyspark.sql.types import StructType
 from reelstats.functions.columns import array_literal
 from reelstats.functions.text import text_units
 from reelstats.sources.tables import no_rows
-from reelstats.workspace import stage
+from reelstats.workspace import spread, stage_and_measure
 
 _TOPICS_SCHEMA = "topic int, place int, term string, weight double"
 _MIXES_SCHEMA = "movie_id bigint, topic int, share double, leading_terms string"
 
 _TRAINING_STEPS = 20
-_FILMS_PER_STEP = 10_000
+_FILMS_PER_STEP = 2000
 
 
 @dataclass(frozen=True)
@@ -40,29 +40,31 @@ def summary_topics(
     """Learn ``count`` topics from the summaries and describe every film as a mix of them.
 
     A film is the set of text units in all rows with its id. The model knows the ``vocabulary_size``
-    units found in most films; a film with none of them has no mix.
+    units found in most rows; a film with none of them has no mix.
     """
     spark = movies.sparkSession
-    units = stage(_film_units(movies))
+    units = _film_units(movies)
     vocabulary = _vocabulary(units, stop_words, vocabulary_size)
     if not vocabulary:
         schemas = map(StructType.fromDDL, (_TOPICS_SCHEMA, _MIXES_SCHEMA))
         return Topics(*(no_rows(spark, schema) for schema in schemas))
-    known = array_literal(vocabulary, "string")
-    known_units = F.broadcast(spark.range(1).select(F.explode(known).alias("unit")))
+    known = spark.range(1).select(F.explode(array_literal(vocabulary, "string")).alias("unit"))
+    # A film's set is no larger than the vocabulary, however many rows the film has.
+    known_units = (
+        units.join(F.broadcast(known), "unit", "left_semi")
+        .groupBy("movie_id")
+        .agg(F.collect_set("unit").alias("units"))
+    )
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "units", "features")
-    films = stage(
-        vectorizer.transform(
-            units.join(known_units, "unit", "left_semi")
-            .groupBy("movie_id")
-            .agg(F.collect_list("unit").alias("units"))
-        ).drop("units")
+    stored, measured = stage_and_measure(
+        vectorizer.transform(known_units).drop("units"), films=F.count("*")
     )
+    films = spread(stored)
     model = LDA(
         k=count,
         seed=seed,
         maxIter=_TRAINING_STEPS,
-        subsamplingRate=min(1.0, max(1 / _TRAINING_STEPS, _FILMS_PER_STEP / films.count())),
+        subsamplingRate=min(1.0, max(1 / _TRAINING_STEPS, _FILMS_PER_STEP / measured["films"])),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(films)
@@ -85,11 +87,11 @@ def summary_topics(
 
 def _film_units(movies: DataFrame) -> DataFrame:
     rows = movies.where(F.col("movie_id").isNotNull())
-    return rows.select("movie_id", F.explode(text_units("summary")).alias("unit")).distinct()
+    return rows.select("movie_id", F.explode(F.array_distinct(text_units("summary"))).alias("unit"))
 
 
 def _vocabulary(units: DataFrame, stop_words: DataFrame, size: int) -> list[str]:
-    """The units held by most films, without stop words and Han pairs that contain one."""
+    """The units found in most rows, without stop words and Han pairs that contain one."""
     counts = units.groupBy("unit").count().where(F.col("count") > 1)
     unit, stops = F.col("unit"), stop_words.select(F.lower("word").alias("stop"))
     is_pair = unit.rlike(r"\A\p{IsHan}")

@@ -115,7 +115,7 @@ def weekly_genre_stats(catalog: DataFrame, updates: DataFrame, weeks: Sequence[d
     return (
         levels.select("*", F.explode(F.filter(calendar, holds_in)).alias("week_start"))
         .groupBy("week_start", "genre_list")
-        .agg(*count_and_mean())
+        .agg(*count_and_mean(F.col("copies")))
     )
 
 

@@ -34,8 +34,8 @@ def mode_of(rows: DataFrame, name: str) -> Column:
 
     Values are counted by a shuffle, whereas ``F.mode`` gathers all distinct values in one task.
     """
-    counts = rows.groupBy(value_of(rows, name).alias("value")).count()
-    return counts.agg(commonest(F.col("value"), F.col("count"))).scalar()
+    counts = drop_missing(rows, [name]).groupBy(column(name).alias("value")).count()
+    return counts.orderBy(F.desc("count"), "value").select("value").limit(1).scalar()
 
 
 def impute_mode(rows: DataFrame, name: str) -> DataFrame:

@@ -60,6 +60,6 @@ def director_influence(movies: DataFrame, damping: float = 0.85) -> DataFrame:
         F.col("director").alias("source"),
         (damping * F.col("films") / F.col("all_films")).alias("share"),
     )
-    base = directors.select(F.col("director").alias("node"), F.lit(1 - damping).alias("constant"))
-    influence = solve_fixed_point(shares, base, damping).toDF("director", "influence")
-    return directors.join(influence, "director").select("director", "partner_count", "influence")
+    nodes = directors.withColumns({"node": F.col("director"), "constant": F.lit(1 - damping)})
+    solved = solve_fixed_point(shares, nodes, contraction=damping, first_guess=1.0)
+    return solved.select("director", "partner_count", F.col("value").alias("influence"))

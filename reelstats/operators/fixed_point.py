@@ -1,7 +1,5 @@
 """Solving large sparse linear systems of the form x = constant + A x with joins."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,52 +9,49 @@ from reelstats.workspace import stage
 
 
 def solve_fixed_point(
-    links: DataFrame, constants: DataFrame, contraction: float, tolerance: float = 1e-9
+    links: DataFrame,
+    constants: DataFrame,
+    contraction: float,
+    first_guess: float = 0.0,
+    tolerance: float = 1e-8,
 ) -> DataFrame:
-    """The ``value`` of each ``node``: its constant plus its links' shares of other nodes' values.
+    """Add each node's ``value`` to ``constants``: its constant plus its shares of others' values.
 
     ``links`` has the columns ``node, source, share`` and ``constants`` has ``node, constant``.
     The eigenvalues of the shares must be real and at most ``contraction`` < 1 in size. Chebyshev
     acceleration then takes far fewer steps than plain repetition, and needs no sum over all nodes
     between steps. It ends when every equation holds within ``tolerance``, relatively or absolutely.
     """
-    is_own = F.col("constant").isNotNull()
-    # A link to itself takes each node's own values through the same aggregation as the others'.
-    own_links = constants.withColumn("source", F.col("node"))
+    nodes = stage(constants.withColumn("number", F.monotonically_increasing_id()))
+    for end in ("node", "source"):
+        numbers = nodes.select(F.col("node").alias(end), "number")
+        links = lookup(links, numbers, [end]).drop(end).withColumnRenamed("number", end)
+    # A link to itself takes each node's own state through the same aggregation as the others'.
+    own_links = nodes.select("number", "number", "constant").toDF("node", "source", "constant")
     equations = stage(links.unionByName(own_links, allowMissingColumns=True))
-    value, earlier, target = F.col("value"), F.col("earlier"), F.col("target")
-    gathered = [
-        F.sum(F.coalesce("constant", F.col("share") * value)).alias("target"),
-        F.sum(F.when(is_own, value)).alias("value"),
-        F.sum(F.when(is_own, earlier)).alias("earlier"),
+
+    value, earlier, target, boost = map(F.col, ("value", "earlier", "target", "boost"))
+    gathered = [F.sum(F.coalesce("constant", F.col("share") * value)).alias("target")] + [
+        F.sum(F.when(F.col("constant").isNotNull(), F.col(name))).alias(name)
+        for name in ("value", "earlier", "boost")
+    ]
+    # The over-relaxation starts at 1, and then follows this rule from 2 (Golub and Varga, 1961).
+    next_boost = 1 / (1 - contraction**2 / 4 * F.coalesce(boost, F.lit(2.0)))
+    error = F.abs(target - value) / F.greatest(F.abs(target), F.lit(1.0))
+    advanced = [
+        F.col("node").alias("source"),
+        F.coalesce(earlier + boost * (target - earlier), target).alias("value"),
+        value.alias("earlier"),
+        next_boost.alias("boost"),
+        F.nanvl(error, F.lit(0.0)).alias("error"),
     ]
-    error = F.nanvl(F.abs(target - value) / F.greatest(F.abs(target), F.lit(1.0)), F.lit(0.0))
-    weights = _chebyshev_weights(contraction)
 
     def step(state: DataFrame) -> DataFrame:
-        return (
-            lookup(equations, state.withColumnRenamed("node", "source"), ["source"])
-            .groupBy("node")
-            .agg(*gathered)
-            .select(
-                "node",
-                (earlier + next(weights) * (target - earlier)).alias("value"),
-                value.alias("earlier"),
-                error.alias("error"),
-            )
-        )
-
-    start = equations.where(is_own).select(
-        "node", F.col("constant").alias("value"), F.lit(0.0).alias("earlier")
+        return lookup(equations, state, ["source"]).groupBy("node").agg(*gathered).select(*advanced)
+
+    unknown = F.lit(None).cast("double")
+    start = own_links.select("source").withColumns(
+        {"value": F.lit(first_guess), "earlier": unknown, "boost": unknown}
     )
     solved = until_settled(start, step, F.col("error") > tolerance, steps_per_check=6)
-    return solved.select("node", "value")
-
-
-def _chebyshev_weights(contraction: float) -> Iterator[float]:
-    """The over-relaxation of each step (Golub and Varga, 1961)."""
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - contraction**2 * weight / 4)
-        yield weight
+    return nodes.join(solved, F.col("number") == F.col("source")).select(*constants.columns, value)

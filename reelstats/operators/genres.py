@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.columns import value_of, without_nan
 from reelstats.functions.lists import LIST_DELIMITER, after, distinct_pieces, pieces, with_total
-from reelstats.functions.numbers import sum_or_zero, weighted_mean
 from reelstats.functions.text import strip
 from reelstats.operators.cleaning import UNKNOWN_GENRE
 from reelstats.operators.joins import lookup
@@ -26,31 +26,31 @@ def explode_distinct_genres(movies: DataFrame) -> DataFrame:
     return movies.select("*", F.explode(distinct_pieces("genres")).alias("genre"))
 
 
-def genre_score_counts(movies: DataFrame, exclude: Sequence[str] = (UNKNOWN_GENRE,)) -> DataFrame:
-    """Score counts per verbatim genre (``genre_list``); also valid on a stream."""
-    entries = explode_genres(movies, "genre_list").where(~F.col("genre_list").isin(*exclude))
-    return score_counts(entries, "genre_list")
-
-
-def genre_stats(movies: DataFrame, exclude: Sequence[str] = (UNKNOWN_GENRE,)) -> DataFrame:
-    """Rows and two-place mean score per genre, largest genre first.
+def genre_totals(movies: DataFrame, exclude: Sequence[str] = (UNKNOWN_GENRE,)) -> DataFrame:
+    """Rows and two-place mean score per verbatim genre, unordered; also valid on a stream.
 
     A film counts in each of its genres. Unrated rows, if any, count but do not affect the mean.
     """
-    stats = genre_score_counts(movies, exclude).groupBy("genre_list").agg(*count_and_mean())
-    return stats.orderBy(F.desc("movie_count"), "genre_list")
+    return (
+        explode_genres(without_nan(movies), "genre_list")
+        .where(~F.col("genre_list").isin(*exclude))
+        .groupBy("genre_list")
+        .agg(*count_and_mean())
+    )
+
+
+def genre_stats(movies: DataFrame, exclude: Sequence[str] = (UNKNOWN_GENRE,)) -> DataFrame:
+    """The :func:`genre_totals`, largest genre first."""
+    return genre_totals(movies, exclude).orderBy(F.desc("movie_count"), "genre_list")
 
 
 def rated_genre_stats(movies: DataFrame) -> DataFrame:
     """Rated rows and unrounded mean score of every genre, also of those without a rated film."""
-    score, copies = F.col("rating_score"), F.col("copies")
+    score = value_of(movies, "rating_score")
     return (
-        genre_score_counts(movies, exclude=())
+        explode_genres(movies, "genre_list")
         .groupBy("genre_list")
-        .agg(
-            sum_or_zero(F.when(score.isNotNull(), copies)).alias("movie_count"),
-            weighted_mean(score, copies).alias("avg_rating"),
-        )
+        .agg(F.count(score).alias("movie_count"), F.avg(score).alias("avg_rating"))
         .orderBy(F.desc("movie_count"), "genre_list")
     )
 
@@ -72,7 +72,7 @@ def standard_genre_stats(movies: DataFrame, spellings: DataFrame) -> DataFrame:
         .select("genres", "rating_score", "copies", F.coalesce("genre", "spelling").alias("genre"))
         .distinct()
         .groupBy("genre")
-        .agg(*count_and_mean())
+        .agg(*count_and_mean(F.col("copies")))
     )
     standard_names = spellings.select("genre", F.lit(True).alias("listed")).distinct()
     return stats.join(standard_names, "genre", "left").select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key. A null key matches a null key.
+    """Join ``rows`` to a ``table`` with one or a few rows per key. Null keys match each other.
 
     Nothing is forced to broadcast: Spark does so when the table's measured size allows, and
     otherwise splits the hot partitions of ``rows`` at run time. It can split them only if both

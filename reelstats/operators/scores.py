@@ -1,4 +1,4 @@
-"""Score histograms, the compact form from which counts and exact mean scores are derived."""
+"""Counting and averaging scores."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,17 +14,17 @@ def score_counts(rows: DataFrame, *keys: str) -> DataFrame:
     """The number of rows (``copies``) per key and score; the score is null for unrated rows.
 
     Scores take few values, so each task reduces its rows to a handful of counters, however hot a
-    key is, and the slower decimal arithmetic runs per counter. Also valid on a stream.
+    key is. Also valid on a stream.
     """
     score = value_of(rows, "rating_score").alias("rating_score")
     return rows.groupBy(*keys, score).agg(F.count("*").alias("copies"))
 
 
-def count_and_mean() -> list[Column]:
-    """Aggregates over score counts: ``movie_count`` and the two-place ``avg_rating``."""
+def count_and_mean(copies: Column | None = None) -> list[Column]:
+    """Aggregates ``movie_count`` and two-place ``avg_rating``; a row may stand for ``copies``."""
     return [
-        F.sum("copies").alias("movie_count"),
-        rounded_mean(F.col("rating_score"), F.col("copies")).alias("avg_rating"),
+        (F.count("*") if copies is None else F.sum(copies)).alias("movie_count"),
+        rounded_mean(F.col("rating_score"), copies).alias("avg_rating"),
     ]
 
 

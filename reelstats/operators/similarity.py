@@ -6,14 +6,16 @@ the threshold are searched (prefix filtering: Bayardo et al., 2007), and equal t
 which reduces any number of copies of a text, or of a boilerplate with additions, to one.
 """
 
-from pyspark.sql import DataFrame
+from itertools import pairwise, takewhile
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.joins import lookup
-from reelstats.operators.ordered import OrderedGroups, top_per_group
-from reelstats.operators.tail_search import TailSearch
+from reelstats.operators.ordered import top_per_group
+from reelstats.operators.tail_search import TAIL, TailSearch
 from reelstats.operators.terms import explode_terms
-from reelstats.workspace import stage
+from reelstats.workspace import freeze, stage
 
 
 def similar_movies(
@@ -23,38 +25,31 @@ def similar_movies(
 
     A film has the distinct terms of all rows with its id. A term weighs ln(1 + films / holders).
     """
-    rows = movies.where(F.col("movie_id").isNotNull()).select("movie_id", "summary")
-    film_terms = explode_terms(rows, stop_words, once_per_row=True).distinct()
-    film_tails = stage(_promising_tails(stage(_shared_terms(film_terms)), search.floor))
+    weighted = stage(_weighted_terms(movies, stop_words))
+    films = freeze(_film_vectors(_without_giants(weighted, search.floor), search.floor))
+    film_tails = (
+        films.withColumn("size", F.size("terms"))
+        .select("*", F.posexplode("terms").alias("position", "first"))
+        .where(F.col("first.rest") >= (search.floor * F.col("norm")) ** 2)
+        .withColumn("terms_left", F.col("size") - F.col("position") - 1)
+        .select("movie_id", "norm", "terms_left", "first.*")
+        .withColumnRenamed("term", "opening")
+    )
     # Of films with equal tails, the shorter ones are the more similar to any other film. One more
     # than the limit is kept because a film is not its own neighbour.
-    tails = stage(
-        top_per_group(film_tails, ["tail"], ["norm", "movie_id"], search.limit + 1)
-        .groupBy("tail")
-        .agg(
-            F.first("terms").alias("terms"),
-            F.min("norm").alias("norm"),
-            F.collect_list(F.struct("movie_id", "norm")).alias("films"),
-        )
-    )
-    with_itself = tails.where(F.size("films") > 1).select(
-        "tail", F.col("terms")[0]["rest"].alias("overlap"), "films"
-    )
-    with_others = lookup(
-        search.best_overlaps(tails), tails.select(F.col("tail").alias("other"), "films"), ["other"]
+    shortest = stage(top_per_group(film_tails, TAIL, ["norm", "movie_id"], search.limit + 1))
+    with_others = search.best_overlaps(shortest.where(F.col("place") == 1), films)
+    with_itself = shortest.where(F.col("place") == 2).select(*TAIL, "tail", "rest")
+    offers = lookup(
+        with_others.union(with_itself),
+        shortest.select(*TAIL, "movie_id", "norm").toDF("opening", "other", "similar_id", "length"),
+        ["opening", "other"],
     )
-    offers = (
-        with_itself.unionByName(with_others.drop("other"))
-        .groupBy("tail")
-        .agg(F.collect_list(F.struct("overlap", "films")).alias("offers"))
-    )
-    cosine = F.col("overlap") / (F.col("norm") * F.col("other.norm"))
+    cosine = F.col("overlap") / (F.col("norm") * F.col("length"))
     pairs = (
-        lookup(film_tails, offers, ["tail"])
-        .select("movie_id", "norm", F.inline("offers"))
-        .select("*", F.explode("films").alias("other"))
-        .where(F.col("movie_id") != F.col("other.movie_id"))
-        .groupBy("movie_id", F.col("other.movie_id").alias("similar_id"))
+        lookup(film_tails, offers, TAIL)
+        .where((F.col("movie_id") != F.col("similar_id")) & (cosine >= search.floor))
+        .groupBy("movie_id", "similar_id")
         # The tails that start at the first shared term hold the whole overlap, later ones a part.
         .agg(F.round(F.max(cosine), 12).alias("similarity"))
         .where(F.col("similarity") >= search.min_similarity)
@@ -63,73 +58,53 @@ def similar_movies(
     return top_per_group(pairs, ["movie_id"], order, search.limit).drop("place")
 
 
-def _shared_terms(film_terms: DataFrame) -> DataFrame:
-    """Each film's ``norm`` and its terms that some other film has too.
+def _weighted_terms(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Each film's terms with their ``mass``, the square of their weight.
 
-    ``mass`` is a term's squared weight, and ``rest`` the mass of the tail that starts with it.
+    ``term`` is a 64-bit hash, or null if no other film has the term.
     """
+    rows = movies.where(F.col("movie_id").isNotNull()).select("movie_id", "summary")
+    hashed = explode_terms(rows, stop_words).withColumn("term", F.xxhash64("term"))
+    film_terms = stage(hashed.distinct())
     all_films = film_terms.agg(F.count_distinct("movie_id")).scalar()
-    vocabulary = (
-        film_terms.groupBy("term")
-        .agg(F.count("*").alias("holders"))
-        .withColumn("mass", F.log1p(all_films / F.col("holders")) ** 2)
-    )
-    weighted = lookup(film_terms, vocabulary, ["term"], "left").select(
-        "movie_id", "holders", "mass", F.struct("mass", "term").alias("rarity")
-    )
-    return (
-        OrderedGroups.of(weighted, ["movie_id"], "rarity")
-        .with_totals("mass")
-        .rows.where(F.col("holders") > 1)
-        .select(
-            "movie_id",
-            F.sqrt("mass_total").alias("norm"),
-            "rarity.term",
-            "mass",
-            (F.col("mass_before") + F.col("mass")).alias("rest"),
-        )
+    recurring = film_terms.groupBy("term").count().where(F.col("count") > 1)
+    return lookup(film_terms, recurring, ["term"], "left").select(
+        "movie_id",
+        F.when(F.col("count").isNotNull(), F.col("term")).alias("term"),
+        (F.log1p(all_films / F.coalesce("count", F.lit(1))) ** 2).alias("mass"),
     )
 
 
-def _promising_tails(shared: DataFrame, floor: float) -> DataFrame:
-    """``movie_id, norm, tail, terms`` for the tails that could match a tail of another film.
+def _without_giants(weighted: DataFrame, floor: float, checked: int = 1000) -> DataFrame:
+    """Leave out the longest films for as long as each is too long to resemble the next one.
 
-    A film far longer than all others, such as an id with a great many rows, has no such tail, so
-    its terms are never gathered into one row.
+    A cosine is at most the smaller norm over the larger, so these films have no neighbours. This
+    keeps the terms of an id with a great many rows from being gathered in one task.
     """
-    reach = F.col("reach")
-    # An overlap exceeds neither tail's mass. So a tail must hold floor**2 of its own film's mass,
-    # and the other tail must reach floor times this film's norm.
-    starts = shared.where(F.col("rest") >= (floor * F.col("norm")) ** 2).withColumn(
-        "reach", F.col("rest") / F.col("norm")
-    )
-    best_two = (
-        top_per_group(starts, ["term"], [reach.desc()], 2)
-        .groupBy("term")
-        .agg(F.max(reach).alias("best"), F.max(F.when(F.col("place") == 2, reach)).alias("second"))
-    )
-    rival_reach = F.when(reach < F.col("best"), F.col("best")).otherwise(F.col("second"))
-    promising = (
-        lookup(starts, best_two, ["term"])
-        .where(rival_reach >= floor * F.col("norm"))
-        .select("movie_id", "term")
-    )
-    marked = (
-        lookup(shared, promising.select("movie_id").distinct(), ["movie_id"], "left_semi")
-        .unionByName(promising, allowMissingColumns=True)
-        .groupBy("movie_id")
+    norms = weighted.groupBy("movie_id").agg(F.sqrt(F.sum("mass")).alias("norm"))
+    longest = pairwise(norms.orderBy(F.desc("norm")).take(checked))
+    giants = takewhile(lambda films: films[1].norm < floor * films[0].norm, longest)
+    return weighted.where(~F.col("movie_id").isin([film.movie_id for film, _ in giants]))
+
+
+def _film_vectors(weighted: DataFrame, floor: float) -> DataFrame:
+    """``movie_id, norm, terms`` of the films that share enough mass with others to have a match.
+
+    ``terms`` lists the shared terms from rare to common. Each has the ``rest`` of the mass from
+    there on, and a fingerprint of that ``tail``.
+    """
+    is_shared = F.col("term").isNotNull()
+    from_commonest = (
+        Window.partitionBy("movie_id")
+        .orderBy("mass", "term")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    is_start = F.col("rest").isNull()
-    films = marked.agg(
-        F.max("norm").alias("norm"),
-        F.collect_list(F.when(is_start, F.col("term"))).alias("starts"),
-        F.sort_array(
-            F.collect_list(F.when(~is_start, F.struct("rest", "term", "mass"))), asc=False
-        ).alias("terms"),
+    tails = weighted.withColumns(
+        {"rest": F.sum("mass").over(from_commonest), "tail": F.bit_xor("term").over(from_commonest)}
     )
-    first = F.array_position("terms.term", F.col("start")).cast("int")
+    terms = F.collect_list(F.when(is_shared, F.struct("rest", "term", "mass", "tail")))
     return (
-        films.select("*", F.explode("starts").alias("start"))
-        .select("movie_id", "norm", F.slice("terms", first, F.size("terms")).alias("terms"))
-        .withColumn("tail", F.unhex(F.md5(F.concat_ws(" ", "terms.term"))))
+        tails.groupBy("movie_id")
+        .agg(F.sqrt(F.max("rest")).alias("norm"), F.sort_array(terms, asc=False).alias("terms"))
+        .where(F.get("terms", 0)["rest"] >= (floor * F.col("norm")) ** 2)
     )

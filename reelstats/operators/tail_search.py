@@ -1,29 +1,25 @@
-"""Finding each tail's best matches among the tails that start with the same term.
+"""Finding each tail's best matches among the tails that open with the same term.
 
-A tail is a row ``tail, norm, terms``, whose terms are in one common order and each have a ``mass``
-and the ``rest`` of the mass from there on. The *overlap* of two tails is the mass that they share.
-
-Tails meet in buckets named by a *signature*, at first just their opening term. A crowded bucket is
-split by the next term that its members could share, again and again. The final buckets are cut
-into tiles of bounded size, and a tile yields only each member's best matches, never all pairs.
+The *overlap* of two tails is the mass that they share. Tails meet in buckets named by a
+*signature*, at first just their opening term. A crowded bucket is split by the next term that its
+members could share, again and again. The final buckets are cut into tiles of bounded size, and a
+tile yields only each member's best matches, never all pairs. No candidate is ever capped away.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.lists import after
 from reelstats.operators.joins import lookup
 from reelstats.operators.ordered import top_per_group
+from reelstats.operators.tiles import MATCH_SCHEMA, TILE_KEY, compare_tiles
 from reelstats.workspace import stage, stage_and_measure
 
-_TERMS_PER_PRODUCT = 2048
+# The columns that identify a tail: its first term and a fingerprint of all its terms.
+TAIL = ("opening", "tail")
 
 
 @dataclass(frozen=True)
@@ -44,48 +40,59 @@ class TailSearch:
         """The threshold for pruning, lowered so that rounding cannot lose a match right on it."""
         return self.min_similarity * (1 - 1e-9)
 
-    def best_overlaps(self, tails: DataFrame) -> DataFrame:
-        """``tail, other, overlap`` for each tail's ``limit`` most similar other tails."""
-        opening = F.col("terms")[0]
+    def best_overlaps(self, tails: DataFrame, films: DataFrame) -> DataFrame:
+        """``opening, tail, other, overlap`` for each tail's ``limit`` most similar other tails.
+
+        A tail is given by one of the ``films`` that has it, and by the number of that film's
+        ``terms_left`` after the opening.
+        """
         entries = tails.select(
-            "tail",
+            *TAIL,
+            "movie_id",
             "norm",
-            F.array(opening["term"]).alias("signature"),
-            opening["mass"].alias("matched"),
-            (F.size("terms") - 1).alias("terms_left"),
+            "terms_left",
+            F.array("opening").alias("signature"),
+            F.col("mass").alias("matched"),
+            F.col("rest").alias("best_case"),
         )
         final_entries, matches = [], []
         while entries is not None:
-            final, split, entries = self._split_crowded(entries, tails)
+            final, split, entries = self._split_crowded(entries, films)
             final_entries.append(final)
             if split is not None:
                 matches.append(self._match_on_signature_alone(split))
-        matches.append(self._match_in_tiles(reduce(DataFrame.unionByName, final_entries), tails))
+        matches.append(self._match_in_tiles(reduce(DataFrame.unionByName, final_entries), films))
         best = (
             reduce(DataFrame.unionByName, matches)
-            .groupBy("tail", "other")
+            .groupBy(*TAIL, "other")
             .agg(F.max("overlap").alias("overlap"), F.max("similarity").alias("similarity"))
         )
-        leaders = top_per_group(best, ["tail"], [F.desc("similarity"), "other"], self.limit)
-        return leaders.select("tail", "other", "overlap")
+        leaders = top_per_group(best, TAIL, [F.desc("similarity"), "other"], self.limit)
+        return leaders.select(*TAIL, "other", "overlap")
 
     def _split_crowded(
-        self, entries: DataFrame, tails: DataFrame
+        self, entries: DataFrame, films: DataFrame
     ) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
         """The entries of buckets that stay whole, those of split buckets, and their successors."""
-        size = F.col("size").cast("double")
+        size, reach = F.col("size").cast("double"), F.col("best_case") / F.col("norm")
         is_crowded = size * size > self.split_cost * (size + F.col("branches"))
         buckets, measured = stage_and_measure(
             entries.groupBy("signature")
-            .agg(F.count("*").alias("size"), F.sum("terms_left").alias("branches"))
+            .agg(
+                F.count("*").alias("size"),
+                F.sum("terms_left").alias("branches"),
+                F.max(reach).alias("best_reach"),
+                F.sum(reach).alias("total_reach"),
+                F.min("norm").alias("least_norm"),
+            )
             .where(size > 1),
             crowded=F.count_if(is_crowded),
         )
         if not measured["crowded"]:
-            return lookup(entries, buckets.select("signature", "size"), ["signature"]), None, None
+            return self._viable(entries, buckets), None, None
 
-        crowded = lookup(entries, buckets.where(is_crowded), ["signature"], "left_semi")
-        successors = stage(self._extend_signatures(crowded, tails)).withColumn(
+        crowded = self._viable(entries, buckets.where(is_crowded)).drop("size")
+        successors = stage(self._extend_signatures(crowded, films)).withColumn(
             "parent", F.slice("signature", 1, F.size("signature") - 1)
         )
         pairs_if_split = (
@@ -95,33 +102,48 @@ class TailSearch:
             .agg(F.sum(F.col("count") ** 2).alias("pairs_if_split"))
         )
         # Near copies stay together whichever term comes next, so splitting them only adds work.
-        pays = is_crowded & (2 * F.coalesce("pairs_if_split", F.lit(0.0)) < size * size)
-        decided = stage(
-            buckets.join(pairs_if_split, "signature", "left").select(
-                "signature", "size", pays.alias("is_split")
-            )
+        split = stage(
+            buckets.where(is_crowded)
+            .join(pairs_if_split, "signature", "left")
+            .where(2 * F.coalesce("pairs_if_split", F.lit(0.0)) < size * size)
         )
-        whole = decided.where(~F.col("is_split")).drop("is_split")
-        split = decided.where("is_split").select("signature")
         return (
-            lookup(entries, whole, ["signature"]),
-            lookup(entries, split, ["signature"], "left_semi"),
-            lookup(successors, split.toDF("parent"), ["parent"], "left_semi").drop("parent"),
+            self._viable(entries, buckets.join(split, "signature", "left_anti")),
+            self._viable(entries, split),
+            lookup(successors, split.select(F.col("signature").alias("parent")), ["parent"]).drop(
+                "parent"
+            ),
         )
 
-    def _extend_signatures(self, entries: DataFrame, tails: DataFrame) -> DataFrame:
-        """One entry for each later term that could be the next shared one of a good enough match."""
+    def _viable(self, entries: DataFrame, buckets: DataFrame) -> DataFrame:
+        """The entries of ``buckets``, with their bucket's size, that could match a fellow member.
+
+        An overlap exceeds neither side's ``best_case``, and must reach the floor times both norms.
+        """
+        reach = F.col("best_case") / F.col("norm")
+        others_reach = F.least("best_reach", F.col("total_reach") - reach)
         return (
-            _with_terms_left(entries, tails)
+            lookup(entries, buckets, ["signature"])
+            .where(others_reach >= self.floor * F.col("norm"))
+            .where(reach >= self.floor * F.col("least_norm"))
+            .select(*entries.columns, "size")
+        )
+
+    def _extend_signatures(self, entries: DataFrame, films: DataFrame) -> DataFrame:
+        """One entry for each later term that could be the next shared one of a close match."""
+        matched = F.col("matched")
+        extended = {
+            "terms_left": F.col("terms_left") - F.col("skipped") - 1,
+            "signature": F.array_append("signature", F.col("next.term")),
+            "matched": matched + F.col("next.mass"),
+            "best_case": matched + F.col("next.rest"),
+        }
+        return (
+            _with_terms_left(entries, films)
             .select("*", F.posexplode("terms").alias("skipped", "next"))
-            .where(F.col("matched") + F.col("next.rest") >= (self.floor * F.col("norm")) ** 2)
-            .select(
-                "tail",
-                "norm",
-                F.array_append("signature", F.col("next.term")).alias("signature"),
-                (F.col("matched") + F.col("next.mass")).alias("matched"),
-                (F.col("terms_left") - F.col("skipped") - 1).alias("terms_left"),
-            )
+            .withColumns(extended)
+            .where(F.col("best_case") >= (self.floor * F.col("norm")) ** 2)
+            .select(*entries.columns)
         )
 
     def _match_on_signature_alone(self, entries: DataFrame) -> DataFrame:
@@ -129,90 +151,35 @@ class TailSearch:
 
         Their overlap is all the same, so the best of them are the bucket's shortest members.
         """
-        shortest = (
-            top_per_group(entries, ["signature"], ["norm", "tail"], self.limit + 1)
-            .groupBy("signature")
-            .agg(F.collect_list(F.struct("tail", "norm")).alias("shortest"))
+        shortest = top_per_group(entries, ["signature"], ["norm", "tail"], self.limit + 1).select(
+            "signature", F.col("tail").alias("other"), F.col("norm").alias("other_norm")
         )
         similarity = F.col("matched") / (F.col("norm") * F.col("other_norm"))
         return (
             lookup(entries, shortest, ["signature"])
-            .select("*", F.inline("shortest").alias("other", "other_norm"))
             .where((F.col("tail") != F.col("other")) & (similarity >= self.floor))
             .withColumns({"overlap": F.col("matched"), "similarity": similarity})
-            .select("tail", "other", "overlap", "similarity")
+            .select(*TAIL, "other", "overlap", "similarity")
         )
 
-    def _match_in_tiles(self, entries: DataFrame, tails: DataFrame) -> DataFrame:
-        """Deal each bucket into blocks; every two blocks make a tile, and so does each alone."""
+    def _match_in_tiles(self, entries: DataFrame, films: DataFrame) -> DataFrame:
+        """Deal each bucket into blocks; every two blocks make a tile, as does a sole block."""
         block_count = F.ceil(F.col("size") / self.block_size)
-        own_block = F.pmod(F.xxhash64("tail"), block_count)
-        member = F.struct("tail", "norm", "term", "mass")
+        own, other = F.pmod("tail", block_count), F.col("block")
+        tile = F.xxhash64("signature", F.least(own, other), F.greatest(own, other)).alias("tile")
         return (
-            _with_terms_left(entries, tails)
-            .select("*", "terms.term", "terms.mass")
+            _with_terms_left(entries, films)
             .select("*", F.explode(F.sequence(F.lit(0), block_count - 1)).alias("block"))
-            .groupBy("signature", F.least(own_block, "block"), F.greatest(own_block, "block"))
-            .agg(F.first("matched").alias("matched"), F.collect_list(member).alias("members"))
-            .select("matched", "members")
-            .mapInArrow(
-                self._compare_tiles, "tail binary, other binary, overlap double, similarity double"
-            )
+            .where((own != other) | (block_count == 1))
+            .select(tile, "matched", *TAIL, "norm", "terms.term", "terms.mass")
+            .repartition("tile")
+            .sortWithinPartitions(*TILE_KEY)
+            .mapInArrow(partial(compare_tiles, limit=self.limit, floor=self.floor), MATCH_SCHEMA)
         )
 
-    def _compare_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = batch["members"].flatten()
-            norms = members.field("norm").to_numpy()
-            owners = members.field("term").value_parent_indices().to_numpy()
-            terms = members.field("term").flatten().dictionary_encode().indices.to_numpy()
-            masses = members.field("mass").flatten().to_numpy()
-            borders = np.cumsum([0, *batch["members"].value_lengths().to_numpy()])
-            found = []
-            for matched, (first, end) in zip(batch["matched"].to_numpy(), pairwise(borders)):
-                own = slice(*np.searchsorted(owners, [first, end]))
-                overlaps = matched + _overlaps(
-                    end - first, owners[own] - first, terms[own], masses[own]
-                )
-                rows, others = self._best_per_row(overlaps, norms[first:end])
-                found.append((first + rows, first + others, overlaps[rows, others]))
-            rows, others, overlaps = map(np.concatenate, zip(*found))
-            yield pa.record_batch(
-                {
-                    "tail": members.field("tail").take(rows),
-                    "other": members.field("tail").take(others),
-                    "overlap": overlaps,
-                    "similarity": overlaps / (norms[rows] * norms[others]),
-                }
-            )
-
-    def _best_per_row(self, overlaps: np.ndarray, norms: np.ndarray) -> tuple[np.ndarray, ...]:
-        similarities = overlaps / np.outer(norms, norms)
-        np.fill_diagonal(similarities, -1.0)
-        if len(norms) <= self.limit:
-            return np.nonzero(similarities >= self.floor)
-        best = np.argpartition(-similarities, self.limit, axis=1)[:, : self.limit]
-        rows, slots = np.nonzero(np.take_along_axis(similarities, best, axis=1) >= self.floor)
-        return rows, best[rows, slots]
-
 
-def _with_terms_left(entries: DataFrame, tails: DataFrame) -> DataFrame:
+def _with_terms_left(entries: DataFrame, films: DataFrame) -> DataFrame:
     """Attach as ``terms`` what follows the signature in each entry's tail."""
     last_matched = F.size("terms") - F.col("terms_left") - 1
-    joined = entries.join(tails.select("tail", "terms"), "tail")
+    joined = entries.join(films.select("movie_id", "terms"), "movie_id")
     return joined.withColumn("terms", after("terms", last_matched))
-
-
-def _overlaps(size: int, owners: np.ndarray, terms: np.ndarray, masses: np.ndarray) -> np.ndarray:
-    """The shared mass of every two members, by matrix products over the terms that recur."""
-    _, term_slots, holders = np.unique(terms, return_inverse=True, return_counts=True)
-    recurs = holders > 1
-    columns = np.where(recurs, np.cumsum(recurs) - 1, -1)[term_slots]
-    overlaps, width = np.zeros((size, size)), int(recurs.sum())
-    for start in range(0, width, _TERMS_PER_PRODUCT):
-        end = min(start + _TERMS_PER_PRODUCT, width)
-        chosen = (start <= columns) & (columns < end)
-        weights = np.zeros((size, end - start))
-        weights[owners[chosen], columns[chosen] - start] = np.sqrt(masses[chosen])
-        overlaps += weights @ weights.T
-    return overlaps

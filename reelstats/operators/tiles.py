@@ -1,0 +1,91 @@
+"""The in-task step of the similarity search: comparing the members of one bounded tile."""
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+
+# ``tile`` is a hash; the other two keep different tiles apart even if it collides.
+TILE_KEY = ("tile", "opening", "matched")
+MATCH_SCHEMA = "opening bigint, tail bigint, other bigint, overlap double, similarity double"
+
+_TERMS_PER_PRODUCT = 2048
+
+
+def compare_tiles(
+    batches: Iterator[pa.RecordBatch], limit: int, floor: float
+) -> Iterator[pa.RecordBatch]:
+    """Each member's ``limit`` best matches in its tile with a similarity of at least ``floor``.
+
+    Rows are members, sorted by ``TILE_KEY``. Each has a ``tail``, a ``norm``, the mass already
+    ``matched`` by the whole tile, and the lists ``term`` and ``mass`` of its further terms.
+    """
+    for members, borders in _whole_tiles(batches):
+        openings, tails, norms, matched = (
+            members[name].to_numpy() for name in ("opening", "tail", "norm", "matched")
+        )
+        owners = members["term"].value_parent_indices().to_numpy()
+        terms, masses = (members[name].flatten().to_numpy() for name in ("term", "mass"))
+        found = []
+        for (first, end), span in zip(pairwise(borders), pairwise(owners.searchsorted(borders))):
+            own = slice(*span)
+            shared = _overlaps(end - first, owners[own] - first, terms[own], masses[own])
+            shared += matched[first]
+            rows, others = _best_per_row(shared, norms[first:end], limit, floor)
+            found.append((first + rows, first + others, shared[rows, others]))
+        rows, others, overlaps = map(np.concatenate, zip(*found))
+        yield pa.record_batch(
+            {
+                "opening": openings[rows],
+                "tail": tails[rows],
+                "other": tails[others],
+                "overlap": overlaps,
+                "similarity": overlaps / (norms[rows] * norms[others]),
+            }
+        )
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Batches with the borders of their whole tiles; a cut tile is carried into the next batch.
+
+    Most tiles are tiny, so a call from Spark for each would cost more than the comparison.
+    """
+    carried = []
+    for batch in batches:
+        members = pa.concat_batches([*carried, batch])
+        changes = [np.diff(members[name].to_numpy()) != 0 for name in TILE_KEY]
+        starts = [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1).tolist()]
+        if len(starts) > 1:
+            yield members, starts
+        carried = [members.slice(starts[-1])]
+    for members in carried:
+        yield members, [0, members.num_rows]
+
+
+def _overlaps(size: int, owners: np.ndarray, terms: np.ndarray, masses: np.ndarray) -> np.ndarray:
+    """The shared mass of every two members, by matrix products over the terms that recur."""
+    _, term_slots, holders = np.unique(terms, return_inverse=True, return_counts=True)
+    recurs = holders > 1
+    columns = np.where(recurs, np.cumsum(recurs) - 1, -1)[term_slots]
+    overlaps, width = np.zeros((size, size)), int(recurs.sum())
+    for start in range(0, width, _TERMS_PER_PRODUCT):
+        end = min(start + _TERMS_PER_PRODUCT, width)
+        chosen = (start <= columns) & (columns < end)
+        weights = np.zeros((size, end - start))
+        weights[owners[chosen], columns[chosen] - start] = np.sqrt(masses[chosen])
+        overlaps += weights @ weights.T
+    return overlaps
+
+
+def _best_per_row(
+    overlaps: np.ndarray, norms: np.ndarray, limit: int, floor: float
+) -> tuple[np.ndarray, np.ndarray]:
+    similarities = overlaps / np.outer(norms, norms)
+    np.fill_diagonal(similarities, -1.0)
+    if len(norms) <= limit:
+        return np.nonzero(similarities >= floor)
+    matching = np.flatnonzero(similarities.max(axis=1) >= floor)
+    best = np.argpartition(-similarities[matching], limit, axis=1)[:, :limit]
+    rows, slots = np.nonzero(similarities[matching[:, None], best] >= floor)
+    return matching[rows], best[rows, slots]

@@ -7,19 +7,15 @@ from reelstats.functions.lists import pieces, with_total
 from reelstats.functions.numbers import sum_or_zero
 from reelstats.operators.genres import explode_distinct_genres
 from reelstats.operators.joins import lookup
-from reelstats.operators.scores import count_and_mean, score_counts
+from reelstats.operators.scores import count_and_mean
 
 FIRST_TREND_YEAR = 1990
 
 
 def year_trend(cleaned: DataFrame, first_year: int = FIRST_TREND_YEAR) -> DataFrame:
     """Rows and two-place mean score per year from ``first_year`` on, in order of year."""
-    return trend_of_counts(score_counts(cleaned, "year"), first_year).orderBy("year")
-
-
-def trend_of_counts(counts: DataFrame, first_year: int = FIRST_TREND_YEAR) -> DataFrame:
-    """The rows of :func:`year_trend`, unordered, from score counts per year."""
-    return counts.where(F.col("year") >= first_year).groupBy("year").agg(*count_and_mean())
+    recent = cleaned.where(F.col("year") >= first_year)
+    return recent.groupBy("year").agg(*count_and_mean()).orderBy("year")
 
 
 def genre_year_cube(cleaned: DataFrame, first_year: int = FIRST_TREND_YEAR) -> DataFrame:
@@ -38,7 +34,7 @@ def genre_year_cube(cleaned: DataFrame, first_year: int = FIRST_TREND_YEAR) -> D
     level = F.when(by_genre & by_year, "genre_year").when(by_genre, "genre").when(by_year, "year")
     return (
         cells.groupingSets([["genre", "year"], ["genre"]], "genre", "year")
-        .agg(*count_and_mean(), sum_or_zero("votes").alias("vote_sum"))
+        .agg(*count_and_mean(F.col("copies")), sum_or_zero("votes").alias("vote_sum"))
         .withColumn("level_name", level.otherwise("all"))
         .select("level_name", "genre", "year", "movie_count", "vote_sum", "avg_rating")
     )

@@ -3,14 +3,14 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from reelstats.functions.columns import record, value_of
 from reelstats.functions.numbers import parse_number
-from reelstats.sources.csv_files import MISSING_MARKERS
-from reelstats.sources.csv_records import field_text, with_fields
+from reelstats.sources.csv_files import MISSING_MARKERS, text_fields
+from reelstats.sources.csv_records import with_fields
 
 SCORE_RANGE = (0.0, 10.0)
 YEAR_RANGE = (1888, 2100)
@@ -43,22 +43,17 @@ def check_records(records: DataFrame, schema: StructType, id_column: str) -> Dat
 
     The verdict is the first of ``VERDICTS`` that applies, and null for a header.
     """
-    fields = F.col("fields")
-    texts = {name: field_text(fields, index) for index, name in enumerate(schema.names)}
-
-    def is_given(name: str) -> Column:
-        return texts[name].isNotNull() & ~texts[name].isin(*MISSING_MARKERS)
-
+    texts = dict(zip(schema.names, text_fields(schema.names, MISSING_MARKERS)))
     unreadable = (
-        is_given(field.name) & parse_number(texts[field.name], field.dataType).isNull()
+        texts[field.name].isNotNull() & parse_number(texts[field.name], field.dataType).isNull()
         for field in schema
         if isinstance(field.dataType, NumericType)
     )
     verdict = (
         F.when(F.col("is_header"), None)
-        .when(F.size(fields) != len(schema), "wrong_width")
+        .when(F.size("fields") != len(schema), "wrong_width")
         .when(reduce(or_, unreadable, F.lit(False)), "bad_number")
-        .when(~is_given(id_column), "no_id")
+        .when(texts[id_column].isNull(), "no_id")
         .otherwise(ACCEPTED)
     )
     return with_fields(records).withColumn("verdict", verdict)

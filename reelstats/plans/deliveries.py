@@ -1,4 +1,8 @@
-"""Queries that start from CSV files, which are first restored from their archive tables."""
+"""Queries that start from delivered CSV files.
+
+The ``csv_load`` and ``csv_scan`` queries read real files, which they first restore from their
+archive table. The others hand the archive itself to the same readers.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +18,8 @@ from reelstats.jobs.word_count import write_top_words
 from reelstats.operators import cleaning, genres, profiling
 from reelstats.sources import csv_files
 from reelstats.sources.archive import unpack_deliveries, unpack_listings
-from reelstats.sources.tables import MAIN_COLUMNS, MOVIES
-from reelstats.workspace import new_folder
+from reelstats.sources.tables import MAIN_COLUMNS, MOVIE_FILES, MOVIES
+from reelstats.workspace import cached, new_folder
 
 
 def csv_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,50 +47,51 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, how many records were accepted and why the others were quarantined."""
-    source = unpack_deliveries(spark, data_dir, keep_ids=True)
+    source = MOVIE_FILES.path(data_dir)
     stored = validate_deliveries(spark, source, new_folder(spark, "validated"))
     return stored["files"].drop("file_path")
 
 
 def csv_to_decade_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the deliveries after storing them as a table divided by decade."""
-    source = unpack_deliveries(spark, data_dir)
+    source = MOVIE_FILES.path(data_dir)
     return build_decade_table(spark, source, new_folder(spark, "decades"))["totals"]
 
 
 def genre_stats_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre statistics of the rated delivered records, with the unknown genre as a group."""
-    labelled = cleaning.label_unknown_genres(cleaning.rated(csv_load_typed(spark, data_dir)))
-    return genres.genre_stats(labelled, exclude=())
+    records = csv_files.read_csv(spark, MOVIE_FILES.path(data_dir), MOVIES.schema)
+    return genres.genre_stats(cleaning.label_unknown_genres(cleaning.rated(records)), exclude=())
 
 
 def genre_stats_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre statistics of the deliveries without cleaning: unrated records count, 'NA' is a genre."""
-    texts = csv_files.read_csv_by_header(spark, unpack_deliveries(spark, data_dir))
+    texts = csv_files.read_csv_by_header(spark, MOVIE_FILES.path(data_dir))
     score = parse_number(F.col("rating_score"), DoubleType())
     return genres.genre_stats(texts.withColumn("rating_score", score), exclude=())
 
 
 def clean_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on the deliveries and return its CSV export as read back."""
-    source = unpack_deliveries(spark, data_dir)
+    source = MOVIE_FILES.path(data_dir)
     return export_clean_catalog(spark, source, new_folder(spark, "cleaned"))["catalog"]
 
 
 def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cleaned deliveries, run the analysis job on that, and return its four results."""
     export = new_folder(spark, "export")
-    csv_files.write_csv(cleaning.clean(csv_load_typed(spark, data_dir)), export)
+    with cached(csv_files.read_csv(spark, MOVIE_FILES.path(data_dir), MOVIES.schema)) as raw:
+        csv_files.write_csv(cleaning.clean(raw), export)
     return stack_analyses(analyse_export(spark, export, new_folder(spark, "analyses")))
 
 
 def full_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job on the deliveries and return the stored report."""
-    source = unpack_deliveries(spark, data_dir)
+    source = MOVIE_FILES.path(data_dir)
     return write_full_report(spark, source, new_folder(spark, "report"))["report"]
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the word-count job on the deliveries and return the ten stored words."""
-    source = unpack_deliveries(spark, data_dir)
+    source = MOVIE_FILES.path(data_dir)
     return write_top_words(spark, source, new_folder(spark, "words"))["top_words"]

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import DataType, NumericType, StructType
 
-from reelstats.functions.columns import without_nan
+from reelstats.functions.columns import array_literal, without_nan
 from reelstats.functions.numbers import parse_number
-from reelstats.sources.csv_records import Paths, field_text, read_records, with_fields
+from reelstats.sources.csv_records import Source, field_text, read_header, read_records, with_fields
 from reelstats.sources.tables import ANY_FILE_AGE, MOVIES
 
 # What spreadsheets and data-frame libraries write in place of a missing value.
@@ -32,55 +32,56 @@ _EXPORT_READING = {"multiLine": True, "charToEscapeQuoteEscaping": '"', "mode":
 _EXPORT_WRITING = {"emptyValue": "", "maxRecordsPerFile": 100_000}
 
 
-def text_fields(names: Sequence[str]) -> list[Column]:
-    """The ``fields`` of a record as text columns. Empty and absent fields are null."""
-    return [field_text(F.col("fields"), index).alias(name) for index, name in enumerate(names)]
+def text_fields(names: Sequence[str], markers: Sequence[str] = ()) -> list[Column]:
+    """The ``fields`` of a record as text columns; null if absent, empty or among ``markers``."""
+    missing = array_literal(["", *markers], "string")
+    return [field_text(index, missing).alias(name) for index, name in enumerate(names)]
 
 
 def typed_fields(schema: StructType, markers: Sequence[str] = MISSING_MARKERS) -> list[Column]:
     """The ``fields`` of a record in ``schema``; ``markers`` and unreadable values become null."""
 
-    def convert(text: Column, field: StructField) -> Column:
-        is_number = isinstance(field.dataType, NumericType)
-        value = parse_number(text, field.dataType) if is_number else text.try_cast(field.dataType)
-        return F.when(~text.isin(*markers), value) if markers else value
+    def convert(text: Column, data_type: DataType) -> Column:
+        is_number = isinstance(data_type, NumericType)
+        return parse_number(text, data_type) if is_number else text.try_cast(data_type)
 
-    return [
-        convert(field_text(F.col("fields"), index), field).alias(field.name)
-        for index, field in enumerate(schema)
-    ]
+    texts = text_fields(schema.names, markers)
+    return [convert(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
 
 
-def read_fields(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``fields`` and ``file_path`` of each record under ``paths``, without the headers."""
-    return with_fields(read_records(spark, paths).where(~F.col("is_header")))
+def read_fields(spark: SparkSession, source: Source) -> DataFrame:
+    """The ``fields`` and ``file_path`` of each record of ``source``, without the headers."""
+    return with_fields(read_records(spark, source).where(~F.col("is_header")))
 
 
 def read_csv(
-    spark: SparkSession, paths: Paths, schema: StructType, markers: Sequence[str] = MISSING_MARKERS
+    spark: SparkSession,
+    source: Source,
+    schema: StructType,
+    markers: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
-    """The records under ``paths`` in the declared ``schema``.
+    """The records of ``source`` in the declared ``schema``.
 
     No record is dropped for its dirt: bad or absent fields are null and surplus ones are ignored.
     """
-    return read_fields(spark, paths).select(*typed_fields(schema, markers))
+    return read_fields(spark, source).select(*typed_fields(schema, markers))
 
 
 def read_csv_by_header(
-    spark: SparkSession, paths: Paths, names_if_empty: Sequence[str] = tuple(MOVIES.schema.names)
+    spark: SparkSession, source: Source, names_if_empty: Sequence[str] = tuple(MOVIES.schema.names)
 ) -> DataFrame:
-    """The records under ``paths`` with all fields as text, named by the header they all share."""
-    header = spark.read.csv(paths, header=True, escape='"', recursiveFileLookup=True).columns
-    return read_fields(spark, paths).select(*text_fields(header or names_if_empty))
+    """The records of ``source`` with all fields as text, named by the header they all share."""
+    header = read_header(spark, source)
+    return read_fields(spark, source).select(*text_fields(header or names_if_empty))
 
 
-def read_listings(spark: SparkSession, paths: Paths, names: Sequence[str]) -> DataFrame:
+def read_listings(spark: SparkSession, source: str, names: Sequence[str]) -> DataFrame:
     """Read CSV files with one record per line, all fields as text.
 
     Such files can be split anywhere, so even a huge one needs no shuffle. Listings are often
     concatenated, so the header is skipped wherever it stands, as are lines of only spaces.
     """
-    lines = spark.read.text(paths, recursiveFileLookup=True).toDF("record")
+    lines = spark.read.text(source, recursiveFileLookup=True).toDF("record")
     records = lines.where((F.trim("record") != "") & (F.col("record") != ",".join(names)))
     return with_fields(records).select(*text_fields(names))
 

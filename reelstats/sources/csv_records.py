@@ -8,28 +8,33 @@ Everything here relies on well-formed quoting: a line break ends a record exactl
 of quotes precedes it.
 """
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-Paths = str | list[str]
+from reelstats.sources.tables import MOVIE_FILES
+from reelstats.workspace import spread
+
+# A CSV file, a folder of them, a list of either, or a ``.parquet`` table that archives CSV files.
+Source = str | list[str]
 
 MAX_UNSPLIT_BYTES = 64 * 1024 * 1024
 
 _RECORD = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n))++'
-_FIELD_AND_COMMA = r'((?:"[^"]*")++|[^,]*),'
+_FIELD_AND_COMMA = r'"?((?<=")(?:[^"]+|"")*+|[^,]*)"?,'
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes; see :func:`field_text`."""
+    """The fields of a record, with their inner quotes still doubled; see :func:`field_text`."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def field_text(fields: Column, index: int) -> Column:
-    """The unquoted field at the zero-based ``index``; null if it is empty or absent."""
-    field = F.get(fields, index)
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+def field_text(index: int, missing: Column) -> Column:
+    """The text of ``fields`` at the zero-based ``index``; null if absent or in ``missing``."""
+    text = F.replace(F.get("fields", index), F.lit('""'), F.lit('"'))
+    return F.when(~F.array_contains(missing, text), text)
 
 
 def with_fields(records: DataFrame) -> DataFrame:
@@ -38,30 +43,53 @@ def with_fields(records: DataFrame) -> DataFrame:
     return records.select("*", F.explode(F.array(split_fields(F.col("record")))).alias("fields"))
 
 
+def is_archive(source: Source) -> bool:
+    """Whether ``source`` is a Parquet table with one CSV file per row, rather than CSV files."""
+    return isinstance(source, str) and source.rstrip("/").endswith(".parquet")
+
+
+def read_header(spark: SparkSession, source: Source) -> list[str]:
+    """The column names in the first line of one of the files; none if there are no files."""
+    if is_archive(source):
+        lines = MOVIE_FILES.read_path(spark, source).select(F.substring_index("csv_text", "\n", 1))
+    else:
+        lines = spark.read.text(source, recursiveFileLookup=True)
+    first_line = (row[0].removeprefix("\N{BYTE ORDER MARK}") for row in lines.take(1))
+    return next(csv.reader(first_line), [])
+
+
 def read_records(
-    spark: SparkSession, paths: Paths, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
+    spark: SparkSession, source: Source, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
 ) -> DataFrame:
-    """``file_id, file_path, is_header, record`` for each header and record under ``paths``.
+    """``file_id, file_path, is_header, record`` for each header and record of ``source``.
 
     A file of up to ``max_unsplit_bytes`` is cut by one task without any shuffle. Larger files are
-    shared among many tasks, at the price of shuffling their lines.
+    shared among many tasks, at the price of shuffling their lines. Archived files are read where
+    they are, which spares writing and listing millions of small files.
     """
+    if is_archive(source):
+        archived = MOVIE_FILES.read_path(spark, source).select("file_id", "file_name", "csv_text")
+        return _records_from_files(spread(archived))
     is_oversized = F.col("_metadata.file_size") > max_unsplit_bytes
-    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    found = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0))
-    records = (
-        files.where(~is_oversized)
-        .select(_file_id("_metadata.file_path"), "_metadata.file_path", "value")
-        .select("file_id", "file_path", found.alias("position", "record"))
-        .select("file_id", "file_path", (F.col("position") == 0).alias("is_header"), "record")
-    )
+    files = spark.read.text(source, wholetext=True, recursiveFileLookup=True)
+    path = "_metadata.file_path"
+    records = _records_from_files(files.where(~is_oversized).select(_file_id(path), path, "value"))
     # Spark applies a filter on file size to the listing, so this check reads no data.
     if files.where(is_oversized).rdd.getNumPartitions() == 0:
         return records
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_oversized)
+    lines = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).where(is_oversized)
     return records.unionByName(_records_from_lines(lines).select(_file_id("file_path"), "*"))
 
 
+def _records_from_files(files: DataFrame) -> DataFrame:
+    found = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0))
+    return (
+        files.toDF("file_id", "file_path", "text")
+        .select("file_id", "file_path", found.alias("position", "record"))
+        .select("file_id", "file_path", (F.col("position") == 0).alias("is_header"), "record")
+    )
+
+
 def _file_id(file_path: str) -> Column:
     """A delivery's id: that of its ``file_id=<n>`` folder, or else the last number in its name."""
     in_folder = F.regexp_extract(file_path, r"/file_id=(-?[0-9]+)/[^/]*\z", 1)

@@ -27,9 +27,13 @@ class Table:
     name: str
     schema: StructType
 
+    def path(self, data_dir: str) -> str:
+        """Where the table lies in ``data_dir``."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the table in ``data_dir``."""
-        return self.read_path(spark, f"{data_dir}/{self.name}.parquet")
+        return self.read_path(spark, self.path(data_dir))
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         """All rows of a table of this kind that is stored at ``path``."""

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators.cleaning import commonest, rated
-from reelstats.operators.genres import genre_score_counts
+from reelstats.operators.genres import genre_totals
 from reelstats.operators.scores import count_and_mean, score_counts
-from reelstats.operators.trends import trend_of_counts
+from reelstats.operators.trends import FIRST_TREND_YEAR
 from reelstats.operators.words import count_words
 from reelstats.sources.versioned import KeyedTable, SnapshotTable
-from reelstats.streaming.job import StreamJob
+from reelstats.streaming.job import LARGE_STATE, SMALL_STATE, StreamJob
 from reelstats.workspace import cached
 
 
 class GenreStats(StreamJob):
-    """Rated rows and mean score per genre. The state is one counter per genre and score."""
+    """Rated rows and mean score per genre. The state is one exact sum and count per genre."""
 
     output_mode = "complete"
+    preferred_settings = SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -25,10 +26,10 @@ class GenreStats(StreamJob):
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return genre_score_counts(rated(rows))
+        return genre_totals(rated(rows))
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self.stats.publish(batch.groupBy("genre_list").agg(*count_and_mean()), batch_id)
+        self.stats.publish(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.stats.read()
@@ -42,6 +43,7 @@ class YearTrend(StreamJob):
     """
 
     output_mode = "complete"
+    preferred_settings = SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -56,8 +58,13 @@ class YearTrend(StreamJob):
         with cached(batch) as counts:
             per_year = counts.groupBy("year").agg(F.sum("copies").alias("copies"))
             fill_year = per_year.agg(commonest(F.col("year"), F.col("copies"))).scalar()
-            filled = counts.withColumn("year", F.coalesce("year", fill_year))
-            self.trend.publish(trend_of_counts(filled), batch_id)
+            trend = (
+                counts.withColumn("year", F.coalesce("year", fill_year))
+                .groupBy("year")
+                .agg(*count_and_mean(F.col("copies")))
+                .where(F.col("year") >= FIRST_TREND_YEAR)
+            )
+            self.trend.publish(trend, batch_id)
 
     def result(self) -> DataFrame:
         return self.trend.read()
@@ -67,6 +74,7 @@ class WordCounts(StreamJob):
     """The count of every word in the summaries. A batch writes only the words that it changed."""
 
     output_mode = "update"
+    preferred_settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

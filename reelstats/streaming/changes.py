@@ -9,7 +9,7 @@ from reelstats.operators.cleaning import label_unknown_genres, rated
 from reelstats.operators.genres import explode_genres
 from reelstats.operators.rankings import TOP_PER_GENRE_VOTES, genre_leaders
 from reelstats.sources.versioned import KeyedTable, SnapshotTable
-from reelstats.streaming.job import StreamJob
+from reelstats.streaming.job import LARGE_STATE, StreamJob
 from reelstats.streaming.tallies import add_to_totals, first_sightings
 from reelstats.workspace import freeze
 
@@ -22,6 +22,7 @@ class GenreLeaders(StreamJob):
     """
 
     output_mode = "update"
+    preferred_settings = LARGE_STATE
 
     def __init__(
         self,

@@ -25,6 +25,9 @@ class DeliveryIngest(StreamJob):
     commonest year is not known until the end.
     """
 
+    # Spark would otherwise start one task per file just to look up its size.
+    preferred_settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.catalog = AppendTable(
@@ -36,7 +39,7 @@ class DeliveryIngest(StreamJob):
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         paths = [_escape_wildcards(row.path) for row in batch.collect()]
-        typed = read_fields(self.spark, paths).select(
+        typed = read_fields(batch.sparkSession, paths).select(
             "file_id", "file_path", *typed_fields(MOVIES.schema)
         )
         with cached(typed) as records:

@@ -1,10 +1,23 @@
 """What all streaming jobs share: a folder, a checkpoint in it, and a way to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# For state that grows with the data: keep it off the heap, and checkpoint only what changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# For state of a few hundred rows, which is not worth a file in each of 200 partitions per batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 class StreamJob(ABC):
     """Keeps its checkpoint and its tables in ``folder``; the same folder resumes the same job.
@@ -17,6 +30,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Settings that suit this job. They apply to its query only, and only where the session is silent.
+    preferred_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -37,16 +52,30 @@ class StreamJob(ABC):
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, or without one, stop once all present input is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(rows)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.publish)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings when it starts.
+        with _where_unset(rows.sparkSession, self.preferred_settings):
+            return writer.start()
 
     def catch_up(self, rows: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run and return the result."""
         self.start(rows).awaitTermination()
         return self.result()
+
+
+@contextmanager
+def _where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
