@@ -17,13 +17,15 @@ from reelstats.jobs.quarantine import quarantine_impossible_rows, validate_deliv
 from reelstats.jobs.word_count import write_top_words
 from reelstats.plans import all_queries
 from reelstats.session import build_session
+from reelstats.sources.archive import restore_deliveries
 from reelstats.sources.csv_files import watch_folder
 from reelstats.sources.results import store
-from reelstats.sources.tables import MOVIE_UPDATES, MOVIES, WEB_REQUESTS
+from reelstats.sources.tables import MOVIE_FILES, MOVIE_UPDATES, MOVIES, WEB_REQUESTS
 from reelstats.streaming.catalog import GenreStats, WordCounts, YearTrend
 from reelstats.streaming.changes import FeedQuality, GenreLeaders
 from reelstats.streaming.deliveries import DeliveryIngest
 from reelstats.streaming.visits import HourlyVisits, VisitCounter, VisitSessions
+from reelstats.workspace import release_staged
 
 Results = dict[str, DataFrame]
 
@@ -53,6 +55,11 @@ def _run_csv_job(spark: SparkSession, args: argparse.Namespace) -> Results:
     return CSV_JOBS[args.command](spark, args.source, args.output)
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> Results:
+    restore_deliveries(MOVIE_FILES.read_path(spark, args.archive), args.output, keep_ids=True)
+    return {}
+
+
 def _check_ranges(spark: SparkSession, args: argparse.Namespace) -> Results:
     return quarantine_impossible_rows(MOVIES.read_path(spark, args.movies), args.output)
 
@@ -106,6 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, job in CSV_JOBS.items():
         add(commands, name, _summary(job), _run_csv_job, "source", "output")
+    add(commands, "restore", _summary(restore_deliveries), _restore, "archive", "output")
     about = _summary(quarantine_impossible_rows)
     add(commands, "check-ranges", about, _check_ranges, "movies", "output")
     feed_paths = ("movies", "updates", "output")
@@ -133,6 +141,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("reelstats").setLevel(logging.INFO)
     spark = build_session(f"reelstats {args.command}")
-    for name, result in args.run(spark, args).items():
-        print(name)
-        result.show(args.rows, truncate=40)
+    try:
+        for name, result in args.run(spark, args).items():
+            print(name)
+            result.show(args.rows, truncate=40)
+    finally:
+        release_staged(spark)

@@ -17,7 +17,7 @@ def words(text: Column | str) -> Column:
 
 def terms(text: Column | str) -> Column:
     """The runs of letters, marks and numbers in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"(?:\p{L}+|[\p{M}\p{N}])++"), 0)
 
 
 def han_runs(text: Column | str) -> Column:

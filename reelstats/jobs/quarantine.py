@@ -31,7 +31,7 @@ def validate_deliveries(spark: SparkSession, source: str, output: str) -> dict[s
 
 
 def quarantine_impossible_rows(movies: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Store rows with impossible values once, with their ``violations``, and the others unchanged."""
+    """Store rows with impossible values once, with their ``violations``, and the rest unchanged."""
     checked = validation.with_violations(movies)
     is_faulty = F.size("violations") > 0
     results = {

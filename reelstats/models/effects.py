@@ -10,7 +10,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import array_literal, one_row_each, record
@@ -47,7 +47,7 @@ def director_year_effects(
     )
 
 
-def _totals() -> list:
+def _totals() -> list[Column]:
     return [F.sum("row_count").alias("row_count"), F.sum("surplus").alias("surplus")]
 
 
@@ -109,8 +109,8 @@ def _explained_by_directors(
 def _effects_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
     director = record(factor="directors", factor_value=F.col("directors"))
     year = record(factor="year", factor_value=F.col("year").cast("string"))
-    both_ways = one_row_each([record(node=director, source=year), record(node=year, source=director)])
-    links = cells.select("row_count", "surplus", both_ways)
+    both_ways = [record(node=director, source=year), record(node=year, source=director)]
+    links = cells.select("row_count", "surplus", one_row_each(both_ways))
     nodes = stage(links.groupBy("node").agg(*_totals()))
     weight = F.col("row_count") + penalty
     shares = lookup(links, nodes.select("node", weight.alias("weight")), ["node"]).select(

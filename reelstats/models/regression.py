@@ -22,7 +22,7 @@ _FOLDS = 5
 def predict_year(movies: DataFrame) -> Predictions:
     """Estimate years, and compare the held-out mean absolute error with the commonest year's."""
     examples = _examples(movies, "year", YEAR_RANGE)
-    rows = _estimate(examples, YEAR_RANGE).select(
+    rows = _estimate(examples).select(
         "movie_id",
         F.col("known").alias("known_year"),
         F.round("estimate").cast("int").alias("predicted_year"),
@@ -39,7 +39,7 @@ def predict_year(movies: DataFrame) -> Predictions:
 def predict_score(movies: DataFrame) -> Predictions:
     """Estimate scores, and compare the held-out root mean squared error with the mean score's."""
     examples = _examples(movies, "rating_score", SCORE_RANGE)
-    rows = _estimate(examples, SCORE_RANGE).select(
+    rows = _estimate(examples).select(
         "movie_id", F.col("known").alias("known_score"), F.col("estimate").alias("predicted_score")
     )
     known = F.col("known_score")
@@ -55,10 +55,11 @@ def _examples(movies: DataFrame, target: str, plausible: tuple[float, float]) ->
     return Examples.of(movies, target, F.when(F.col(target).between(*plausible), F.col(target)))
 
 
-def _estimate(examples: Examples, plausible: tuple[float, float]) -> DataFrame:
-    """The rows to predict, with an ``estimate`` to three places; null without training rows."""
-    mean, varies = examples.training.agg(F.avg("known"), F.min("known") < F.max("known")).first()
-    if not varies:
+def _estimate(examples: Examples) -> DataFrame:
+    """The rows to predict, with an ``estimate`` within the training values; null without any."""
+    described = examples.training.agg(F.avg("known"), F.min("known"), F.max("known"))
+    mean, lowest, highest = described.first()
+    if lowest == highest:
         return examples.to_predict.withColumn("estimate", F.lit(mean).cast("double"))
     signals = _signals(examples, mean)
     names = signals.drop("row_id").columns
@@ -70,8 +71,8 @@ def _estimate(examples: Examples, plausible: tuple[float, float]) -> DataFrame:
     )
     weights = blend.coefficients.toArray().tolist()
     terms = (F.col(name) * weight for name, weight in zip(names, weights))
-    lowest, highest = map(F.lit, plausible)
-    estimate = F.least(F.greatest(F.round(sum(terms, blend.intercept), 3), lowest), highest)
+    blended = F.round(sum(terms, blend.intercept), 3)
+    estimate = F.least(F.greatest(blended, F.lit(lowest)), F.lit(highest))
     return rows.where(~F.col("is_training")).withColumn("estimate", estimate)
 
 

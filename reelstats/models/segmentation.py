@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import column
+from reelstats.functions.numbers import sum_or_zero
 from reelstats.functions.text import han_runs
 from reelstats.operators.joins import lookup
 from reelstats.workspace import stage, stage_and_measure
@@ -24,24 +25,26 @@ _MIN_COHESION = 20.0
 
 
 def segmented_word_count(
-    rows: DataFrame, text: str = "summary", lexicon_size: int = 500_000, refinements: int = 1
+    rows: DataFrame, text: str = "summary", min_share: float = 2e-6, refinements: int = 1
 ) -> DataFrame:
     """Occurrences of each word in the Han runs of ``text``, most frequent first.
 
-    Every Han character ends up in exactly one word. The lexicon that tasks receive is bounded by
-    ``lexicon_size``; characters that it does not cover count as words of their own.
+    Every Han character ends up in exactly one word. A word of several characters must start at
+    ``min_share`` of all positions, so the lexicon that tasks receive has at most 1 / ``min_share``
+    words of each length, however much text there is.
     """
     runs, measured = stage_and_measure(
-        rows.select(F.explode(han_runs(column(text))).alias("run")), length=F.sum(F.length("run"))
+        rows.select(F.explode(han_runs(column(text))).alias("run")),
+        length=sum_or_zero(F.length("run")),
     )
-    counts = _cohesive_strings(runs, measured["length"] or 0)
+    min_count = max(_MIN_OCCURRENCES, min_share * measured["length"])
+    counts = _cohesive_strings(runs, measured["length"], min_count)
     for _ in range(refinements + 1):
-        lexicon = counts.orderBy(F.desc("word_count"), "word").limit(lexicon_size).toArrow()
-        counts = _count_words(runs, dict(zip(*lexicon.to_pydict().values())))
+        counts = _count_words(runs, lexicon=dict(zip(*counts.toArrow().to_pydict().values())))
     return counts.orderBy(F.desc("word_count"), "word")
 
 
-def _cohesive_strings(runs: DataFrame, text_length: int) -> DataFrame:
+def _cohesive_strings(runs: DataFrame, text_length: int, min_count: float) -> DataFrame:
     """``word, word_count`` for the recurring characters and the strings that hold together."""
     word, length = F.col("word"), F.length("word")
     longest = F.least(F.length("run") - F.col("start") + 1, F.lit(MAX_WORD_LENGTH))
@@ -50,7 +53,7 @@ def _cohesive_strings(runs: DataFrame, text_length: int) -> DataFrame:
         .select("*", _count_up_to(longest).alias("length"))
         .groupBy(F.substring("run", F.col("start"), F.col("length")).alias("word"))
         .agg(F.count("*").alias("word_count"))
-        .where(F.col("word_count") >= _MIN_OCCURRENCES)
+        .where(F.col("word_count") >= min_count)
     )
     splits = strings.where(length > 1).select("*", _count_up_to(length - 1).alias("cut"))
     parts = {"head": F.left(word, "cut"), "end": F.right(word, length - F.col("cut"))}

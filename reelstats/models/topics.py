@@ -17,6 +17,7 @@ from reelstats.workspace import spread, stage_and_measure
 _TOPICS_SCHEMA = "topic int, place int, term string, weight double"
 _MIXES_SCHEMA = "movie_id bigint, topic int, share double, leading_terms string"
 
+_MIN_SHARE_OF_ROWS = 2e-5
 _TRAINING_STEPS = 20
 _FILMS_PER_STEP = 2000
 
@@ -44,7 +45,8 @@ def summary_topics(
     """
     spark = movies.sparkSession
     units = _film_units(movies)
-    vocabulary = _vocabulary(units, stop_words, vocabulary_size)
+    min_rows = max(2, _MIN_SHARE_OF_ROWS * movies.count())
+    vocabulary = _vocabulary(units, stop_words, vocabulary_size, min_rows)
     if not vocabulary:
         schemas = map(StructType.fromDDL, (_TOPICS_SCHEMA, _MIXES_SCHEMA))
         return Topics(*(no_rows(spark, schema) for schema in schemas))
@@ -90,9 +92,9 @@ def _film_units(movies: DataFrame) -> DataFrame:
     return rows.select("movie_id", F.explode(F.array_distinct(text_units("summary"))).alias("unit"))
 
 
-def _vocabulary(units: DataFrame, stop_words: DataFrame, size: int) -> list[str]:
+def _vocabulary(units: DataFrame, stop_words: DataFrame, size: int, min_rows: float) -> list[str]:
     """The units found in most rows, without stop words and Han pairs that contain one."""
-    counts = units.groupBy("unit").count().where(F.col("count") > 1)
+    counts = units.groupBy("unit").count().where(F.col("count") >= min_rows)
     unit, stops = F.col("unit"), stop_words.select(F.lower("word").alias("stop"))
     is_pair = unit.rlike(r"\A\p{IsHan}")
     for part in (unit, F.when(is_pair, unit.substr(1, 1)), F.when(is_pair, unit.substr(2, 1))):

@@ -26,7 +26,7 @@ _ROW_IN_PARTITION_MASK = 2**33 - 1
 def top_rows(rows: DataFrame, order: Order, limit: int, place: str = "place") -> DataFrame:
     """The first ``limit`` rows in ``order``, numbered from 1. Each task passes on only its best."""
     best = rows.orderBy(*order).limit(limit)
-    return best.withColumn(place, F.row_number().over(Window.orderBy(*order)))
+    return best.withColumn(place, F.row_number().over(Window.orderBy(*order))).orderBy(place)
 
 
 def top_per_group(
@@ -143,4 +143,5 @@ class OrderedGroups:
             )
             # Only a slice's first and last group can be split: at most two rows per slice.
             rows = lookup(self.sliced, F.broadcast(split_groups), keys, "left")
+            rows = rows.repartitionById(self.slice_count, _SLICE)
         return replace(self, sliced=rows.withColumns(added).drop(*carried))

@@ -75,7 +75,7 @@ def _weighted_terms(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
-def _without_giants(weighted: DataFrame, floor: float, checked: int = 1000) -> DataFrame:
+def _without_giants(weighted: DataFrame, floor: float, checked: int = 100) -> DataFrame:
     """Leave out the longest films for as long as each is too long to resemble the next one.
 
     A cosine is at most the smaller norm over the larger, so these films have no neighbours. This

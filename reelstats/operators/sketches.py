@@ -18,6 +18,8 @@ from reelstats.workspace import freeze
 # Distinct-count sketches keep 2**14 entries, for a standard error of about 0.8%.
 _SKETCH_BITS = 14
 _TASKS_PER_MERGE = 256
+# Quantile summaries cannot be merged in two levels, so their number is bounded instead.
+_MAX_QUANTILE_SUMMARIES = 4096
 
 
 def _merge_lane() -> Column:
@@ -58,7 +60,7 @@ def approx_quantiles(
         return record(column_name=name, value_count=F.count(value), quantiles=quantiles)
 
     return (
-        aggregate_to_rows(rows, map(summary, names))
+        aggregate_to_rows(rows.coalesce(_MAX_QUANTILE_SUMMARIES), map(summary, names))
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
         .withColumn("approx_value", F.get("quantiles", "position"))
         .select("column_name", "pct", "value_count", "approx_value")

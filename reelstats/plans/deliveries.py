@@ -17,25 +17,30 @@ from reelstats.jobs.quarantine import validate_deliveries
 from reelstats.jobs.word_count import write_top_words
 from reelstats.operators import cleaning, genres, profiling
 from reelstats.sources import csv_files
-from reelstats.sources.archive import unpack_deliveries, unpack_listings
-from reelstats.sources.tables import MAIN_COLUMNS, MOVIE_FILES, MOVIES
+from reelstats.sources.archive import restore_deliveries, restore_listings
+from reelstats.sources.tables import MAIN_COLUMNS, MOVIE_FILES, MOVIE_LINES, MOVIES
 from reelstats.workspace import cached, new_folder
 
 
+def _restored_deliveries(spark: SparkSession, data_dir: str) -> str:
+    return restore_deliveries(MOVIE_FILES.read(spark, data_dir), new_folder(spark, "deliveries"))
+
+
 def csv_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered records in the catalogue schema; markers and unreadable numbers are null."""
-    return csv_files.read_csv(spark, unpack_deliveries(spark, data_dir), MOVIES.schema)
+    return csv_files.read_csv(spark, _restored_deliveries(spark, data_dir), MOVIES.schema)
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each delivered column would need, judged from all of its values."""
-    texts = csv_files.read_csv_by_header(spark, unpack_deliveries(spark, data_dir))
+    texts = csv_files.read_csv_by_header(spark, _restored_deliveries(spark, data_dir))
     return profiling.inferred_types(texts)
 
 
 def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the one-line listings, with every field exactly as written."""
-    return csv_files.read_listings(spark, unpack_listings(spark, data_dir), MAIN_COLUMNS)
+    folder = restore_listings(MOVIE_LINES.read(spark, data_dir), new_folder(spark, "listings"))
+    return csv_files.read_listings(spark, folder, MAIN_COLUMNS)
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +70,7 @@ def genre_stats_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_stats_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genre statistics of the deliveries without cleaning: unrated records count, 'NA' is a genre."""
+    """Genre statistics of the uncleaned deliveries: unrated records count, 'NA' is a genre."""
     texts = csv_files.read_csv_by_header(spark, MOVIE_FILES.path(data_dir))
     score = parse_number(F.col("rating_score"), DoubleType())
     return genres.genre_stats(texts.withColumn("rating_score", score), exclude=())

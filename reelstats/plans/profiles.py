@@ -56,7 +56,7 @@ def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_vote_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of scores within bands of vote counts, to judge the rankings' thresholds."""
+    """The spread of scores within bands of vote counts, to weigh the rankings' thresholds."""
     return scores.score_vote_histogram(MOVIES.read(spark, data_dir))
 
 

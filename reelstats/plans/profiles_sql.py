@@ -84,11 +84,11 @@ NUMERIC_CORRELATIONS = union_all(
     *(
         f"""SELECT '{first}' AS column_a, '{second}' AS column_b, count(*) AS pair_count,
                    nullif(corr(a, b), 'NaN') AS pearson,
-                   nullif(corr(rank_a, rank_b), 'NaN') AS spearman
+                   nullif(corr(pos_a, pos_b), 'NaN') AS spearman
             FROM (
                 SELECT a, b,
-                       rank() OVER (ORDER BY a) + (count(*) OVER (PARTITION BY a) - 1) / 2 AS rank_a,
-                       rank() OVER (ORDER BY b) + (count(*) OVER (PARTITION BY b) - 1) / 2 AS rank_b
+                       rank() OVER (ORDER BY a) + (count(*) OVER (PARTITION BY a) - 1) / 2 AS pos_a,
+                       rank() OVER (ORDER BY b) + (count(*) OVER (PARTITION BY b) - 1) / 2 AS pos_b
                 FROM (SELECT {first} AS a, {second} AS b FROM {MOVIES})
                 WHERE a IS NOT NULL AND b IS NOT NULL)"""
         for first, second in combinations(_NUMBERS[1:], 2)

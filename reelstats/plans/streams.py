@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators.words import most_frequent
-from reelstats.sources.archive import unpack_deliveries
+from reelstats.sources.archive import restore_deliveries
 from reelstats.sources.csv_files import watch_folder
-from reelstats.sources.tables import MOVIE_UPDATES, MOVIES, WEB_REQUESTS
+from reelstats.sources.tables import MOVIE_FILES, MOVIE_UPDATES, MOVIES, WEB_REQUESTS
 from reelstats.streaming.catalog import GenreStats, WordCounts, YearTrend
 from reelstats.streaming.changes import FeedQuality, GenreLeaders
 from reelstats.streaming.deliveries import DeliveryIngest
@@ -63,6 +63,7 @@ def missing_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated records of all deliveries, each with the id of its file."""
-    landing = unpack_deliveries(spark, data_dir, keep_ids=True)
+    archive = MOVIE_FILES.read(spark, data_dir)
+    landing = restore_deliveries(archive, new_folder(spark, "landing"), keep_ids=True)
     job = DeliveryIngest(spark, new_folder(spark, "ingest"))
     return job.catch_up(watch_folder(spark, landing))

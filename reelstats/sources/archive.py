@@ -1,31 +1,25 @@
-"""Restoring CSV files from the tables that archive them, for the jobs that read folders."""
+"""Restoring CSV files from the tables that archive them, to hand them on or to replay them."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
-from reelstats.sources.tables import MOVIE_FILES, MOVIE_LINES
-from reelstats.workspace import new_folder, spread
+from reelstats.workspace import spread
 
 
-def unpack_deliveries(spark: SparkSession, data_dir: str, keep_ids: bool = False) -> str:
-    """Write each archived delivery as its own file in a new shared folder, and return the folder.
+def restore_deliveries(files: DataFrame, folder: str, keep_ids: bool = False) -> str:
+    """Write each archived delivery as its own file into a new folder, and return that folder.
 
     With ``keep_ids`` each file goes into a ``file_id=<n>`` subfolder, which is slower to list.
     """
-    folder = new_folder(spark, "deliveries")
-    files = MOVIE_FILES.read(spark, data_dir)
-    if keep_ids:
-        writer = spread(files.select("file_id", "csv_text")).write.partitionBy("file_id")
-    else:
-        writer = spread(files.select("csv_text")).write
+    subfolders = ["file_id"] if keep_ids else []
+    writer = spread(files.select(*subfolders, "csv_text")).write.partitionBy(*subfolders)
     writer.option("maxRecordsPerFile", 1).text(folder)
     return folder
 
 
-def unpack_listings(spark: SparkSession, data_dir: str) -> str:
-    """Write the archived listing lines as files in a new shared folder, and return the folder.
+def restore_listings(lines: DataFrame, folder: str) -> str:
+    """Write the archived listing lines as files into a new folder, and return that folder.
 
     Every line is a whole record or a header, so the lines need not be regrouped by file.
     """
-    folder = new_folder(spark, "listings")
-    MOVIE_LINES.read(spark, data_dir).select("line_text").write.text(folder)
+    lines.select("line_text").write.text(folder)
     return folder

@@ -65,7 +65,8 @@ def read_records(
 
     A file of up to ``max_unsplit_bytes`` is cut by one task without any shuffle. Larger files are
     shared among many tasks, at the price of shuffling their lines. Archived files are read where
-    they are, which spares writing and listing millions of small files.
+    they are, which spares writing and listing millions of small files; each is a single Parquet
+    value, which has to fit one task in any case.
     """
     if is_archive(source):
         archived = MOVIE_FILES.read_path(spark, source).select("file_id", "file_name", "csv_text")

@@ -5,14 +5,15 @@ from pyspark.sql import SparkSession
 COMPLETE_MARKER = "_COMPLETE"
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple:
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path as its methods take it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -20,11 +21,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def mark_complete(spark: SparkSession, folder: str, marker: str = COMPLETE_MARKER) -> None:
     """Put an empty marker file into ``folder``. Replacing the folder takes the marker with it."""
-    file_system, location = _resolve(spark, f"{folder}/{marker}")
+    file_system, location = resolve(spark, f"{folder}/{marker}")
     file_system.create(location, True).close()
 
 
 def is_complete(spark: SparkSession, folder: str, marker: str = COMPLETE_MARKER) -> bool:
     """Whether ``folder`` holds the marker."""
-    file_system, location = _resolve(spark, f"{folder}/{marker}")
+    file_system, location = resolve(spark, f"{folder}/{marker}")
     return file_system.exists(location)

@@ -72,7 +72,8 @@ class GenreLeaders(StreamJob):
 
         def last_entries(lists: DataFrame, name: str) -> DataFrame:
             standing = F.struct((-F.col("rating_score")).alias("deficit"), "movie_id").alias(name)
-            return lists.where(F.col("rank_in_genre") == self.limit).select("genre_single", standing)
+            is_last = F.col("rank_in_genre") == self.limit
+            return lists.where(is_last).select("genre_single", standing)
 
         weakened = (
             last_entries(old, "before")

@@ -30,7 +30,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # Settings that suit this job. They apply to its query only, and only where the session is silent.
+    # Settings that suit this job. They apply to its query only, unless the session has its own.
     preferred_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

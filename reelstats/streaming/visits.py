@@ -10,7 +10,7 @@ from reelstats.operators import visits
 from reelstats.sources.versioned import KeyedTable, SnapshotTable
 from reelstats.streaming.job import StreamJob
 from reelstats.streaming.tallies import add_to_totals, first_sightings
-from reelstats.workspace import stage
+from reelstats.workspace import cached
 
 
 class VisitCounter(StreamJob):
@@ -93,11 +93,13 @@ class VisitSessions(StreamJob):
         return visits.only_visits(rows).select("client_id", "requested_at")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        spans, reached = visits.visit_spans(batch, self.gap_minutes), None
-        if batch_id > 0:
-            reached = stage(self._sessions_reached_by(spans, batch_id - 1))
-            spans = spans.unionByName(reached)
-        self.sessions.upsert(visits.merge_spans(spans, self.gap_minutes), batch_id, reached)
+        spans = visits.visit_spans(batch, self.gap_minutes)
+        if batch_id == 0:
+            self.sessions.upsert(visits.merge_spans(spans, self.gap_minutes), batch_id)
+            return
+        with cached(self._sessions_reached_by(spans, batch_id - 1)) as reached:
+            merged = visits.merge_spans(spans.unionByName(reached), self.gap_minutes)
+            self.sessions.upsert(merged, batch_id, replaced=reached)
 
     def _sessions_reached_by(self, spans: DataFrame, version: int) -> DataFrame:
         reach = F.min("first_visit") - visits.minutes(self.gap_minutes)

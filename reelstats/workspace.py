@@ -7,8 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from reelstats.sources import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_folders: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -44,6 +48,7 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
+    _staged_folders.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -54,6 +59,16 @@ def stage_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return stage(rows.observe(observation, *named)), observation.get
 
 
+def release_staged(spark: SparkSession) -> None:
+    """Delete the tables that :func:`stage` has made in this process, and nothing else.
+
+    Results are lazy and may still read those tables, so call this only once they are stored.
+    """
+    while _staged_folders:
+        file_system, location = folders.resolve(spark, _staged_folders.pop())
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while the block runs; lost parts are computed again.
@@ -72,10 +87,8 @@ def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
 def spread(scan: DataFrame) -> DataFrame:
     """Share a file scan among all cores before costly work on each row.
 
-    A scan that already has a split for every other core is returned as it is, so large inputs are
+    A scan that already has a split for every core is returned as it is, so large inputs are
     never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)

@@ -33,6 +33,7 @@ _TITLES = [
     None, "", " ", "NA", "0417", "Echo", " echo ", "ECHO", 'say "hi", ok', "back\\", "#1", "\\\"",
     "\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "\N{CLAPPER BOARD}", "a\0b,", chr(0xFFFF), '"', "\t",
 ]
+_SCORES = [None, float("nan"), -1.0, 0.0, 6.1, 8.0, 8.245, 9.5, 10.0, 12.5]
 _GENRES = ["剧情", "剧情", "喜剧", "Drama", " drama", f"喜剧{WIDE_SPACE}", "未知", "", "NA", "a.b"]
 _WORDS = [
     "the", "The", "sea", "SEA,", "storm", "storm.", "e\N{COMBINING ACUTE ACCENT}t", "42", "it's",
@@ -55,12 +56,13 @@ def _summary(rng):
 
 def movie(rng):
     """One catalogue row; a third of them have the id 7."""
+    large_id = 2**40 + rng.randrange(9)
     return {
-        "movie_id": rng.choice([7, 7, None, 2**40 + rng.randrange(9), *rng.sample(range(-5, 90), 2)]),
+        "movie_id": rng.choice([7, 7, None, large_id, *rng.sample(range(-5, 90), 2)]),
         "title": rng.choice(_TITLES),
         "original_title": rng.choice([None, None, f"First {rng.randrange(30)}", "Echo"]),
         "year": rng.choice([None, None, -5, 0, 1888, 1988, 1989, 1990, 1991, 1993, 2100, 2999]),
-        "rating_score": rng.choice([None, float("nan"), -1.0, 0.0, 6.1, 8.0, 8.245, 9.5, 10.0, 12.5]),
+        "rating_score": rng.choice(_SCORES),
         "rating_count": rng.choice([None, -1, 0, 1, 100, 101, 5000, 5001, 10000, 10001, 2**33]),
         "genres": _packed(rng, _GENRES),
         "countries": _packed(rng, ["North", "South", " South", ""]),
@@ -105,8 +107,9 @@ def csv_text(rng, record_count):
 
 def _files(rng):
     texts = [csv_text(rng, count) for count in (0, 0, 1, 3, 20, 20, 30, 40, 150)]
+    alike = {"file_name": "same.csv", "delivered_at": SHORT_DAY}
     return [
-        {"file_id": index * 3 - 4, "file_name": "same.csv", "delivered_at": SHORT_DAY, "csv_text": text}
+        {"file_id": index * 3 - 4, "csv_text": text, **alike}
         for index, text in enumerate([*texts, texts[4]])
     ]
 
@@ -124,7 +127,8 @@ def _lines(rng):
 def _updates(rng):
     rows = []
     for update_id in rng.sample(range(1000), 400):
-        updated_at = SHORT_DAY + timedelta(days=rng.choice([0, 1, 2, 8, 22, 23]), hours=rng.randrange(5))
+        days = rng.choice([0, 1, 2, 8, 22, 23])
+        updated_at = SHORT_DAY + timedelta(days=days, hours=rng.randrange(5))
         row = {name: value for name, value in movie(rng).items() if name in known.MAIN_COLUMNS}
         row.update(
             update_id=update_id,

@@ -51,7 +51,10 @@ def test_typed_load_keeps_text_and_applies_markers_on_request(spark, tmp_path):
         + b'\r\n1,"say ""hi"", ok\r\nagain",1994.0,9.5,20,a\r\n2, padded ,1995,,10\r\n3,NA,NA,7,2,b'
     )
     schema = frame(spark, []).select(*MAIN_COLUMNS).schema
-    common = [(1, 'say "hi", ok\r\nagain', 1994, 9.5, 20, "a"), (2, " padded ", 1995, None, 10, None)]
+    common = [
+        (1, 'say "hi", ok\r\nagain', 1994, 9.5, 20, "a"),
+        (2, " padded ", 1995, None, 10, None),
+    ]
     assert_rows(
         csv_files.read_csv(spark, str(tmp_path), schema), [*common, (3, None, None, 7.0, 2, "b")]
     )

@@ -101,6 +101,8 @@ def test_effects_minimise_the_penalised_squares(spark, max_dense_years):
     assert [row.adjusted_score for row in found] == pytest.approx(scores.mean() + effects, abs=1e-7)
 
 
-@pytest.mark.parametrize("compute", [clipped_genre_stats, director_influence, director_year_effects])
+@pytest.mark.parametrize(
+    "compute", [clipped_genre_stats, director_influence, director_year_effects]
+)
 def test_no_rows_give_no_result(spark, compute):
     assert_rows(compute(rated(frame(spark, [{}]))), [])

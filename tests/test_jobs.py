@@ -11,7 +11,7 @@ from reelstats import cli
 from reelstats.jobs import change_feed, full_report
 from reelstats.jobs.quarantine import quarantine_impossible_rows, validate_deliveries
 from reelstats.operators import cleaning, rankings
-from reelstats.plans import changes_sql, deliveries_sql
+from reelstats.plans import changes_sql, deliveries_sql, streams_sql
 from reelstats.sources.csv_files import read_export
 from reelstats.sources.results import store
 from reelstats.sources.tables import MOVIE_FILES, MOVIE_UPDATES, MOVIES
@@ -147,6 +147,13 @@ def test_refresh_resumes_at_the_first_unfinished_week(spark, awkward_dir, tmp_pa
     assert rewritten_weeks(rerun_from=weeks[2]) == weeks[2:]
 
 
+def test_restored_archive_can_be_replayed_into_the_ingest_stream(spark, awkward_dir, tmp_path):
+    cli.main(["restore", MOVIE_FILES.path(awkward_dir), f"{tmp_path}/landing"])
+    cli.main(["stream", "ingest", f"{tmp_path}/landing", f"{tmp_path}/job"])
+    stored = spark.read.parquet(f"{tmp_path}/job/catalog").drop("version")
+    assert_matches_sql(stored, streams_sql.INGESTED_RECORDS, awkward_dir)
+
+
 def test_any_query_runs_from_the_command_line(spark, awkward_dir, tmp_path):
     cli.main(["query", "weekly_vote_gainers", awkward_dir, str(tmp_path)])
     stored = spark.read.parquet(str(tmp_path))

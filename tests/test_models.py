@@ -1,8 +1,9 @@
-"""Models are judged on held-out rows, or on made-up data whose structure is known."""
+"""Models are measured on held-out rows, or on made-up data whose structure is known."""
 
 import logging
 import random
 from collections import Counter
+from statistics import mode
 
 import numpy as np
 import pytest
@@ -31,7 +32,10 @@ def split_labels(data_dir, label_of):
 
 
 def within(name, lowest, highest):
-    return lambda row: row[name] if row[name] is not None and lowest <= row[name] <= highest else None
+    def plausible_value(row):
+        return row[name] if row[name] is not None and lowest <= row[name] <= highest else None
+
+    return plausible_value
 
 
 def held_out(predictions, others):
@@ -52,7 +56,7 @@ def test_genre_beats_the_commonest_genre_and_reports_it(spark, sample_dir, caplo
     training, others = split_labels(sample_dir, main_genre)
     with caplog.at_level(logging.INFO, "reelstats"):
         known, predicted = held_out(models.predict_genre(spark, sample_dir), others)
-    accuracy, baseline = np.mean(known == predicted), np.mean(known == Counter(training).most_common(1)[0][0])
+    accuracy, baseline = np.mean(known == predicted), np.mean(known == mode(training))
     assert set(predicted) <= set(training) and accuracy >= baseline + 0.3
     assert f"'accuracy': {accuracy}, 'baseline_accuracy': {baseline}" in caplog.text
 
@@ -72,9 +76,14 @@ def test_score_beats_the_mean_score(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("predict", "target", "lowest", "highest"),
-    [(regression.predict_year, "year", 1888, 2100), (regression.predict_score, "rating_score", 0, 10)],
+    [
+        (regression.predict_year, "year", 1888, 2100),
+        (regression.predict_score, "rating_score", 0, 10),
+    ],
 )
-def test_held_out_values_have_no_influence(spread_out, awkward_dir, predict, target, lowest, highest):
+def test_held_out_values_have_no_influence(
+    spread_out, awkward_dir, predict, target, lowest, highest
+):
     movies = MOVIES.read(spread_out, awkward_dir)
     altered = movies.withColumn(target, F.expr(f"if({IS_HELD_OUT}, {highest}, {target})"))
     first, second = (predict(rows).rows.collect() for rows in (movies, altered))
@@ -94,7 +103,10 @@ def test_held_out_genres_have_no_influence(spread_out, awkward_dir):
     [
         ([], (None, None, None)),
         ([{"genres": "a", "year": 2000, "rating_score": 7.0}], ("a", 2000, 7.0)),
-        ([{"year": 2000}, {"year": 2002}, {"rating_score": 6.0}, {"rating_score": 7.0}], (None, 2001, 6.5)),
+        (
+            [{"year": 2000}, {"year": 2002}, {"rating_score": 6.0}, {"rating_score": 7.0}],
+            (None, 2001, 6.5),
+        ),
     ],
     ids=["no training rows", "one training row", "training rows without clues"],
 )
@@ -154,7 +166,8 @@ def test_topics_recover_planted_themes(spark):
     stop_words = frame(spark, [{"word": "THE"}, {"word": "的"}], STOP_WORDS)
     found = topics.summary_topics(frame(spark, movies), stop_words, count=3)
 
-    films = found.mixes.groupBy("movie_id").agg(F.max_by("topic", "share"), F.sum("share")).collect()
+    main_topic = F.max_by("topic", "share")
+    films = found.mixes.groupBy("movie_id").agg(main_topic, F.sum("share")).collect()
     assert len(films) == 300 and all(total == pytest.approx(1) for _, _, total in films)
     matches = {(movie_id % 3, topic) for movie_id, topic, _ in films}
     assert len(matches) == len({topic for _, topic in matches}) == 3
@@ -166,7 +179,8 @@ def test_topics_recover_planted_themes(spark):
 def test_segmentation_recovers_a_made_up_language(spread_out):
     rng = random.Random(7)
     characters = [chr(code) for code in [*range(0x4E00, 0x4E00 + 600), 0x20078]]
-    vocabulary = ["".join(rng.choices(characters, k=rng.choice([1, 2, 2, 3, 4]))) for _ in range(500)]
+    lengths = [1, 2, 2, 3, 4]
+    vocabulary = ["".join(rng.choices(characters, k=rng.choice(lengths))) for _ in range(500)]
     weights = [1 / (rank + 5) for rank in range(len(vocabulary))]
     clauses = [rng.choices(vocabulary, weights, k=rng.randint(1, 9)) for _ in range(6000)]
     movies = [{"summary": "".join(clause) + "。ok"} for clause in clauses] + [{}, {"summary": ""}]
@@ -176,12 +190,13 @@ def test_segmentation_recovers_a_made_up_language(spread_out):
     assert agreed >= 0.97 * truth.total() and agreed >= 0.97 * found.total()
 
 
-@pytest.mark.parametrize("lexicon_size", [2, 500_000])
-def test_segmentation_counts_every_han_character_once(spark, awkward_dir, lexicon_size):
+@pytest.mark.parametrize("min_share", [0.5, 2e-6])
+def test_segmentation_counts_every_han_character_once(spark, awkward_dir, min_share):
     text = "".join(row["summary"] or "" for row in stored_rows(awkward_dir, MOVIES))
     movies = MOVIES.read(spark, awkward_dir)
-    counts = segmentation.segmented_word_count(movies, lexicon_size=lexicon_size).collect()
-    assert Counter("".join(word * n for word, n in counts)) == Counter(regex.findall(r"\p{Han}", text))
+    counts = segmentation.segmented_word_count(movies, min_share=min_share).collect()
+    counted = "".join(word * count for word, count in counts)
+    assert Counter(counted) == Counter(regex.findall(r"\p{Han}", text))
 
 
 @pytest.mark.parametrize(

@@ -3,10 +3,12 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from reelstats import workspace
+from reelstats.sources.results import store
 from reelstats.sources.versioned import KeyedTable, SnapshotTable
 from tests.support import assert_rows
 
@@ -44,6 +46,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
+def test_release_deletes_staged_tables_and_nothing_else(spark):
+    staged = Path(urlparse(workspace.stage(spark.range(3)).inputFiles()[0]).path)
+    kept = store(spark.range(3), workspace.new_folder(spark, "result"))
+    assert staged.exists()
+    workspace.release_staged(spark)
+    assert not staged.parent.exists() and kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

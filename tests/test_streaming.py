@@ -87,7 +87,8 @@ def test_each_delivery_is_loaded_exactly_once(spark, awkward_dir, tmp_path):
     deliver(files[5:])
     job = DeliveryIngest(spark, f"{tmp_path}/job")
     assert_matches_sql(job.catch_up(stream), streams_sql.INGESTED_RECORDS, awkward_dir)
-    assert_matches_sql(job.rejects.read().drop("file_path"), streams_sql.UNRATED_RECORDS, awkward_dir)
+    rejects = job.rejects.read().drop("file_path")
+    assert_matches_sql(rejects, streams_sql.UNRATED_RECORDS, awkward_dir)
 
 
 def visit_at(minute):
