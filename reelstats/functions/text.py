@@ -25,9 +25,14 @@ def han_runs(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\p{IsHan}+"), 0)
 
 
+def han_windows(text: Column | str, shortest: int, longest: int) -> Column:
+    """From every position, the next ``longest`` Han characters, or at least ``shortest``."""
+    return F.regexp_extract_all(text, F.lit(rf"(?=(\p{{IsHan}}{{{shortest},{longest}}}))"), 1)
+
+
 def han_pairs(text: Column | str) -> Column:
     """Every two adjacent Han characters. Pairs overlap, so a run of n gives n - 1."""
-    return F.regexp_extract_all(text, F.lit(r"(?=(\p{IsHan}\p{IsHan}))"), 1)
+    return han_windows(text, 2, 2)
 
 
 def text_units(text: Column | str) -> Column:

@@ -4,7 +4,6 @@ A score is modelled as the overall mean plus an effect of its ``directors`` text
 its year, fitted by least squares with a ridge penalty on all effects.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from math import sqrt
 
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import array_literal, one_row_each, record
+from reelstats.models.matrices import sum_of_matrices
 from reelstats.operators.fixed_point import solve_fixed_point
 from reelstats.operators.joins import lookup
 from reelstats.workspace import stage
@@ -57,20 +57,11 @@ def _effects_by_elimination(cells: DataFrame, years: list[Row], penalty: float)
     careers = cells.groupBy("directors").agg(
         *_totals(), F.collect_list(record(slot=slot, rows=F.col("row_count"))).alias("career")
     )
-    explained = (
-        careers.select("row_count", "surplus", "career")
-        .mapInArrow(
-            partial(_explained_by_directors, year_count=len(years), penalty=penalty),
-            "position bigint, amount double",
-        )
-        .groupBy("position")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
-    )
     system = np.column_stack(
         [np.diag([row.row_count + penalty for row in years]), [row.surplus for row in years]]
     )
-    system.flat[explained["position"].to_numpy()] -= explained["amount"].to_numpy()
+    explained = partial(_explained_by_directors, year_count=len(years), penalty=penalty)
+    system -= sum_of_matrices(careers.drop("directors"), explained, system.shape)
     year_effects = array_literal(np.linalg.solve(system[:, :-1], system[:, -1]).tolist(), "double")
 
     due_to_years = F.aggregate(
@@ -90,20 +81,13 @@ def _effects_by_elimination(cells: DataFrame, years: list[Row], penalty: float)
     return of_directors.union(of_years)
 
 
-def _explained_by_directors(
-    batches: Iterator[pa.RecordBatch], year_count: int, penalty: float
-) -> Iterator[pa.RecordBatch]:
-    """What one task's directors take off the years' equations, as entries of a flat matrix."""
-    explained = np.zeros((year_count, year_count + 1))
-    for batch in batches:
-        cells = batch["career"].flatten()
-        owners = batch["career"].value_parent_indices().to_numpy()
-        rows = np.zeros((batch.num_rows, year_count))
-        rows[owners, cells.field("slot").to_numpy()] = cells.field("rows").to_numpy()
-        shares = rows.T / (batch["row_count"].to_numpy() + penalty)
-        explained += shares @ np.column_stack([rows, batch["surplus"].to_numpy()])
-    positions = np.flatnonzero(explained)
-    yield pa.record_batch({"position": positions, "amount": explained.flat[positions]})
+def _explained_by_directors(careers: pa.RecordBatch, year_count: int, penalty: float) -> np.ndarray:
+    """What eliminating these directors takes off the years' equations, right-hand side included."""
+    cells = careers["career"].flatten()
+    rows = np.zeros((careers.num_rows, year_count))
+    rows[careers["career"].value_parent_indices(), cells.field("slot")] = cells.field("rows")
+    shares = rows.T / (careers["row_count"].to_numpy() + penalty)
+    return shares @ np.column_stack([rows, careers["surplus"].to_numpy()])
 
 
 def _effects_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:

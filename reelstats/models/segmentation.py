@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.columns import column
 from reelstats.functions.numbers import sum_or_zero
-from reelstats.functions.text import han_runs
+from reelstats.functions.text import han_runs, han_windows
 from reelstats.operators.joins import lookup
-from reelstats.workspace import stage, stage_and_measure
+from reelstats.workspace import spread, stage, stage_and_measure
 
 MAX_WORD_LENGTH = 4
 _MIN_OCCURRENCES = 3
 # Wherever a word is split, it must occur this many times more often than its parts predict.
 _MIN_COHESION = 20.0
+# A word must also shorten the text's description by more than listing it costs, per character.
+_SPELLING_COST = log(2000)
 
 
 def segmented_word_count(
@@ -33,25 +35,26 @@ def segmented_word_count(
     ``min_share`` of all positions, so the lexicon that tasks receive has at most 1 / ``min_share``
     words of each length, however much text there is.
     """
+    # Each different run is cut once and counts once in learning, so copies teach no false words.
     runs, measured = stage_and_measure(
-        rows.select(F.explode(han_runs(column(text))).alias("run")),
+        rows.select(F.explode(han_runs(column(text))).alias("run")).groupBy("run").count(),
         length=sum_or_zero(F.length("run")),
     )
+    runs = spread(runs)
     min_count = max(_MIN_OCCURRENCES, min_share * measured["length"])
-    counts = _cohesive_strings(runs, measured["length"], min_count)
-    for _ in range(refinements + 1):
-        counts = _count_words(runs, lexicon=dict(zip(*counts.toArrow().to_pydict().values())))
-    return counts.orderBy(F.desc("word_count"), "word")
+    lexicon = _cohesive_strings(runs, measured["length"], min_count)
+    for _ in range(refinements):
+        lexicon = _count_words(runs.withColumn("count", F.lit(1)), lexicon)
+    return _count_words(runs, lexicon).orderBy(F.desc("word_count"), "word")
 
 
 def _cohesive_strings(runs: DataFrame, text_length: int, min_count: float) -> DataFrame:
     """``word, word_count`` for the recurring characters and the strings that hold together."""
     word, length = F.col("word"), F.length("word")
-    longest = F.least(F.length("run") - F.col("start") + 1, F.lit(MAX_WORD_LENGTH))
     strings = stage(
-        runs.select("run", _count_up_to(F.length("run")).alias("start"))
-        .select("*", _count_up_to(longest).alias("length"))
-        .groupBy(F.substring("run", F.col("start"), F.col("length")).alias("word"))
+        runs.select(F.explode(han_windows("run", 1, MAX_WORD_LENGTH)).alias("window"))
+        .select("window", _count_up_to(F.length("window")).alias("length"))
+        .groupBy(F.left("window", "length").alias("word"))
         .agg(F.count("*").alias("word_count"))
         .where(F.col("word_count") >= min_count)
     )
@@ -62,20 +65,23 @@ def _cohesive_strings(runs: DataFrame, text_length: int, min_count: float) -> Da
     by_chance = F.col("head_count") / text_length * F.col("end_count")
     cohesive = (
         splits.groupBy("word", "word_count")
-        .agg(F.max(by_chance).alias("by_chance"))
-        .where(F.col("word_count") >= _MIN_COHESION * F.col("by_chance"))
+        .agg((F.col("word_count") / F.max(by_chance)).alias("cohesion"))
+        .where(F.col("cohesion") >= _MIN_COHESION)
+        .where(F.col("word_count") * F.log("cohesion") >= _SPELLING_COST * length)
     )
-    return strings.where(length == 1).unionByName(cohesive.drop("by_chance"))
+    return strings.where(length == 1).unionByName(cohesive.drop("cohesion"))
 
 
 def _count_up_to(last: Column) -> Column:
     return F.explode(F.sequence(F.lit(1), last))
 
 
-def _count_words(runs: DataFrame, lexicon: Mapping[str, int]) -> DataFrame:
-    unknown_cost = log(sum(lexicon.values()) + 1)
+def _count_words(runs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Cut each run into its likeliest words under ``lexicon``, and count them ``count`` times."""
+    known = dict(zip(*lexicon.toArrow().to_pydict().values()))
+    unknown_cost = log(sum(known.values()) + 1)
     costs = runs.sparkSession.sparkContext.broadcast(
-        {word: unknown_cost - log(count) for word, count in lexicon.items()}
+        {word: unknown_cost - log(count) for word, count in known.items()}
     )
 
     @F.pandas_udf("array<string>")
@@ -84,8 +90,8 @@ def _count_words(runs: DataFrame, lexicon: Mapping[str, int]) -> DataFrame:
         for batch in batches:
             yield batch.map(lambda run: cheapest_words(run, word_costs, unknown_cost))
 
-    words = runs.select(F.explode(cut("run")).alias("word"))
-    return words.groupBy("word").agg(F.count("*").alias("word_count"))
+    words = runs.select("count", F.explode(cut("run")).alias("word"))
+    return words.groupBy("word").agg(F.sum("count").alias("word_count"))
 
 
 def cheapest_words(run: str, costs: Mapping[str, float], unknown_cost: float) -> list[str]:

@@ -1,25 +1,34 @@
-"""Recurring plot topics, by latent Dirichlet allocation."""
+"""Recurring plot topics, by the biterm topic model (Yan et al., 2013).
 
+Summaries are too short for latent Dirichlet allocation to see a topic within any one of them. This
+model instead explains how often every two terms occur together in the whole catalogue. One pass
+counts that into a matrix as large as the vocabulary squared, and one more mixes the films.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstats.functions.columns import array_literal
 from reelstats.functions.text import text_units
+from reelstats.models.matrices import sum_of_matrices
 from reelstats.sources.tables import no_rows
-from reelstats.workspace import spread, stage_and_measure
+from reelstats.workspace import spread, stage
 
-_TOPICS_SCHEMA = "topic int, place int, term string, weight double"
-_MIXES_SCHEMA = "movie_id bigint, topic int, share double, leading_terms string"
+_TERMS_SCHEMA = "topic int, place int, term string, weight double"
+_SHARES_SCHEMA = "movie_id bigint, topic int, share double"
+_MIXES_SCHEMA = f"{_SHARES_SCHEMA}, leading_terms string"
 
 _MIN_SHARE_OF_ROWS = 2e-5
-_TRAINING_STEPS = 20
-_FILMS_PER_STEP = 2000
+_FITTING_STEPS = 150
+_MIXING_STEPS = 5
+_TINY = 1e-12
 
 
 @dataclass(frozen=True)
@@ -33,63 +42,43 @@ class Topics:
 def summary_topics(
     movies: DataFrame,
     stop_words: DataFrame,
-    count: int = 20,
+    count: int = 24,
     leading_terms: int = 8,
-    vocabulary_size: int = 4000,
+    vocabulary_size: int = 1000,
     seed: int = 1,
 ) -> Topics:
-    """Learn ``count`` topics from the summaries and describe every film as a mix of them.
+    """Learn ``count`` topics, the commonest first, and describe every film as a mix of them.
 
     A film is the set of text units in all rows with its id. The model knows the ``vocabulary_size``
     units found in most rows; a film with none of them has no mix.
     """
     spark = movies.sparkSession
-    units = _film_units(movies)
+    units = movies.where(F.col("movie_id").isNotNull()).select(
+        "movie_id", F.explode(F.array_distinct(text_units("summary"))).alias("unit")
+    )
     min_rows = max(2, _MIN_SHARE_OF_ROWS * movies.count())
     vocabulary = _vocabulary(units, stop_words, vocabulary_size, min_rows)
     if not vocabulary:
-        schemas = map(StructType.fromDDL, (_TOPICS_SCHEMA, _MIXES_SCHEMA))
+        schemas = map(StructType.fromDDL, (_TERMS_SCHEMA, _MIXES_SCHEMA))
         return Topics(*(no_rows(spark, schema) for schema in schemas))
-    known = spark.range(1).select(F.explode(array_literal(vocabulary, "string")).alias("unit"))
-    # A film's set is no larger than the vocabulary, however many rows the film has.
-    known_units = (
-        units.join(F.broadcast(known), "unit", "left_semi")
-        .groupBy("movie_id")
-        .agg(F.collect_set("unit").alias("units"))
-    )
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "units", "features")
-    stored, measured = stage_and_measure(
-        vectorizer.transform(known_units).drop("units"), films=F.count("*")
-    )
-    films = spread(stored)
-    model = LDA(
-        k=count,
-        seed=seed,
-        maxIter=_TRAINING_STEPS,
-        subsamplingRate=min(1.0, max(1 / _TRAINING_STEPS, _FILMS_PER_STEP / measured["films"])),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(films)
-
-    described = sorted(model.describeTopics(leading_terms).collect())
-    terms = spark.createDataFrame(
-        [
-            (topic, place, vocabulary[index], weight)
-            for topic, indices, weights in described
-            for place, (index, weight) in enumerate(zip(indices, weights), start=1)
-        ],
-        _TOPICS_SCHEMA,
-    )
-    labels = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    mixes = model.transform(films).select("movie_id", shares)
-    label = F.get(array_literal(labels, "string"), "topic")
-    return Topics(terms, mixes.withColumn("leading_terms", label))
-
 
-def _film_units(movies: DataFrame) -> DataFrame:
-    rows = movies.where(F.col("movie_id").isNotNull())
-    return rows.select("movie_id", F.explode(F.array_distinct(text_units("summary"))).alias("unit"))
+    films, size = spread(stage(_known_units(units, vocabulary))), len(vocabulary)
+    # A text counts once however many films have it, so that copies do not become a topic.
+    texts = films.select("slots").distinct()
+    together = sum_of_matrices(texts, partial(_cooccurrences, size=size), (size, size))
+    joint = _fit(together + together.T, count, seed)
+
+    weights = (joint / joint.sum(axis=0)).T
+    leading = np.argsort(-weights, axis=1, kind="stable")[:, :leading_terms]
+    terms = [
+        (topic, place, vocabulary[slot], float(weights[topic, slot]))
+        for topic, slots in enumerate(leading)
+        for place, slot in enumerate(slots, start=1)
+    ]
+    labels = [" ".join(vocabulary[slot] for slot in slots) for slots in leading]
+    shares = films.mapInArrow(partial(_mix, joint=joint), _SHARES_SCHEMA)
+    mixes = shares.withColumn("leading_terms", F.get(array_literal(labels, "string"), "topic"))
+    return Topics(spark.createDataFrame(terms, _TERMS_SCHEMA), mixes)
 
 
 def _vocabulary(units: DataFrame, stop_words: DataFrame, size: int, min_rows: float) -> list[str]:
@@ -97,6 +86,57 @@ def _vocabulary(units: DataFrame, stop_words: DataFrame, size: int, min_rows: fl
     counts = units.groupBy("unit").count().where(F.col("count") >= min_rows)
     unit, stops = F.col("unit"), stop_words.select(F.lower("word").alias("stop"))
     is_pair = unit.rlike(r"\A\p{IsHan}")
-    for part in (unit, F.when(is_pair, unit.substr(1, 1)), F.when(is_pair, unit.substr(2, 1))):
-        counts = counts.join(stops, part == F.col("stop"), "left_anti")
-    return [row.unit for row in counts.orderBy(F.desc("count"), "unit").take(size)]
+    parts = F.when(is_pair, F.array(unit, unit.substr(1, 1), unit.substr(2, 1)))
+    stopped = counts.select(unit, F.explode(parts.otherwise(F.array(unit))).alias("stop"))
+    kept = counts.join(stopped.join(stops, "stop", "left_semi"), "unit", "left_anti")
+    return [row.unit for row in kept.orderBy(F.desc("count"), "unit").take(size)]
+
+
+def _known_units(units: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Each film's ``slots`` in the vocabulary, which bounds them however many rows the film has."""
+    numbered = F.posexplode(array_literal(vocabulary, "string")).alias("slot", "unit")
+    return (
+        units.join(F.broadcast(units.sparkSession.range(1).select(numbered)), "unit")
+        .groupBy("movie_id")
+        .agg(F.sort_array(F.collect_set("slot")).alias("slots"))
+    )
+
+
+def _cooccurrences(texts: pa.RecordBatch, size: int) -> np.ndarray:
+    """The upper triangle of pair counts. A text weighs as much as it has units, not pairs."""
+    holds = np.zeros((texts.num_rows, size), np.float32)
+    holds[texts["slots"].value_parent_indices(), texts["slots"].flatten()] = 1
+    others = holds.sum(axis=1) - 1
+    pairs = np.triu(holds.T / np.maximum(others, 1) @ holds, k=1)
+    return pairs + np.diag(holds[others == 0].sum(axis=0) / 2)
+
+
+def _fit(together: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """The joint probability of each unit and topic, by expectation maximisation."""
+    observed = (together / together.sum()).astype(np.float32)
+    noise = np.random.default_rng(seed).uniform(0.7, 1.3, (len(together), count))
+    joint = observed.sum(axis=1, keepdims=True) * noise.astype(np.float32) + _TINY
+    for _ in range(_FITTING_STEPS):
+        weights = joint / joint.sum(axis=0)
+        joint = joint * (observed / (joint @ weights.T) @ weights) + _TINY
+    return joint[:, np.argsort(-joint.sum(axis=0))].astype(float)
+
+
+def _mix(batches: Iterator[pa.RecordBatch], joint: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Divide each film's units among the topics, starting from the topics' overall shares."""
+    overall = joint.sum(axis=0)
+    for films in batches:
+        owners = films["slots"].value_parent_indices().to_numpy()
+        starts = owners.searchsorted(np.arange(films.num_rows))
+        weights = (joint / overall)[films["slots"].flatten()]
+        shares = np.tile(overall, (films.num_rows, 1))
+        for _ in range(_MIXING_STEPS):
+            claims = weights * shares[owners]
+            shares = np.add.reduceat(claims / claims.sum(axis=1, keepdims=True), starts)
+        yield pa.record_batch(
+            {
+                "movie_id": np.repeat(films["movie_id"].to_numpy(), len(overall)),
+                "topic": np.tile(np.arange(len(overall), dtype=np.int32), films.num_rows),
+                "share": (shares / shares.sum(axis=1, keepdims=True)).ravel(),
+            }
+        )
