@@ -9,17 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.jobs.analysis import analyse_export
-from reelstats.jobs.change_feed import merge_updates, refresh_genre_stats
+from reelstats.jobs.change_feed import merge_updates, refresh_genre_stats, write_score_history
 from reelstats.jobs.clean_export import export_clean_catalog
 from reelstats.jobs.decade_table import build_decade_table
 from reelstats.jobs.full_report import write_full_report
 from reelstats.jobs.quarantine import quarantine_impossible_rows, validate_deliveries
+from reelstats.jobs.ranking import write_ranking
 from reelstats.jobs.word_count import write_top_words
 from reelstats.plans import all_queries
 from reelstats.session import build_session
 from reelstats.sources.archive import restore_deliveries
 from reelstats.sources.csv_files import watch_folder
-from reelstats.sources.results import store
+from reelstats.sources.results import store_all
 from reelstats.sources.tables import MOVIE_FILES, MOVIE_UPDATES, MOVIES, WEB_REQUESTS
 from reelstats.streaming.catalog import GenreStats, WordCounts, YearTrend
 from reelstats.streaming.changes import FeedQuality, GenreLeaders
@@ -37,6 +38,12 @@ CSV_JOBS = {
     "validate": validate_deliveries,
     "decades": build_decade_table,
 }
+# Each job with the kind of Parquet table that it reads.
+TABLE_JOBS = {
+    "check-ranges": (quarantine_impossible_rows, MOVIES),
+    "rank": (write_ranking, MOVIES),
+    "history": (write_score_history, MOVIE_UPDATES),
+}
 # Each streaming job with the function that opens its input.
 STREAMS = {
     "visit-count": (VisitCounter, WEB_REQUESTS.stream_path),
@@ -60,8 +67,9 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> Results:
     return {}
 
 
-def _check_ranges(spark: SparkSession, args: argparse.Namespace) -> Results:
-    return quarantine_impossible_rows(MOVIES.read_path(spark, args.movies), args.output)
+def _run_table_job(spark: SparkSession, args: argparse.Namespace) -> Results:
+    job, table = TABLE_JOBS[args.command]
+    return job(table.read_path(spark, getattr(args, table.name)), args.output)
 
 
 def _catalog_and_feed(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
@@ -85,8 +93,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Results:
-    result = all_queries()[args.name](spark, args.data_dir)
-    return {args.name: store(result, args.output) if args.output else result}
+    result = {args.name: all_queries()[args.name](spark, args.data_dir)}
+    return store_all(result, args.output) if args.output else result
 
 
 def _summary(documented: Callable) -> str:
@@ -114,8 +122,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in CSV_JOBS.items():
         add(commands, name, _summary(job), _run_csv_job, "source", "output")
     add(commands, "restore", _summary(restore_deliveries), _restore, "archive", "output")
-    about = _summary(quarantine_impossible_rows)
-    add(commands, "check-ranges", about, _check_ranges, "movies", "output")
+    for name, (job, table) in TABLE_JOBS.items():
+        add(commands, name, _summary(job), _run_table_job, table.name, "output")
     feed_paths = ("movies", "updates", "output")
     add(commands, "merge", _summary(merge_updates), _merge, *feed_paths)
     refresh = add(commands, "refresh", _summary(refresh_genre_stats), _refresh, *feed_paths)
@@ -131,7 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
     queries = group("query", "Run a ready-made query over a folder of Parquet tables.")
     for name, query in all_queries().items():
         command = add(queries, name, _summary(query), _query, "data_dir")
-        command.add_argument("output", nargs="?", help="folder to replace with the result")
+        command.add_argument("output", nargs="?", help="folder under which to store the result")
     return parser
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegralType, NumericType
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _EXPONENT = r"[eE][+-]?[0-9]++"
-DECIMAL_NUMBER = rf"{_MANTISSA}(?:{_EXPONENT})?"
+_DECIMAL_NUMBER = rf"{_MANTISSA}(?:{_EXPONENT})?"
 _WHOLE_NUMBER = r"[+-]?[0-9]++(?:\.0*+)?"
 _MAYBE_WHOLE_NUMBER = rf"{_MANTISSA}{_EXPONENT}|[+-]?\.0++"
 
@@ -23,13 +23,21 @@ def parse_number(text: Column, data_type: NumericType) -> Column:
     doubles.
     """
     if not isinstance(data_type, IntegralType):
-        return F.when(_is_padded(text, DECIMAL_NUMBER), text.try_cast(data_type))
+        return F.when(_is_padded(text, _DECIMAL_NUMBER), text.try_cast(data_type))
     exact = text.try_cast("decimal(38,18)")
     return F.when(
         _is_padded(text, _WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type)
     ).when(_is_padded(text, _MAYBE_WHOLE_NUMBER) & (exact % 1 == 0), exact.try_cast(data_type))
 
 
+def narrowest_type(text: Column) -> Column:
+    """Aggregate: the first of 'integer', 'double' and 'string' that holds all values as written."""
+    is_integer = text.rlike(r"\A[+-]?[0-9]++\z") & text.try_cast("bigint").isNotNull()
+    is_double = text.rlike(rf"\A(?:{_DECIMAL_NUMBER}|NaN)\z")
+    widest = F.max(F.when(is_integer, 1).when(is_double, 2).when(text.isNotNull(), 3))
+    return F.when(widest == 1, "integer").when(widest == 2, "double").otherwise("string")
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum, or 0 if there are no values."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstats.functions.periods import week_of
-from reelstats.operators.changes import apply_updates, weekly_genre_stats
+from reelstats.operators.changes import apply_updates, score_history, weekly_genre_stats
 from reelstats.sources.folders import COMPLETE_MARKER, is_complete, mark_complete
 from reelstats.sources.results import concurrently, store
 from reelstats.sources.tables import no_rows
@@ -38,6 +38,11 @@ def merge_updates(initial: DataFrame, updates: DataFrame, output: str) -> DataFr
     return table.read(version + 1)
 
 
+def write_score_history(updates: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Replace ``<output>/history`` with the periods during which each film kept its score."""
+    return {"history": store(score_history(updates), f"{output}/history")}
+
+
 def refresh_genre_stats(
     catalog: DataFrame, updates: DataFrame, output: str, rerun_from: date = date.max
 ) -> DataFrame:

@@ -38,4 +38,4 @@ def export_clean_catalog(spark: SparkSession, source: str, output: str) -> dict[
                 partial(write_csv, clean(raw), catalog),
             ],
         )
-    return {**profile, "catalog": read_export(spark, catalog, MOVIES.schema)}
+    return {**profile, "catalog": read_export(spark, catalog, raw.schema)}

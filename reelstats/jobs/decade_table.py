@@ -11,13 +11,13 @@ from reelstats.sources.tables import MOVIES
 
 
 def build_decade_table(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
-    """Replace ``output`` with all records, uncleaned, in one folder per decade.
+    """Replace ``<output>/table`` with all records, uncleaned, in one folder per decade.
 
     Returns the stored ``table`` and the control ``totals`` computed from it.
     """
     records = read_csv(spark, source, MOVIES.schema).withColumn("decade", decade_of(F.col("year")))
     # Rebalancing gives a small decade one file and splits a large one among many tasks.
-    table = store(records.hint("rebalance", "decade"), output, partition_by="decade")
+    table = store(records.hint("rebalance", "decade"), f"{output}/table", partition_by="decade")
     totals = table.groupBy("decade").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("movie_id").alias("film_count"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators.words import count_words, most_frequent
-from reelstats.sources.csv_files import read_csv_by_header
+from reelstats.sources.csv_files import read_csv_text
 from reelstats.sources.folders import mark_complete
 from reelstats.sources.results import store
 
@@ -13,7 +13,7 @@ def write_top_words(
 ) -> dict[str, DataFrame]:
     """Replace ``<output>/top_words`` with the commonest summary words, then mark it complete."""
     folder = f"{output}/top_words"
-    counts = count_words(read_csv_by_header(spark, source))
+    counts = count_words(read_csv_text(spark, source))
     top_words = store(most_frequent(counts, limit), folder)
     mark_complete(spark, folder)
     return {"top_words": top_words}

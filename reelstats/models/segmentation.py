@@ -16,7 +16,7 @@ from reelstats.functions.columns import column
 from reelstats.functions.numbers import sum_or_zero
 from reelstats.functions.text import han_runs, han_windows
 from reelstats.operators.joins import lookup
-from reelstats.workspace import spread, stage, stage_and_measure
+from reelstats.workspace import spread, stage
 
 MAX_WORD_LENGTH = 4
 _MIN_OCCURRENCES = 3
@@ -36,20 +36,18 @@ def segmented_word_count(
     words of each length, however much text there is.
     """
     # Each different run is cut once and counts once in learning, so copies teach no false words.
-    runs, measured = stage_and_measure(
-        rows.select(F.explode(han_runs(column(text))).alias("run")).groupBy("run").count(),
-        length=sum_or_zero(F.length("run")),
-    )
-    runs = spread(runs)
-    min_count = max(_MIN_OCCURRENCES, min_share * measured["length"])
-    lexicon = _cohesive_strings(runs, measured["length"], min_count)
+    found = rows.select(F.explode(han_runs(column(text))).alias("run"))
+    runs = spread(stage(found.groupBy("run").count()))
+    lexicon = _cohesive_strings(runs, min_share)
     for _ in range(refinements):
         lexicon = _count_words(runs.withColumn("count", F.lit(1)), lexicon)
     return _count_words(runs, lexicon).orderBy(F.desc("word_count"), "word")
 
 
-def _cohesive_strings(runs: DataFrame, text_length: int, min_count: float) -> DataFrame:
+def _cohesive_strings(runs: DataFrame, min_share: float) -> DataFrame:
     """``word, word_count`` for the recurring characters and the strings that hold together."""
+    text_length = runs.agg(sum_or_zero(F.length("run"))).first()[0]
+    min_count = max(_MIN_OCCURRENCES, min_share * text_length)
     word, length = F.col("word"), F.length("word")
     strings = stage(
         runs.select(F.explode(han_windows("run", 1, MAX_WORD_LENGTH)).alias("window"))

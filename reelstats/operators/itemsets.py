@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.lists import LIST_DELIMITER, after, distinct_pieces, labelled
 from reelstats.functions.numbers import sum_or_zero
 from reelstats.operators.joins import lookup
-from reelstats.workspace import stage, stage_and_measure
+from reelstats.workspace import stage
 
 
 def frequent_tag_sets(rated: DataFrame, per_mille: int = 5, min_rows: int = 5) -> DataFrame:
@@ -34,12 +34,10 @@ def frequent_tag_sets(rated: DataFrame, per_mille: int = 5, min_rows: int = 5) -
     levels = []
     while True:
         grown = _add_one_tag(growing)
-        frequent, measured = stage_and_measure(
-            _totals(grown, "tags").where(is_frequent), sets=F.count("*")
-        )
+        frequent = stage(_totals(grown, "tags").where(is_frequent))
         levels.append(frequent.withColumn("tag_count", F.lit(len(levels) + 1)))
         # A frequent set with one tag more has that many frequent subsets at this level.
-        if measured["sets"] <= len(levels):
+        if frequent.count() <= len(levels):
             break
         survivors = lookup(grown.where(F.size("later_tags") > 0), frequent, ["tags"], "left_semi")
         growing = stage(_totals(survivors, "tags", "later_tags"))

@@ -3,9 +3,8 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from reelstats.workspace import stage_and_measure
+from reelstats.workspace import stage
 
 
 def until_settled(
@@ -23,6 +22,6 @@ def until_settled(
     while True:
         for _ in range(steps_per_check):
             state = step(state)
-        state, measured = stage_and_measure(state, unsettled=F.count_if(is_unsettled))
-        if not measured["unsettled"]:
+        state = stage(state)
+        if state.where(is_unsettled).isEmpty():
             return state

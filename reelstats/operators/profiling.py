@@ -16,7 +16,7 @@ from reelstats.functions.columns import (
     value_of,
     without_nan,
 )
-from reelstats.functions.numbers import DECIMAL_NUMBER
+from reelstats.functions.numbers import narrowest_type
 from reelstats.functions.text import BLANK
 
 
@@ -111,17 +111,13 @@ def text_profile(rows: DataFrame) -> DataFrame:
 
 
 def inferred_types(texts: DataFrame) -> DataFrame:
-    """The narrowest of 'integer', 'double' and 'string' that holds all values of a text column."""
+    """Per text column: its position, the narrowest type for its values, and their number."""
     positions = {name: index for index, name in enumerate(texts.columns, start=1)}
 
     def describe(name: str, text: Column) -> dict[str, object]:
-        is_integer = text.rlike(r"\A[+-]?[0-9]++\z") & text.try_cast("bigint").isNotNull()
-        is_double = text.rlike(rf"\A(?:{DECIMAL_NUMBER}|NaN)\z")
-        widest = F.max(F.when(is_integer, 1).when(is_double, 2).when(text.isNotNull(), 3))
-        kind = F.when(widest == 1, "integer").when(widest == 2, "double").otherwise("string")
         return {
             "column_index": positions.get(name, 0),
-            "inferred_type": kind,
+            "inferred_type": narrowest_type(text),
             "value_count": F.count(text),
         }
 

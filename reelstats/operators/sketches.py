@@ -99,18 +99,20 @@ def approx_visitors(requests: DataFrame) -> DataFrame:
     Theta sketches keep the lowest hashes, so estimates depend only on the set of clients and not
     on row order or resent rows. The windows run over one sketch per calendar day.
     """
+    sketch = F.theta_sketch_agg("client_id", _SKETCH_BITS)
+    merged = F.theta_union_agg("clients", _SKETCH_BITS)
     days = (
         only_visits(requests)
-        .groupBy(F.col("requested_at").cast("date").alias("visit_day"))
-        .agg(
-            F.count("*").alias("visits"),
-            F.theta_sketch_agg("client_id", _SKETCH_BITS).alias("clients"),
-        )
+        .withColumns({"visit_day": F.col("requested_at").cast("date"), "lane": _merge_lane()})
+        .groupBy("visit_day", "lane")
+        .agg(F.count("*").alias("visits"), sketch.alias("clients"))
+        .groupBy("visit_day")
+        .agg(F.sum("visits").alias("visits"), merged.alias("clients"))
     )
 
     def clients_since(first_day: int) -> Column:
         frame = Window.orderBy(F.unix_date("visit_day")).rangeBetween(first_day, Window.currentRow)
-        return F.theta_sketch_estimate(F.theta_union_agg("clients", _SKETCH_BITS).over(frame))
+        return F.theta_sketch_estimate(merged.over(frame))
 
     return days.select(
         "visit_day",

@@ -16,7 +16,7 @@ from reelstats.functions.lists import after
 from reelstats.operators.joins import lookup
 from reelstats.operators.ordered import top_per_group
 from reelstats.operators.tiles import MATCH_SCHEMA, TILE_KEY, compare_tiles
-from reelstats.workspace import stage, stage_and_measure
+from reelstats.workspace import stage
 
 # The columns that identify a tail: its first term and a fingerprint of all its terms.
 TAIL = ("opening", "tail")
@@ -76,7 +76,7 @@ class TailSearch:
         """The entries of buckets that stay whole, those of split buckets, and their successors."""
         size, reach = F.col("size").cast("double"), F.col("best_case") / F.col("norm")
         is_crowded = size * size > self.split_cost * (size + F.col("branches"))
-        buckets, measured = stage_and_measure(
+        buckets = stage(
             entries.groupBy("signature")
             .agg(
                 F.count("*").alias("size"),
@@ -85,10 +85,9 @@ class TailSearch:
                 F.sum(reach).alias("total_reach"),
                 F.min("norm").alias("least_norm"),
             )
-            .where(size > 1),
-            crowded=F.count_if(is_crowded),
+            .where(size > 1)
         )
-        if not measured["crowded"]:
+        if buckets.where(is_crowded).isEmpty():
             return self._viable(entries, buckets), None, None
 
         crowded = self._viable(entries, buckets.where(is_crowded)).drop("size")

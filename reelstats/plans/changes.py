@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.jobs.change_feed import merge_updates, refresh_genre_stats
+from reelstats.jobs.change_feed import merge_updates, refresh_genre_stats, write_score_history
 from reelstats.operators import changes
-from reelstats.sources.results import store
 from reelstats.sources.tables import MOVIE_UPDATES, MOVIES
 from reelstats.workspace import new_folder
 
@@ -23,8 +22,8 @@ def genre_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored periods during which each film's score stayed the same."""
-    periods = changes.score_history(MOVIE_UPDATES.read(spark, data_dir))
-    return store(periods, new_folder(spark, "score-history"))
+    updates = MOVIE_UPDATES.read(spark, data_dir)
+    return write_score_history(updates, new_folder(spark, "scores"))["history"]
 
 
 def weekly_vote_gainers(spark: SparkSession, data_dir: str) -> DataFrame:

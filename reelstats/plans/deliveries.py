@@ -33,7 +33,7 @@ def csv_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each delivered column would need, judged from all of its values."""
-    texts = csv_files.read_csv_by_header(spark, _restored_deliveries(spark, data_dir))
+    texts = csv_files.read_csv_text(spark, _restored_deliveries(spark, data_dir))
     return profiling.inferred_types(texts)
 
 
@@ -71,7 +71,7 @@ def genre_stats_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_stats_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre statistics of the uncleaned deliveries: unrated records count, 'NA' is a genre."""
-    texts = csv_files.read_csv_by_header(spark, MOVIE_FILES.path(data_dir))
+    texts = csv_files.read_csv_text(spark, MOVIE_FILES.path(data_dir))
     score = parse_number(F.col("rating_score"), DoubleType())
     return genres.genre_stats(texts.withColumn("rating_score", score), exclude=())
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstats.jobs.ranking import write_ranking
 from reelstats.operators import directors, distributions, rankings
 from reelstats.operators.cleaning import clean, rated
-from reelstats.sources.results import store
 from reelstats.sources.tables import MOVIES
 from reelstats.workspace import new_folder
 
@@ -36,8 +36,7 @@ def genre_standing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the whole rated catalogue from best to worst, and store it as files in that order."""
-    ranking = rankings.catalog_ranking(rated(MOVIES.read(spark, data_dir)))
-    return store(ranking, new_folder(spark, "ranking"))
+    return write_ranking(MOVIES.read(spark, data_dir), new_folder(spark, "ranked"))["ranking"]
 
 
 def director_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    LongType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
-from reelstats.functions.columns import array_literal, without_nan
-from reelstats.functions.numbers import parse_number
-from reelstats.sources.csv_records import Source, field_text, read_header, read_records, with_fields
-from reelstats.sources.tables import ANY_FILE_AGE, MOVIES
+from reelstats.functions.columns import array_literal, column, without_nan
+from reelstats.functions.numbers import narrowest_type, parse_number
+from reelstats.sources.csv_records import (
+    BYTE_ORDER_MARK,
+    Source,
+    field_text,
+    read_header,
+    read_records,
+    split_fields,
+    with_fields,
+)
+from reelstats.sources.tables import MOVIES, STREAM_OPTIONS
 
 # What spreadsheets and data-frame libraries write in place of a missing value.
 MISSING_MARKERS = (
@@ -17,6 +33,8 @@ MISSING_MARKERS = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+_INFERRED_TYPES = {"integer": LongType(), "double": DoubleType(), "string": StringType()}
+
 # Spark's defaults would escape quotes with backslashes, trim text on writing, and on reading drop
 # NUL characters and guess the record end.
 _EXPORT_DIALECT = {
@@ -49,30 +67,52 @@ def typed_fields(schema: StructType, markers: Sequence[str] = MISSING_MARKERS) -
     return [convert(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
 
 
-def read_fields(spark: SparkSession, source: Source) -> DataFrame:
-    """The ``fields`` and ``file_path`` of each record of ``source``, without the headers."""
-    return with_fields(read_records(spark, source).where(~F.col("is_header")))
+def read_fields(spark: SparkSession, source: Source, header: Sequence[str]) -> DataFrame:
+    """The ``fields`` and file of each record of ``source``, whose files must all have ``header``.
+
+    A file with another header fails the job, since its values would land in the wrong columns.
+    """
+    is_header = F.col("is_header")
+    found = split_fields(F.regexp_replace("record", f"^{BYTE_ORDER_MARK}", ""))
+    complaint = F.raise_error(F.concat(F.lit("Unexpected CSV header in "), "file_path"))
+    is_unexpected = is_header & (found != array_literal(list(header), "string"))
+    return with_fields(
+        read_records(spark, source).where(F.when(is_unexpected, complaint).otherwise(~is_header))
+    )
+
+
+def _read_by_header(spark: SparkSession, source: Source) -> tuple[DataFrame, list[str]]:
+    """The records' fields and their names, which are the catalogue's if there are no files."""
+    header = read_header(spark, source) or MOVIES.schema.names
+    return read_fields(spark, source, header), header
+
+
+def read_csv_text(spark: SparkSession, source: Source) -> DataFrame:
+    """The records of ``source`` with all fields as text, named by their header."""
+    records, header = _read_by_header(spark, source)
+    return records.select(*text_fields(header))
 
 
 def read_csv(
     spark: SparkSession,
     source: Source,
-    schema: StructType,
+    schema: StructType | None = None,
     markers: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
-    """The records of ``source`` in the declared ``schema``.
+    """The records of ``source``, with the columns of their header and the types of ``schema``.
 
-    No record is dropped for its dirt: bad or absent fields are null and surplus ones are ignored.
+    Types that ``schema`` does not declare are inferred from all values, in an extra pass. No record
+    is dropped for its dirt: bad or absent fields are null and surplus ones are ignored.
     """
-    return read_fields(spark, source).select(*typed_fields(schema, markers))
-
-
-def read_csv_by_header(
-    spark: SparkSession, source: Source, names_if_empty: Sequence[str] = tuple(MOVIES.schema.names)
-) -> DataFrame:
-    """The records of ``source`` with all fields as text, named by the header they all share."""
-    header = read_header(spark, source)
-    return read_fields(spark, source).select(*text_fields(header or names_if_empty))
+    records, header = _read_by_header(spark, source)
+    types = {field.name: field.dataType for field in schema or ()}
+    undeclared = [name for name in header if name not in types]
+    if undeclared:
+        texts = records.select(*text_fields(header, markers))
+        kinds = texts.agg(*(narrowest_type(column(name)) for name in undeclared)).first()
+        types.update(zip(undeclared, map(_INFERRED_TYPES.get, kinds)))
+    in_file_order = StructType([StructField(name, types[name]) for name in header])
+    return records.select(*typed_fields(in_file_order, markers))
 
 
 def read_listings(spark: SparkSession, source: str, names: Sequence[str]) -> DataFrame:
@@ -86,12 +126,12 @@ def read_listings(spark: SparkSession, source: str, names: Sequence[str]) -> Dat
     return with_fields(records).select(*text_fields(names))
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """A stream with the ``path`` of each file that arrives under ``folder``; nothing is opened."""
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+        .options(recursiveFileLookup=True, **(STREAM_OPTIONS | options))
         .load(folder)
         .select("path")
     )

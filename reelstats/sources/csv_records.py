@@ -19,6 +19,7 @@ from reelstats.workspace import spread
 # A CSV file, a folder of them, a list of either, or a ``.parquet`` table that archives CSV files.
 Source = str | list[str]
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 MAX_UNSPLIT_BYTES = 64 * 1024 * 1024
 
 _RECORD = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n))++'
@@ -54,7 +55,7 @@ def read_header(spark: SparkSession, source: Source) -> list[str]:
         lines = MOVIE_FILES.read_path(spark, source).select(F.substring_index("csv_text", "\n", 1))
     else:
         lines = spark.read.text(source, recursiveFileLookup=True)
-    first_line = (row[0].removeprefix("\N{BYTE ORDER MARK}") for row in lines.take(1))
+    first_line = (row[0].removeprefix(BYTE_ORDER_MARK) for row in lines.take(1))
     return next(csv.reader(first_line), [])
 
 

@@ -20,7 +20,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 def store(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Replace ``folder`` with ``rows`` and return them as stored."""
-    rows.write.parquet(folder, mode="overwrite", partitionBy=partition_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -16,8 +16,12 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-# By default a file stream skips arriving files that are dated a week before the newest it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+STREAM_OPTIONS = {
+    # A large backlog is worked off in batches, so that a stop does not undo all of it.
+    "maxFilesPerTrigger": 10_000,
+    # By default, arriving files are skipped if they are dated a week before the newest one seen.
+    "maxFileAge": "36500d",
+}
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,8 @@ class Table:
 
     def stream_path(self, spark: SparkSession, path: str, **options: object) -> DataFrame:
         """A stream of the files that arrive at ``path``; ``options`` go to the file source."""
-        return spark.readStream.schema(self.schema).options(**ANY_FILE_AGE, **options).parquet(path)
+        reader = spark.readStream.schema(self.schema).options(**(STREAM_OPTIONS | options))
+        return reader.parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -139,12 +139,11 @@ class KeyedTable(_VersionedTable):
         """Delete the keys of ``replaced``, then insert or overwrite ``rows``, one per key."""
         changes = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
         absorbed = set(self._versions_holding(version - 1)) - set(self._versions_holding(version))
-        deletes = replaced is not None and version > 0
-        if deletes:
+        if replaced is not None:
             gone = replaced.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version).cast("long"))
-        if absorbed or deletes:
+        if absorbed or replaced is not None:
             earlier = self._scan(sorted(absorbed), self._stored_schema)
             changes = self._newest_per_key(changes.unionByName(earlier))
         if self._versions_holding(version) == [version]:

@@ -39,7 +39,7 @@ class DeliveryIngest(StreamJob):
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         paths = [_escape_wildcards(row.path) for row in batch.collect()]
-        typed = read_fields(batch.sparkSession, paths).select(
+        typed = read_fields(batch.sparkSession, paths, MOVIES.schema.names).select(
             "file_id", "file_path", *typed_fields(MOVIES.schema)
         )
         with cached(typed) as records:

@@ -5,6 +5,7 @@ import io
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from reelstats.operators.profiling import inferred_types
@@ -68,7 +69,7 @@ def test_one_value_decides_the_inferred_type(spark, tmp_path):
     header = "\N{BYTE ORDER MARK}whole,float,marked,huge,empty,nan\r\n"
     (tmp_path / "a.csv").write_bytes(f"{header}1,1,1,1,,1\r\n".encode())
     (tmp_path / "b.csv").write_bytes(f"{header}-2,1994.0,NA,{2**63},,NaN\r\n".encode())
-    types = inferred_types(csv_files.read_csv_by_header(spark, str(tmp_path)))
+    types = inferred_types(csv_files.read_csv_text(spark, str(tmp_path)))
     assert dict(types.select("column_name", "inferred_type").collect()) == {
         "whole": "integer",
         "float": "double",
@@ -79,6 +80,20 @@ def test_one_value_decides_the_inferred_type(spark, tmp_path):
     }
 
 
+def test_load_without_a_schema_infers_types_after_applying_markers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,score,note\n1,NA,x\nNA,7.5,5\n")
+    rows = csv_files.read_csv(spark, str(tmp_path))
+    assert rows.dtypes == [("id", "bigint"), ("score", "double"), ("note", "string")]
+    assert_rows(rows, [(1, None, "x"), (None, 7.5, "5")])
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("year,title\n1994,A\n")
+    (tmp_path / "b.csv").write_text("title,year\nB,1995\n")
+    with pytest.raises(SparkRuntimeException, match="Unexpected CSV header in .*csv"):
+        csv_files.read_csv_text(spark, str(tmp_path)).collect()
+
+
 def test_export_is_readable_by_other_tools_and_replaces_itself(spark, tmp_path):
     movies = frame(spark, awkward.tables()["movies"]).select("title", "genres", "summary")
     for _ in range(2):

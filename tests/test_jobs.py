@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from reelstats import cli
 from reelstats.jobs import change_feed, full_report
+from reelstats.jobs.clean_export import export_clean_catalog
 from reelstats.jobs.quarantine import quarantine_impossible_rows, validate_deliveries
-from reelstats.operators import cleaning, rankings
+from reelstats.jobs.ranking import write_ranking
+from reelstats.operators import cleaning
 from reelstats.plans import changes_sql, deliveries_sql, streams_sql
 from reelstats.sources.csv_files import read_export
-from reelstats.sources.results import store
 from reelstats.sources.tables import MOVIE_FILES, MOVIE_UPDATES, MOVIES
 from reelstats.sources.versioned import SnapshotTable
 from tests.support import assert_matches_sql, assert_rows, frame, run_sql, stored_rows
@@ -51,6 +52,16 @@ def test_clean_then_analyse_from_the_command_line(spark, landing, awkward_dir, t
     assert all(name in printed for name in ("missing_ratio", "rows_removed", "rank_in_genre"))
 
 
+def test_cleaning_follows_the_header_and_keeps_unknown_columns(spark, tmp_path):
+    lines = ["genres,budget,year,title,rating_count,rating_score,movie_id", ",5,1994.0,A,9,7.5,1"]
+    (tmp_path / "films.csv").write_text("\n".join([*lines, "a,NA,,B,9,8,2", "a,7,2000,C,9,,3"]))
+    stored = export_clean_catalog(spark, f"{tmp_path}/films.csv", f"{tmp_path}/out")
+    assert_rows(
+        stored["catalog"], [("未知", 5, 1994, "A", 9, 7.5, 1), ("a", None, 1994, "B", 9, 8.0, 2)]
+    )
+    assert "budget" in [row.column_name for row in stored["numeric_summary"].collect()]
+
+
 def test_report_is_marked_only_while_all_sections_are_whole(
     spark, landing, awkward_dir, tmp_path, monkeypatch
 ):
@@ -78,7 +89,7 @@ def test_word_count_replaces_its_result_and_marks_it(spark, landing, awkward_dir
 
 def test_decade_table_holds_each_record_once_after_a_rerun(spark, landing, awkward_dir, tmp_path):
     for _ in range(2):
-        cli.main(["decades", landing, f"{tmp_path}/table"])
+        cli.main(["decades", landing, str(tmp_path)])
     assert {"decade=1990", "decade=-10"} < children(tmp_path / "table")
     stored = spark.read.parquet(f"{tmp_path}/table").drop("decade")
     assert_matches_sql(stored, deliveries_sql.CSV_LOAD_TYPED, awkward_dir)
@@ -110,8 +121,8 @@ def test_impossible_row_is_quarantined_once_with_all_its_rules(spark, tmp_path):
 
 def test_ranking_files_are_in_order_within_and_across_files(spread_out, awkward_dir, tmp_path):
     rated = cleaning.rated(MOVIES.read(spread_out, awkward_dir))
-    store(rankings.catalog_ranking(rated), str(tmp_path))
-    files = sorted(tmp_path.glob("*.parquet"))
+    write_ranking(rated, str(tmp_path))
+    files = sorted(tmp_path.glob("ranking/*.parquet"))
     places = [place for path in files for place in pq.read_table(path)["place"].to_pylist()]
     assert len(files) > 1 and places == list(range(1, rated.count() + 1))
 
@@ -154,9 +165,24 @@ def test_restored_archive_can_be_replayed_into_the_ingest_stream(spark, awkward_
     assert_matches_sql(stored, streams_sql.INGESTED_RECORDS, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("command", "inputs", "stored_in", "sql"),
+    [
+        ("history", [MOVIE_UPDATES], "history", changes_sql.SCORE_HISTORY),
+        ("merge", [MOVIES, MOVIE_UPDATES], "version=0", changes_sql.CATALOG_UPSERT),
+        ("refresh", [MOVIES, MOVIE_UPDATES], "", changes_sql.GENRE_STATS_REFRESH),
+    ],
+    ids=["history", "merge", "refresh"],
+)
+def test_feed_commands(spark, awkward_dir, tmp_path, command, inputs, stored_in, sql):
+    cli.main([command, *(table.path(awkward_dir) for table in inputs), str(tmp_path)])
+    columns, expected = run_sql(sql, awkward_dir)
+    assert_rows(spark.read.parquet(f"{tmp_path}/{stored_in}").select(*dict(columns)), expected)
+
+
 def test_any_query_runs_from_the_command_line(spark, awkward_dir, tmp_path):
     cli.main(["query", "weekly_vote_gainers", awkward_dir, str(tmp_path)])
-    stored = spark.read.parquet(str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/weekly_vote_gainers")
     assert_matches_sql(stored, changes_sql.WEEKLY_VOTE_GAINERS, awkward_dir)
 
 

@@ -74,7 +74,7 @@ def test_result_is_right_after_every_restart(spark, awkward_dir, tmp_path, job_t
 def test_each_delivery_is_loaded_exactly_once(spark, awkward_dir, tmp_path):
     files, landing = stored_rows(awkward_dir, MOVIE_FILES), tmp_path / "landing"
     landing.mkdir()
-    stream = watch_folder(spark, str(landing), files_per_batch=3)
+    stream = watch_folder(spark, str(landing), maxFilesPerTrigger=3)
 
     def deliver(some_files):
         for row in some_files:
