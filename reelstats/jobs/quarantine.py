@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators import validation
-from reelstats.sources.csv_files import typed_fields
 from reelstats.sources.csv_records import read_records
 from reelstats.sources.results import store_all
 from reelstats.sources.tables import MOVIES
@@ -24,7 +23,7 @@ def validate_deliveries(spark: SparkSession, source: str, output: str) -> dict[s
         faulty, sound = checked.where(~is_accepted), checked.where(is_accepted)
         results = {
             "quarantine": faulty.select("file_id", "file_path", "record", reason),
-            "accepted": sound.select("file_id", *typed_fields(MOVIES.schema)),
+            "accepted": sound.select("file_id", *MOVIES.schema.names),
             "files": validation.verdicts_per_file(checked),
         }
         return store_all(results, output)

@@ -50,7 +50,7 @@ def summary_topics(
     """Learn ``count`` topics, the commonest first, and describe every film as a mix of them.
 
     A film is the set of text units in all rows with its id. The model knows the ``vocabulary_size``
-    units found in most rows; a film with none of them has no mix.
+    units found in most rows; a film with only other units gets the topics' overall shares.
     """
     spark = movies.sparkSession
     units = movies.where(F.col("movie_id").isNotNull()).select(
@@ -95,7 +95,7 @@ def _known_units(units: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Each film's ``slots`` in the vocabulary, which bounds them however many rows the film has."""
     numbered = F.posexplode(array_literal(vocabulary, "string")).alias("slot", "unit")
     return (
-        units.join(F.broadcast(units.sparkSession.range(1).select(numbered)), "unit")
+        units.join(F.broadcast(units.sparkSession.range(1).select(numbered)), "unit", "left")
         .groupBy("movie_id")
         .agg(F.sort_array(F.collect_set("slot")).alias("slots"))
     )
@@ -126,12 +126,12 @@ def _mix(batches: Iterator[pa.RecordBatch], joint: np.ndarray) -> Iterator[pa.Re
     overall = joint.sum(axis=0)
     for films in batches:
         owners = films["slots"].value_parent_indices().to_numpy()
-        starts = owners.searchsorted(np.arange(films.num_rows))
+        informed, starts = np.unique(owners, return_index=True)
         weights = (joint / overall)[films["slots"].flatten()]
         shares = np.tile(overall, (films.num_rows, 1))
         for _ in range(_MIXING_STEPS):
             claims = weights * shares[owners]
-            shares = np.add.reduceat(claims / claims.sum(axis=1, keepdims=True), starts)
+            shares[informed] = np.add.reduceat(claims / claims.sum(axis=1, keepdims=True), starts)
         yield pa.record_batch(
             {
                 "movie_id": np.repeat(films["movie_id"].to_numpy(), len(overall)),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelstats.operators.joins import lookup
 from reelstats.operators.ordered import top_per_group
 from reelstats.operators.tail_search import TAIL, TailSearch
-from reelstats.operators.terms import explode_terms
+from reelstats.operators.terms import explode_terms, with_holders
 from reelstats.workspace import freeze, stage
 
 
@@ -67,11 +67,10 @@ def _weighted_terms(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
     hashed = explode_terms(rows, stop_words).withColumn("term", F.xxhash64("term"))
     film_terms = stage(hashed.distinct())
     all_films = film_terms.agg(F.count_distinct("movie_id")).scalar()
-    recurring = film_terms.groupBy("term").count().where(F.col("count") > 1)
-    return lookup(film_terms, recurring, ["term"], "left").select(
+    return with_holders(film_terms).select(
         "movie_id",
-        F.when(F.col("count").isNotNull(), F.col("term")).alias("term"),
-        (F.log1p(all_films / F.coalesce("count", F.lit(1))) ** 2).alias("mass"),
+        F.when(F.col("holders") > 1, F.col("term")).alias("term"),
+        (F.log1p(all_films / F.col("holders")) ** 2).alias("mass"),
     )
 
 

@@ -18,6 +18,16 @@ def explode_terms(rows: DataFrame, stop_words: DataFrame, once_per_row: bool = F
     return occurrences.join(stop_words.select(F.lower("word").alias("term")), "term", "left_anti")
 
 
+def with_holders(film_terms: DataFrame) -> DataFrame:
+    """Add to distinct ``movie_id, term`` rows the number of films that are ``holders`` of the term.
+
+    Most terms occur in one film only. Leaving them out makes the joined table far smaller.
+    """
+    counted = film_terms.groupBy("term").agg(F.count("*").alias("holders"))
+    recurring = counted.where(F.col("holders") > 1)
+    return lookup(film_terms, recurring, ["term"], "left").fillna(1, "holders")
+
+
 def top_terms_per_genre(movies: DataFrame, stop_words: DataFrame, limit: int = 20) -> DataFrame:
     """The terms that occur most often in each genre's summaries."""
     rows = movies.where(F.col("genres") != "").select(
@@ -38,13 +48,9 @@ def summary_keywords(movies: DataFrame, stop_words: DataFrame, limit: int = 5) -
     rows = movies.where(F.col("movie_id").isNotNull()).select("movie_id", "summary")
     counts = stage(explode_terms(rows, stop_words).groupBy("movie_id", "term").count())
     all_films = counts.agg(F.count_distinct("movie_id")).scalar()
-    rarities = (
-        counts.groupBy("term")
-        .agg(F.count("*").alias("films"))
-        .select("term", F.log(all_films / F.col("films")).alias("rarity"))
-    )
-    weights = lookup(counts, rarities, ["term"], "left").select(
-        "movie_id", "term", (F.col("count") * F.col("rarity")).alias("weight")
+    rarity = F.log(all_films / F.col("holders"))
+    weights = with_holders(counts).select(
+        "movie_id", "term", (F.col("count") * rarity).alias("weight")
     )
     leaders = top_per_group(weights, ["movie_id"], [F.desc("weight"), "term"], limit)
     return leaders.select("movie_id", "place", "term", "weight")

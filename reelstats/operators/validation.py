@@ -1,15 +1,11 @@
 """Rules that find faulty CSV records and impossible catalogue values."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from reelstats.functions.columns import record, value_of
-from reelstats.functions.numbers import parse_number
-from reelstats.sources.csv_files import MISSING_MARKERS, text_fields
+from reelstats.functions.columns import column, record, value_of
+from reelstats.sources.csv_files import MISSING_MARKERS, text_fields, typed_columns
 from reelstats.sources.csv_records import with_fields
 
 SCORE_RANGE = (0.0, 10.0)
@@ -39,32 +35,37 @@ def with_violations(movies: DataFrame) -> DataFrame:
 
 
 def check_records(records: DataFrame, schema: StructType, id_column: str) -> DataFrame:
-    """Add the ``fields`` of raw CSV records and a ``verdict``.
+    """Give raw CSV records the columns of ``schema``, ``is_multiline`` and a ``verdict``.
 
-    The verdict is the first of ``VERDICTS`` that applies, and null for a header.
+    The verdict is the first of ``VERDICTS`` that applies, and null for a header. Only faulty
+    records keep their text.
     """
-    texts = dict(zip(schema.names, text_fields(schema.names, MISSING_MARKERS)))
-    unreadable = (
-        texts[field.name].isNotNull() & parse_number(texts[field.name], field.dataType).isNull()
-        for field in schema
-        if isinstance(field.dataType, NumericType)
-    )
+    numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
+    is_given = F.array(*(column(name).isNotNull() for name in numbers))
     verdict = (
         F.when(F.col("is_header"), None)
         .when(F.size("fields") != len(schema), "wrong_width")
-        .when(reduce(or_, unreadable, F.lit(False)), "bad_number")
-        .when(texts[id_column].isNull(), "no_id")
+        .when(is_given != F.col("given_as_text"), "bad_number")
+        .when(column(id_column).isNull(), "no_id")
         .otherwise(ACCEPTED)
     )
-    return with_fields(records).withColumn("verdict", verdict)
+    text = F.col("record")
+    return (
+        with_fields(records)
+        .select("*", *text_fields(schema.names, MISSING_MARKERS))
+        .withColumns({"given_as_text": is_given, **typed_columns(schema)})
+        .withColumn("verdict", verdict)
+        .withColumn("is_multiline", text.contains("\n") | text.contains("\r"))
+        .withColumn("record", F.when(F.col("verdict") != ACCEPTED, text))
+        .drop("fields", "given_as_text")
+    )
 
 
 def verdicts_per_file(checked: DataFrame) -> DataFrame:
     """Count each file's checked records by verdict. Its header keeps an empty file in the list."""
     is_record = ~F.col("is_header")
-    spans_lines = F.col("record").contains("\n") | F.col("record").contains("\r")
     return checked.groupBy("file_id", "file_path").agg(
         F.count_if(is_record).alias("record_count"),
-        F.count_if(is_record & spans_lines).alias("multiline_count"),
+        F.count_if(is_record & F.col("is_multiline")).alias("multiline_count"),
         *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS),
     )

@@ -1,17 +1,22 @@
 """Restoring CSV files from the tables that archive them, to hand them on or to replay them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelstats.workspace import spread
 
+# Spark lists a folder with more subfolders than this by starting a task for each of them.
+_FILES_PER_LOT = 32
+
 
 def restore_deliveries(files: DataFrame, folder: str, keep_ids: bool = False) -> str:
     """Write each archived delivery as its own file into a new folder, and return that folder.
 
-    With ``keep_ids`` each file goes into a ``file_id=<n>`` subfolder, which is slower to list.
+    With ``keep_ids`` each file goes into a subfolder ``lot=<m>/file_id=<n>``.
     """
-    subfolders = ["file_id"] if keep_ids else []
-    writer = spread(files.select(*subfolders, "csv_text")).write.partitionBy(*subfolders)
+    subfolders = ["lot", "file_id"] if keep_ids else []
+    in_lots = files.withColumn("lot", F.floor(F.col("file_id") / _FILES_PER_LOT))
+    writer = spread(in_lots.select(*subfolders, "csv_text")).write.partitionBy(*subfolders)
     writer.option("maxRecordsPerFile", 1).text(folder)
     return folder
 

@@ -56,15 +56,14 @@ def text_fields(names: Sequence[str], markers: Sequence[str] = ()) -> list[Colum
     return [field_text(index, missing).alias(name) for index, name in enumerate(names)]
 
 
-def typed_fields(schema: StructType, markers: Sequence[str] = MISSING_MARKERS) -> list[Column]:
-    """The ``fields`` of a record in ``schema``; ``markers`` and unreadable values become null."""
+def typed_columns(schema: StructType) -> dict[str, Column]:
+    """Conversions of text columns to ``schema``, by name. Unreadable values become null."""
 
     def convert(text: Column, data_type: DataType) -> Column:
         is_number = isinstance(data_type, NumericType)
         return parse_number(text, data_type) if is_number else text.try_cast(data_type)
 
-    texts = text_fields(schema.names, markers)
-    return [convert(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
+    return {field.name: convert(column(field.name), field.dataType) for field in schema}
 
 
 def read_fields(spark: SparkSession, source: Source, header: Sequence[str]) -> DataFrame:
@@ -105,14 +104,14 @@ def read_csv(
     is dropped for its dirt: bad or absent fields are null and surplus ones are ignored.
     """
     records, header = _read_by_header(spark, source)
-    types = {field.name: field.dataType for field in schema or ()}
-    undeclared = [name for name in header if name not in types]
+    texts = records.select(*text_fields(header, markers))
+    fields = {field.name: field for field in schema or () if field.name in header}
+    undeclared = [name for name in header if name not in fields]
     if undeclared:
-        texts = records.select(*text_fields(header, markers))
         kinds = texts.agg(*(narrowest_type(column(name)) for name in undeclared)).first()
-        types.update(zip(undeclared, map(_INFERRED_TYPES.get, kinds)))
-    in_file_order = StructType([StructField(name, types[name]) for name in header])
-    return records.select(*typed_fields(in_file_order, markers))
+        for name, kind in zip(undeclared, kinds):
+            fields[name] = StructField(name, _INFERRED_TYPES[kind])
+    return texts.withColumns(typed_columns(StructType(list(fields.values()))))
 
 
 def read_listings(spark: SparkSession, source: str, names: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reelstats.operators.cleaning import label_unknown_genres, rated
-from reelstats.sources.csv_files import read_fields, typed_fields
+from reelstats.sources.csv_files import MISSING_MARKERS, read_fields, text_fields, typed_columns
 from reelstats.sources.tables import MOVIES
 from reelstats.sources.versioned import AppendTable
 from reelstats.streaming.job import StreamJob
@@ -39,8 +39,11 @@ class DeliveryIngest(StreamJob):
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         paths = [_escape_wildcards(row.path) for row in batch.collect()]
-        typed = read_fields(batch.sparkSession, paths, MOVIES.schema.names).select(
-            "file_id", "file_path", *typed_fields(MOVIES.schema)
+        names = MOVIES.schema.names
+        typed = (
+            read_fields(batch.sparkSession, paths, names)
+            .select("file_id", "file_path", *text_fields(names, MISSING_MARKERS))
+            .withColumns(typed_columns(MOVIES.schema))
         )
         with cached(typed) as records:
             self.rejects.append(records.where(F.col("rating_score").isNull()), batch_id)

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -54,6 +55,15 @@ def listed(packed):
     return set((packed or "").split("/")) - {""}
 
 
+def scores_by_genre(movies):
+    """The scores of each genre's rated dictionaries."""
+    scores = defaultdict(list)
+    for row in only_rated(movies):
+        for genre in listed(row["genres"]):
+            scores[genre].append(row["rating_score"])
+    return scores
+
+
 def final_plan(rows):
     """The physical plan that Spark ended up running."""
     rows.collect()

@@ -15,8 +15,10 @@ from reelstats.operators.components import connected_components
 from reelstats.operators.directors import director_influence
 from reelstats.operators.distributions import clipped_genre_stats
 from reelstats.operators.itemsets import frequent_tag_sets
+from reelstats.plans import genres, rankings
+from reelstats.sources.tables import MOVIES
 from tests import awkward
-from tests.support import assert_rows, frame, listed, only_rated
+from tests.support import assert_rows, frame, listed, only_rated, scores_by_genre, stored_rows
 
 
 def test_long_shuffled_chain_and_large_star_are_one_component_each(spread_out):
@@ -57,17 +59,20 @@ def test_clipping_equals_exact_arithmetic(spread_out):
     assert_rows(clipped_genre_stats(rated(frame(spread_out, movies))), expected)
 
 
+def test_clipping_on_sample_tables(spark, sample_dir):
+    scores = scores_by_genre(stored_rows(sample_dir, MOVIES))
+    expected = [(genre, *clip_by_hand(values)) for genre, values in scores.items()]
+    assert_rows(genres.clipped_genre_stats(spark, sample_dir), expected)
+
+
 def test_one_row_with_many_tags_is_not_expanded_into_its_subsets(spark):
     names = [f"g{number}" for number in range(40)]
-    movies = [{"genres": genres, "rating_score": 5.0} for genres in [*names * 5, "/".join(names)]]
+    movies = [{"genres": packed, "rating_score": 5.0} for packed in [*names * 5, "/".join(names)]]
     expected = [(f"genre:{name}", 1, 6, 5.0) for name in names]
     assert_rows(frequent_tag_sets(frame(spark, movies)), expected)
 
 
-def test_influence_solves_its_equations(spread_out):
-    movies = awkward.tables()["movies"]
-    movies += [{"movie_id": 1000 + n, "directors": f"P{n}/P{n + 1}"} for n in range(30)]
-    movies += [{"movie_id": 2000 + n, "directors": f"Hub/L{n}"} for n in range(200)]
+def assert_influence_solves_its_equations(result, movies):
     films = defaultdict(set)
     for row in movies:
         for pair in permutations(listed(row.get("directors")), 2):
@@ -78,11 +83,23 @@ def test_influence_solves_its_equations(spread_out):
     exact = np.linalg.solve(
         np.eye(len(names)) - 0.85 * weights / weights.sum(axis=0), np.full(len(names), 0.15)
     )
-    found = sorted(director_influence(frame(spread_out, movies)).collect())
+    found = sorted(result.collect())
     assert [row[:2] for row in found] == list(zip(names, (weights > 0).sum(axis=1)))
     assert [row.influence for row in found] == pytest.approx(exact, rel=1e-7)
 
 
+def test_influence_in_a_chain_a_star_and_awkward_rows(spread_out):
+    movies = awkward.tables()["movies"]
+    movies += [{"movie_id": 1000 + n, "directors": f"P{n}/P{n + 1}"} for n in range(30)]
+    movies += [{"movie_id": 2000 + n, "directors": f"Hub/L{n}"} for n in range(200)]
+    assert_influence_solves_its_equations(director_influence(frame(spread_out, movies)), movies)
+
+
+def test_influence_on_sample_tables(spark, sample_dir):
+    result = rankings.director_influence(spark, sample_dir)
+    assert_influence_solves_its_equations(result, stored_rows(sample_dir, MOVIES))
+
+
 @pytest.mark.parametrize("max_dense_years", [512, 3], ids=["elimination", "iteration"])
 def test_effects_minimise_the_penalised_squares(spark, max_dense_years):
     movies = awkward.tables()["movies"]

@@ -176,6 +176,25 @@ def test_topics_recover_planted_themes(spark):
         assert term in [word.removesuffix("的") for word in theme_of[topic]]
 
 
+def test_topics_of_the_sample_follow_its_genres(spark, sample_dir):
+    main_topics = (
+        models.summary_topics(spark, sample_dir)
+        .groupBy("movie_id")
+        .agg(F.max_by("topic", "share").alias("topic"))
+    )
+    films = MOVIES.read(spark, sample_dir).join(main_topics, "movie_id").dropna(subset="genres")
+    pairs = films.select("topic", F.substring_index("genres", "/", 1).alias("genre")).toPandas()
+    counts = pairs.value_counts()
+    assert counts.groupby("topic").max().sum() >= 1.8 * counts.groupby("genre").sum().max()
+
+
+def test_film_with_only_unknown_terms_still_gets_a_mix(spread_out):
+    texts = ["sea storm", "sea storm", "war", "war", "unheard"]
+    movies = frame(spread_out, [{"movie_id": n, "summary": text} for n, text in enumerate(texts)])
+    found = topics.summary_topics(movies, frame(spread_out, [], STOP_WORDS), count=2)
+    assert_rows(found.mixes.groupBy("movie_id").sum("share"), [(n, 1.0) for n in range(5)])
+
+
 def test_segmentation_recovers_a_made_up_language(spread_out):
     rng = random.Random(7)
     characters = [chr(code) for code in [*range(0x4E00, 0x4E00 + 600), 0x20078]]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelstats.operators import sketches
 from reelstats.plans import genres, profiles, summaries, visits
 from reelstats.sources.tables import MOVIES, WEB_REQUESTS
-from tests.support import assert_rows, frame, listed, only_rated, stored_rows
+from tests.support import assert_rows, frame, scores_by_genre, stored_rows
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -104,10 +104,7 @@ def test_resent_rows_do_not_move_estimates_of_many_visitors(spark):
 
 
 def test_sampled_means(spark, data_dir):
-    scores = defaultdict(list)
-    for row in only_rated(stored_rows(data_dir, MOVIES)):
-        for genre in listed(row["genres"]):
-            scores[genre].append(row["rating_score"])
+    scores = scores_by_genre(stored_rows(data_dir, MOVIES))
     found = genres.genre_stats_sampled(spark, data_dir).collect()
     assert sorted(row.genre for row in found) == sorted(scores)
     for genre, size, drawn, estimate, error in found:
