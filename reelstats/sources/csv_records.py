@@ -10,9 +10,10 @@ of quotes precedes it.
 
 import csv
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.sources.csv_blocks import records_from_lines
 from reelstats.sources.tables import MOVIE_FILES
 from reelstats.workspace import spread
 
@@ -64,10 +65,9 @@ def read_records(
 ) -> DataFrame:
     """``file_id, file_path, is_header, record`` for each header and record of ``source``.
 
-    A file of up to ``max_unsplit_bytes`` is cut by one task without any shuffle. Larger files are
-    shared among many tasks, at the price of shuffling their lines. Archived files are read where
-    they are, which spares writing and listing millions of small files; each is a single Parquet
-    value, which has to fit one task in any case.
+    A file of up to ``max_unsplit_bytes`` is cut by one task, and a larger one is shared among many.
+    Archived files are read where they are, which spares writing and listing millions of small
+    files; each is a single Parquet value, which has to fit one task in any case.
     """
     if is_archive(source):
         archived = MOVIE_FILES.read_path(spark, source).select("file_id", "file_name", "csv_text")
@@ -80,7 +80,7 @@ def read_records(
     if files.where(is_oversized).rdd.getNumPartitions() == 0:
         return records
     lines = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).where(is_oversized)
-    return records.unionByName(_records_from_lines(lines).select(_file_id("file_path"), "*"))
+    return records.unionByName(records_from_lines(lines).select(_file_id("file_path"), "*"))
 
 
 def _records_from_files(files: DataFrame) -> DataFrame:
@@ -98,54 +98,3 @@ def _file_id(file_path: str) -> Column:
     in_name = F.regexp_extract(F.try_url_decode(file_path), r"([0-9]+)[^/0-9]*\z", 1)
     digits = F.when(in_folder != "", in_folder).otherwise(in_name)
     return digits.try_cast("bigint").alias("file_id")
-
-
-def _records_from_lines(scan: DataFrame) -> DataFrame:
-    """Join lines into records, block by block of each file.
-
-    Only the records that straddle a block border, at most two parts per block, meet in a per-file
-    step. The header takes that way too, so that it is the first record there.
-    """
-    lines = scan.select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("text"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-    )
-    block = ["file_path", "block"]
-    quotes_before_block = (
-        lines.groupBy(*block)
-        .agg(F.sum("quotes").alias("quotes"))
-        .select(*block, _quotes_before(["file_path"], "block").alias("earlier_quotes"))
-    )
-    parts = _join_lines(lines.join(quotes_before_block, block), block, F.col("earlier_quotes"))
-
-    opens_file = (F.col("block") == 0) & (F.col("number") == 1)
-    is_whole = (F.col("number") > 0) & (F.col("quotes") % 2 == 0) & ~opens_file
-    borders = parts.where(~is_whole).withColumn("position", F.struct("block", "number"))
-    mended = _join_lines(borders, ["file_path"], F.lit(0))
-    record = F.regexp_replace("text", r"\r\z", "").alias("record")
-    return (
-        parts.where(is_whole)
-        .select("file_path", F.lit(False).alias("is_header"), record)
-        .unionByName(mended.select("file_path", (F.col("number") == 1).alias("is_header"), record))
-        .where(F.col("record") != "")
-    )
-
-
-def _quotes_before(group: list[str], order: str) -> Column:
-    return F.sum("quotes").over(Window.partitionBy(*group).orderBy(order)) - F.col("quotes")
-
-
-def _join_lines(lines: DataFrame, group: list[str], earlier_quotes: Column) -> DataFrame:
-    """Join each group's lines into records numbered from 1; 0 continues an earlier record."""
-    starts_record = (earlier_quotes + _quotes_before(group, "position")) % 2 == 0
-    so_far = Window.partitionBy(*group).orderBy("position")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
-    return (
-        lines.withColumn("starts_record", starts_record)
-        .withColumn("number", F.count_if("starts_record").over(so_far))
-        .groupBy(*group, "number")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"), F.sum("quotes").alias("quotes"))
-    )

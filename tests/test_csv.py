@@ -35,7 +35,11 @@ def test_records_equal_pythons_however_files_are_split(
     texts.append(",".join(NAMES) + '\r\n1,"' + 'line, ""quoted""\r\n\n' * 200 + '"\r\n2,x')
     for number, text in enumerate(texts):
         (tmp_path / f"films {number}.csv").write_bytes(text.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+    small_units = {
+        "spark.sql.files.maxPartitionBytes": block_bytes,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
+    }
+    with settings(spark, small_units):
         records = csv_records.read_records(spark, str(tmp_path), max_unsplit_bytes)
         rows = csv_records.with_fields(records).select(
             "is_header", "file_id", *csv_files.text_fields(NAMES)
@@ -114,8 +118,9 @@ def test_export_keeps_extreme_numbers(spark, tmp_path):
     assert read_back.exceptAll(movies).isEmpty() and read_back.count() == len(scores)
 
 
-def test_unclosed_quote_gives_one_record_and_loses_no_text(spark, tmp_path):
+@pytest.mark.parametrize("max_unsplit_bytes", [0, 10**9])
+def test_unclosed_quote_gives_one_record_and_loses_no_text(spark, tmp_path, max_unsplit_bytes):
     # Deliberately damaged for the test.
-    (tmp_path / "films.csv").write_text('a,b\n1,"open\n2,x\n')
-    records = csv_records.read_records(spark, str(tmp_path)).where(~F.col("is_header"))
-    assert_rows(records.select("record"), [('1,"open\n2,x\n',)])
+    (tmp_path / "films.csv").write_text('a,b\n1,"open\n2,x\n3,y')
+    records = csv_records.read_records(spark, str(tmp_path), max_unsplit_bytes)
+    assert_rows(records.where(~F.col("is_header")).select("record"), [('1,"open\n2,x\n3,y',)])
