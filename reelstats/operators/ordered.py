@@ -49,7 +49,8 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
         name: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK),
     }
     sliced = freeze(ordered.drop("_origin").withColumns(positions))
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    is_single = sliced.rdd.getNumPartitions() <= 1
+    sizes = {} if is_single else dict(sliced.groupBy(_SLICE).count().collect())
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     first_numbers = array_literal(list(accumulate(earlier_sizes, initial=1)), "bigint")
     return sliced.withColumn(name, F.get(first_numbers, _SLICE) + F.col(name)).drop(_SLICE)

@@ -27,25 +27,17 @@ def similar_movies(
     """
     weighted = stage(_weighted_terms(movies, stop_words))
     films = freeze(_film_vectors(_without_giants(weighted, search.floor), search.floor))
-    film_tails = (
-        films.withColumn("size", F.size("terms"))
-        .select("*", F.posexplode("terms").alias("position", "first"))
-        .where(F.col("first.rest") >= (search.floor * F.col("norm")) ** 2)
-        .withColumn("terms_left", F.col("size") - F.col("position") - 1)
-        .select("movie_id", "norm", "terms_left", "first.*")
-        .withColumnRenamed("term", "opening")
-    )
+    film_tails = _heavy_tails(films, search.floor)
     # Of films with equal tails, the shorter ones are the more similar to any other film. One more
     # than the limit is kept because a film is not its own neighbour.
     shortest = stage(top_per_group(film_tails, TAIL, ["norm", "movie_id"], search.limit + 1))
     with_others = search.best_overlaps(shortest.where(F.col("place") == 1), films)
     with_itself = shortest.where(F.col("place") == 2).select(*TAIL, "tail", "rest")
-    offers = lookup(
-        with_others.union(with_itself),
-        shortest.select(*TAIL, "movie_id", "norm").toDF("opening", "other", "similar_id", "length"),
-        ["opening", "other"],
+    other_films = shortest.select(*TAIL, "movie_id", "norm").withColumnsRenamed(
+        {"tail": "other", "movie_id": "similar_id", "norm": "other_norm"}
     )
-    cosine = F.col("overlap") / (F.col("norm") * F.col("length"))
+    offers = lookup(with_others.union(with_itself), other_films, ["opening", "other"])
+    cosine = F.col("overlap") / (F.col("norm") * F.col("other_norm"))
     pairs = (
         lookup(film_tails, offers, TAIL)
         .where((F.col("movie_id") != F.col("similar_id")) & (cosine >= search.floor))
@@ -107,3 +99,15 @@ def _film_vectors(weighted: DataFrame, floor: float) -> DataFrame:
         .agg(F.sqrt(F.max("rest")).alias("norm"), F.sort_array(terms, asc=False).alias("terms"))
         .where(F.get("terms", 0)["rest"] >= (floor * F.col("norm")) ** 2)
     )
+
+
+def _heavy_tails(films: DataFrame, floor: float) -> DataFrame:
+    """One row per film and tail that holds enough of the film's mass to give a match."""
+    return (
+        films.withColumn("size", F.size("terms"))
+        .select("*", F.posexplode("terms").alias("position", "first"))
+        .where(F.col("first.rest") >= (floor * F.col("norm")) ** 2)
+        .withColumn("terms_left", F.col("size") - F.col("position") - 1)
+        .select("movie_id", "norm", "terms_left", "first.*")
+        .withColumnRenamed("term", "opening")
+    )

@@ -44,7 +44,8 @@ class TailSearch:
         """``opening, tail, other, overlap`` for each tail's ``limit`` most similar other tails.
 
         A tail is given by one of the ``films`` that has it, and by the number of that film's
-        ``terms_left`` after the opening.
+        ``terms_left`` after the opening. A bucket entry also records the mass ``matched`` by the
+        signature, and its ``best_case`` overlap if all terms left were to match as well.
         """
         entries = tails.select(
             *TAIL,
@@ -106,12 +107,11 @@ class TailSearch:
             .join(pairs_if_split, "signature", "left")
             .where(2 * F.coalesce("pairs_if_split", F.lit(0.0)) < size * size)
         )
+        parents = split.select(F.col("signature").alias("parent"))
         return (
             self._viable(entries, buckets.join(split, "signature", "left_anti")),
             self._viable(entries, split),
-            lookup(successors, split.select(F.col("signature").alias("parent")), ["parent"]).drop(
-                "parent"
-            ),
+            lookup(successors, parents, ["parent"]).drop("parent"),
         )
 
     def _viable(self, entries: DataFrame, buckets: DataFrame) -> DataFrame:
