@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.joins import lookup
 from reelstats.operators.ordered import OrderedGroups, number_rows
-from reelstats.plans import cleaning, deliveries, genres, profiles, rankings, summaries
+from reelstats.plans import cleaning, deliveries, genres, profiles, rankings, summaries, visits
 from tests.support import assert_rows, final_plan, settings
 
 ROWS = 30_000
@@ -95,3 +95,16 @@ def test_profiles_scan_once(spark, awkward_dir, query):
 
 def test_ordinary_csv_files_load_without_a_shuffle(spark, awkward_dir):
     assert "Exchange" not in final_plan(deliveries.csv_load_typed(spark, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    "query", [visits.visit_numbers, rankings.genre_standing, cleaning.same_film_groups]
+)
+def test_result_outlives_everything_that_executors_hold(spread_out, awkward_dir, query):
+    result = query(spread_out, awkward_dir)
+    before = result.collect()
+    environment = spread_out._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in list(spread_out._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached_id, True)
+    assert_rows(result, before)
