@@ -48,19 +48,17 @@ def weighted_mean(value: Column, weight: Column) -> Column:
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
 
 
-def rounded_mean(value: Column, copies: Column | None = None, places: int = 2) -> Column:
-    """Aggregate: the mean, rounded half up, of values that occur once or ``copies`` times each.
+def rounded_mean(value: Column, copies: Column, places: int = 2) -> Column:
+    """Aggregate: the mean, rounded half up, of values that occur ``copies`` times each.
 
     The sum is taken in decimal, because a sum of doubles depends on row order and can land on
-    either side of a tie such as 8.245. Groups with values too large for that use doubles.
+    either side of a tie such as 8.245. Groups with values too large for that use doubles. Wide
+    decimals are slow, which is why this takes counted values rather than rows.
     """
     fits = F.abs(value) < 1e8
     exact = F.when(fits, value.cast("decimal(24,15)"))
-    if copies is None:
-        total, exact_total, count = F.sum(value), F.sum(exact), F.count(value)
-    else:
-        total, exact_total = F.sum(value * copies), F.sum(exact * copies.cast("decimal(13,0)"))
-        count = F.sum(F.when(value.isNotNull(), copies))
+    total, exact_total = F.sum(value * copies), F.sum(exact * copies.cast("decimal(13,0)"))
+    count = F.sum(F.when(value.isNotNull(), copies))
     exact_mean = F.round(F.try_divide(exact_total, count), places).cast("double")
     plain_mean = F.round(F.try_divide(total, count), places)
     return F.when(F.bool_and(fits), exact_mean).otherwise(plain_mean)

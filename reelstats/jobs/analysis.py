@@ -13,7 +13,7 @@ from reelstats.operators.trends import year_trend
 from reelstats.sources.csv_files import read_csv
 from reelstats.sources.results import concurrently, store_all
 from reelstats.sources.tables import MAIN_COLUMNS, MOVIES
-from reelstats.workspace import cached
+from reelstats.workspace import staged
 
 
 def standard_analyses(cleaned: DataFrame) -> dict[str, DataFrame]:
@@ -29,7 +29,7 @@ def standard_analyses(cleaned: DataFrame) -> dict[str, DataFrame]:
 def analyse_export(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Analyse the cleaned CSV export at ``source``; each result replaces ``<output>/<name>``."""
     export = read_csv(spark, source, MOVIES.schema, markers=())
-    with cached(export.select(*MAIN_COLUMNS), eager=True) as cleaned:
+    with staged(export.select(*MAIN_COLUMNS)) as cleaned:
         return store_all(standard_analyses(cleaned), output)
 
 

@@ -9,7 +9,7 @@ from reelstats.operators.cleaning import clean, clean_audit
 from reelstats.sources.csv_files import read_csv, read_export, write_csv
 from reelstats.sources.results import concurrently, store_all
 from reelstats.sources.tables import MAIN_COLUMNS, MOVIES
-from reelstats.workspace import cached
+from reelstats.workspace import staged
 
 
 def quality_profile(raw: DataFrame) -> dict[str, DataFrame]:
@@ -30,7 +30,7 @@ def export_clean_catalog(spark: SparkSession, source: str, output: str) -> dict[
     own folder beside it. Returns all of them as stored. The files are parsed only once.
     """
     catalog = f"{output}/catalog"
-    with cached(read_csv(spark, source, MOVIES.schema), eager=True) as raw:
+    with staged(read_csv(spark, source, MOVIES.schema)) as raw:
         profile, _ = concurrently(
             spark,
             [

@@ -15,7 +15,7 @@ from reelstats.sources.csv_files import read_csv
 from reelstats.sources.folders import is_complete, mark_complete
 from reelstats.sources.results import store, store_all
 from reelstats.sources.tables import MAIN_COLUMNS, MOVIES, no_rows
-from reelstats.workspace import cached
+from reelstats.workspace import staged
 
 REPORT_SCHEMA = (
     StructType()
@@ -38,7 +38,7 @@ def write_full_report(spark: SparkSession, source: str, output: str) -> dict[str
     if is_complete(spark, report_folder):
         # The earlier report and its marker must not outlive the sections they describe.
         store(no_rows(spark, REPORT_SCHEMA), report_folder)
-    with cached(_without_unused_text(raw), eager=True) as rows:
+    with staged(_without_unused_text(raw)) as rows:
         sections = store_all({**quality_profile(rows), **standard_analyses(clean(rows))}, output)
     report = store(_report_lines(sections), report_folder)
     mark_complete(spark, report_folder)

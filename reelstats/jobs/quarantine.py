@@ -7,7 +7,7 @@ from reelstats.operators import validation
 from reelstats.sources.csv_records import read_records
 from reelstats.sources.results import store_all
 from reelstats.sources.tables import MOVIES
-from reelstats.workspace import cached
+from reelstats.workspace import staged
 
 
 def validate_deliveries(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
@@ -19,7 +19,7 @@ def validate_deliveries(spark: SparkSession, source: str, output: str) -> dict[s
     records = validation.check_records(read_records(spark, source), MOVIES.schema, "movie_id")
     is_accepted = F.col("verdict") == validation.ACCEPTED
     reason = F.col("verdict").alias("reason")
-    with cached(records, eager=True) as checked:
+    with staged(records) as checked:
         faulty, sound = checked.where(~is_accepted), checked.where(is_accepted)
         results = {
             "quarantine": faulty.select("file_id", "file_path", "record", reason),

@@ -1,4 +1,4 @@
-"""Films that occur more than once, under the same id or under different ones."""
+"""Films and deliveries that occur more than once, under the same id or under different ones."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from reelstats.functions.columns import column, without_nan
 from reelstats.operators.components import connected_components
 from reelstats.operators.joins import lookup
 from reelstats.operators.ordered import top_per_group
+from reelstats.workspace import stage
 
 
 def _identified(movies: DataFrame) -> DataFrame:
@@ -86,3 +87,24 @@ def same_film_groups(movies: DataFrame) -> DataFrame:
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )
+
+
+def resent_deliveries(files: DataFrame) -> DataFrame:
+    """The deliveries whose text had already arrived, each with the ``first_file_id`` that had it.
+
+    Every job loads such a file again, so its records count twice. The first copy is the one
+    delivered earliest, the lowest id on ties. Texts are read once and only digests are shuffled.
+    """
+    digest = F.unhex(F.sha2("csv_text", 256)).alias("digest")
+    digests = stage(files.select("file_id", "file_name", "delivered_at", digest))
+    first_file = F.min(F.struct("delivered_at", "file_id"))["file_id"].alias("first_file_id")
+    repeated = (
+        digests.groupBy("digest")
+        .agg(first_file, F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        lookup(digests, repeated, ["digest"])
+        .where(F.col("file_id") != F.col("first_file_id"))
+        .select("file_id", "file_name", "delivered_at", "first_file_id")
+    )

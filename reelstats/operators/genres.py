@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.columns import value_of, without_nan
+from reelstats.functions.columns import value_of
 from reelstats.functions.lists import LIST_DELIMITER, after, distinct_pieces, pieces, with_total
 from reelstats.functions.text import strip
 from reelstats.operators.cleaning import UNKNOWN_GENRE
@@ -26,22 +26,20 @@ def explode_distinct_genres(movies: DataFrame) -> DataFrame:
     return movies.select("*", F.explode(distinct_pieces("genres")).alias("genre"))
 
 
-def genre_totals(movies: DataFrame, exclude: Sequence[str] = (UNKNOWN_GENRE,)) -> DataFrame:
-    """Rows and two-place mean score per verbatim genre, unordered; also valid on a stream.
-
-    A film counts in each of its genres. Unrated rows, if any, count but do not affect the mean.
-    """
-    return (
-        explode_genres(without_nan(movies), "genre_list")
-        .where(~F.col("genre_list").isin(*exclude))
-        .groupBy("genre_list")
-        .agg(*count_and_mean())
-    )
+def genre_totals(counts: DataFrame, exclude: Sequence[str] = (UNKNOWN_GENRE,)) -> DataFrame:
+    """Rows and two-place mean score per ``genre_list``, given the ``copies`` of its scores."""
+    kept = counts.where(~F.col("genre_list").isin(*exclude))
+    return kept.groupBy("genre_list").agg(*count_and_mean(F.col("copies")))
 
 
 def genre_stats(movies: DataFrame, exclude: Sequence[str] = (UNKNOWN_GENRE,)) -> DataFrame:
-    """The :func:`genre_totals`, largest genre first."""
-    return genre_totals(movies, exclude).orderBy(F.desc("movie_count"), "genre_list")
+    """Rows and two-place mean score per verbatim genre, largest genre first.
+
+    A film counts in each of its genres. Unrated rows, if any, count but do not affect the mean.
+    The scan only counts rows per ``genres`` text and score, so each list is split once for all.
+    """
+    counts = explode_genres(score_counts(movies, "genres"), "genre_list")
+    return genre_totals(counts, exclude).orderBy(F.desc("movie_count"), "genre_list")
 
 
 def rated_genre_stats(movies: DataFrame) -> DataFrame:

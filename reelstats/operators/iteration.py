@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
-from reelstats.workspace import stage
+from reelstats.workspace import RollingStage
 
 
 def until_settled(
@@ -17,11 +17,13 @@ def until_settled(
 
     The state is written to the shared folder at every check, which keeps plans short and limits
     what a lost executor costs. Several steps per check suit a ``step`` that reads its input once
-    and leaves settled rows as they are.
+    and leaves settled rows as they are. Only the newest state is kept, so a long run needs no more
+    storage than a short one.
     """
+    states = RollingStage()
     while True:
         for _ in range(steps_per_check):
             state = step(state)
-        state = stage(state)
+        state = states.advance(state)
         if state.where(is_unsettled).isEmpty():
             return state

@@ -20,10 +20,10 @@ def score_counts(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, score).agg(F.count("*").alias("copies"))
 
 
-def count_and_mean(copies: Column | None = None) -> list[Column]:
-    """Aggregates ``movie_count`` and two-place ``avg_rating``; a row may stand for ``copies``."""
+def count_and_mean(copies: Column) -> list[Column]:
+    """Aggregates ``movie_count`` and two-place ``avg_rating``; a row stands for ``copies``."""
     return [
-        (F.count("*") if copies is None else F.sum(copies)).alias("movie_count"),
+        F.sum(copies).alias("movie_count"),
         rounded_mean(F.col("rating_score"), copies).alias("avg_rating"),
     ]
 

@@ -4,13 +4,15 @@ Each film's terms are ordered from rare to common. If two films first agree on s
 they share lies in their *tails*, the terms from that one on. So only tails heavy enough to reach
 the threshold are searched (prefix filtering: Bayardo et al., 2007), and equal tails only once,
 which reduces any number of copies of a text, or of a boilerplate with additions, to one.
-"""
 
-from itertools import pairwise, takewhile
+That search holds a film's terms in one row. An id with a great many rows can have too many terms
+for that, so such *long* films are compared by a join instead, with their terms left spread out.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions.columns import one_row_each, record
 from reelstats.operators.joins import lookup
 from reelstats.operators.ordered import top_per_group
 from reelstats.operators.tail_search import TAIL, TailSearch
@@ -26,7 +28,31 @@ def similar_movies(
     A film has the distinct terms of all rows with its id. A term weighs ln(1 + films / holders).
     """
     weighted = stage(_weighted_terms(movies, stop_words))
-    films = freeze(_film_vectors(_without_giants(weighted, search.floor), search.floor))
+    sizes = weighted.groupBy("movie_id").agg(
+        F.sqrt(F.sum("mass")).alias("norm"), (F.count("*") > search.terms_per_row).alias("is_long")
+    )
+    least_long_norm = sizes.where("is_long").agg(F.min("norm")).first()[0]
+    if least_long_norm is None:
+        matches = _match_by_tails(weighted, search)
+    else:
+        # A cosine is at most the smaller norm over the larger, which rules out all ordinary films.
+        heavy = stage(sizes.where(F.col("norm") >= search.floor * least_long_norm))
+        short = lookup(weighted, heavy.where("is_long"), ["movie_id"], "left_anti")
+        matches = _match_by_tails(short, search).unionByName(_match_long_films(weighted, heavy))
+    pairs = (
+        matches.where(F.col("cosine") >= search.floor)
+        .groupBy("movie_id", "similar_id")
+        # The tails that start at the first shared term hold the whole overlap, later ones a part.
+        .agg(F.round(F.max("cosine"), 12).alias("similarity"))
+        .where(F.col("similarity") >= search.min_similarity)
+    )
+    order = [F.desc("similarity"), "similar_id"]
+    return top_per_group(pairs, ["movie_id"], order, search.limit).drop("place")
+
+
+def _match_by_tails(weighted: DataFrame, search: TailSearch) -> DataFrame:
+    """``movie_id, similar_id, cosine`` for the best matches of each of a film's tails."""
+    films = freeze(_film_vectors(weighted, search.floor))
     film_tails = _heavy_tails(films, search.floor)
     # Of films with equal tails, the shorter ones are the more similar to any other film. One more
     # than the limit is kept because a film is not its own neighbour.
@@ -38,16 +64,27 @@ def similar_movies(
     )
     offers = lookup(with_others.union(with_itself), other_films, ["opening", "other"])
     cosine = F.col("overlap") / (F.col("norm") * F.col("other_norm"))
-    pairs = (
+    return (
         lookup(film_tails, offers, TAIL)
-        .where((F.col("movie_id") != F.col("similar_id")) & (cosine >= search.floor))
-        .groupBy("movie_id", "similar_id")
-        # The tails that start at the first shared term hold the whole overlap, later ones a part.
-        .agg(F.round(F.max(cosine), 12).alias("similarity"))
-        .where(F.col("similarity") >= search.min_similarity)
+        .where(F.col("movie_id") != F.col("similar_id"))
+        .select("movie_id", "similar_id", cosine.alias("cosine"))
+    )
+
+
+def _match_long_films(weighted: DataFrame, heavy: DataFrame) -> DataFrame:
+    """``movie_id, similar_id, cosine``, both ways round, of long films and other ``heavy`` ones."""
+    shared = lookup(weighted.where(F.col("term").isNotNull()), heavy, ["movie_id"])
+    others = shared.select("term", "movie_id", "norm").toDF("term", "similar_id", "other_norm")
+    film, other = F.col("movie_id"), F.col("similar_id")
+    both_ways = [record(movie_id=film, similar_id=other), record(movie_id=other, similar_id=film)]
+    return (
+        shared.where("is_long")
+        .join(others, "term")
+        .where(film != other)
+        .groupBy(film, other)
+        .agg(F.sum(F.col("mass") / (F.col("norm") * F.col("other_norm"))).alias("cosine"))
+        .select(one_row_each(both_ways), "cosine")
     )
-    order = [F.desc("similarity"), "similar_id"]
-    return top_per_group(pairs, ["movie_id"], order, search.limit).drop("place")
 
 
 def _weighted_terms(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -66,18 +103,6 @@ def _weighted_terms(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
-def _without_giants(weighted: DataFrame, floor: float, checked: int = 100) -> DataFrame:
-    """Leave out the longest films for as long as each is too long to resemble the next one.
-
-    A cosine is at most the smaller norm over the larger, so these films have no neighbours. This
-    keeps the terms of an id with a great many rows from being gathered in one task.
-    """
-    norms = weighted.groupBy("movie_id").agg(F.sqrt(F.sum("mass")).alias("norm"))
-    longest = pairwise(norms.orderBy(F.desc("norm")).take(checked))
-    giants = takewhile(lambda films: films[1].norm < floor * films[0].norm, longest)
-    return weighted.where(~F.col("movie_id").isin([film.movie_id for film, _ in giants]))
-
-
 def _film_vectors(weighted: DataFrame, floor: float) -> DataFrame:
     """``movie_id, norm, terms`` of the films that share enough mass with others to have a match.
 

@@ -24,16 +24,18 @@ TAIL = ("opening", "tail")
 
 @dataclass(frozen=True)
 class TailSearch:
-    """What to look for, and two settings that shape the work but never the result.
+    """What to look for, and three settings that shape the work but never the result.
 
     A tile holds up to two blocks of about ``block_size`` tails. ``split_cost`` is how many
-    comparisons within a tile cost as much as shuffling one more bucket entry.
+    comparisons within a tile cost as much as shuffling one more bucket entry. A film with more
+    than ``terms_per_row`` terms is never gathered into one row.
     """
 
     limit: int = 5
     min_similarity: float = 0.5
     block_size: int = 1024
     split_cost: float = 40.0
+    terms_per_row: int = 20_000
 
     @property
     def floor(self) -> float:

@@ -7,15 +7,20 @@ from reelstats.functions.lists import pieces, with_total
 from reelstats.functions.numbers import sum_or_zero
 from reelstats.operators.genres import explode_distinct_genres
 from reelstats.operators.joins import lookup
-from reelstats.operators.scores import count_and_mean
+from reelstats.operators.scores import count_and_mean, score_counts
 
 FIRST_TREND_YEAR = 1990
 
 
+def year_totals(counts: DataFrame, first_year: int = FIRST_TREND_YEAR) -> DataFrame:
+    """Rows and two-place mean score from ``first_year`` on, given ``copies`` per year and score."""
+    recent = counts.where(F.col("year") >= first_year)
+    return recent.groupBy("year").agg(*count_and_mean(F.col("copies")))
+
+
 def year_trend(cleaned: DataFrame, first_year: int = FIRST_TREND_YEAR) -> DataFrame:
     """Rows and two-place mean score per year from ``first_year`` on, in order of year."""
-    recent = cleaned.where(F.col("year") >= first_year)
-    return recent.groupBy("year").agg(*count_and_mean()).orderBy("year")
+    return year_totals(score_counts(cleaned, "year"), first_year).orderBy("year")
 
 
 def genre_year_cube(cleaned: DataFrame, first_year: int = FIRST_TREND_YEAR) -> DataFrame:

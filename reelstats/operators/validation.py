@@ -1,10 +1,13 @@
 """Rules that find faulty CSV records and impossible catalogue values."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
-from reelstats.functions.columns import column, record, value_of
+from reelstats.functions.columns import column, one_row_each, record, value_of
+from reelstats.functions.numbers import parse_number
 from reelstats.sources.csv_files import MISSING_MARKERS, text_fields, typed_columns
 from reelstats.sources.csv_records import with_fields
 
@@ -69,3 +72,25 @@ def verdicts_per_file(checked: DataFrame) -> DataFrame:
         F.count_if(is_record & F.col("is_multiline")).alias("multiline_count"),
         *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS),
     )
+
+
+def unreadable_numbers(
+    texts: DataFrame, schema: StructType, markers: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
+    """Count, per numeric column of ``schema``, each text that a typed load turns into null.
+
+    Markers of missing values are left out, so what remains is the information that gets lost.
+    """
+
+    def finding(field: StructField) -> Column:
+        text = column(field.name)
+        is_lost = text.isNotNull() & parse_number(text, field.dataType).isNull()
+        return record(column_name=field.name, field_text=F.when(is_lost, text))
+
+    numeric = (field for field in schema if isinstance(field.dataType, NumericType))
+    return (
+        texts.select(one_row_each(map(finding, numeric)))
+        .where(F.col("field_text").isNotNull() & ~F.col("field_text").isin(*markers))
+        .groupBy("column_name", "field_text")
+        .agg(F.count("*").alias("record_count"))
+    )

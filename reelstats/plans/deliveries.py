@@ -15,11 +15,11 @@ from reelstats.jobs.decade_table import build_decade_table
 from reelstats.jobs.full_report import write_full_report
 from reelstats.jobs.quarantine import validate_deliveries
 from reelstats.jobs.word_count import write_top_words
-from reelstats.operators import cleaning, genres, profiling
+from reelstats.operators import cleaning, duplicates, genres, profiling, validation
 from reelstats.sources import csv_files
 from reelstats.sources.archive import restore_deliveries, restore_listings
 from reelstats.sources.tables import MAIN_COLUMNS, MOVIE_FILES, MOVIE_LINES, MOVIES
-from reelstats.workspace import cached, new_folder
+from reelstats.workspace import new_folder, staged
 
 
 def _restored_deliveries(spark: SparkSession, data_dir: str) -> str:
@@ -57,6 +57,17 @@ def csv_validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored["files"].drop("file_path")
 
 
+def unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered texts, such as '1,234', that loading loses because they are no numbers."""
+    texts = csv_files.read_csv_text(spark, MOVIE_FILES.path(data_dir))
+    return validation.unreadable_numbers(texts, MOVIES.schema)
+
+
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that repeat an earlier one under a new id, and so inflate every count."""
+    return duplicates.resent_deliveries(MOVIE_FILES.read(spark, data_dir))
+
+
 def csv_to_decade_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the deliveries after storing them as a table divided by decade."""
     source = MOVIE_FILES.path(data_dir)
@@ -85,7 +96,7 @@ def clean_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cleaned deliveries, run the analysis job on that, and return its four results."""
     export = new_folder(spark, "export")
-    with cached(csv_files.read_csv(spark, MOVIE_FILES.path(data_dir), MOVIES.schema)) as raw:
+    with staged(csv_files.read_csv(spark, MOVIE_FILES.path(data_dir), MOVIES.schema)) as raw:
         csv_files.write_csv(cleaning.clean(raw), export)
     return stack_analyses(analyse_export(spark, export, new_folder(spark, "analyses")))
 

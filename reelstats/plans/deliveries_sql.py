@@ -82,6 +82,21 @@ CSV_VALIDATE_DELIVERIES = rf"""{WITH_DELIVERIES}
         FROM texts) USING (file_id)
     GROUP BY file_id"""
 
+UNREADABLE_NUMBERS = WITH_DELIVERIES + parts.union_all(
+    *(
+        f"""SELECT '{name}' AS column_name, {name} AS field_text, count(*) AS record_count
+            FROM texts WHERE {name} NOT IN ({_MARKERS}) AND {_typed(name)} IS NULL GROUP BY ALL"""
+        for name, data_type in _TYPES.items()
+        if data_type != "string"
+    )
+)
+
+RESENT_DELIVERIES = """
+    SELECT file_id, file_name, delivered_at,
+           first_value(file_id) OVER (PARTITION BY csv_text ORDER BY delivered_at, file_id)
+               AS first_file_id
+    FROM movie_files QUALIFY file_id <> first_file_id"""
+
 DECADE_TOTALS = f"""{WITH_DELIVERIES}
     SELECT (floor(year / 10) * 10)::INTEGER AS decade, count(*) AS row_count,
            count(DISTINCT movie_id) AS film_count, count(rating_score) AS rated_count,

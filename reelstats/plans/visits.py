@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import sketches, visits
+from reelstats.operators import sketches, traffic, visits
 from reelstats.sources.tables import WEB_REQUESTS
 
 
@@ -14,3 +14,13 @@ def visit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per day, with estimated visitors that day, that week and since the start."""
     return sketches.approx_visitors(WEB_REQUESTS.read(spark, data_dir))
+
+
+def route_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and failed answers per day and route, to see when the counter was unreliable."""
+    return traffic.route_health(WEB_REQUESTS.read(spark, data_dir))
+
+
+def visit_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's visits were logged, to judge when streamed figures are final."""
+    return traffic.visit_delays(WEB_REQUESTS.read(spark, data_dir))

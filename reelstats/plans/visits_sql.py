@@ -10,3 +10,21 @@ VISIT_NUMBERS = f"""
         SELECT row_number() OVER (ORDER BY requested_at, request_id) AS visits,
                request_id, requested_at, client_id
         FROM {VISITS})"""
+
+ROUTE_HEALTH = """
+    SELECT requested_at::DATE AS request_day,
+           CASE WHEN url_path IN ('/', '/api/count', '/api/health', '/api/ping') THEN url_path
+                ELSE 'other' END AS route,
+           count(*) AS requests,
+           count(*) FILTER (http_status // 100 = 4) AS client_errors,
+           count(*) FILTER (http_status // 100 = 5) AS server_errors,
+           avg((http_status // 100 = 5)::INTEGER) AS server_error_share
+    FROM (SELECT DISTINCT * FROM web_requests) GROUP BY ALL"""
+
+VISIT_DELAYS = f"""
+    SELECT requested_at::DATE AS visit_day, count(*) AS visits,
+           count(*) FILTER (received_at - requested_at > INTERVAL 1 MINUTE) AS late_over_minute,
+           count(*) FILTER (received_at - requested_at > INTERVAL 1 HOUR) AS late_over_hour,
+           count(*) FILTER (received_at - requested_at > INTERVAL 1 DAY) AS late_over_day,
+           max(received_at) AS complete_at
+    FROM {VISITS} GROUP BY visit_day"""

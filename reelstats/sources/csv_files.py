@@ -52,7 +52,7 @@ _EXPORT_WRITING = {"emptyValue": "", "maxRecordsPerFile": 100_000}
 
 def text_fields(names: Sequence[str], markers: Sequence[str] = ()) -> list[Column]:
     """The ``fields`` of a record as text columns; null if absent, empty or among ``markers``."""
-    missing = array_literal(["", *markers], "string")
+    missing = array_literal(["", *(marker.replace('"', '""') for marker in markers)], "string")
     return [field_text(index, missing).alias(name) for index, name in enumerate(names)]
 
 

@@ -34,9 +34,12 @@ def split_fields(record: Column) -> Column:
 
 
 def field_text(index: int, missing: Column) -> Column:
-    """The text of ``fields`` at the zero-based ``index``; null if absent or in ``missing``."""
-    text = F.replace(F.get("fields", index), F.lit('""'), F.lit('"'))
-    return F.when(~F.array_contains(missing, text), text)
+    """The text of ``fields`` at the zero-based ``index``; null if absent or in ``missing``.
+
+    Quotes in the ``missing`` values must be doubled, as they are in the fields.
+    """
+    field = F.get("fields", index)
+    return F.when(~F.array_contains(missing, field), F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def with_fields(records: DataFrame) -> DataFrame:

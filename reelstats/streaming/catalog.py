@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators.cleaning import commonest, rated
-from reelstats.operators.genres import genre_totals
-from reelstats.operators.scores import count_and_mean, score_counts
-from reelstats.operators.trends import FIRST_TREND_YEAR
+from reelstats.operators.genres import explode_genres, genre_totals
+from reelstats.operators.scores import score_counts
+from reelstats.operators.trends import year_totals
 from reelstats.operators.words import count_words
 from reelstats.sources.versioned import KeyedTable, SnapshotTable
 from reelstats.streaming.job import LARGE_STATE, SMALL_STATE, StreamJob
@@ -14,7 +14,7 @@ from reelstats.workspace import cached
 
 
 class GenreStats(StreamJob):
-    """Rated rows and mean score per genre. The state is one exact sum and count per genre."""
+    """Rated rows and mean score per genre. The state is one counter per genre and score."""
 
     output_mode = "complete"
     preferred_settings = SMALL_STATE
@@ -26,10 +26,10 @@ class GenreStats(StreamJob):
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return genre_totals(rated(rows))
+        return score_counts(explode_genres(rated(rows), "genre_list"), "genre_list")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self.stats.publish(batch, batch_id)
+        self.stats.publish(genre_totals(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.stats.read()
@@ -58,13 +58,8 @@ class YearTrend(StreamJob):
         with cached(batch) as counts:
             per_year = counts.groupBy("year").agg(F.sum("copies").alias("copies"))
             fill_year = per_year.agg(commonest(F.col("year"), F.col("copies"))).scalar()
-            trend = (
-                counts.withColumn("year", F.coalesce("year", fill_year))
-                .groupBy("year")
-                .agg(*count_and_mean(F.col("copies")))
-                .where(F.col("year") >= FIRST_TREND_YEAR)
-            )
-            self.trend.publish(trend, batch_id)
+            filled = counts.withColumn("year", F.coalesce("year", fill_year))
+            self.trend.publish(year_totals(filled), batch_id)
 
     def result(self) -> DataFrame:
         return self.trend.read()

@@ -45,11 +45,7 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column and its true size is known, so
     Spark broadcasts it only if it is under ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    _staged_folders.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_staged(rows)[0]
 
 
 def release_staged(spark: SparkSession) -> None:
@@ -57,21 +53,57 @@ def release_staged(spark: SparkSession) -> None:
 
     Results are lazy and may still read those tables, so call this only once they are stored.
     """
-    while _staged_folders:
-        file_system, location = folders.resolve(spark, _staged_folders.pop())
-        file_system.delete(location, True)
+    for folder in list(_staged_folders):
+        _delete_staged(spark, folder)
 
 
 @contextmanager
-def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while the block runs; lost parts are computed again.
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stage`, but the table is deleted after the block, which must store its results.
 
-    ``eager`` fills the cache first, so that actions running side by side do not each compute it.
+    For wide tables this beats a cache, which must read back all columns once it spills to disk.
     """
+    table, folder = _write_staged(rows)
+    try:
+        yield table
+    finally:
+        _delete_staged(rows.sparkSession, folder)
+
+
+class RollingStage:
+    """Stages the successive states of a loop, and keeps only the newest in the shared folder."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Stage ``state``, which may read the previous one; after that the previous one is gone."""
+        superseded = self._folder
+        table, self._folder = _write_staged(state)
+        if superseded is not None:
+            _delete_staged(state.sparkSession, superseded)
+        return table
+
+
+def _write_staged(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
+    rows.write.parquet(folder)
+    _staged_folders.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder), folder
+
+
+def _delete_staged(spark: SparkSession, folder: str) -> None:
+    _staged_folders.remove(folder)
+    file_system, location = folders.resolve(spark, folder)
+    file_system.delete(location, True)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while the block runs; lost parts are computed again."""
     rows.persist()
     try:
-        if eager:
-            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -30,6 +30,8 @@ STATED_IN_SQL = {
     deliveries.csv_scan_strings: deliveries_sql.CSV_SCAN_STRINGS,
     deliveries.csv_roundtrip: deliveries_sql.CSV_ROUNDTRIP,
     deliveries.csv_validate_deliveries: deliveries_sql.CSV_VALIDATE_DELIVERIES,
+    deliveries.unreadable_numbers: deliveries_sql.UNREADABLE_NUMBERS,
+    deliveries.resent_deliveries: deliveries_sql.RESENT_DELIVERIES,
     deliveries.csv_to_decade_table: deliveries_sql.DECADE_TOTALS,
     deliveries.genre_stats_with_unknown: deliveries_sql.GENRE_STATS_WITH_UNKNOWN,
     deliveries.genre_stats_raw: deliveries_sql.GENRE_STATS_RAW,
@@ -86,6 +88,8 @@ STATED_IN_SQL = {
     changes.score_history: changes_sql.SCORE_HISTORY,
     changes.weekly_vote_gainers: changes_sql.WEEKLY_VOTE_GAINERS,
     visits.visit_numbers: visits_sql.VISIT_NUMBERS,
+    visits.route_health: visits_sql.ROUTE_HEALTH,
+    visits.visit_delays: visits_sql.VISIT_DELAYS,
     streams.visit_count_stream: streams_sql.VISIT_COUNT,
     streams.hourly_visits_stream: streams_sql.HOURLY_VISITS,
     streams.visit_sessions_stream: streams_sql.VISIT_SESSIONS,

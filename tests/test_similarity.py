@@ -64,6 +64,15 @@ def test_neighbours_are_exact_however_the_work_is_divided(spread_out, search):
     assert_exact_neighbours(similar_movies(*frames, search), movies, stop_words)
 
 
+def test_long_films_find_each_other_and_shorter_ones(spread_out):
+    spans = {1: range(300), 2: range(40, 330), 3: range(50, 240), 4: range(1000, 1300)}
+    movies = [{"movie_id": film, "summary": f"w{n}"} for film in spans for n in spans[film]]
+    movies += [{"movie_id": 10 + n, "summary": f"w{n % 3} w60 short"} for n in range(12)]
+    movies += [{"movie_id": None, "summary": "w1 w2"}, {"movie_id": 1, "summary": None}]
+    frames = frame(spread_out, movies), frame(spread_out, [], STOP_WORDS)
+    assert_exact_neighbours(similar_movies(*frames, TailSearch(terms_per_row=200)), movies, [])
+
+
 def test_neighbours_are_exact_on_sample_tables(spark, sample_dir):
     tables = (stored_rows(sample_dir, table) for table in (MOVIES, STOP_WORDS))
     assert_exact_neighbours(summaries.similar_movies(spark, sample_dir), *tables)

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstats import workspace
+from reelstats.operators.iteration import until_settled
 from reelstats.sources.results import store
 from reelstats.sources.versioned import KeyedTable, SnapshotTable
 from tests.support import assert_rows
@@ -54,6 +56,30 @@ def test_release_deletes_staged_tables_and_nothing_else(spark):
     assert not staged.parent.exists() and kept.count() == 3
 
 
+def folder_of(table):
+    return Path(urlparse(table.inputFiles()[0]).path).parent
+
+
+def test_table_staged_for_a_block_goes_even_if_the_block_fails(spark):
+    other = workspace.stage(spark.range(2))
+    with pytest.raises(RuntimeError), workspace.staged(spark.range(3)) as table:
+        folder = folder_of(table)
+        assert table.count() == 3
+        raise RuntimeError
+    assert not folder.exists() and other.count() == 2
+
+
+def test_iteration_keeps_only_its_newest_state(spark):
+    start, folders = workspace.stage(spark.range(1)), []
+
+    def step(state):
+        folders.append(folder_of(state))
+        return state.withColumn("id", F.col("id") + 1)
+
+    assert_rows(until_settled(start, step, F.col("id") < 3), [(3,)])
+    assert [folder.exists() for folder in folders] == [True, False, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
