@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstats.jobs import modelling
 from reelstats.jobs.analysis import analyse_export
 from reelstats.jobs.change_feed import merge_updates, refresh_genre_stats, write_score_history
 from reelstats.jobs.clean_export import export_clean_catalog
@@ -44,6 +45,13 @@ TABLE_JOBS = {
     "rank": (write_ranking, MOVIES),
     "history": (write_score_history, MOVIE_UPDATES),
 }
+MODEL_JOBS = {
+    "genre": modelling.write_genres,
+    "year": modelling.write_years,
+    "score": modelling.write_scores,
+    "segments": modelling.write_segments,
+    "topics": modelling.write_topics,
+}
 # Each streaming job with the function that opens its input.
 STREAMS = {
     "visit-count": (VisitCounter, WEB_REQUESTS.stream_path),
@@ -85,6 +93,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> Results:
     return {"weeks": refresh_genre_stats(movies, updates, args.output, args.rerun_from)}
 
 
+def _model(spark: SparkSession, args: argparse.Namespace) -> Results:
+    return MODEL_JOBS[args.name](spark, args.data_dir, args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Results:
     job_type, open_input = STREAMS[args.name]
     job = job_type(spark, args.output)
@@ -131,6 +143,10 @@ def build_parser() -> argparse.ArgumentParser:
         "--rerun-from", type=date.fromisoformat, default=date.max, help="first Monday to redo"
     )
 
+    models = group("model", "Fit a model, and store its findings with its evaluation.")
+    for name, job in MODEL_JOBS.items():
+        add(models, name, _summary(job), _model, "data_dir", "output")
+
     streams = group("stream", "Run a streaming job; the same output folder resumes it.")
     for name, (job_type, _) in STREAMS.items():
         stream = add(streams, name, _summary(job_type), _stream, "source", "output")

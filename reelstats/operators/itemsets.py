@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.lists import LIST_DELIMITER, after, distinct_pieces, labelled
 from reelstats.functions.numbers import sum_or_zero
 from reelstats.operators.joins import lookup
-from reelstats.workspace import stage
+from reelstats.workspace import RollingStage, stage
 
 
 def frequent_tag_sets(rated: DataFrame, per_mille: int = 5, min_rows: int = 5) -> DataFrame:
@@ -31,7 +31,7 @@ def frequent_tag_sets(rated: DataFrame, per_mille: int = 5, min_rows: int = 5) -
     is_frequent = (support >= min_rows) & (support * 1000 >= per_mille * all_rows)
 
     growing = baskets.withColumn("tags", F.lit(None).cast("string"))
-    levels = []
+    levels, states = [], RollingStage()
     while True:
         grown = _add_one_tag(growing)
         frequent = stage(_totals(grown, "tags").where(is_frequent))
@@ -40,7 +40,7 @@ def frequent_tag_sets(rated: DataFrame, per_mille: int = 5, min_rows: int = 5) -
         if frequent.count() <= len(levels):
             break
         survivors = lookup(grown.where(F.size("later_tags") > 0), frequent, ["tags"], "left_semi")
-        growing = stage(_totals(survivors, "tags", "later_tags"))
+        growing = states.advance(_totals(survivors, "tags", "later_tags"))
     return reduce(DataFrame.unionByName, levels).select(
         "tags", "tag_count", "movie_count", (F.col("score_sum") / support).alias("avg_rating")
     )

@@ -17,10 +17,17 @@ from pyspark.sql import functions as F
 _RECORD_SCHEMA = "file_path string, is_header boolean, record string"
 _BLOCK = ["file_path", "file_block_start", "file_block_length"]
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+# A split is described in about 200 bytes, so this bounds the broadcast to about 200 MB.
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
-def records_from_lines(scan: DataFrame) -> DataFrame:
-    """``file_path, is_header, record`` from a text scan that cuts files at every LF."""
+def records_from_lines(
+    scan: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_SPLITS
+) -> DataFrame:
+    """``file_path, is_header, record`` from a text scan that cuts files at every LF.
+
+    Beyond ``max_broadcast_splits`` splits, the lines are shuffled to their block's description.
+    """
     spark = scan.sparkSession
     # By default blocks follow the current number of cores, which may change between the scans.
     if spark.conf.get(_SPLITS_SETTING, None) is None:
@@ -33,8 +40,13 @@ def records_from_lines(scan: DataFrame) -> DataFrame:
     )
     position = F.col("position")
     is_header = (F.col("file_block_start") == 0) & (position == F.col("first_line"))
-    # One row per split of the scan, a list that Spark already holds in order to plan it.
-    located = lines.join(F.broadcast(_describe_blocks(lines)), _BLOCK)
+    blocks, split_count = _describe_blocks(lines), scan.rdd.getNumPartitions()
+    if split_count <= max_broadcast_splits:
+        located = lines.join(F.broadcast(blocks), _BLOCK)
+    else:
+        # An explicit repartition keeps Spark from splitting a block as it would a skewed key.
+        by_block = lines.repartition(split_count, *_BLOCK).join(blocks.hint("shuffle_hash"), _BLOCK)
+        located = by_block.sortWithinPartitions(*_BLOCK, position)
     is_inner = position.between(F.col("inner_from"), F.col("inner_to"))
     to_join = ["file_path", is_header.alias("is_header"), "toggles", "value"]
     inner = located.where(is_inner).select(*to_join).mapInArrow(_join_lines, _RECORD_SCHEMA)

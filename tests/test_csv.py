@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.profiling import inferred_types
 from reelstats.sources import csv_files, csv_records
+from reelstats.sources.csv_blocks import records_from_lines
 from reelstats.sources.tables import MAIN_COLUMNS, MOVIES
 from tests import awkward
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, final_plan, frame, settings
 
 NAMES = MOVIES.schema.names
 
@@ -124,3 +125,19 @@ def test_unclosed_quote_gives_one_record_and_loses_no_text(spark, tmp_path, max_
     (tmp_path / "films.csv").write_text('a,b\n1,"open\n2,x\n3,y')
     records = csv_records.read_records(spark, str(tmp_path), max_unsplit_bytes)
     assert_rows(records.where(~F.col("is_header")).select("record"), [('1,"open\n2,x\n3,y',)])
+
+
+def test_too_many_blocks_to_broadcast_give_the_same_records(spread_out, tmp_path):
+    records = ["id,text", *(f'{n},"a ""b""' + "\r\n\nline" * (n % 9) + '"' for n in range(60))]
+    (tmp_path / "films.csv").write_bytes("\n".join(records).encode())
+    with settings(spread_out, {"spark.sql.files.maxPartitionBytes": "150"}):
+        scan = spread_out.read.text(str(tmp_path), lineSep="\n")
+        found = records_from_lines(scan, max_broadcast_splits=3).select("is_header", "record")
+        assert "Broadcast" not in final_plan(found)
+        assert_rows(found, [(record == records[0], record) for record in records])
+
+
+def test_marker_may_hold_quotes(spark, tmp_path):
+    (tmp_path / "films.csv").write_text('title\n"""none"""\n"""some"""\n')
+    titles = csv_files.read_csv(spark, str(tmp_path), markers=['"none"'])
+    assert_rows(titles, [(None,), ('"some"',)])

@@ -180,6 +180,23 @@ def test_feed_commands(spark, awkward_dir, tmp_path, command, inputs, stored_in,
     assert_rows(spark.read.parquet(f"{tmp_path}/{stored_in}").select(*dict(columns)), expected)
 
 
+@pytest.mark.parametrize(
+    ("model", "tables"),
+    [
+        ("genre", {"predictions": "predicted_genre", "evaluation": "baseline_accuracy"}),
+        ("year", {"predictions": "predicted_year", "evaluation": "mean_absolute_error"}),
+        ("score", {"predictions": "predicted_score", "evaluation": "root_mean_squared_error"}),
+        ("segments", {"films": "segment", "centres": "movie_count"}),
+        ("topics", {"mixes": "share", "terms": "weight"}),
+    ],
+)
+def test_model_commands_store_both_tables(spark, awkward_dir, tmp_path, model, tables):
+    cli.main(["model", model, awkward_dir, str(tmp_path)])
+    for table, name in tables.items():
+        values = pq.read_table(tmp_path / table)[name]
+        assert len(values) > 0 and values.null_count == 0
+
+
 def test_any_query_runs_from_the_command_line(spark, awkward_dir, tmp_path):
     cli.main(["query", "weekly_vote_gainers", awkward_dir, str(tmp_path)])
     stored = spark.read.parquet(f"{tmp_path}/weekly_vote_gainers")
