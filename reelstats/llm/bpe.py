@@ -12,12 +12,13 @@ from collections.abc import Mapping, Sequence
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 
-from reelstats.llm.arrays import find, lists, offsets_of, ranges, sizes_of, vectorised
+from reelstats.llm.arrays import lists, offsets_of, ranges, sizes_of, vectorised
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # The pieces within which byte-level BPE vocabularies merge.
@@ -70,8 +71,8 @@ class BytePairTokenizer:
         self._byte_ids = np.array([vocabulary[bytes([byte])] for byte in range(256)])
 
         ranks = {vocabulary[a] << 32 | vocabulary[b]: rank for rank, (a, b) in enumerate(merges)}
-        self._pairs = np.array(sorted(ranks), np.int64)
-        self._ranks = np.array([*(ranks[pair] for pair in sorted(ranks)), -1])
+        self._pairs = pd.Index(list(ranks), np.int64)
+        self._ranks = np.array([*ranks.values(), -1])
         self._merged_ids = np.array([vocabulary[a + b] for a, b in merges], np.int64)
 
         longest_first = sorted(special_tokens, key=len, reverse=True)
@@ -147,14 +148,15 @@ class BytePairTokenizer:
     def _pieces(self, text: str) -> list[str]:
         pieces = []
         for place, part in enumerate(self._special_pattern.split(text)):
-            pieces += [part] if place % 2 else self._piece_pattern.findall(part)
+            pieces += [part] if place % 2 else self._piece_pattern.findall(part, concurrent=False)
         return pieces
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all ``pieces`` as a ragged array."""
         lengths = sizes_of(pieces)
         offsets = offsets_of(lengths)
-        tokens = self._byte_ids[np.frombuffer("".join(pieces.to_pylist()).encode(), np.uint8)]
+        spelt = pc.binary_join(lists(pieces, [0, len(pieces)]), "")[0].as_buffer()
+        tokens = self._byte_ids[np.frombuffer(spelt, np.uint8)]
         # Each piece gets more leaves than bytes, so that an empty place ends it on both sides.
         widths = 2 ** np.frexp(lengths)[1].astype(np.int64)
         for spelling, token_id in self.special_tokens.items():
@@ -179,7 +181,8 @@ class BytePairTokenizer:
         preceding = np.tile((places - 1) % width, count)
 
         def leaf(place: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-            rank = self._ranks[find(self._pairs, first << 32 | second)]
+            pairs = first << 32 | second
+            rank = self._ranks[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
             return np.where(rank < 0, _NO_MERGE, rank * width + place)
 
         trees = MinimumTrees(leaf(places, tokens, np.roll(tokens, -1, axis=0)))
