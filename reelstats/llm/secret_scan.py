@@ -126,9 +126,9 @@ class SecretScanner:
 def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     """Labelled samples for a corpus that has none.
 
-    Ordinary identifiers are composed, in the usual naming styles, from the words of a sample of at
-    most ``max_documents`` documents and from ``CODE_WORDS``. Random strings are digests in the
-    alphabets that key generators use.
+    Ordinary identifiers are composed, in the usual naming styles and with ruled lines or padding,
+    from the words of a sample of at most ``max_documents`` documents and from ``CODE_WORDS``.
+    Random strings are digests in the alphabets that key generators use.
     """
     chosen = bounded_sample(docs.select("doc_id").dropna(), max_documents)
     plain_words = F.regexp_extract_all("text", F.lit(r"(?<!\S)([a-z]{1,40})[.,]?(?!\S)"))
@@ -156,7 +156,9 @@ def _identifiers(words: Column, seed: Column) -> list[Column]:
 
     first, second, third = map(drawn, range(3))
     separator = F.get(F.lit(list("__-/")), F.pmod(F.hash(seed), 4))
+    filler = F.get(F.lit(list("-_/+xX0")), F.pmod(F.hash(seed), 7))
     return [
+        F.concat(F.repeat(filler, 6), first),
         F.concat(first, separator, second, separator, third),
         F.concat(first, capitalised(second), capitalised(third)),
         upper(F.concat_ws("_", first, second, third)),
