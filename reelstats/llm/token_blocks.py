@@ -24,6 +24,9 @@ from reelstats.llm.words import Words, extend
 _BLOCK_BYTES = 2**23
 _KEYS_PER_SHARD = 2**20
 _BEFORE_TEXT, _END_OF_TEXT = np.uint64(1), np.uint64(2)
+# Most totals are small and travel as one byte; this byte says to take the next large total instead.
+_LARGE = 255
+_ANSWERS = "shard long, block long, totals binary, large_totals array<long>, n_counted long"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -98,13 +101,15 @@ def corpus_totals(
                 )
 
     asked = blocks.mapInArrow(ask, "shard long, block long, keys array<long>, counts array<int>")
-    answered = "shard long, block long, totals array<long>, n_counted long"
-    return asked.groupBy("shard").applyInArrow(_answer, answered)
+    return asked.groupBy("shard").applyInArrow(_answer, _ANSWERS)
 
 
 def totals_in_order(answers: pa.Table) -> np.ndarray:
     """One block's answers as the totals of its keys in ascending order."""
-    return answers.sort_by("shard")["totals"].combine_chunks().flatten().to_numpy()
+    answers = answers.sort_by("shard")
+    totals = np.frombuffer(b"".join(answers["totals"].to_pylist()), np.uint8).astype(np.int64)
+    totals[totals == _LARGE] = answers["large_totals"].combine_chunks().flatten()
+    return totals
 
 
 @contextmanager
@@ -150,11 +155,15 @@ def _answer(asked: pa.Table) -> pa.Table:
     keys, counts = (asked[name].combine_chunks() for name in ("keys", "counts"))
     _, codes = np.unique(keys.flatten().to_numpy(), return_inverse=True)
     totals = np.bincount(codes, counts.flatten().to_numpy()).astype(np.int64)
+    answers, offsets = totals[codes], offsets_of(sizes_of(keys))
+    is_large = answers >= _LARGE
+    buffers = map(pa.py_buffer, (offsets.astype(np.int32), answers.clip(0, _LARGE).astype(np.uint8)))
     return pa.table(
         {
             "shard": asked["shard"],
             "block": asked["block"],
-            "totals": lists(totals[codes], offsets_of(sizes_of(keys))),
+            "totals": pa.Array.from_buffers(pa.binary(), len(asked), [None, *buffers]),
+            "large_totals": lists(answers[is_large], offsets_of(is_large)[offsets]),
             "n_counted": (np.arange(len(asked)) == 0) * np.count_nonzero(totals),
         }
     )
