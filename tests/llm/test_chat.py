@@ -53,8 +53,8 @@ def test_no_text_or_role_can_forge_a_turn(spark, chat):
 
 
 def test_nulls_ties_and_repeated_rows(spark, chat):
-    turns = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 0, None, None)]
-    turns += [(1, 2, "user", "a"), (None, 0, "assistant", None)]
+    turns = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a")]
+    turns += [(1, 0, None, None), (1, 2, "user", "a"), (None, 0, "assistant", None)]
     given = with_clashes(conversations(spark, turns), "part", "said", "turns", "token_ids")
     assert dict(chat.apply(given).select("conv_id", chat.turns()).collect()) == {
         1: [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")],

@@ -86,7 +86,7 @@ def test_matches_trying_every_window_in_one_pass_or_many(spark):
 @pytest.mark.parametrize("n_edits, recall", [(0, 1), (1, 0.98), (2, 0.9)])
 def test_recall_of_edited_items(n_edits, recall):
     items = [prose(seed, 40) for seed in range(300)]
-    texts = [f"{prose(-1, 9)} {edited(x, at, n_edits)} {prose(-2, 9)}" for at, x in enumerate(items)]
+    texts = [f"some words {edited(x, at, n_edits)} and more" for at, x in enumerate(items)]
     found = index_of(items).leaks(pa.array(texts)).to_pylist()
     assert np.mean([[x["item_id"] for x in row] == [at] for at, row in enumerate(found)]) >= recall
 
@@ -100,7 +100,8 @@ def test_odd_rows_are_kept_unless_they_leak(spread_out):
     shouted = ITEMS[1].upper().replace(" ", "!!\n ")
     leaking = [(20, f"{prose(1, 400_000)} {ITEMS[0]}"), (None, shouted), (3, shouted), (3, shouted)]
     half = " ".join(ITEMS[3].split()[:20])
-    clean = [*enumerate(ODD_TEXTS), (None, prose(2, 50)), (3, "one"), (21, f"{half} {prose(3, 50)}")]
+    clean = [*enumerate(ODD_TEXTS), (None, prose(2, 50)), (3, "one")]
+    clean.append((21, f"{half} {prose(3, 50)}"))
     docs = with_clashes(documents(spread_out, leaking + clean), "item_id", "key", "row")
     kept = drop_leaks(docs, benchmark(spread_out, [*ITEMS, None, "", "one", ITEMS[0]]))
     assert kept.columns == docs.columns

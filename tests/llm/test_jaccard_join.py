@@ -59,7 +59,7 @@ def tangled_texts():
 
 
 @pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
-def test_components_match_comparing_all_pairs(spread_out, small_tiles, tangled_texts, width, percent):
+def test_components_match_all_pairs(spread_out, small_tiles, tangled_texts, width, percent):
     join = JaccardJoin.of(documents(spread_out, tangled_texts), width, percent / 100)
     expected = plain_components(dict(enumerate(tangled_texts)), width, percent)
     assert_rows(join.components().select("doc_id", "n_shingles", "component_id"), expected)

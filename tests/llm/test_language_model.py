@@ -80,7 +80,10 @@ def test_scores_of_odd_rows_match_plain_counting(spread_out, small_blocks):
     held_out = {doc_id for doc_id in range(len(texts)) if doc_id % 3 == 1}
     model = PlainModel(text for doc_id, text in rows if doc_id not in held_out)
     weights = scored.weights.tolist()
-    expected = [(x, x in held_out, *model.base(text), model.score(text, weights)) for x, text in rows]
+    expected = [
+        (doc_id, doc_id in held_out, *model.base(text), model.score(text, weights))
+        for doc_id, text in rows
+    ]
     assert_rows(scored.scores, expected)
     for context in [(BEFORE, BEFORE), tuple(VOCABULARY[:2]), ("never", "seen")]:
         following = [*model.vocabulary, "unknown"]
