@@ -1,94 +1,57 @@
-"""Films with similar plots: the exact nearest neighbours by cosine of their weighted terms.
+"""Films with similar plots: nearest neighbours by cosine of their weighted terms.
 
-Each film's terms are ordered from rare to common. If two films first agree on some term, all that
-they share lies in their *tails*, the terms from that one on. So only tails heavy enough to reach
-the threshold are searched (prefix filtering: Bayardo et al., 2007), and equal tails only once,
-which reduces any number of copies of a text, or of a boilerplate with additions, to one.
+Each film gets a signature of weighted MinHash values, in which two films agree the more often the
+more weight they share. The films are sorted by every rotation of the signature, and those that end
+up next to each other are candidates (after Lei et al., "Locality-Sensitive Hashing Scheme based on
+Longest Circular Co-Substring", 2020). A crowd that agrees on the first values is thereby ordered by
+as many further ones as it takes, so every film takes part in every rotation and the work stays
+linear, also in a cluster of near copies. Each different candidate gets one exact cosine.
 
-That search holds a film's terms in one row. An id with a great many rows can have too many terms
-for that, so such *long* films are compared by a join instead, with their terms left spread out.
+Terms stay spread over rows throughout, so a film may have any number of them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import one_row_each, record
+from reelstats.functions.numbers import unit_hash
 from reelstats.operators.joins import lookup
-from reelstats.operators.ordered import top_per_group
-from reelstats.operators.tail_search import TAIL, TailSearch
+from reelstats.operators.ordered import OrderedGroups, top_per_group
 from reelstats.operators.terms import explode_terms, with_holders
-from reelstats.workspace import freeze, stage
+from reelstats.workspace import stage
+
+# After its first value, a rotation sorts by a few bits of each following one, packed into 63 bits.
+_BITS_PER_VALUE = 7
+_FOLLOWING_VALUES = 9
 
 
 def similar_movies(
-    movies: DataFrame, stop_words: DataFrame, search: TailSearch = TailSearch()
+    movies: DataFrame,
+    stop_words: DataFrame,
+    limit: int = 5,
+    min_similarity: float = 0.5,
+    rotations: int = 32,
 ) -> DataFrame:
-    """Each film's most similar other films, as many and as similar as ``search`` asks for.
+    """Up to ``limit`` other films for each film, with their true similarity.
 
     A film has the distinct terms of all rows with its id. A term weighs ln(1 + films / holders).
+    Neighbours can be missed, the fewer the more ``rotations`` there are; each costs up to one
+    comparison per film.
     """
-    weighted = stage(_weighted_terms(movies, stop_words))
-    sizes = weighted.groupBy("movie_id").agg(
-        F.sqrt(F.sum("mass")).alias("norm"), (F.count("*") > search.terms_per_row).alias("is_long")
-    )
-    least_long_norm = sizes.where("is_long").agg(F.min("norm")).first()[0]
-    if least_long_norm is None:
-        matches = _match_by_tails(weighted, search)
-    else:
-        # A cosine is at most the smaller norm over the larger, which rules out all ordinary films.
-        heavy = stage(sizes.where(F.col("norm") >= search.floor * least_long_norm))
-        short = lookup(weighted, heavy.where("is_long"), ["movie_id"], "left_anti")
-        matches = _match_by_tails(short, search).unionByName(_match_long_films(weighted, heavy))
-    pairs = (
-        matches.where(F.col("cosine") >= search.floor)
-        .groupBy("movie_id", "similar_id")
-        # The tails that start at the first shared term hold the whole overlap, later ones a part.
-        .agg(F.round(F.max("cosine"), 12).alias("similarity"))
-        .where(F.col("similarity") >= search.min_similarity)
-    )
-    order = [F.desc("similarity"), "similar_id"]
-    return top_per_group(pairs, ["movie_id"], order, search.limit).drop("place")
-
-
-def _match_by_tails(weighted: DataFrame, search: TailSearch) -> DataFrame:
-    """``movie_id, similar_id, cosine`` for the best matches of each of a film's tails."""
-    films = freeze(_film_vectors(weighted, search.floor))
-    film_tails = _heavy_tails(films, search.floor)
-    # Of films with equal tails, the shorter ones are the more similar to any other film. One more
-    # than the limit is kept because a film is not its own neighbour.
-    shortest = stage(top_per_group(film_tails, TAIL, ["norm", "movie_id"], search.limit + 1))
-    with_others = search.best_overlaps(shortest.where(F.col("place") == 1), films)
-    with_itself = shortest.where(F.col("place") == 2).select(*TAIL, "tail", "rest")
-    other_films = shortest.select(*TAIL, "movie_id", "norm").withColumnsRenamed(
-        {"tail": "other", "movie_id": "similar_id", "norm": "other_norm"}
-    )
-    offers = lookup(with_others.union(with_itself), other_films, ["opening", "other"])
-    cosine = F.col("overlap") / (F.col("norm") * F.col("other_norm"))
-    return (
-        lookup(film_tails, offers, TAIL)
-        .where(F.col("movie_id") != F.col("similar_id"))
-        .select("movie_id", "similar_id", cosine.alias("cosine"))
-    )
-
-
-def _match_long_films(weighted: DataFrame, heavy: DataFrame) -> DataFrame:
-    """``movie_id, similar_id, cosine``, both ways round, of long films and other ``heavy`` ones."""
-    shared = lookup(weighted.where(F.col("term").isNotNull()), heavy, ["movie_id"])
-    others = shared.select("term", "movie_id", "norm").toDF("term", "similar_id", "other_norm")
-    film, other = F.col("movie_id"), F.col("similar_id")
+    weighted = weighted_terms(movies, stop_words)
+    # Lowered so that rounding cannot lose a match right on the threshold.
+    floor = min_similarity * (1 - 1e-9)
+    pairs = _cosines(candidate_pairs(weighted, floor, rotations), weighted)
+    film, other = F.col("movie_id"), F.col("other_id")
     both_ways = [record(movie_id=film, similar_id=other), record(movie_id=other, similar_id=film)]
-    return (
-        shared.where("is_long")
-        .join(others, "term")
-        .where(film != other)
-        .groupBy(film, other)
-        .agg(F.sum(F.col("mass") / (F.col("norm") * F.col("other_norm"))).alias("cosine"))
-        .select(one_row_each(both_ways), "cosine")
-    )
+    matches = pairs.where(F.col("similarity") >= min_similarity)
+    matches = matches.select(one_row_each(both_ways), "similarity")
+    order = [F.desc("similarity"), "similar_id"]
+    return top_per_group(matches, ["movie_id"], order, limit).drop("place")
 
 
-def _weighted_terms(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Each film's terms with their ``mass``, the square of their weight.
+def weighted_terms(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Each film's terms with their ``mass``, the square of their weight, as a stored table.
 
     ``term`` is a 64-bit hash, or null if no other film has the term.
     """
@@ -96,43 +59,51 @@ def _weighted_terms(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
     hashed = explode_terms(rows, stop_words).withColumn("term", F.xxhash64("term"))
     film_terms = stage(hashed.distinct())
     all_films = film_terms.agg(F.count_distinct("movie_id")).scalar()
-    return with_holders(film_terms).select(
+    weighted = with_holders(film_terms).select(
         "movie_id",
         F.when(F.col("holders") > 1, F.col("term")).alias("term"),
         (F.log1p(all_films / F.col("holders")) ** 2).alias("mass"),
     )
+    return stage(weighted)
 
 
-def _film_vectors(weighted: DataFrame, floor: float) -> DataFrame:
-    """``movie_id, norm, terms`` of the films that share enough mass with others to have a match.
+def candidate_pairs(weighted: DataFrame, floor: float, rotations: int) -> DataFrame:
+    """``movie_id, other_id, norms`` once for each pair to compare, the film of less mass first.
 
-    ``terms`` lists the shared terms from rare to common. Each has the ``rest`` of the mass from
-    there on, and a fingerprint of that ``tail``.
+    Two films share at most what either shares with anyone, which rules many out exactly.
     """
-    is_shared = F.col("term").isNotNull()
-    from_commonest = (
-        Window.partitionBy("movie_id")
-        .orderBy("mass", "term")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    tails = weighted.withColumns(
-        {"rest": F.sum("mass").over(from_commonest), "tail": F.bit_xor("term").over(from_commonest)}
+    shared_mass = F.when(F.col("term").isNotNull(), F.col("mass"))
+    # The earliest of exponential clocks picks a term in proportion to its mass, and names it.
+    clocks = [F.min(-F.log(unit_hash("term", F.lit(x))) / shared_mass) for x in range(rotations)]
+    film = record(shared=F.sum(shared_mass), movie_id=F.col("movie_id"), mass=F.sum("mass"))
+    films = (
+        weighted.groupBy("movie_id")
+        .agg(film.alias("film"), F.array(*map(F.xxhash64, clocks)).alias("signature"))
+        .where(F.col("film.shared") >= floor**2 * F.col("film.mass"))
     )
-    terms = F.collect_list(F.when(is_shared, F.struct("rest", "term", "mass", "tail")))
-    return (
-        tails.groupBy("movie_id")
-        .agg(F.sqrt(F.max("rest")).alias("norm"), F.sort_array(terms, asc=False).alias("terms"))
-        .where(F.get("terms", 0)["rest"] >= (floor * F.col("norm")) ** 2)
-    )
-
-
-def _heavy_tails(films: DataFrame, floor: float) -> DataFrame:
-    """One row per film and tail that holds enough of the film's mass to give a match."""
+    following = F.lit(0).cast("long")
+    for step in range(1, _FOLLOWING_VALUES + 1):
+        value = F.get("signature", (F.col("rotation") + step) % rotations)
+        following = F.shiftleft(following, _BITS_PER_VALUE) + F.pmod(value, 2**_BITS_PER_VALUE)
+    # Copies take turns at being neighbours.
+    rank = record(following=following, draw=F.xxhash64("movie_id", "rotation"))
+    rotated = films.select("*", F.posexplode("signature").alias("rotation", "first"))
+    entries = rotated.select("first", rank.alias("rank"), "film")
+    adjacent = OrderedGroups.of(entries, ["first"], "rank").with_previous("film", "previous").rows
+
+    lighter, heavier = F.least("film", "previous"), F.greatest("film", "previous")
+    norms = F.sqrt(F.col("film.mass") * F.col("previous.mass"))
+    pairs = adjacent.where(lighter["shared"] >= floor * norms)
+    pairs = pairs.select(lighter["movie_id"], heavier["movie_id"], norms)
+    return pairs.toDF("movie_id", "other_id", "norms").distinct()
+
+
+def _cosines(pairs: DataFrame, weighted: DataFrame) -> DataFrame:
+    shared = weighted.where(F.col("term").isNotNull())
+    held_by_other = shared.select(F.col("movie_id").alias("other_id"), "term")
     return (
-        films.withColumn("size", F.size("terms"))
-        .select("*", F.posexplode("terms").alias("position", "first"))
-        .where(F.col("first.rest") >= (floor * F.col("norm")) ** 2)
-        .withColumn("terms_left", F.col("size") - F.col("position") - 1)
-        .select("movie_id", "norm", "terms_left", "first.*")
-        .withColumnRenamed("term", "opening")
+        lookup(shared, pairs, ["movie_id"])
+        .join(held_by_other, ["other_id", "term"], "left_semi")
+        .groupBy("movie_id", "other_id")
+        .agg(F.round(F.sum(F.col("mass") / F.col("norms")), 12).alias("similarity"))
     )

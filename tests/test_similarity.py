@@ -7,15 +7,15 @@ import numpy as np
 import pytest
 import regex
 
-from reelstats.operators.similarity import similar_movies
-from reelstats.operators.tail_search import TailSearch
+from reelstats.operators.similarity import candidate_pairs, similar_movies, weighted_terms
 from reelstats.plans import summaries
 from reelstats.sources.tables import MOVIES, STOP_WORDS
 from tests import awkward
 from tests.support import assert_rows, frame, stored_rows
 
 
-def assert_exact_neighbours(result, movies, stop_words):
+def share_of_exact_sum(result, movies, stop_words):
+    """Check that all similarities are true, and compare their sum with that of the best ones."""
     stops, holders = {row["word"].lower() for row in stop_words}, defaultdict(set)
     for row in movies:
         for term in regex.findall(r"[\p{L}\p{M}\p{N}]+", (row.get("summary") or "").lower()):
@@ -34,10 +34,9 @@ def assert_exact_neighbours(result, movies, stop_words):
         assert other not in found[film]
         assert similarity == pytest.approx(cosines[slots[film], slots[other]])
         found[film][other] = similarity
-    assert found
-    for film, slot in slots.items():
-        best = np.sort(cosines[slot][cosines[slot] >= 0.5 - 1e-13])[-5:]
-        assert sorted(found[film].values()) == pytest.approx(best.tolist())
+    assert all(len(each) <= 5 and min(each.values()) >= 0.5 for each in found.values())
+    best = np.sort(cosines, axis=1)[:, -5:]
+    return sum(sum(each.values()) for each in found.values()) / best[best >= 0.5 - 1e-13].sum()
 
 
 def crowded_catalogue():
@@ -53,15 +52,23 @@ def crowded_catalogue():
     return movies + awkward.tables()["movies"]
 
 
-@pytest.mark.parametrize(
-    "search",
-    [TailSearch(), TailSearch(split_cost=1), TailSearch(block_size=7, split_cost=10**9)],
-    ids=["default", "eager splitting", "small tiles"],
-)
-def test_neighbours_are_exact_however_the_work_is_divided(spread_out, search):
+def test_neighbours_in_a_crowded_catalogue(spread_out):
     movies, stop_words = crowded_catalogue(), awkward.tables()["stop_words"]
     frames = frame(spread_out, movies), frame(spread_out, stop_words, STOP_WORDS)
-    assert_exact_neighbours(similar_movies(*frames, search), movies, stop_words)
+    assert share_of_exact_sum(similar_movies(*frames), movies, stop_words) >= 0.9
+
+
+def test_cluster_of_near_copies_costs_linear_work(spark):
+    rng, plot, no_stop_words = random.Random(5), range(30), frame(spark, [], STOP_WORDS)
+    variants = [" ".join(f"w{n}" for n in rng.sample(plot, 25)) for _ in range(4000)]
+    movies = [{"movie_id": n, "summary": text} for n, text in enumerate(variants)]
+    few, many = (
+        candidate_pairs(weighted_terms(frame(spark, rows), no_stop_words), 0.5, 32).count()
+        for rows in (movies[:1000], movies)
+    )
+    assert many < 5 * few
+    result = similar_movies(frame(spark, movies[:2000]), no_stop_words)
+    assert share_of_exact_sum(result, movies[:2000], []) >= 0.9
 
 
 def test_long_films_find_each_other_and_shorter_ones(spread_out):
@@ -70,12 +77,14 @@ def test_long_films_find_each_other_and_shorter_ones(spread_out):
     movies += [{"movie_id": 10 + n, "summary": f"w{n % 3} w60 short"} for n in range(12)]
     movies += [{"movie_id": None, "summary": "w1 w2"}, {"movie_id": 1, "summary": None}]
     frames = frame(spread_out, movies), frame(spread_out, [], STOP_WORDS)
-    assert_exact_neighbours(similar_movies(*frames, TailSearch(terms_per_row=200)), movies, [])
+    result = similar_movies(*frames)
+    assert share_of_exact_sum(result, movies, []) >= 0.9
+    assert result.where("movie_id <= 3 and similar_id <= 3").count() == 6
 
 
-def test_neighbours_are_exact_on_sample_tables(spark, sample_dir):
+def test_neighbours_on_sample_tables(spark, sample_dir):
     tables = (stored_rows(sample_dir, table) for table in (MOVIES, STOP_WORDS))
-    assert_exact_neighbours(summaries.similar_movies(spark, sample_dir), *tables)
+    assert share_of_exact_sum(summaries.similar_movies(spark, sample_dir), *tables) >= 0.9
 
 
 def test_no_films_have_no_neighbours(spark, empty_dir):
