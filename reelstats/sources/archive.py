@@ -12,7 +12,9 @@ _FILES_PER_LOT = 32
 def restore_deliveries(files: DataFrame, folder: str, keep_ids: bool = False) -> str:
     """Write each archived delivery as its own file into a new folder, and return that folder.
 
-    With ``keep_ids`` each file goes into a subfolder ``lot=<m>/file_id=<n>``.
+    The files hold the delivered records, but are not the delivered files byte for byte: Spark names
+    them ``part-….txt`` and adds a line feed to each, an empty line that readers skip. The original
+    names stay in the archive. With ``keep_ids`` each file goes into ``lot=<m>/file_id=<n>``.
     """
     subfolders = ["lot", "file_id"] if keep_ids else []
     in_lots = files.withColumn("lot", F.floor(F.col("file_id") / _FILES_PER_LOT))
@@ -24,7 +26,8 @@ def restore_deliveries(files: DataFrame, folder: str, keep_ids: bool = False) ->
 def restore_listings(lines: DataFrame, folder: str) -> str:
     """Write the archived listing lines as files into a new folder, and return that folder.
 
-    Every line is a whole record or a header, so the lines need not be regrouped by file.
+    Every line is a whole record or a header, so the lines are not regrouped by ``file_name`` or
+    ordered by ``line_id``: the result has the same lines as the delivered files, in other files.
     """
     lines.select("line_text").write.text(folder)
     return folder

@@ -1,106 +1,111 @@
-"""Reading a huge multi-line CSV file with many tasks and without shuffling it.
+"""Cutting a huge multi-line CSV file into pieces of whole records, with many tasks and one scan.
 
-A line with an odd number of quotes *toggles* between inside and outside a quoted field. A first
-scan counts the toggles of each block of the file, which tells whether the block starts or ends
-inside a record. Each task then joins its own block's lines into records. Only the few lines of
-records that straddle a block border are brought together per file.
+A line with an odd number of quotes *toggles* between inside and outside a quoted field. The scan
+stores consecutive lines as chunks, with their number of toggles. Those numbers tell whether a chunk
+starts or ends inside a record. Only the parts of records that straddle a border are then shuffled,
+each to the other parts of its own record.
 """
 
 from collections.abc import Iterator
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RECORD_SCHEMA = "file_path string, is_header boolean, record string"
-_BLOCK = ["file_path", "file_block_start", "file_block_length"]
-_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
-# A split is described in about 200 bytes, so this bounds the broadcast to about 200 MB.
-MAX_BROADCAST_SPLITS = 1_000_000
+from reelstats.functions.columns import one_row_each, record
+from reelstats.workspace import stage
 
+_FILE = ["file_path", "file_modification_time"]
+_PLACE = ["block_start", "number"]
+_CHUNK = _FILE + _PLACE
+_CHUNK_SCHEMA = (
+    "file_path string, file_modification_time timestamp, block_start long, number long,"
+    " toggles long, first_text long, after_first_toggle long, last_toggle long, lines binary"
+)
+# A chunk is described in about 200 bytes, so this bounds the broadcast to about 200 MB.
+MAX_BROADCAST_CHUNKS = 1_000_000
 
-def records_from_lines(
-    scan: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_SPLITS
+
+def whole_record_pieces(
+    scan: DataFrame, max_broadcast_chunks: int = MAX_BROADCAST_CHUNKS
 ) -> DataFrame:
-    """``file_path, is_header, record`` from a text scan that cuts files at every LF.
+    """The file, ``opens_file`` and ``text``, from a text scan that cuts files at every LF.
 
-    Beyond ``max_broadcast_splits`` splits, the lines are shuffled to their block's description.
+    Every text consists of whole records, and just one per file ``opens_file`` with its first
+    record. Beyond ``max_broadcast_chunks`` chunks, they are shuffled to their description.
     """
-    spark = scan.sparkSession
-    # By default blocks follow the current number of cores, which may change between the scans.
-    if spark.conf.get(_SPLITS_SETTING, None) is None:
-        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
     lines = scan.select(
-        *(f"_metadata.{name}" for name in _BLOCK),
-        F.monotonically_increasing_id().alias("position"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("toggles"),
-        "value",
-    )
-    position = F.col("position")
-    is_header = (F.col("file_block_start") == 0) & (position == F.col("first_line"))
-    blocks, split_count = _describe_blocks(lines), scan.rdd.getNumPartitions()
-    if split_count <= max_broadcast_splits:
-        located = lines.join(F.broadcast(blocks), _BLOCK)
-    else:
-        # An explicit repartition keeps Spark from splitting a block as it would a skewed key.
-        by_block = lines.repartition(split_count, *_BLOCK).join(blocks.hint("shuffle_hash"), _BLOCK)
-        located = by_block.sortWithinPartitions(*_BLOCK, position)
-    is_inner = position.between(F.col("inner_from"), F.col("inner_to"))
-    to_join = ["file_path", is_header.alias("is_header"), "toggles", "value"]
-    inner = located.where(is_inner).select(*to_join).mapInArrow(_join_lines, _RECORD_SCHEMA)
-    straddling = (
-        located.where(~is_inner)
-        .select(*to_join, "file_block_start", "position")
-        .groupBy("file_path")
-        .applyInArrow(_mend_borders, _RECORD_SCHEMA)
-    )
-    return inner.union(straddling).where(F.col("record") != "")
-
-
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """Per block, its first line and the range of lines whose records lie wholly within it."""
-    toggling_position = F.when(F.col("toggles") == 1, F.col("position"))
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.sum("toggles").alias("toggles"),
-        F.min("position").alias("first_line"),
-        F.max("position").alias("last_line"),
-        F.min(toggling_position).alias("first_toggle"),
-        F.max(toggling_position).alias("last_toggle"),
+        *(f"_metadata.{name}" for name in _FILE),
+        "_metadata.file_block_start",
+        (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("toggles"),
+        (~F.col("value").isin("", "\r")).alias("has_text"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("line"),
     )
-    so_far = F.sum("toggles").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    starts_open, ends_open = (so_far - F.col("toggles")) % 2 == 1, so_far % 2 == 1
-    after_head = F.when(starts_open, F.coalesce("first_toggle", "last_line") + 1)
-    before_tail = F.when(ends_open, F.col("last_toggle") - 1)
-    return blocks.select(
-        *_BLOCK,
-        "first_line",
-        F.coalesce(after_head, "first_line").alias("inner_from"),
-        F.coalesce(before_tail, "last_line").alias("inner_to"),
+    chunks = stage(lines.mapInArrow(_chunks, _CHUNK_SCHEMA))
+    before = Window.partitionBy("file_path").orderBy(*_PLACE)
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    context = chunks.select(
+        *_CHUNK,
+        F.coalesce(F.sum("toggles").over(before), F.lit(0)).alias("toggles_before"),
+        (F.count("first_text").over(before) == 0).alias("follows_no_text"),
     )
+    is_small = chunks.count() <= max_broadcast_chunks
+    chunks = chunks.join(F.broadcast(context) if is_small else context, _CHUNK)
 
+    # The number of toggles so far is odd just inside a record, and then identifies its open field.
+    at_start, at_end = F.col("toggles_before"), F.col("toggles_before") + F.col("toggles")
+    size = F.length("lines")
+    head_end = F.when(at_start % 2 == 1, F.coalesce("after_first_toggle", size)).otherwise(0)
+    tail_start = F.when(at_end % 2 == 1, F.coalesce("last_toggle", size)).otherwise(size)
 
-def _mend_borders(lines: pa.Table) -> pa.Table:
-    in_order = lines.sort_by([("file_block_start", "ascending"), ("position", "ascending")])
-    return pa.Table.from_batches(_join_lines(in_order.to_batches()))
+    def part(start: Column, end: Column, field: Column) -> Column:
+        opens_file = F.col("follows_no_text") & F.col("first_text").between(start, end - 1)
+        text = F.substring("lines", start + 1, end - start).cast("string")
+        return record(field=field, opens_file=opens_file.eqNullSafe(True), text=text)
+
+    inner = chunks.select(*_FILE, one_row_each([part(head_end, tail_start, at_start)]))
+    borders = [part(F.lit(0), head_end, at_start), part(tail_start, size, at_end)]
+    in_order = F.sort_array(F.collect_list(F.struct(*_PLACE, "text")))["text"]
+    mended = (
+        chunks.select(*_CHUNK, one_row_each(borders))
+        .where(F.col("text") != "")
+        .groupBy(*_FILE, "field")
+        .agg(F.bool_or("opens_file").alias("opens_file"), F.array_join(in_order, "").alias("text"))
+    )
+    return inner.unionByName(mended).drop("field")
 
 
-def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join consecutive lines until their toggles are even. An unclosed quote takes the rest."""
-    unfinished = []
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One chunk for the lines of each block within each batch, numbered in reading order."""
+    numbers = count()
     for batch in batches:
-        lines = pa.concat_batches([*unfinished, batch])
-        ends = np.flatnonzero(np.cumsum(lines["toggles"].to_numpy()) % 2 == 0) + 1
-        borders = np.concatenate([[0], ends])
-        yield _records(lines, borders)
-        unfinished = [lines.slice(borders[-1])] if borders[-1] < lines.num_rows else []
-    for lines in unfinished:
-        yield _records(lines, np.array([0, lines.num_rows]))
-
-
-def _records(lines: pa.RecordBatch, borders: np.ndarray) -> pa.RecordBatch:
-    line_feed = pa.scalar("\n", lines["value"].type)
-    texts = pc.binary_join(pa.ListArray.from_arrays(borders, lines["value"]), line_feed)
-    first_lines = lines.select(["file_path", "is_header"]).take(borders[:-1])
-    return first_lines.append_column("record", pc.utf8_rtrim(texts, "\r"))
+        files = batch["file_path"].dictionary_encode().indices.to_numpy()
+        changes = np.flatnonzero(np.diff(files) | np.diff(batch["file_block_start"].to_numpy())) + 1
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield _chunk(batch[start:end], next(numbers))
+
+
+def _chunk(lines: pa.RecordBatch, number: int) -> pa.RecordBatch:
+    texts = lines["line"]
+    borders = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+    toggling, with_text = (np.flatnonzero(lines[name]) for name in ("toggles", "has_text"))
+
+    def start_of_first(line_numbers: np.ndarray) -> pa.Array:
+        return pa.array(borders[line_numbers[:1]].tolist() or [None], pa.int64())
+
+    together = pa.ListArray.from_arrays([0, len(texts)], texts)
+    return pa.record_batch(
+        {
+            **{name: lines[name][:1] for name in _FILE},
+            "block_start": lines["file_block_start"][:1],
+            "number": [number],
+            "toggles": [len(toggling)],
+            "first_text": start_of_first(with_text),
+            "after_first_toggle": start_of_first(toggling + 1),
+            "last_toggle": start_of_first(toggling[::-1]),
+            "lines": pc.binary_join(together, pa.scalar(b"", texts.type)),
+        }
+    )

@@ -17,7 +17,6 @@ from pyspark.sql.types import (
 from reelstats.functions.columns import array_literal, column, without_nan
 from reelstats.functions.numbers import narrowest_type, parse_number
 from reelstats.sources.csv_records import (
-    BYTE_ORDER_MARK,
     Source,
     field_text,
     read_header,
@@ -72,9 +71,9 @@ def read_fields(spark: SparkSession, source: Source, header: Sequence[str]) -> D
     A file with another header fails the job, since its values would land in the wrong columns.
     """
     is_header = F.col("is_header")
-    found = split_fields(F.regexp_replace("record", f"^{BYTE_ORDER_MARK}", ""))
+    expected = array_literal([name.replace('"', '""') for name in header], "string")
     complaint = F.raise_error(F.concat(F.lit("Unexpected CSV header in "), "file_path"))
-    is_unexpected = is_header & (found != array_literal(list(header), "string"))
+    is_unexpected = is_header & (split_fields(F.col("record")) != expected)
     return with_fields(
         read_records(spark, source).where(F.when(is_unexpected, complaint).otherwise(~is_header))
     )

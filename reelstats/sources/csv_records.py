@@ -5,15 +5,14 @@ inside quotes into LF; told the record end, it misreads every file that uses the
 gives neither a record's text nor its width, and reads a multi-line file in a single task.
 
 Everything here relies on well-formed quoting: a line break ends a record exactly if an even number
-of quotes precedes it.
+of quotes precedes it. One pattern cuts files of every size. A record ends at LF or with its file,
+and one CR before that is no part of it. Empty records are skipped, and the first is the header.
 """
 
-import csv
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.sources.csv_blocks import records_from_lines
+from reelstats.sources.csv_blocks import whole_record_pieces
 from reelstats.sources.tables import MOVIE_FILES
 from reelstats.workspace import spread
 
@@ -23,7 +22,8 @@ Source = str | list[str]
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 MAX_UNSPLIT_BYTES = 64 * 1024 * 1024
 
-_RECORD = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n))++'
+_FILE = ("file_id", "file_path", "delivered_at")
+_RECORD = r'(?:[^"\r\n]+|"[^"]*+"|"[^"]*?(?=\n?\z)|\r(?!\n|\z))++'
 _FIELD_AND_COMMA = r'"?((?<=")(?:[^"]+|"")*+|[^,]*)"?,'
 
 
@@ -54,50 +54,62 @@ def is_archive(source: Source) -> bool:
 
 
 def read_header(spark: SparkSession, source: Source) -> list[str]:
-    """The column names in the first line of one of the files; none if there are no files."""
+    """The column names in the first record of one of the files; none if there is no record."""
     if is_archive(source):
-        lines = MOVIE_FILES.read_path(spark, source).select(F.substring_index("csv_text", "\n", 1))
+        texts = MOVIE_FILES.read_path(spark, source).select(F.col("csv_text").alias("value"))
     else:
-        lines = spark.read.text(source, recursiveFileLookup=True)
-    first_line = (row[0].removeprefix(BYTE_ORDER_MARK) for row in lines.take(1))
-    return next(csv.reader(first_line), [])
+        texts = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
+    first_record = F.regexp_extract(_without_mark("value"), _RECORD, 0)
+    headers = texts.where(first_record != "").select(split_fields(first_record)).take(1)
+    return [name.replace('""', '"') for (names,) in headers for name in names]
 
 
 def read_records(
     spark: SparkSession, source: Source, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
 ) -> DataFrame:
-    """``file_id, file_path, is_header, record`` for each header and record of ``source``.
+    """``file_id, file_path, delivered_at, is_header, record`` for each header and record.
 
     A file of up to ``max_unsplit_bytes`` is cut by one task, and a larger one is shared among many.
     Archived files are read where they are, which spares writing and listing millions of small
     files; each is a single Parquet value, which has to fit one task in any case.
     """
     if is_archive(source):
-        archived = MOVIE_FILES.read_path(spark, source).select("file_id", "file_name", "csv_text")
+        archived = MOVIE_FILES.read_path(spark, source).toDF(*_FILE, "text")
         return _records_from_files(spread(archived))
     is_oversized = F.col("_metadata.file_size") > max_unsplit_bytes
     files = spark.read.text(source, wholetext=True, recursiveFileLookup=True)
-    path = "_metadata.file_path"
-    records = _records_from_files(files.where(~is_oversized).select(_file_id(path), path, "value"))
+    about_file = ("_metadata.file_path", "_metadata.file_modification_time")
+    small = files.where(~is_oversized).select(*about_file, F.col("value").alias("text"))
+    records = _records_from_files(_identified(small))
     # Spark applies a filter on file size to the listing, so this check reads no data.
     if files.where(is_oversized).rdd.getNumPartitions() == 0:
         return records
     lines = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).where(is_oversized)
-    return records.unionByName(records_from_lines(lines).select(_file_id("file_path"), "*"))
+    return records.unionByName(_records_from_pieces(_identified(whole_record_pieces(lines))))
 
 
 def _records_from_files(files: DataFrame) -> DataFrame:
+    whole = {"text": _without_mark("text"), "opens_file": F.lit(True)}
+    return _records_from_pieces(files.withColumns(whole))
+
+
+def _records_from_pieces(pieces: DataFrame) -> DataFrame:
     found = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0))
-    return (
-        files.toDF("file_id", "file_path", "text")
-        .select("file_id", "file_path", found.alias("position", "record"))
-        .select("file_id", "file_path", (F.col("position") == 0).alias("is_header"), "record")
-    )
+    is_header = F.col("opens_file") & (F.col("position") == 0)
+    records = pieces.select(*_FILE, "opens_file", found.alias("position", "record"))
+    return records.select(*_FILE, is_header.alias("is_header"), "record")
+
+
+def _without_mark(text: str) -> Column:
+    """A file's text without its byte-order mark, which a scan by lines drops by itself."""
+    has_mark = F.col(text).startswith(BYTE_ORDER_MARK)
+    return F.when(has_mark, F.substr(text, F.lit(2))).otherwise(F.col(text))
 
 
-def _file_id(file_path: str) -> Column:
-    """A delivery's id: that of its ``file_id=<n>`` folder, or else the last number in its name."""
-    in_folder = F.regexp_extract(file_path, r"/file_id=(-?[0-9]+)/[^/]*\z", 1)
-    in_name = F.regexp_extract(F.try_url_decode(file_path), r"([0-9]+)[^/0-9]*\z", 1)
+def _identified(files: DataFrame) -> DataFrame:
+    """Add a file's time of arrival and its id: that of its folder, or its name's last number."""
+    in_folder = F.regexp_extract("file_path", r"/file_id=(-?[0-9]+)/[^/]*\z", 1)
+    in_name = F.regexp_extract(F.try_url_decode("file_path"), r"([0-9]+)[^/0-9]*\z", 1)
     digits = F.when(in_folder != "", in_folder).otherwise(in_name)
-    return digits.try_cast("bigint").alias("file_id")
+    arrival = F.col("file_modification_time").cast("timestamp_ntz")
+    return files.withColumns({"file_id": digits.try_cast("bigint"), "delivered_at": arrival})

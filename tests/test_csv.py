@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.profiling import inferred_types
 from reelstats.sources import csv_files, csv_records
-from reelstats.sources.csv_blocks import records_from_lines
+from reelstats.sources.csv_blocks import whole_record_pieces
 from reelstats.sources.tables import MAIN_COLUMNS, MOVIES
 from tests import awkward
 from tests.support import assert_rows, final_plan, frame, settings
@@ -45,7 +45,7 @@ def test_records_equal_pythons_however_files_are_split(
         rows = csv_records.with_fields(records).select(
             "is_header", "file_id", *csv_files.text_fields(NAMES)
         )
-        found = rows.collect()
+    found = rows.collect()
     expected = [(number, *row) for number, text in enumerate(texts) for row in python_records(text)]
     assert_rows([row[1:] for row in found if not row.is_header], expected)
     assert sorted(row.file_id for row in found if row.is_header) == list(range(len(texts)))
@@ -132,9 +132,44 @@ def test_too_many_blocks_to_broadcast_give_the_same_records(spread_out, tmp_path
     (tmp_path / "films.csv").write_bytes("\n".join(records).encode())
     with settings(spread_out, {"spark.sql.files.maxPartitionBytes": "150"}):
         scan = spread_out.read.text(str(tmp_path), lineSep="\n")
-        found = records_from_lines(scan, max_broadcast_splits=3).select("is_header", "record")
-        assert "Broadcast" not in final_plan(found)
-        assert_rows(found, [(record == records[0], record) for record in records])
+        pieces = whole_record_pieces(scan, max_broadcast_chunks=3)
+        assert "Broadcast" not in final_plan(pieces)
+        found = [
+            (piece.opens_file and place == 0, *fields)
+            for piece in pieces.collect()
+            for place, fields in enumerate(csv.reader(io.StringIO(piece.text, newline="")))
+        ]
+    expected = enumerate(csv.reader(io.StringIO("\n".join(records), newline="")))
+    assert_rows(found, [(place == 0, *fields) for place, fields in expected])
+
+
+@pytest.mark.parametrize(
+    ("max_unsplit_bytes", "block_bytes", "lines_per_chunk"),
+    [(10**9, 10**9, 1000), (0, 10**9, 1000), (0, 10**9, 1), (0, 10**9, 3), (0, 24, 1000)],
+)
+def test_one_rule_for_headers_and_record_ends_at_every_size(
+    spark, tmp_path, max_unsplit_bytes, block_bytes, lines_per_chunk
+):
+    # Deliberately untidy for the test.
+    files = {
+        "\n\r\n" * 9 + "a,b\n1,x\r\r\n\r2,\ry\n\r\r\n3,z\r": ["1,x\r", "\r2,\ry", "\r", "3,z"],
+        '\N{BYTE ORDER MARK}\r\na,b\r\n"1\n\n","\r\n2"\r\n': ['"1\n\n","\r\n2"'],
+        'a,b\n\N{BYTE ORDER MARK}1,"open\r\n\n': ['\N{BYTE ORDER MARK}1,"open\r\n'],
+    }
+    expected = []
+    for number, (text, records) in enumerate(files.items()):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        expected += [(number, True, "a,b"), *((number, False, record) for record in records)]
+        assert csv_records.read_header(spark, str(tmp_path / f"{number}.csv")) == ["a", "b"]
+    small_units = {
+        "spark.sql.files.maxPartitionBytes": block_bytes,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": lines_per_chunk,
+    }
+    with settings(spark, small_units):
+        before = spark.conf.getAll
+        found = csv_records.read_records(spark, str(tmp_path), max_unsplit_bytes)
+        assert spark.conf.getAll == before
+    assert_rows(found.select("file_id", "is_header", "record"), expected)
 
 
 def test_marker_may_hold_quotes(spark, tmp_path):
