@@ -22,15 +22,20 @@ from reelstats.workspace import stage
 UPDATED_COLUMNS = ("title", "year", "rating_score", "rating_count", "genres")
 
 
+def deciding_values(values: Sequence[str]) -> Column:
+    """Aggregate: a struct of the ``values`` of the deciding update."""
+    return F.max_by(F.struct(*values), F.struct("updated_at", "update_id"))
+
+
 def deciding_updates(
     updates: DataFrame, values: Sequence[str], keys: Sequence[str] = ("movie_id",)
 ) -> DataFrame:
-    """The ``values`` of the deciding update per key; also valid on a stream.
+    """The ``values`` of the deciding update per key.
 
     This is an aggregate rather than a window, so a much-updated film is reduced in every task.
     """
-    deciding = F.max_by(F.struct(*values), F.struct("updated_at", "update_id"))
-    return without_nan(updates).groupBy(*keys).agg(deciding.alias("row")).select(*keys, "row.*")
+    deciding = deciding_values(values).alias("row")
+    return without_nan(updates).groupBy(*keys).agg(deciding).select(*keys, "row.*")
 
 
 def apply_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:

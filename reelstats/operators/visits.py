@@ -1,6 +1,6 @@
-"""Visits in the request log: the counter's history and each client's sessions."""
+"""Visits in the request log: what counts as one, and the counter's history."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.ordered import OrderedGroups, number_rows
@@ -34,40 +34,3 @@ def visit_numbers(requests: DataFrame) -> DataFrame:
 def minutes(count: int) -> Column:
     """An interval to add to a timestamp."""
     return F.make_dt_interval(mins=F.lit(count))
-
-
-def visit_spans(visits: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Reduce each client's visits to one span per clock slot of ``gap_minutes``.
-
-    Visits in one slot always share a session. This bounds a client's rows by the time covered,
-    48 a day at 30 minutes, however many visits it makes.
-    """
-    moment = F.col("requested_at")
-    slot = F.floor((F.hour(moment) * 60 + F.minute(moment)) / gap_minutes)
-    return (
-        visits.where(F.col("client_id").isNotNull())
-        .groupBy("client_id", moment.cast("date").alias("day"), slot.alias("slot"))
-        .agg(
-            F.min(moment).alias("first_visit"),
-            F.max(moment).alias("last_visit"),
-            F.count("*").alias("visits"),
-        )
-        .drop("day", "slot")
-    )
-
-
-def merge_spans(spans: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Join a client's spans or sessions wherever they overlap or are at most the gap apart."""
-    in_order = Window.partitionBy("client_id").orderBy("first_visit")
-    busy_until = F.max("last_visit").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("after_gap", F.col("first_visit") > busy_until + minutes(gap_minutes))
-        .withColumn("session", F.count_if("after_gap").over(in_order))
-        .groupBy("client_id", "session")
-        .agg(
-            F.min("first_visit").alias("first_visit"),
-            F.max("last_visit").alias("last_visit"),
-            F.sum("visits").alias("visits"),
-        )
-        .drop("session")
-    )

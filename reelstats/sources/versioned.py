@@ -2,13 +2,14 @@
 
 Each change goes to a new ``version=<n>`` folder and counts only once that folder is marked
 complete. A stop therefore leaves the earlier state whole, and repeating a version changes nothing.
-A table must have one writer at a time. Folders are never removed here; ``obsolete_folders`` names
-the ones that a retention rule may expire.
+A table must have one writer at a time. A writer deletes the folders that it has written itself once
+none of the last ``retained_versions`` states needs them. Those of earlier runs are left alone;
+``obsolete_folders`` names the ones that a retention rule may expire.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +20,14 @@ _VERSION_PREFIX = "version="
 
 
 class _VersionedTable:
+    # A reader has this many versions' time to finish.
+    retained_versions = 100
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._own_versions: set[int] = set()
 
     def latest_version(self) -> int:
         """The newest complete version, or -1 if there is none."""
@@ -56,15 +61,26 @@ class _VersionedTable:
     def _scan(self, versions: Sequence[int], schema: StructType) -> DataFrame:
         if not versions:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folder, versions))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, versions)).select(*schema.names)
 
-    def _write(self, rows: DataFrame, version: int) -> None:
+    def _write(self, rows: DataFrame, version: int, partition_by: str | None = None) -> None:
         if self._is_complete(version):
             # A repeated micro-batch must still be evaluated for Spark to commit its state.
             rows.write.format("noop").mode("overwrite").save()
             return
-        rows.write.parquet(self._folder(version), mode="overwrite")
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(version), mode="overwrite", partitionBy=partition_by)
         folders.mark_complete(self.spark, self._folder(version))
+        self._own_versions.add(version)
+        self._expire_before(version - self.retained_versions)
+
+    def _expire_before(self, oldest: int) -> None:
+        expired = {version for version in self._own_versions if version < oldest}
+        for version in expired.difference(self._versions_holding(oldest)):
+            file_system, location = folders.resolve(self.spark, self._folder(version))
+            file_system.delete(location, True)
+            self._own_versions.remove(version)
 
 
 class SnapshotTable(_VersionedTable):
@@ -84,8 +100,13 @@ class AppendTable(_VersionedTable):
     """A table to which versions 0, 1, 2, ... each add rows."""
 
     def read(self) -> DataFrame:
-        """The rows of all complete versions."""
-        return self._scan(self._versions_holding(self.latest_version()), self.schema)
+        """The rows of all complete versions, read as one table that is divided by version."""
+        latest = self.latest_version()
+        if latest < 0:
+            return no_rows(self.spark, self.schema)
+        divided = StructType(list(self.schema)).add("version", "long")
+        stored = self.spark.read.schema(divided).parquet(self.path)
+        return stored.where(F.col("version") <= latest).drop("version")
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` to the table."""
@@ -101,54 +122,46 @@ class KeyedTable(_VersionedTable):
     Versions are numbered 0, 1, 2, ... without gaps and hold changed rows. Like the digits of a
     binary counter, every second version absorbs the one before it, every fourth the three before
     it, and so on. After n versions a row was rewritten, and a read opens, about log2(n) folders.
+
+    ``shelf`` names a key column with few values, each of which gets a subfolder of its own.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        shelf: str | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        self.keys, self.shelf = list(keys), shelf
         self._stored_schema = (
             StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
         )
 
-    def read(
-        self,
-        version: int | None = None,
-        only_keys: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> DataFrame:
-        """The rows as of ``version``, by default the newest.
-
-        ``only_keys`` narrows the stored rows by their key columns before versions are reconciled.
-        """
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the newest. Filters on keys reach the files."""
         versions = self._versions_holding(self.latest_version() if version is None else version)
         rows = self._scan(versions, self._stored_schema)
-        if only_keys is not None:
-            rows = only_keys(rows)
         if len(versions) > 1:
             rows = self._newest_per_key(rows)
         return rows.where(~F.col("_deleted")).select(*self.schema.names)
 
-    def written_in(self, version: int) -> DataFrame:
-        """The rows that ``version`` inserted or replaced."""
-        rows = self._scan([version], self._stored_schema)
-        is_written = (F.col("_version") == version) & ~F.col("_deleted")
-        return rows.where(is_written).select(*self.schema.names)
-
-    def upsert(self, rows: DataFrame, version: int, replaced: DataFrame | None = None) -> None:
-        """Delete the keys of ``replaced``, then insert or overwrite ``rows``, one per key."""
-        changes = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
-        absorbed = set(self._versions_holding(version - 1)) - set(self._versions_holding(version))
-        if replaced is not None:
-            gone = replaced.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
+    def upsert(self, rows: DataFrame, version: int, is_deletion: Column | bool = False) -> None:
+        """Insert or overwrite ``rows``, one per key, or delete it where ``is_deletion``."""
+        changes = rows.select(*self.schema.names, F.lit(is_deletion).alias("_deleted"))
         changes = changes.withColumn("_version", F.lit(version).cast("long"))
-        if absorbed or replaced is not None:
+        absorbed = set(self._versions_holding(version - 1)) - set(self._versions_holding(version))
+        if absorbed:
             earlier = self._scan(sorted(absorbed), self._stored_schema)
             changes = self._newest_per_key(changes.unionByName(earlier))
         if self._versions_holding(version) == [version]:
             changes = changes.where(~F.col("_deleted"))
-        self._write(changes.sortWithinPartitions(*self.keys), version)
+        if self.shelf:
+            # Ranges give each task few shelves to write, and share a full shelf among many tasks.
+            changes = changes.repartitionByRange(self.shelf, *self.keys)
+        self._write(changes, version, self.shelf)
 
     def _versions_holding(self, version: int) -> list[int]:
         versions, count = [], version + 1
@@ -159,5 +172,5 @@ class KeyedTable(_VersionedTable):
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.keys]
-        newest = F.max_by(F.struct(*values), F.struct("_version", ~F.col("_deleted")))
+        newest = F.max_by(F.struct(*values), "_version")
         return rows.groupBy(*self.keys).agg(newest.alias("row")).select(*self.keys, "row.*")

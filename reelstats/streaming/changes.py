@@ -1,24 +1,28 @@
 """Streaming jobs over the catalogue's change feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.functions.columns import value_of
-from reelstats.operators.changes import UPDATED_COLUMNS, deciding_updates
-from reelstats.operators.cleaning import label_unknown_genres, rated
-from reelstats.operators.genres import explode_genres
+from reelstats.functions.columns import one_row_each, record, value_of
+from reelstats.functions.lists import pieces
+from reelstats.operators.changes import UPDATED_COLUMNS, deciding_values
+from reelstats.operators.cleaning import label_unknown_genres
 from reelstats.operators.rankings import TOP_PER_GENRE_VOTES, genre_leaders
 from reelstats.sources.versioned import KeyedTable, SnapshotTable
 from reelstats.streaming.job import LARGE_STATE, StreamJob
-from reelstats.streaming.tallies import add_to_totals, first_sightings
-from reelstats.workspace import freeze
+from reelstats.streaming.tallies import first_sightings
+from reelstats.workspace import cached
+
+# Genres are stored on so many shelves, so that junk genres cannot multiply the folders.
+_SHELVES = 32
 
 
 class GenreLeaders(StreamJob):
     """Each genre's best films, as films gain votes, lose score, change genre or are withdrawn.
 
-    Spark keeps each film's deciding update as state. New lists usually follow from the old lists
-    and the changed films alone; all films are read only when a list has lost ground.
+    Spark keeps each film's deciding update as state, and only the competing entries are stored, by
+    genre. New lists usually follow from the old lists and the changed films alone. A genre's other
+    entries are read only when its own list has lost ground.
     """
 
     output_mode = "update"
@@ -35,40 +39,49 @@ class GenreLeaders(StreamJob):
         self.limit = limit
         self.votes_above = votes_above
         film = "movie_id bigint, title string, rating_score double"
-        self.films = KeyedTable(
+        self.entries = KeyedTable(
             spark,
-            f"{folder}/films",
-            f"{film}, rating_count bigint, genres string, removed boolean",
-            keys=["movie_id"],
+            f"{folder}/entries",
+            f"shelf int, genre_single string, {film}, places int",
+            keys=["shelf", "genre_single", "movie_id"],
+            shelf="shelf",
         )
         self.leaders = SnapshotTable(
             spark, f"{folder}/leaders", f"genre_single string, rank_in_genre int, {film}"
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return deciding_updates(rows, self.films.schema.names[1:])
+        """A changed film's ``places`` in each genre that it ever competed in; 0 if it has left."""
+        has_score = value_of(rows, "rating_score").isNotNull()
+        competes = ~F.col("removed") & has_score & (F.col("rating_count") > self.votes_above)
+        entry = F.struct("title", "rating_score", pieces("genres").alias("genres"))
+        ever = F.array_distinct(F.flatten(F.collect_set("entry.genres")))
+        held = F.filter("now.entry.genres", lambda genre: genre == F.col("genre_single"))
+        return (
+            label_unknown_genres(rows)
+            .withColumn("entry", F.when(competes, entry))
+            .groupBy("movie_id")
+            .agg(deciding_values(["entry"]).alias("now"), ever.alias("ever"))
+            .withColumn("genre_single", F.explode("ever"))
+            .withColumns({"shelf": _shelf(), "places": F.coalesce(F.array_size(held), F.lit(0))})
+            .select(*self.entries.keys, "now.entry.title", "now.entry.rating_score", "places")
+        )
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self.films.upsert(batch, batch_id)
-        leaders = self._amended_lists(batch_id) if batch_id > 0 else None
-        if leaders is None:
-            leaders = genre_leaders(self._entries(self.films.read(batch_id)), self.limit)
-        self.leaders.publish(leaders, batch_id)
+        with cached(batch) as changed:
+            self.entries.upsert(changed, batch_id, is_deletion=F.col("places") == 0)
+            old = self.leaders.read(batch_id - 1)
+            staying = old.join(changed, "movie_id", "left_anti").drop("rank_in_genre")
+            amended = genre_leaders(_one_per_place(changed).unionByName(staying), self.limit)
+            with cached(amended):
+                self.leaders.publish(self._with_weakened_rebuilt(old, amended, batch_id), batch_id)
 
-    def _entries(self, films: DataFrame) -> DataFrame:
-        competes = ~F.col("removed") & (F.col("rating_count") > self.votes_above)
-        entries = explode_genres(label_unknown_genres(rated(films).where(competes)), "genre_single")
-        return entries.select("genre_single", "movie_id", "title", "rating_score")
-
-    def _amended_lists(self, batch_id: int) -> DataFrame | None:
-        """The old lists merged with the batch's films, or None if an unlisted film could move up.
+    def _with_weakened_rebuilt(self, old: DataFrame, new: DataFrame, version: int) -> DataFrame:
+        """The ``new`` lists, with those ranked afresh in which an unlisted film could move up.
 
         Unlisted, unchanged films rank no higher than a list's old last entry. So they stay out as
-        long as every full list remains full and its last entry is no worse than before.
+        long as a full list remains full and its last entry is no worse than before.
         """
-        changed, old = self.films.written_in(batch_id), self.leaders.read(batch_id - 1)
-        staying = old.join(changed, "movie_id", "left_anti").drop("rank_in_genre")
-        new = freeze(genre_leaders(self._entries(changed).unionByName(staying), self.limit))
 
         def last_entries(lists: DataFrame, name: str) -> DataFrame:
             standing = F.struct((-F.col("rating_score")).alias("deficit"), "movie_id").alias(name)
@@ -79,50 +92,66 @@ class GenreLeaders(StreamJob):
             last_entries(old, "before")
             .join(last_entries(new, "after"), "genre_single", "left")
             .where(F.col("after").isNull() | (F.col("after") > F.col("before")))
+            .select("genre_single")
         )
-        return new if weakened.isEmpty() else None
+        shelves = [shelf for (shelf,) in weakened.select(_shelf()).distinct().collect()]
+        if not shelves:
+            return new
+        stored = self.entries.read(version).where(F.col("shelf").isin(shelves))
+        ranked = genre_leaders(_one_per_place(stored), self.limit)
+        rebuilt = ranked.join(weakened, "genre_single", "left_semi")
+        return new.join(weakened, "genre_single", "left_anti").unionByName(rebuilt)
 
     def result(self) -> DataFrame:
         return self.leaders.read()
 
 
 class FeedQuality(StreamJob):
-    """Missing values per day and column of the feed. An update counts once, in its own day."""
+    """Missing values per day and column of the feed. An update counts once, in its own day.
+
+    The updates seen and the days' totals are keyed state, so a batch reads and writes only its own.
+    """
+
+    output_mode = "update"
+    preferred_settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.seen = KeyedTable(
-            spark,
-            f"{folder}/seen",
-            "update_day date, update_id bigint, is_missing array<boolean>",
-            keys=["update_day", "update_id"],
-        )
-        self.days = SnapshotTable(
+        self.days = KeyedTable(
             spark,
             f"{folder}/days",
             "update_day date, column_name string, missing_count bigint, total_rows bigint",
+            keys=["update_day", "column_name"],
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        is_missing = F.array(*(value_of(rows, name).isNull() for name in UPDATED_COLUMNS))
-        return rows.where(~F.col("removed")).select(
+        updates = rows.where(~F.col("removed")).select(
             F.col("updated_at").cast("date").alias("update_day"),
             "update_id",
-            is_missing.alias("is_missing"),
+            *(value_of(rows, name).isNull().alias(name) for name in UPDATED_COLUMNS),
+        )
+        missing = (F.count_if(name).alias(name) for name in UPDATED_COLUMNS)
+        by_column = (record(column_name=x, missing_count=F.col(x)) for x in UPDATED_COLUMNS)
+        return (
+            first_sightings(updates)
+            .groupBy("update_day")
+            .agg(F.count("*").alias("total_rows"), *missing)
+            .select("update_day", one_row_each(by_column), "total_rows")
         )
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        by_column = F.map_from_arrays(F.lit(list(UPDATED_COLUMNS)), "is_missing")
-        increments = (
-            first_sightings(batch, self.seen, batch_id)
-            .select("update_day", F.explode(by_column).alias("column_name", "is_missing"))
-            .withColumns(
-                {"missing_count": F.col("is_missing").cast("bigint"), "total_rows": F.lit(1)}
-            )
-            .drop("is_missing")
-        )
-        add_to_totals(increments, self.days, ["update_day", "column_name"], batch_id)
+        self.days.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         ratio = F.col("missing_count") / F.col("total_rows")
         return self.days.read().withColumn("missing_ratio", ratio)
+
+
+def _shelf() -> Column:
+    return F.pmod(F.hash("genre_single"), F.lit(_SHELVES))
+
+
+def _one_per_place(entries: DataFrame) -> DataFrame:
+    """A genre that a film lists repeatedly gives it several places there."""
+    genre = F.explode(F.array_repeat("genre_single", "places")).alias("genre_single")
+    return entries.select(genre, "movie_id", "title", "rating_score")

@@ -1,44 +1,21 @@
-"""Exact per-period counts of distinct keys, for streams whose lateness has no bound.
+"""Exact distinct rows of a stream whose lateness has no bound."""
 
-``dropDuplicates`` without a watermark would hold every key ever seen on the executors and send all
-copies of a key to one task. Here keys are reduced in each task and remembered in a table, of which
-a batch reads only the periods that it touches.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from reelstats.sources.versioned import KeyedTable, SnapshotTable
 
 
-def first_sightings(rows: DataFrame, seen: KeyedTable, batch_id: int) -> DataFrame:
-    """Remember and return the distinct ``rows`` that no earlier batch had.
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each different row of a stream once, in the first batch that has it.
 
-    The table's first key is the period. Its files are sorted by key, so Parquet statistics skip
-    the other periods.
+    Spark's state store remembers the rows and is asked only about those of the batch. It would send
+    all copies of a row to one task, so each task first drops the copies that it can see itself.
     """
-    fresh = rows.distinct()
-    if batch_id > 0:
-        period = F.col(seen.keys[0])
-        # Through text, since a Python datetime would come back in the session's time zone.
-        ends = rows.agg(F.min(period).cast("string"), F.max(period).cast("string")).first()
-        oldest, newest = (F.lit(end).cast(seen.schema[seen.keys[0]].dataType) for end in ends)
-        known = seen.read(batch_id - 1, lambda keys: keys.where(period.between(oldest, newest)))
-        fresh = fresh.join(known, seen.keys, "left_anti")
-    seen.upsert(fresh, batch_id)
-    return seen.written_in(batch_id)
+    return rows.mapInArrow(_without_copies, rows.schema).dropDuplicates()
 
 
-def add_to_totals(
-    increments: DataFrame, totals: SnapshotTable, keys: Sequence[str], batch_id: int
-) -> None:
-    """Publish the previous batch's totals plus ``increments``; absent counters count as 0."""
-    counters = [name for name in totals.schema.names if name not in keys]
-    summed = (
-        increments.unionByName(totals.read(batch_id - 1), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*(F.sum(name).alias(name) for name in counters))
-    )
-    totals.publish(summed.fillna(0, counters), batch_id)
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from alike.aggregate([]).to_batches()

@@ -8,9 +8,9 @@ from reelstats.functions.numbers import sum_or_zero
 from reelstats.functions.periods import hour_of
 from reelstats.operators import visits
 from reelstats.sources.versioned import KeyedTable, SnapshotTable
-from reelstats.streaming.job import StreamJob
-from reelstats.streaming.tallies import add_to_totals, first_sightings
-from reelstats.workspace import cached
+from reelstats.streaming.job import LARGE_STATE, StreamJob
+from reelstats.streaming.sessions import session_changes
+from reelstats.streaming.tallies import first_sightings
 
 
 class VisitCounter(StreamJob):
@@ -33,38 +33,42 @@ class VisitCounter(StreamJob):
 
 
 class HourlyVisits(StreamJob):
-    """Per clock hour: visits, distinct requests and distinct clients, corrected for late rows."""
+    """Per clock hour: visits, distinct requests and distinct clients, corrected for late rows.
+
+    The ids seen and the hours' totals are keyed state, so a batch reads and writes only its own.
+    """
+
+    output_mode = "update"
+    preferred_settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.seen = KeyedTable(
-            spark,
-            f"{folder}/seen",
-            "hour_start timestamp_ntz, is_client boolean, id bigint",
-            keys=["hour_start", "is_client", "id"],
-        )
-        self.hours = SnapshotTable(
+        self.hours = KeyedTable(
             spark,
             f"{folder}/hours",
             "hour_start timestamp_ntz, visits bigint, unique_visits bigint, client_count bigint",
+            keys=["hour_start"],
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        hour_start = hour_of(F.col("requested_at")).alias("hour_start")
-        return visits.only_visits(rows).select(hour_start, "request_id", "client_id")
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        hourly = visits.only_visits(rows).withColumn("hour_start", hour_of(F.col("requested_at")))
         request = record(is_client=False, id=F.col("request_id"))
         client = record(is_client=True, id=F.col("client_id"))
-        ids = batch.select("hour_start", one_row_each([request, client])).dropna(subset="id")
-        distinct_counts = first_sightings(ids, self.seen, batch_id).select(
-            "hour_start",
-            (~F.col("is_client")).cast("bigint").alias("unique_visits"),
-            F.col("is_client").cast("bigint").alias("client_count"),
+        ids = hourly.select("hour_start", one_row_each([request, client])).dropna(subset="id")
+        is_client = F.col("is_client")
+        return (
+            first_sightings(ids)
+            .unionByName(hourly.select("hour_start"), allowMissingColumns=True)
+            .groupBy("hour_start")
+            .agg(
+                F.count_if(is_client.isNull()).alias("visits"),
+                F.count_if(~is_client).alias("unique_visits"),
+                F.count_if(is_client).alias("client_count"),
+            )
         )
-        plain_counts = batch.select("hour_start", F.lit(1).alias("visits"))
-        increments = distinct_counts.unionByName(plain_counts, allowMissingColumns=True)
-        add_to_totals(increments, self.hours, ["hour_start"], batch_id)
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        self.hours.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -73,10 +77,13 @@ class HourlyVisits(StreamJob):
 class VisitSessions(StreamJob):
     """Each client's sessions. A late visit extends or joins stored sessions, however old they are.
 
-    Spark's session windows cannot do that without keeping and rewriting every session in every
-    batch. Here a batch replaces only the sessions of its own clients that it could reach.
+    Spark's session windows cannot do that without rewriting every session in every batch. Here a
+    batch looks up its own clients' days in keyed state, and stores only the sessions that changed.
     """
 
+    output_mode = "update"
+    preferred_settings = LARGE_STATE
+
     def __init__(
         self, spark: SparkSession, folder: str, gap_minutes: int = visits.SESSION_GAP_MINUTES
     ) -> None:
@@ -90,23 +97,10 @@ class VisitSessions(StreamJob):
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return visits.only_visits(rows).select("client_id", "requested_at")
+        return session_changes(visits.only_visits(rows), self.gap_minutes)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        spans = visits.visit_spans(batch, self.gap_minutes)
-        if batch_id == 0:
-            self.sessions.upsert(visits.merge_spans(spans, self.gap_minutes), batch_id)
-            return
-        with cached(self._sessions_reached_by(spans, batch_id - 1)) as reached:
-            merged = visits.merge_spans(spans.unionByName(reached), self.gap_minutes)
-            self.sessions.upsert(merged, batch_id, replaced=reached)
-
-    def _sessions_reached_by(self, spans: DataFrame, version: int) -> DataFrame:
-        reach = F.min("first_visit") - visits.minutes(self.gap_minutes)
-        clients = spans.groupBy("client_id").agg(reach.alias("reach"))
-        stored = self.sessions.read(version, lambda keys: keys.join(clients, "client_id", "semi"))
-        near = stored.join(clients, "client_id").where(F.col("last_visit") >= F.col("reach"))
-        return near.drop("reach")
+        self.sessions.upsert(batch, batch_id, is_deletion=F.col("is_replaced"))
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from reelstats import workspace
 from reelstats.operators.iteration import until_settled
 from reelstats.sources.results import store
-from reelstats.sources.versioned import KeyedTable, SnapshotTable
-from tests.support import assert_rows
+from reelstats.sources.versioned import AppendTable, KeyedTable, SnapshotTable
+from tests.support import assert_rows, final_plan
 
 SCHEMA = "key int, value int"
 
@@ -21,19 +21,40 @@ def test_keyed_table_follows_a_dictionary_and_reads_few_folders(spark, tmp_path)
     rng, expected = random.Random(3), {}
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     for version in range(12):
-        replaced = [(key, expected.pop(key)) for key in list(expected) if rng.random() < 0.3]
-        written = dict.fromkeys(rng.sample(range(12), 4), version)
-        expected.update(written)
-        frames = (spark.createDataFrame(rows, SCHEMA) for rows in (list(written.items()), replaced))
-        table.upsert(next(frames), version, next(frames))
+        changes = {key: None for key in expected if rng.random() < 0.3}
+        changes |= dict.fromkeys(rng.sample(range(12), 4), version)
+        expected = {key: value for key, value in (expected | changes).items() if value is not None}
+        rows = spark.createDataFrame(list(changes.items()), SCHEMA)
+        table.upsert(rows, version, is_deletion=F.col("value").isNull())
         assert_rows(table.read(), expected.items())
-        assert_rows(table.written_in(version), written.items())
     needed = {Path(name).parent.name for name in table.read().inputFiles()}
     assert needed == {"version=7", "version=11"}
     obsolete = [Path(name).name for name in table.obsolete_folders()]
     assert obsolete == [f"version={version}" for version in (0, 1, 2, 3, 4, 5, 6, 8)]
 
 
+def test_writer_expires_its_own_superseded_versions_only(spark, tmp_path):
+    def write(table, versions):
+        for version in versions:
+            table.upsert(spark.sql(f"SELECT {version} AS key, 0 AS value"), version)
+
+    write(KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), [0])
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.retained_versions = 1
+    write(table, range(1, 7))
+    assert {path.name for path in tmp_path.iterdir()} == {f"version={n}" for n in (0, 3, 5, 6)}
+    assert table.read().count() == 7 and table.read(5).count() == 6
+
+
+def test_appended_table_is_one_scan_without_unfinished_versions(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for version in range(3):
+        table.append(spark.sql(f"SELECT {version} AS key, 0 AS value"), version)
+    (tmp_path / "version=2/_COMPLETE").unlink()
+    assert_rows(table.read(), [(0, 0), (1, 0)])
+    assert "(1 paths)" in final_plan(table.read())
+
+
 def test_complete_version_is_never_rewritten(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), SCHEMA)
     assert_rows(table.read(), [])

@@ -1,6 +1,7 @@
 """Streaming results must not depend on arrival order, batch borders, stops or repeated batches."""
 
 import os
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -123,6 +124,74 @@ def test_unlisted_film_moves_up_when_a_leader_is_withdrawn(spark, tmp_path):
     assert leaders_after(update(5, 1, 9.9)) == [4, 2]
 
 
+def spoil(files):
+    """Make stored files unreadable, so that a job fails if it opens them."""
+    for path in files:
+        path.write_bytes(b"deliberately spoilt for the test")
+
+
+def event_on(day, number):
+    """A row that is both a visit of client 1 and an update."""
+    moment = SHORT_DAY + timedelta(days=day, hours=12, minutes=number % 2)
+    visit = {"request_id": number, "requested_at": moment, "client_id": 1, "url_path": "/api/count"}
+    return visit | {"update_id": number, "updated_at": moment, "removed": False}
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "counter", "rows_written"),
+    [
+        (HourlyVisits, WEB_REQUESTS, "unique_visits", 1),
+        (VisitSessions, WEB_REQUESTS, "visits", 1),
+        (FeedQuality, MOVIE_UPDATES, "total_rows", 5),
+    ],
+    ids=["hours", "sessions", "days"],
+)
+def test_very_late_row_touches_only_its_own_period(
+    spark, tmp_path, job_type, table, counter, rows_written
+):
+    arrivals, job = Arrivals(spark, tmp_path, table), job_type(spark, f"{tmp_path}/job")
+    for days in (range(300), range(300, 600)):
+        arrivals.add(event_on(day, 2 * day) for day in days)
+    job.catch_up(arrivals.stream)
+    spoil(tmp_path.glob("job/*/version=*/*.parquet"))
+    arrivals.add([event_on(3, 7)])
+    query = job.start(arrivals.stream)
+    query.awaitTermination()
+    assert all(state.numRowsUpdated <= 1 for state in query.lastProgress.stateOperators)
+    (written,) = tmp_path.glob("job/*/version=2")
+    assert pq.read_table(written)[counter].to_pylist() == [2] * rows_written
+
+
+def test_weakened_list_is_rebuilt_without_reading_other_genres(spark, tmp_path):
+    def update(update_id, movie_id, removed=False):
+        film = {"rating_score": movie_id / 50, "rating_count": 9000, "genres": "abc"[movie_id % 3]}
+        change = {"update_id": update_id, "updated_at": SHORT_DAY, "removed": removed}
+        return {"movie_id": movie_id, **film, **change}
+
+    arrivals, job = Arrivals(spark, tmp_path, MOVIE_UPDATES), GenreLeaders(spark, f"{tmp_path}/job")
+    for films in (range(150), range(150, 300)):
+        arrivals.add(update(film, film) for film in films)
+    job.catch_up(arrivals.stream)
+    stored = tmp_path.glob("job/entries/*/*/*.parquet")
+    others = [x for x in stored if "a" not in pq.read_table(x)["genre_single"].to_pylist()]
+    spoil(others)
+    arrivals.add([update(1000, 297, removed=True)])
+    leaders = job.catch_up(arrivals.stream).where("genre_single = 'a'")
+    assert len({path.parent.name for path in others}) == 2 and job.result().count() == 9
+    assert_rows(leaders.select("rank_in_genre", "movie_id"), [(1, 294), (2, 291), (3, 288)])
+
+
+def test_session_grows_across_midnights_in_both_directions(spark, tmp_path):
+    def visit(step):
+        moment = SHORT_DAY + timedelta(minutes=30 * step)
+        return visit_at(0) | {"request_id": step, "requested_at": moment}
+
+    arrivals, job = Arrivals(spark, tmp_path, WEB_REQUESTS), VisitSessions(spark, f"{tmp_path}/job")
+    for steps in (range(0, 120), range(121, 200), [120], [-1, 60], [200, 202]):
+        arrivals.add(map(visit, steps))
+    assert_matches_sql(job.catch_up(arrivals.stream), streams_sql.VISIT_SESSIONS, arrivals.data_dir)
+
+
 def test_counter_starts_at_zero_and_takes_files_of_any_age(spark, tmp_path):
     arrivals, job = Arrivals(spark, tmp_path, WEB_REQUESTS), VisitCounter(spark, f"{tmp_path}/job")
     assert_rows(job.catch_up(arrivals.stream), [(0,)])
