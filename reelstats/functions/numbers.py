@@ -1,5 +1,7 @@
 """Reading numbers from text, and aggregates whose result does not depend on row order."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
@@ -9,6 +11,7 @@ _EXPONENT = r"[eE][+-]?[0-9]++"
 _DECIMAL_NUMBER = rf"{_MANTISSA}(?:{_EXPONENT})?"
 _WHOLE_NUMBER = r"[+-]?[0-9]++(?:\.0*+)?"
 _MAYBE_WHOLE_NUMBER = rf"{_MANTISSA}{_EXPONENT}|[+-]?\.0++"
+_PARTS = r"\A *+([+-]?)([0-9]*+)\.?([0-9]*+)[eE]?([+-]?[0-9]*+)"
 
 
 def _is_padded(text: Column, pattern: str) -> Column:
@@ -20,14 +23,24 @@ def parse_number(text: Column, data_type: NumericType) -> Column:
 
     An integer type takes only whole values within its range, so ``1994.0`` is 1994 and ``1994.5``
     is null. A plain cast would reject the first, and would let ``8d`` or ``Infinity`` pass as
-    doubles.
+    doubles. A number too large for a double is null too.
     """
     if not isinstance(data_type, IntegralType):
-        return F.when(_is_padded(text, _DECIMAL_NUMBER), text.try_cast(data_type))
-    exact = text.try_cast("decimal(38,18)")
-    return F.when(
-        _is_padded(text, _WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type)
-    ).when(_is_padded(text, _MAYBE_WHOLE_NUMBER) & (exact % 1 == 0), exact.try_cast(data_type))
+        value = text.try_cast(data_type)
+        return F.when(_is_padded(text, _DECIMAL_NUMBER) & (F.abs(value) < math.inf), value)
+    digits = F.when(_is_padded(text, _WHOLE_NUMBER), F.substring_index(text, ".", 1))
+    digits = digits.when(_is_padded(text, _MAYBE_WHOLE_NUMBER), _written_out(text))
+    return digits.try_cast(data_type)
+
+
+def _written_out(text: Column) -> Column:
+    """The plain digits of a number with an exponent; null if it has a fraction or is huge."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, x) for x in range(1, 5))
+    significant = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    zeros = point - F.length(significant)
+    padded = F.concat(sign, significant, F.repeat(F.lit("0"), zeros.cast("int")))
+    return F.when(significant == "", "0").when(zeros.between(0, 19), padded)
 
 
 def narrowest_type(text: Column) -> Column:

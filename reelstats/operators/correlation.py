@@ -56,5 +56,11 @@ def _mean_ranks(numbers: DataFrame) -> DataFrame:
 
 
 def _pearson(a: Column, b: Column) -> Column:
-    """``F.corr`` but null, rather than an error, for a constant column."""
-    return F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b)))
+    """``F.corr`` but null for a constant column, whose merged variance need not be exactly zero."""
+
+    def varies(value: Column) -> Column:
+        paired = F.when(a.isNotNull() & b.isNotNull(), value)
+        return F.min(paired) < F.max(paired)
+
+    spreads = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
+    return F.when(varies(a) & varies(b), F.try_divide(F.regr_sxy(a, b), spreads))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.functions.columns import without_nan
 from reelstats.jobs.quarantine import quarantine_impossible_rows
 from reelstats.operators import cleaning, duplicates
 from reelstats.sources.tables import MOVIES
@@ -16,12 +17,12 @@ def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second cleaning step alone: all rows, with missing years set to the commonest year."""
-    return cleaning.impute_mode(MOVIES.read(spark, data_dir), "year")
+    return cleaning.impute_mode(without_nan(MOVIES.read(spark, data_dir)), "year")
 
 
 def impute_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third cleaning step alone: all rows, with missing genres labelled unknown."""
-    return cleaning.label_unknown_genres(MOVIES.read(spark, data_dir))
+    return cleaning.label_unknown_genres(without_nan(MOVIES.read(spark, data_dir)))
 
 
 def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from reelstats.plans.fragments_sql import MOVIES, RATED, commonest_year, filled,
 
 DROP_MISSING = f"SELECT * FROM {RATED}"
 
-IMPUTE_MODE = f"SELECT * REPLACE (coalesce(year, {commonest_year('movies')}) AS year) FROM movies"
+IMPUTE_MODE = f"SELECT * REPLACE (coalesce(year, {commonest_year(MOVIES)}) AS year) FROM {MOVIES}"
 
-IMPUTE_CONSTANT = f"SELECT * FROM {labelled('movies')}"
+IMPUTE_CONSTANT = f"SELECT * FROM {labelled(MOVIES)}"
 
 CLEAN_MOVIES = f"SELECT * FROM {filled()}"
 

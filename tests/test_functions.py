@@ -24,6 +24,12 @@ def apply(spark, function, values, data_type="string"):
             {"1994": 1994, "1994.00": 1994, " -7 ": -7, "+3.": 3, "2e3": 2000, ".0": 0, "007": 7},
             ["1994.5", "1994." + "0" * 30 + "1", "1994年", "1,234", "2147483648", "\t1", "1\n", "."],
         ),
+        (
+            IntegerType(),
+            {"1.5e1": 15, "-1200E-2": -12, "0e-999999999999": 0, ".0000000000000000000007e22": 7},
+            ["1e-30", "1.0000000000000000000001e0", "15e-1", "1e999999999999", "3e9"],
+        ),
+        (DoubleType(), {"1e308": 1e308}, ["1e400", "-1e400", "9" * 400]),
         (LongType(), {"9007199254740993.0": 2**53 + 1}, [str(2**63), "1e30", "１２"]),
         (
             DoubleType(),
