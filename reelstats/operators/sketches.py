@@ -1,6 +1,5 @@
 """Estimates that need fixed memory per task and shuffle only small summaries."""
 
-from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +17,6 @@ from reelstats.workspace import freeze
 # Distinct-count sketches keep 2**14 entries, for a standard error of about 0.8%.
 _SKETCH_BITS = 14
 _TASKS_PER_MERGE = 256
-# Quantile summaries cannot be merged in two levels, so their number is bounded instead.
-_MAX_QUANTILE_SUMMARIES = 4096
 
 
 def _merge_lane() -> Column:
@@ -45,28 +42,6 @@ def approx_distinct_profile(rows: DataFrame) -> DataFrame:
     return aggregate_to_rows(lanes, totals)
 
 
-def approx_quantiles(
-    rows: DataFrame,
-    names: Sequence[str],
-    percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99),
-    rank_error: float = 0.00025,
-) -> DataFrame:
-    """Per column and percent, one of its values whose rank is off by at most ``rank_error``."""
-    fractions = F.lit([percent / 100 for percent in percents])
-
-    def summary(name: str) -> Column:
-        value = value_of(rows, name).cast("double")
-        quantiles = F.percentile_approx(value, fractions, ceil(1 / rank_error))
-        return record(column_name=name, value_count=F.count(value), quantiles=quantiles)
-
-    return (
-        aggregate_to_rows(rows.coalesce(_MAX_QUANTILE_SUMMARIES), map(summary, names))
-        .select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
-        .withColumn("approx_value", F.get("quantiles", "position"))
-        .select("column_name", "pct", "value_count", "approx_value")
-    )
-
-
 def approx_frequent_words(
     rows: DataFrame, text: str = "summary", min_share: float = 0.001
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import correlation, duplicates, profiling, scores, sketches
+from reelstats.operators import correlation, duplicates, profiling, quantiles, scores, sketches
 from reelstats.operators.cleaning import clean, rated
 from reelstats.sources.tables import MAIN_COLUMNS, MOVIES
 from reelstats.workspace import spread
@@ -66,5 +66,6 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of year, score, votes and running time."""
-    return sketches.approx_quantiles(MOVIES.read(spark, data_dir), MEASURES)
+    """Percentiles of year, score, votes and running time."""
+    found = quantiles.quantiles(MOVIES.read(spark, data_dir), MEASURES)
+    return found.withColumnRenamed("value", "approx_value")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstats.operators import sketches
+from reelstats.operators.quantiles import quantiles
 from reelstats.plans import genres, profiles, summaries, visits
 from reelstats.sources.tables import MOVIES, WEB_REQUESTS
 from tests.support import assert_rows, frame, scores_by_genre, stored_rows
@@ -53,6 +54,13 @@ def test_quantiles(spark, data_dir):
             assert place <= bisect_right(values, estimate) + slack
 
 
+def test_quantiles_over_many_partitions_with_a_hot_value(spread_out):
+    rows = spread_out.range(30_000, numPartitions=120).selectExpr("if(id % 3 = 0, -1, id) AS x")
+    values = sorted(-1 if n % 3 == 0 else n for n in range(30_000))
+    found = quantiles(rows, ["x"], percents=(1, 34, 50, 100)).select("pct", "value")
+    assert_rows(found, [(percent, values[300 * percent - 1]) for percent in (1, 34, 50, 100)])
+
+
 def assert_frequent_words(result, texts):
     counts = Counter(word for text in texts for word in text.split())
     total, found = counts.total(), result.collect()
