@@ -7,7 +7,7 @@ Directors are too many for that, but a film has few, so theirs is joined by a sh
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,12 @@ from reelstats.workspace import stage
 
 # Rows whose id is a multiple of this are kept out of training, to measure accuracy on.
 HELD_OUT_EVERY = 5
+# The terms of summaries share so many slots by default; a larger vocabulary deserves more.
+TERM_SLOTS = 2**17
 
 _MAX_KINDS = 8
-# With at most 160,000 slots in all, this bounds a broadcast model to about 50 MB.
-_MAX_BROADCAST_STATISTICS = 64
+# Slots times statistics up to which a model, then of about 50 MB at most, is broadcast.
+_MAX_BROADCAST_CELLS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def _vote_band(votes: Column) -> Column:
 
 
 CLUE_KINDS = (
-    ClueKind("summary", prior_rows=40, slots=2**17, extract=text_units),
+    ClueKind("summary", prior_rows=40, slots=TERM_SLOTS, extract=text_units),
     ClueKind("directors", prior_rows=2, slots=None, extract=_names),
     ClueKind("genres", prior_rows=10, slots=2**12, extract=_names),
     ClueKind("countries", prior_rows=10, slots=2**12, extract=_names),
@@ -82,9 +84,10 @@ class Examples:
     kinds: tuple[ClueKind, ...]
 
     @classmethod
-    def of(cls, movies: DataFrame, target: str, known: Column) -> "Examples":
+    def of(cls, movies: DataFrame, target: str, known: Column, term_slots: int) -> "Examples":
         """Prepare to predict the column ``target``, whose usable values are given by ``known``."""
-        kinds = tuple(kind for kind in CLUE_KINDS if kind.column != target)
+        sized = (replace(x, slots=term_slots) if x.column == "summary" else x for x in CLUE_KINDS)
+        kinds = tuple(kind for kind in sized if kind.column != target)
         slotted = (kind.clues(number) for number, kind in enumerate(kinds) if kind.slots)
         unslotted = (kind.clues(number) for number, kind in enumerate(kinds) if not kind.slots)
         is_held_out = (F.col("movie_id") % HELD_OUT_EVERY).eqNullSafe(0)
@@ -108,6 +111,11 @@ class Examples:
         """The held-out rows and those without a usable value."""
         return self.rows.where(~F.col("is_training"))
 
+    @property
+    def slots(self) -> int:
+        """How many different hashed clues there can be."""
+        return sum(kind.slots or 0 for kind in self.kinds)
+
     @property
     def kind(self) -> Column:
         """The position in ``kinds`` of the kind of a ``clue``."""
@@ -128,7 +136,7 @@ class Predictions:
 
 
 def clue_statistics(
-    rows: DataFrame, training: DataFrame, aggregates: Sequence[Column]
+    rows: DataFrame, training: DataFrame, aggregates: Sequence[Column], slots: int
 ) -> DataFrame:
     """One row per ``clue`` of ``rows`` that occurs in ``training``, with its ``statistics`` there.
 
@@ -139,7 +147,7 @@ def clue_statistics(
         exploded = ["*", F.explode(clues).alias("clue")]
         statistics = F.array(*aggregates).cast("array<float>").alias("statistics")
         model = training.select(*exploded).groupBy("clue").agg(statistics)
-        if clues == "slotted" and len(aggregates) <= _MAX_BROADCAST_STATISTICS:
+        if clues == "slotted" and slots * len(aggregates) <= _MAX_BROADCAST_CELLS:
             model = F.broadcast(model)
         parts.append(lookup(rows.select(*exploded), model, ["clue"]))
     return parts[0].union(parts[1])

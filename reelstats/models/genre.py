@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.columns import array_literal
 from reelstats.functions.lists import pieces
-from reelstats.models.clues import Examples, Predictions, clue_statistics
+from reelstats.models.clues import TERM_SLOTS, Examples, Predictions, clue_statistics
 from reelstats.workspace import stage
 
 
-def predict_genre(movies: DataFrame, spellings: DataFrame) -> Predictions:
+def predict_genre(
+    movies: DataFrame, spellings: DataFrame, term_slots: int = TERM_SLOTS
+) -> Predictions:
     """Learn the first piece of ``genres``, where it is a standard genre, from the other columns.
 
     The evaluation gives the held-out ``accuracy`` and the ``baseline_accuracy`` of always naming
@@ -19,7 +21,7 @@ def predict_genre(movies: DataFrame, spellings: DataFrame) -> Predictions:
     """
     standard = spellings.select(F.col("genre").alias("standard_genre")).distinct()
     labelled = movies.join(standard, pieces("genres")[0] == F.col("standard_genre"), "left")
-    examples = Examples.of(labelled, "genres", F.col("standard_genre"))
+    examples = Examples.of(labelled, "genres", F.col("standard_genre"), term_slots)
     # One row per standard genre, the commonest first.
     sizes = examples.training.groupBy("known").count().orderBy(F.desc("count"), "known").collect()
     baseline = F.lit(sizes[0].known if sizes else None).cast("string")
@@ -51,7 +53,7 @@ def _likeliest_genres(examples: Examples, sizes: dict[str, int]) -> DataFrame:
     odds = (F.sum(F.get("statistics", number)) + log(prior) for number, prior in enumerate(priors))
     best = F.array_position("odds", F.array_max("odds")).cast("int")
     return (
-        clue_statistics(examples.to_predict, training, supports)
+        clue_statistics(examples.to_predict, training, supports, examples.slots)
         .groupBy("row_id")
         .agg(F.array(*odds).alias("odds"))
         .select("row_id", F.element_at(genres, best).alias("likeliest"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.numbers import sum_or_zero
-from reelstats.models.clues import Examples, Predictions, clue_statistics
+from reelstats.models.clues import TERM_SLOTS, Examples, Predictions, clue_statistics
 from reelstats.operators.cleaning import mode_of
 from reelstats.operators.validation import SCORE_RANGE, YEAR_RANGE
 from reelstats.workspace import stage
@@ -19,9 +19,9 @@ from reelstats.workspace import stage
 _FOLDS = 5
 
 
-def predict_year(movies: DataFrame) -> Predictions:
+def predict_year(movies: DataFrame, term_slots: int = TERM_SLOTS) -> Predictions:
     """Estimate years, and compare the held-out mean absolute error with the commonest year's."""
-    examples = _examples(movies, "year", YEAR_RANGE)
+    examples = _examples(movies, "year", YEAR_RANGE, term_slots)
     rows = _estimate(examples).select(
         "movie_id",
         F.col("known").alias("known_year"),
@@ -36,9 +36,9 @@ def predict_year(movies: DataFrame) -> Predictions:
     return Predictions(rows, evaluation)
 
 
-def predict_score(movies: DataFrame) -> Predictions:
+def predict_score(movies: DataFrame, term_slots: int = TERM_SLOTS) -> Predictions:
     """Estimate scores, and compare the held-out root mean squared error with the mean score's."""
-    examples = _examples(movies, "rating_score", SCORE_RANGE)
+    examples = _examples(movies, "rating_score", SCORE_RANGE, term_slots)
     rows = _estimate(examples).select(
         "movie_id", F.col("known").alias("known_score"), F.col("estimate").alias("predicted_score")
     )
@@ -51,8 +51,11 @@ def predict_score(movies: DataFrame) -> Predictions:
     return Predictions(rows, evaluation)
 
 
-def _examples(movies: DataFrame, target: str, plausible: tuple[float, float]) -> Examples:
-    return Examples.of(movies, target, F.when(F.col(target).between(*plausible), F.col(target)))
+def _examples(
+    movies: DataFrame, target: str, plausible: tuple[float, float], term_slots: int
+) -> Examples:
+    known = F.when(F.col(target).between(*plausible), F.col(target))
+    return Examples.of(movies, target, known, term_slots)
 
 
 def _estimate(examples: Examples) -> DataFrame:
@@ -86,7 +89,8 @@ def _signals(examples: Examples, mean: float) -> DataFrame:
         deviation = F.when(F.col("fold") != left_out, F.col("known") - mean)
         diluted = F.count(deviation) + prior_rows
         aggregates += [F.sum(deviation) / diluted, F.count(deviation) / diluted]
-    effects = clue_statistics(rows, rows.where("is_training"), aggregates).withColumns(
+    statistics = clue_statistics(rows, rows.where("is_training"), aggregates, examples.slots)
+    effects = statistics.withColumns(
         {
             "kind": examples.kind,
             "effect": F.get("statistics", 2 * F.col("fold")),

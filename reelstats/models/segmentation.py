@@ -1,14 +1,17 @@
 """Finding the words of unspaced Han text without a dictionary.
 
-Strings whose parts occur together far more often than by chance make up a first lexicon. The text
-is then cut into its likeliest sequence of lexicon words, the words are counted again, and so on.
-Fragments of longer words stop being chosen and drop out.
+Strings whose parts occur together far more often than by chance make up a first lexicon, and they
+are grown until none holds together any longer. The text is then cut into its likeliest sequence of
+lexicon words, the words are counted again, and so on. Fragments of longer words stop being chosen
+and drop out. The lexicon is a table that is joined to the text, so its size has no limit.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from math import log
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,8 @@ from reelstats.functions.text import han_runs, han_windows
 from reelstats.operators.joins import lookup
 from reelstats.workspace import spread, stage
 
-MAX_WORD_LENGTH = 4
+# All strings up to this length are counted; longer ones where they start with one that holds.
+_FIRST_LENGTHS = 4
 _MIN_OCCURRENCES = 3
 # Wherever a word is split, it must occur this many times more often than its parts predict.
 _MIN_COHESION = 20.0
@@ -26,85 +30,128 @@ _MIN_COHESION = 20.0
 _SPELLING_COST = log(2000)
 
 
-def segmented_word_count(
-    rows: DataFrame, text: str = "summary", min_share: float = 2e-6, refinements: int = 1
-) -> DataFrame:
+def segmented_word_count(rows: DataFrame, text: str = "summary", refinements: int = 1) -> DataFrame:
     """Occurrences of each word in the Han runs of ``text``, most frequent first.
 
-    Every Han character ends up in exactly one word. A word of several characters must start at
-    ``min_share`` of all positions, so the lexicon that tasks receive has at most 1 / ``min_share``
-    words of each length, however much text there is.
+    Every Han character ends up in exactly one word. Words have no maximum length, and the number
+    of occurrences that a word needs does not rise with the amount of text.
     """
     # Each different run is cut once and counts once in learning, so copies teach no false words.
-    found = rows.select(F.explode(han_runs(column(text))).alias("run"))
-    runs = spread(stage(found.groupBy("run").count()))
-    lexicon = _cohesive_strings(runs, min_share)
+    found = rows.select(F.explode(han_runs(column(text))).alias("run")).groupBy("run").count()
+    runs = spread(stage(found.withColumn("run_id", F.monotonically_increasing_id())))
+    places, lexicon = _first_lexicon(runs)
     for _ in range(refinements):
-        lexicon = _count_words(runs.withColumn("count", F.lit(1)), lexicon)
-    return _count_words(runs, lexicon).orderBy(F.desc("word_count"), "word")
+        lexicon = stage(_count_words(runs.withColumn("count", F.lit(1)), places, lexicon))
+    return _count_words(runs, places, lexicon).orderBy(F.desc("word_count"), "word")
 
 
-def _cohesive_strings(runs: DataFrame, min_share: float) -> DataFrame:
-    """``word, word_count`` for the recurring characters and the strings that hold together."""
+def _first_lexicon(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``run_id, start, word`` and ``word, word_count`` of all characters and cohesive strings."""
     text_length = runs.agg(sum_or_zero(F.length("run"))).first()[0]
-    min_count = max(_MIN_OCCURRENCES, min_share * text_length)
+    longest, length = _FIRST_LENGTHS, F.length("word")
+    places = _prefixes(_windows(runs, 1, longest), 1)
+    strings = stage(_recurring(places))
+    while True:
+        lexicon = stage(strings.where(length == 1).union(_cohesive(strings, text_length)))
+        growing = lexicon.where(length == longest).select(F.col("word").alias("head"))
+        if growing.isEmpty():
+            return stage(lookup(places, lexicon, ["word"], "left_semi")), lexicon
+        windows = _windows(runs, longest + 1, 2 * longest)
+        headed = windows.withColumn("head", F.left("window", F.lit(longest)))
+        longer = stage(_prefixes(lookup(headed, growing, ["head"], "left_semi"), longest + 1))
+        places, strings = places.union(longer), strings.union(stage(_recurring(longer)))
+        longest *= 2
+
+
+def _windows(runs: DataFrame, shortest: int, longest: int) -> DataFrame:
+    windows = F.posexplode(han_windows("run", shortest, longest)).alias("start", "window")
+    return runs.select("run_id", windows)
+
+
+def _prefixes(windows: DataFrame, shortest: int) -> DataFrame:
+    sized = windows.withColumn("length", _each_number(shortest, F.length("window")))
+    return sized.select("run_id", "start", F.left("window", "length").alias("word"))
+
+
+def _each_number(first: int, last: Column) -> Column:
+    return F.explode(F.sequence(F.lit(first), last))
+
+
+def _recurring(places: DataFrame) -> DataFrame:
+    counted = places.groupBy("word").agg(F.count("*").alias("word_count"))
+    return counted.where((F.col("word_count") >= _MIN_OCCURRENCES) | (F.length("word") == 1))
+
+
+def _cohesive(strings: DataFrame, text_length: int) -> DataFrame:
+    """The counted strings that hold together at every split."""
     word, length = F.col("word"), F.length("word")
-    strings = stage(
-        runs.select(F.explode(han_windows("run", 1, MAX_WORD_LENGTH)).alias("window"))
-        .select("window", _count_up_to(F.length("window")).alias("length"))
-        .groupBy(F.left("window", "length").alias("word"))
-        .agg(F.count("*").alias("word_count"))
-        .where(F.col("word_count") >= min_count)
-    )
-    splits = strings.where(length > 1).select("*", _count_up_to(length - 1).alias("cut"))
+    splits = strings.where(length > 1).withColumn("cut", _each_number(1, length - 1))
     parts = {"head": F.left(word, "cut"), "end": F.right(word, length - F.col("cut"))}
     for name, part in parts.items():
-        splits = lookup(splits.withColumn(name, part), strings.toDF(name, f"{name}_count"), [name])
-    by_chance = F.col("head_count") / text_length * F.col("end_count")
-    cohesive = (
+        counts = strings.toDF(name, f"{name}_count")
+        splits = lookup(splits.withColumn(name, part), counts, [name], "left")
+    # A long end that was not counted occurs at least as often as the whole string.
+    by_chance = F.col("head_count") / text_length * F.coalesce("end_count", "word_count")
+    return (
         splits.groupBy("word", "word_count")
         .agg((F.col("word_count") / F.max(by_chance)).alias("cohesion"))
         .where(F.col("cohesion") >= _MIN_COHESION)
         .where(F.col("word_count") * F.log("cohesion") >= _SPELLING_COST * length)
+        .drop("cohesion")
     )
-    return strings.where(length == 1).unionByName(cohesive.drop("cohesion"))
 
 
-def _count_up_to(last: Column) -> Column:
-    return F.explode(F.sequence(F.lit(1), last))
+def _count_words(runs: DataFrame, places: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Cut each run into its likeliest words under ``lexicon``, and count them ``count`` times.
 
-
-def _count_words(runs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Cut each run into its likeliest words under ``lexicon``, and count them ``count`` times."""
-    known = dict(zip(*lexicon.toArrow().to_pydict().values()))
-    unknown_cost = log(sum(known.values()) + 1)
-    costs = runs.sparkSession.sparkContext.broadcast(
-        {word: unknown_cost - log(count) for word, count in known.items()}
+    A character that is not listed is still a word by itself, at the highest cost.
+    """
+    highest_cost = log(lexicon.agg(sum_or_zero("word_count")).first()[0] + 1)
+    cost = highest_cost - F.log(F.coalesce("word_count", F.lit(1)))
+    choice = F.struct("start", (F.col("start") + F.length("word")).alias("end"), cost.alias("cost"))
+    choices = (
+        lookup(places, lexicon, ["word"], "left")
+        .where(F.col("word_count").isNotNull() | (F.length("word") == 1))
+        .groupBy("run_id")
+        .agg(F.collect_list(choice).alias("choices"))
     )
+    weighted = runs.join(choices, "run_id").select("run", F.col("count").cast("long"), "choices")
+    words = weighted.mapInArrow(_cut_runs, "word string, count long")
+    return words.groupBy("word").agg(F.sum("count").alias("word_count"))
 
-    @F.pandas_udf("array<string>")
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        word_costs = costs.value
-        for batch in batches:
-            yield batch.map(lambda run: cheapest_words(run, word_costs, unknown_cost))
 
-    words = runs.select("count", F.explode(cut("run")).alias("word"))
-    return words.groupBy("word").agg(F.sum("count").alias("word_count"))
+def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for runs in batches:
+        lengths = pc.utf8_length(runs["run"]).to_numpy()
+        starts_word = _cheapest_cuts(lengths, runs["choices"])
+        text = "".join(runs["run"].to_pylist()).encode()
+        characters = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 != 0b10)
+        borders = np.append(characters[starts_word], len(text)).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(borders) - 1, *map(pa.py_buffer, (borders, text)))
+        counts = np.repeat(runs["count"].to_numpy(), lengths)[starts_word]
+        yield pa.record_batch({"word": words, "count": counts})
 
 
-def cheapest_words(run: str, costs: Mapping[str, float], unknown_cost: float) -> list[str]:
-    """Cut ``run`` into the words of least total cost; an unlisted character is a word by itself."""
-    totals, starts = [0.0], [0]
-    for end in range(1, len(run) + 1):
-        best, best_start = totals[-1] + costs.get(run[end - 1], unknown_cost), end - 1
-        for start in range(max(end - MAX_WORD_LENGTH, 0), end - 1):
-            cost = costs.get(run[start:end])
-            if cost is not None and totals[start] + cost < best:
-                best, best_start = totals[start] + cost, start
-        totals.append(best)
-        starts.append(best_start)
-    words, end = [], len(run)
-    while end:
-        words.append(run[starts[end] : end])
-        end = starts[end]
-    return words[::-1]
+def _cheapest_cuts(lengths: np.ndarray, choices: pa.ListArray) -> np.ndarray:
+    """Which characters start a word on the cheapest path through their run.
+
+    All runs advance together, one character at a time. Of equally cheap words the longer wins.
+    """
+    starts, ends, costs = map(np.asarray, choices.flatten().flatten())
+    # A run has a node before each character and one after the last.
+    finals = np.cumsum(lengths + 1) - 1
+    first_node = (finals - lengths)[choices.value_parent_indices()]
+    sources, targets = first_node + starts, first_node + ends
+    totals, came_from = np.zeros(finals[-1] + 1), np.full(finals[-1] + 1, -1)
+    by_end = np.argsort(ends)
+    for step in np.split(by_end, np.flatnonzero(np.diff(ends[by_end])) + 1):
+        offers = totals[sources[step]] + costs[step]
+        ranked = np.lexsort((sources[step], offers))
+        nodes, best = np.unique(targets[step][ranked], return_index=True)
+        totals[nodes], came_from[nodes] = offers[ranked[best]], sources[step][ranked[best]]
+
+    is_cut, nodes = np.zeros(len(totals), bool), came_from[finals]
+    while len(nodes := nodes[nodes >= 0]):
+        is_cut[nodes] = True
+        nodes = came_from[nodes]
+    return np.delete(is_cut, finals)

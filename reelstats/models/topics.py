@@ -1,34 +1,34 @@
-"""Recurring plot topics, by the biterm topic model (Yan et al., 2013).
+"""Recurring plot topics, from a mixture model that is fitted entirely by joins and aggregations.
 
-Summaries are too short for latent Dirichlet allocation to see a topic within any one of them. This
-model instead explains how often every two terms occur together in the whole catalogue. One pass
-counts that into a matrix as large as the vocabulary squared, and one more mixes the films.
+Summaries are too short for latent Dirichlet allocation to see several topics within one of them.
+Here each text belongs to the topics by degrees, and every step judges it by where the *other* texts
+with its terms belong (collapsed variational inference; Asuncion et al., 2009). The table of terms
+by topics stays distributed, so the vocabulary has no limit. Only the topics' sizes and leading
+terms are collected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstats.functions.columns import array_literal
+from reelstats.functions.numbers import unit_hash
 from reelstats.functions.text import text_units
-from reelstats.models.matrices import sum_of_matrices
+from reelstats.operators.joins import lookup
+from reelstats.operators.ordered import top_per_group
 from reelstats.sources.tables import no_rows
-from reelstats.workspace import spread, stage
+from reelstats.workspace import RollingStage, spread, stage
 
 _TERMS_SCHEMA = "topic int, place int, term string, weight double"
-_SHARES_SCHEMA = "movie_id bigint, topic int, share double"
-_MIXES_SCHEMA = f"{_SHARES_SCHEMA}, leading_terms string"
+_MIXES_SCHEMA = "movie_id bigint, topic int, share double, leading_terms string"
 
-_MIN_SHARE_OF_ROWS = 2e-5
-_FITTING_STEPS = 150
-_MIXING_STEPS = 5
-_TINY = 1e-12
+# A term's counts are diluted with so many average texts, so that a rare term says little.
+_PRIOR_TEXTS = 24
+# The terms of one text are not independent: n of them count as this many times the root of n.
+_EVIDENCE = 3
 
 
 @dataclass(frozen=True)
@@ -44,98 +44,127 @@ def summary_topics(
     stop_words: DataFrame,
     count: int = 24,
     leading_terms: int = 8,
-    vocabulary_size: int = 1000,
+    steps: int = 10,
     seed: int = 1,
 ) -> Topics:
     """Learn ``count`` topics, the commonest first, and describe every film as a mix of them.
 
-    A film is the set of text units in all rows with its id. The model knows the ``vocabulary_size``
-    units found in most rows; a film with only other units gets the topics' overall shares.
+    A film is the set of text units in all rows with its id. Every unit that two films have in
+    common takes part; a film with no such unit gets the topics' overall shares.
     """
-    spark = movies.sparkSession
-    units = movies.where(F.col("movie_id").isNotNull()).select(
-        "movie_id", F.explode(F.array_distinct(text_units("summary"))).alias("unit")
-    )
-    min_rows = max(2, _MIN_SHARE_OF_ROWS * movies.count())
-    vocabulary = _vocabulary(units, stop_words, vocabulary_size, min_rows)
-    if not vocabulary:
+    film_terms = stage(_film_terms(movies, stop_words))
+    films = stage(film_terms.groupBy("movie_id").agg(F.bit_xor(F.xxhash64("term")).alias("text")))
+    holdings = stage(_shared_terms(film_terms, films))
+    if holdings.isEmpty():
         schemas = map(StructType.fromDDL, (_TERMS_SCHEMA, _MIXES_SCHEMA))
-        return Topics(*(no_rows(spark, schema) for schema in schemas))
-
-    films, size = spread(stage(_known_units(units, vocabulary))), len(vocabulary)
-    # A text counts once however many films have it, so that copies do not become a topic.
-    texts = films.select("slots").distinct()
-    together = sum_of_matrices(texts, partial(_cooccurrences, size=size), (size, size))
-    joint = _fit(together + together.T, count, seed)
-
-    weights = (joint / joint.sum(axis=0)).T
-    leading = np.argsort(-weights, axis=1, kind="stable")[:, :leading_terms]
-    terms = [
-        (topic, place, vocabulary[slot], float(weights[topic, slot]))
-        for topic, slots in enumerate(leading)
-        for place, slot in enumerate(slots, start=1)
-    ]
-    labels = [" ".join(vocabulary[slot] for slot in slots) for slots in leading]
-    shares = films.mapInArrow(partial(_mix, joint=joint), _SHARES_SCHEMA)
-    mixes = shares.withColumn("leading_terms", F.get(array_literal(labels, "string"), "topic"))
-    return Topics(spark.createDataFrame(terms, _TERMS_SCHEMA), mixes)
+        return Topics(*(no_rows(movies.sparkSession, schema) for schema in schemas))
+
+    holdings, states = spread(holdings), RollingStage()
+    noise = [4 * F.log(unit_hash("text", F.lit(seed), F.lit(topic))) for topic in range(count)]
+    texts = states.advance(_memberships(holdings, noise))
+    logs = [F.expr(f"sum(ln({x})) * {_EVIDENCE} / sqrt(count(*))") for x in _support(count)]
+    for _ in range(steps):
+        texts = states.advance(_memberships(_with_counts(holdings, texts, count), logs))
+
+    sizes = texts.selectExpr(*_sizes(count)).first()
+    commonest_first = sorted(range(count), key=lambda topic: -sizes[topic])
+    texts = texts.select("text", "n_terms", *(f"member_{topic}" for topic in commonest_first))
+    texts, sizes = texts.toDF("text", "n_terms", *_members(count)), sorted(sizes, reverse=True)
+    terms = stage(_leading_terms(holdings, texts, sizes, leading_terms))
+    leaders = terms.orderBy("place").collect()
+    labels = [" ".join(x.term for x in leaders if x.topic == topic) for topic in range(count)]
+
+    overall = array_literal([size / sum(sizes) for size in sizes], "double")
+    mixes = lookup(films, _mixes(holdings, texts, sizes), ["text"], "left").select(
+        "movie_id", F.posexplode(F.coalesce("shares", overall)).alias("topic", "share")
+    )
+    return Topics(terms, mixes.withColumn("leading_terms", F.get(F.lit(labels), "topic")))
+
+
+def _film_terms(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Each film's different units, without stop words and Han pairs that contain one."""
+    rows = movies.where(F.col("movie_id").isNotNull()).select(
+        "movie_id", F.explode(text_units("summary")).alias("term")
+    )
+    term, stops = F.col("term"), stop_words.select(F.lower("word").alias("stop"))
+    is_pair = term.rlike(r"\A\p{IsHan}")
+    for part in (term, F.when(is_pair, term.substr(1, 1)), F.when(is_pair, term.substr(2, 1))):
+        rows = rows.join(stops, F.coalesce(part, term) == F.col("stop"), "left_anti")
+    return rows.distinct()
 
 
-def _vocabulary(units: DataFrame, stop_words: DataFrame, size: int, min_rows: float) -> list[str]:
-    """The units found in most rows, without stop words and Han pairs that contain one."""
-    counts = units.groupBy("unit").count().where(F.col("count") >= min_rows)
-    unit, stops = F.col("unit"), stop_words.select(F.lower("word").alias("stop"))
-    is_pair = unit.rlike(r"\A\p{IsHan}")
-    for part in (unit, F.when(is_pair, unit.substr(1, 1)), F.when(is_pair, unit.substr(2, 1))):
-        counts = counts.join(stops, part == F.col("stop"), "left_anti")
-    return [row.unit for row in counts.orderBy(F.desc("count"), "unit").take(size)]
+def _shared_terms(film_terms: DataFrame, films: DataFrame) -> DataFrame:
+    """``text, term``. A text counts once however many films have it, so copies make no topic."""
+    one_film_each = films.groupBy("text").agg(F.min("movie_id").alias("movie_id"))
+    holdings = lookup(film_terms, one_film_each, ["movie_id"]).select("text", "term")
+    shared = film_terms.groupBy("term").count().where(F.col("count") > 1)
+    return lookup(holdings, shared, ["term"], "left_semi")
 
 
-def _known_units(units: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each film's ``slots`` in the vocabulary, which bounds them however many rows the film has."""
-    numbered = F.posexplode(array_literal(vocabulary, "string")).alias("slot", "unit")
+def _members(count: int) -> list[str]:
+    return [f"member_{topic}" for topic in range(count)]
+
+
+def _memberships(holdings: DataFrame, log_odds: Sequence[Column]) -> DataFrame:
+    """Each text's degree of belonging to every topic, from aggregates over its terms."""
+    topics = range(len(log_odds))
+    total = " + ".join(f"odds_{topic}" for topic in topics)
     return (
-        units.join(F.broadcast(units.sparkSession.range(1).select(numbered)), "unit", "left")
-        .groupBy("movie_id")
-        .agg(F.sort_array(F.collect_set("slot")).alias("slots"))
+        holdings.groupBy("text")
+        .agg(F.count("*").alias("n_terms"), F.array(*log_odds).alias("logs"))
+        .selectExpr("*", *(f"exp(logs[{x}] - array_max(logs)) + 1e-9 AS odds_{x}" for x in topics))
+        .selectExpr("*", f"{total} AS total")
+        .selectExpr("text", "n_terms", *(f"odds_{x} / total AS member_{x}" for x in topics))
     )
 
 
-def _cooccurrences(texts: pa.RecordBatch, size: int) -> np.ndarray:
-    """The upper triangle of pair counts. A text weighs as much as it has units, not pairs."""
-    holds = np.zeros((texts.num_rows, size), np.float32)
-    holds[texts["slots"].value_parent_indices(), texts["slots"].flatten()] = 1
-    others = holds.sum(axis=1) - 1
-    pairs = np.triu(holds.T / np.maximum(others, 1) @ holds, k=1)
-    return pairs + np.diag(holds[others == 0].sum(axis=0) / 2)
-
-
-def _fit(together: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The joint probability of each unit and topic, by expectation maximisation."""
-    observed = (together / together.sum()).astype(np.float32)
-    noise = np.random.default_rng(seed).uniform(0.7, 1.3, (len(together), count))
-    joint = observed.sum(axis=1, keepdims=True) * noise.astype(np.float32) + _TINY
-    for _ in range(_FITTING_STEPS):
-        weights = joint / joint.sum(axis=0)
-        joint = joint * (observed / (joint @ weights.T) @ weights) + _TINY
-    return joint[:, np.argsort(-joint.sum(axis=0))].astype(float)
-
-
-def _mix(batches: Iterator[pa.RecordBatch], joint: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Divide each film's units among the topics, starting from the topics' overall shares."""
-    overall = joint.sum(axis=0)
-    for films in batches:
-        owners = films["slots"].value_parent_indices().to_numpy()
-        informed, starts = np.unique(owners, return_index=True)
-        weights = (joint / overall)[films["slots"].flatten()]
-        shares = np.tile(overall, (films.num_rows, 1))
-        for _ in range(_MIXING_STEPS):
-            claims = weights * shares[owners]
-            shares[informed] = np.add.reduceat(claims / claims.sum(axis=1, keepdims=True), starts)
-        yield pa.record_batch(
-            {
-                "movie_id": np.repeat(films["movie_id"].to_numpy(), len(overall)),
-                "topic": np.tile(np.arange(len(overall), dtype=np.int32), films.num_rows),
-                "share": (shares / shares.sum(axis=1, keepdims=True)).ravel(),
-            }
-        )
+def _sizes(count: int) -> list[str]:
+    """For each topic, SQL for how many terms of all texts belong to it."""
+    return [f"sum(n_terms * {name})" for name in _members(count)]
+
+
+def _term_counts(weighted: DataFrame, count: int) -> DataFrame:
+    sums = (F.sum(name).alias(f"count_{topic}") for topic, name in enumerate(_members(count)))
+    return weighted.groupBy("term").agg(*sums)
+
+
+def _with_counts(holdings: DataFrame, texts: DataFrame, count: int) -> DataFrame:
+    weighted = lookup(holdings, texts, ["text"])
+    scales = ", ".join(f"sum(n_terms) / {size}" for size in _sizes(count))
+    counted = lookup(weighted, _term_counts(weighted, count), ["term"])
+    return counted.withColumn("scales", texts.selectExpr(f"array({scales})").scalar())
+
+
+def _support(count: int) -> list[str]:
+    """For each topic, SQL in proportion to a term's probability there without its own text."""
+    return [
+        f"(greatest(count_{x} - member_{x}, 0) * scales[{x}] + {_PRIOR_TEXTS})"
+        for x in range(count)
+    ]
+
+
+def _leading_terms(
+    holdings: DataFrame, texts: DataFrame, sizes: Sequence[float], limit: int
+) -> DataFrame:
+    weights = F.array(*(F.col(f"count_{topic}") / size for topic, size in enumerate(sizes)))
+    weighted = _term_counts(lookup(holdings, texts, ["text"]), len(sizes)).select(
+        "term", F.posexplode(weights).alias("topic", "weight")
+    )
+    leaders = top_per_group(weighted, ["topic"], [F.desc("weight"), "term"], limit)
+    return leaders.select("topic", "place", "term", "weight")
+
+
+def _mixes(holdings: DataFrame, texts: DataFrame, sizes: Sequence[float]) -> DataFrame:
+    """Divide each text's terms among the topics, expecting half its own topics and half any."""
+    topics = range(len(sizes))
+    claims = (
+        f"{support} * (member_{x} + {sizes[x] / sum(sizes):e}) AS claim_{x}"
+        for x, support in enumerate(_support(len(sizes)))
+    )
+    return (
+        _with_counts(holdings, texts, len(sizes))
+        .selectExpr("text", *claims)
+        .selectExpr("*", " + ".join(f"claim_{x}" for x in topics) + " AS total")
+        .groupBy("text")
+        .agg(F.array(*(F.expr(f"avg(claim_{x} / total)") for x in topics)).alias("shares"))
+    )
