@@ -13,9 +13,11 @@ from reelstats.jobs.analysis import analyse_export
 from reelstats.jobs.change_feed import merge_updates, refresh_genre_stats, write_score_history
 from reelstats.jobs.clean_export import export_clean_catalog
 from reelstats.jobs.decade_table import build_decade_table
+from reelstats.jobs.drift import write_drift_report
 from reelstats.jobs.full_report import write_full_report
 from reelstats.jobs.quarantine import quarantine_impossible_rows, validate_deliveries
 from reelstats.jobs.ranking import write_ranking
+from reelstats.jobs.search import build_index, search
 from reelstats.jobs.word_count import write_top_words
 from reelstats.plans import all_queries
 from reelstats.session import build_session
@@ -49,6 +51,7 @@ MODEL_JOBS = {
     "genre": modelling.write_genres,
     "year": modelling.write_years,
     "score": modelling.write_scores,
+    "visits": modelling.write_forecast,
     "segments": modelling.write_segments,
     "topics": modelling.write_topics,
 }
@@ -67,7 +70,20 @@ STREAMS = {
 
 
 def _run_csv_job(spark: SparkSession, args: argparse.Namespace) -> Results:
-    return CSV_JOBS[args.command](spark, args.source, args.output)
+    options = {"top": args.top} if "top" in args else {}
+    return CSV_JOBS[args.command](spark, args.source, args.output, **options)
+
+
+def _drift(spark: SparkSession, args: argparse.Namespace) -> Results:
+    return write_drift_report(spark, args.source, args.movies, args.output)
+
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> Results:
+    return build_index(spark, args.data_dir, args.index)
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> Results:
+    return {"films": search(spark, args.index, args.searches, args.top)}
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> Results:
@@ -117,6 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands; each sets ``run`` to the function that carries it out."""
     parser = argparse.ArgumentParser(prog="reelstats", description=__doc__)
     parser.add_argument("--rows", type=int, default=15, help="rows to print of each result")
+    parser.add_argument("--width", type=int, default=40, help="characters per cell; 0 for all")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(parent, name: str, about: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
@@ -133,6 +150,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, job in CSV_JOBS.items():
         add(commands, name, _summary(job), _run_csv_job, "source", "output")
+    add(commands, "drift", _summary(write_drift_report), _drift, "source", "movies", "output")
+    add(commands, "index", _summary(build_index), _index, "data_dir", "index")
+    add(commands, "search", _summary(search), _search, "index").add_argument("searches", nargs="+")
+    for name in ("analyse", "report", "search"):
+        commands.choices[name].add_argument("--top", type=int, default=10, help="films to list")
     add(commands, "restore", _summary(restore_deliveries), _restore, "archive", "output")
     for name, (job, table) in TABLE_JOBS.items():
         add(commands, name, _summary(job), _run_table_job, table.name, "output")
@@ -168,6 +190,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         for name, result in args.run(spark, args).items():
             print(name)
-            result.show(args.rows, truncate=40)
+            result.show(args.rows, truncate=args.width)
     finally:
         release_staged(spark)

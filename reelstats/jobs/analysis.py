@@ -16,21 +16,23 @@ from reelstats.sources.tables import MAIN_COLUMNS, MOVIES
 from reelstats.workspace import staged
 
 
-def standard_analyses(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """Genre statistics, the top ten, the yearly trend and each genre's top three."""
+def standard_analyses(cleaned: DataFrame, top: int = 10) -> dict[str, DataFrame]:
+    """Genre statistics, the ``top`` films, the yearly trend and each genre's top three."""
     return {
         "genre_stats": genre_stats(cleaned),
-        "top_rated": top_rated(cleaned),
+        "top_rated": top_rated(cleaned, top),
         "year_trend": year_trend(cleaned),
         "top_per_genre": top_per_genre(cleaned),
     }
 
 
-def analyse_export(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def analyse_export(
+    spark: SparkSession, source: str, output: str, top: int = 10
+) -> dict[str, DataFrame]:
     """Analyse the cleaned CSV export at ``source``; each result replaces ``<output>/<name>``."""
     export = read_csv(spark, source, MOVIES.schema, markers=())
     with staged(export.select(*MAIN_COLUMNS)) as cleaned:
-        return store_all(standard_analyses(cleaned), output)
+        return store_all(standard_analyses(cleaned, top), output)
 
 
 def stack_analyses(results: Mapping[str, DataFrame]) -> DataFrame:

@@ -27,7 +27,9 @@ REPORT_SCHEMA = (
 )
 
 
-def write_full_report(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def write_full_report(
+    spark: SparkSession, source: str, output: str, top: int = 10
+) -> dict[str, DataFrame]:
     """Store every section in ``<output>/<section>`` and all their figures in ``<output>/report``.
 
     The report gets its completion marker last, so a marked report vouches for all sections. Texts
@@ -39,7 +41,7 @@ def write_full_report(spark: SparkSession, source: str, output: str) -> dict[str
         # The earlier report and its marker must not outlive the sections they describe.
         store(no_rows(spark, REPORT_SCHEMA), report_folder)
     with staged(_without_unused_text(raw)) as rows:
-        sections = store_all({**quality_profile(rows), **standard_analyses(clean(rows))}, output)
+        sections = store_all(quality_profile(rows) | standard_analyses(clean(rows), top), output)
     report = store(_report_lines(sections), report_folder)
     mark_complete(spark, report_folder)
     return {**sections, "report": report}

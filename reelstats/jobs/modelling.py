@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.models import genre, regression, segments, topics
+from reelstats.models import forecast, genre, regression, segments, topics
 from reelstats.models.clues import Predictions
 from reelstats.operators.cleaning import rated
 from reelstats.sources.results import store_all
-from reelstats.sources.tables import GENRE_SPELLINGS, MOVIES, STOP_WORDS
+from reelstats.sources.tables import GENRE_SPELLINGS, MOVIES, STOP_WORDS, WEB_REQUESTS
 from reelstats.workspace import spread
 
 
@@ -28,6 +28,11 @@ def write_scores(spark: SparkSession, data_dir: str, output: str) -> dict[str, D
     return _store_predictions(regression.predict_score(movies), output)
 
 
+def write_forecast(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFrame]:
+    """Store the coming week's visits per hour, and the held-out error next to the baseline."""
+    return _store_predictions(forecast.forecast_visits(WEB_REQUESTS.read(spark, data_dir)), output)
+
+
 def write_segments(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFrame]:
     """Store each film's segment, and each segment's size and centre."""
     found = segments.movie_segments(rated(MOVIES.read(spark, data_dir)))

@@ -12,6 +12,7 @@ from reelstats.functions.numbers import parse_number
 from reelstats.jobs.analysis import analyse_export, stack_analyses
 from reelstats.jobs.clean_export import export_clean_catalog
 from reelstats.jobs.decade_table import build_decade_table
+from reelstats.jobs.drift import write_drift_report
 from reelstats.jobs.full_report import write_full_report
 from reelstats.jobs.quarantine import validate_deliveries
 from reelstats.jobs.word_count import write_top_words
@@ -111,3 +112,9 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the word-count job on the deliveries and return the ten stored words."""
     source = MOVIE_FILES.path(data_dir)
     return write_top_words(spark, source, new_folder(spark, "words"))["top_words"]
+
+
+def delivery_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the drift check of each week's deliveries against the catalogue; return its report."""
+    inputs = MOVIE_FILES.path(data_dir), MOVIES.path(data_dir)
+    return write_drift_report(spark, *inputs, new_folder(spark, "drift"))["drift"]

@@ -1,5 +1,6 @@
 """The results of the queries over CSV files, in DuckDB SQL."""
 
+from reelstats.operators.drift import COMPARED_COLUMNS, LIST_COLUMNS
 from reelstats.plans import fragments_sql as parts
 from reelstats.plans.profiles_sql import missing_profile_of, numeric_summary_of
 from reelstats.sources.csv_files import MISSING_MARKERS
@@ -150,3 +151,37 @@ FULL_REPORT = f"""{WITH_DELIVERIES},
               FROM ({parts.top_per_genre_of("kept")})"""
 
 DELIVERED_TOP_WORDS = f"{WITH_DELIVERIES} {parts.word_counts_of('texts')} LIMIT 10"
+
+
+def _drift_of(name: str) -> str:
+    is_list = name in LIST_COLUMNS
+    value = f"unnest({parts.distinct_pieces(name)})" if is_list else name
+    reach = "PARTITION BY week_start, x" if is_list else "PARTITION BY week_start ORDER BY x"
+    delivered, stored = (
+        f"sum({side}) OVER ({reach}) / nullif(sum({side}) OVER (PARTITION BY week_start), 0)"
+        for side in ("count(*) FILTER (is_new)", "count(*) FILTER (NOT is_new)")
+    )
+    return f"""
+        SELECT week_start, '{name}' AS column_name, count(*) AS record_count,
+               avg(({name} IS NULL)::INTEGER) AS missing_ratio,
+               (SELECT avg(({name} IS NULL)::INTEGER) FROM {parts.MOVIES}) AS catalog_missing_ratio,
+               any_value(distance) AS distance
+        FROM weekly LEFT JOIN (
+            SELECT week_start, {"sum(gap) / 2" if is_list else "max(gap)"} AS distance
+            FROM (
+                SELECT week_start, abs({delivered} - {stored}) AS gap
+                FROM (
+                    SELECT week_start, {value} AS x, true AS is_new FROM weekly
+                    UNION ALL
+                    SELECT week_start, {value}, false
+                    FROM {parts.MOVIES}, (SELECT DISTINCT week_start FROM weekly))
+                WHERE x IS NOT NULL GROUP BY week_start, x)
+            GROUP BY week_start) USING (week_start)
+        GROUP BY week_start"""
+
+
+WEEKLY_DRIFT = f"""{WITH_DELIVERIES},
+    weekly AS MATERIALIZED (
+        SELECT date_trunc('week', delivered_at)::DATE AS week_start, typed.*
+        FROM typed JOIN movie_files USING (file_id))
+    {parts.union_all(*map(_drift_of, COMPARED_COLUMNS))}"""

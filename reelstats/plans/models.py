@@ -4,10 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.models import effects, genre, regression, segmentation, segments, topics
+from reelstats.models import effects, forecast, genre, regression, segmentation, segments, topics
 from reelstats.operators.cleaning import rated
 from reelstats.sources.results import store
-from reelstats.sources.tables import GENRE_SPELLINGS, MOVIES, STOP_WORDS
+from reelstats.sources.tables import GENRE_SPELLINGS, MOVIES, STOP_WORDS, WEB_REQUESTS
 from reelstats.workspace import new_folder, spread
 
 logger = logging.getLogger(__name__)
@@ -63,3 +63,10 @@ def summary_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def segmented_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the words in unspaced Han summaries, with boundaries learned from the text."""
     return segmentation.segmented_word_count(spread(MOVIES.read(spark, data_dir).select("summary")))
+
+
+def visit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected visits for each hour of the last logged week, as a test, and of the week after."""
+    predictions = forecast.forecast_visits(WEB_REQUESTS.read(spark, data_dir))
+    _report("forecast-error", predictions.evaluation)
+    return predictions.rows

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstats.jobs.search import build_index, search
 from reelstats.operators import similarity, sketches, terms, words
 from reelstats.operators.cleaning import rated
 from reelstats.sources.tables import MOVIES, STOP_WORDS
-from reelstats.workspace import spread
+from reelstats.workspace import new_folder, spread
+
+STANDING_SEARCHES = ("Disusk kizuth", "muv fisusk, NAKEL", "sosov", "蔳簒绠寨", "屎琅 magil")
 
 
 def _summaries(spark: SparkSession, data_dir: str, *beside: str) -> DataFrame:
@@ -60,3 +63,10 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five films with the most similar plot, for every film."""
     movies = _summaries(spark, data_dir, "movie_id")
     return similarity.similar_movies(movies, STOP_WORDS.read(spark, data_dir))
+
+
+def summary_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all summaries, and answer the standing searches with their ten best films each."""
+    index = new_folder(spark, "index")
+    build_index(spark, data_dir, index)
+    return search(spark, index, STANDING_SEARCHES)

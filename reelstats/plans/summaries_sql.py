@@ -1,6 +1,7 @@
 """The results of the queries over plot summaries, in DuckDB SQL."""
 
 from reelstats.plans.fragments_sql import IS_MEANINGFUL, RATED, TERMS, by_genre, word_counts_of
+from reelstats.plans.summaries import STANDING_SEARCHES
 
 WORD_COUNT = word_counts_of("movies")
 
@@ -59,3 +60,36 @@ TERMS_BY_DECADE = f"""
            )::INTEGER AS place,
            term, movie_count, lift
     FROM lifts QUALIFY place <= 10"""
+
+
+def _search_terms(text: str) -> str:
+    return rf"""unnest(
+        regexp_extract_all(regexp_replace(lower({text}), '\p{{Han}}', ' ', 'g'), '[\pL\pM\pN]+')
+        || flatten([[substr(run, start, 2) FOR start IN range(1, length(run))]
+                    FOR run IN regexp_extract_all({text}, '\p{{Han}}+')]))"""
+
+
+SEARCH_RESULTS = f"""
+    WITH texts AS (SELECT DISTINCT movie_id, summary FROM movies WHERE movie_id IS NOT NULL),
+    counts AS (
+        SELECT movie_id, term, count(*) AS occurrences, count(*) OVER (PARTITION BY term) AS holders
+        FROM (SELECT movie_id, {_search_terms("summary")} AS term FROM texts)
+        WHERE {IS_MEANINGFUL} GROUP BY movie_id, term),
+    films AS (
+        SELECT movie_id, count(*) OVER () AS all_films,
+               sum(occurrences) / avg(sum(occurrences)) OVER () AS relative_length
+        FROM counts GROUP BY movie_id),
+    wanted AS (
+        SELECT DISTINCT search_text, {_search_terms("search_text")} AS term
+        FROM (SELECT unnest({list(STANDING_SEARCHES)}) AS search_text)),
+    matches AS (
+        SELECT search_text, movie_id, count(*)::INTEGER AS matched_terms,
+               sum(ln(1 + (all_films - holders + 0.5) / (holders + 0.5))
+                   * 2.2 * occurrences / (occurrences + 0.3 + 0.9 * relative_length)) AS relevance
+        FROM wanted JOIN counts USING (term) JOIN films USING (movie_id) GROUP BY ALL)
+    SELECT search_text,
+           row_number() OVER (
+               PARTITION BY search_text ORDER BY round(relevance, 11) DESC, movie_id
+           )::INTEGER AS place,
+           movie_id, matched_terms, relevance
+    FROM matches QUALIFY place <= 10 ORDER BY search_text, place"""

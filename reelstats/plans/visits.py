@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import sketches, traffic, visits
+from reelstats.operators import retention, sketches, traffic, visits
 from reelstats.sources.tables import WEB_REQUESTS
 
 
@@ -24,3 +24,8 @@ def route_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's visits were logged, to judge when streamed figures are final."""
     return traffic.visit_delays(WEB_REQUESTS.read(spark, data_dir))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's first-time visitors come back in later weeks."""
+    return retention.visitor_retention(WEB_REQUESTS.read(spark, data_dir))

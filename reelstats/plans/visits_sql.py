@@ -28,3 +28,15 @@ VISIT_DELAYS = f"""
            count(*) FILTER (received_at - requested_at > INTERVAL 1 DAY) AS late_over_day,
            max(received_at) AS complete_at
     FROM {VISITS} GROUP BY visit_day"""
+
+VISITOR_RETENTION = f"""
+    WITH visits AS (
+        SELECT client_id, date_trunc('week', requested_at)::DATE AS week
+        FROM {VISITS} WHERE client_id IS NOT NULL),
+    clients AS (
+        SELECT client_id, min(week) AS cohort_week,
+               count(*) OVER (PARTITION BY min(week)) AS cohort_size
+        FROM visits GROUP BY client_id)
+    SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_later, cohort_size,
+           count(DISTINCT client_id) AS active_clients, active_clients / cohort_size AS retention
+    FROM visits JOIN clients USING (client_id) GROUP BY cohort_week, week, cohort_size"""

@@ -39,6 +39,7 @@ STATED_IN_SQL = {
     deliveries.analysis_job: deliveries_sql.STACKED_ANALYSES,
     deliveries.full_report_job: deliveries_sql.FULL_REPORT,
     deliveries.word_count_job: deliveries_sql.DELIVERED_TOP_WORDS,
+    deliveries.delivery_drift_job: deliveries_sql.WEEKLY_DRIFT,
     profiles.preview: profiles_sql.PREVIEW,
     profiles.missing_profile: profiles_sql.MISSING_PROFILE,
     profiles.missing_patterns: profiles_sql.MISSING_PATTERNS,
@@ -83,6 +84,7 @@ STATED_IN_SQL = {
     summaries.summary_keywords: summaries_sql.SUMMARY_KEYWORDS,
     summaries.term_ratings: summaries_sql.TERM_RATINGS,
     summaries.terms_by_decade: summaries_sql.TERMS_BY_DECADE,
+    summaries.summary_search_job: summaries_sql.SEARCH_RESULTS,
     changes.catalog_upsert: changes_sql.CATALOG_UPSERT,
     changes.genre_stats_refresh: changes_sql.GENRE_STATS_REFRESH,
     changes.score_history: changes_sql.SCORE_HISTORY,
@@ -90,6 +92,7 @@ STATED_IN_SQL = {
     visits.visit_numbers: visits_sql.VISIT_NUMBERS,
     visits.route_health: visits_sql.ROUTE_HEALTH,
     visits.visit_delays: visits_sql.VISIT_DELAYS,
+    visits.visitor_retention: visits_sql.VISITOR_RETENTION,
     streams.visit_count_stream: streams_sql.VISIT_COUNT,
     streams.hourly_visits_stream: streams_sql.HOURLY_VISITS,
     streams.visit_sessions_stream: streams_sql.VISIT_SESSIONS,

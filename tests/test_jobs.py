@@ -1,5 +1,7 @@
 """What the batch jobs store, and how they behave when stopped or run again."""
 
+import math
+import os
 from datetime import date
 from pathlib import Path
 
@@ -12,12 +14,13 @@ from reelstats.jobs import change_feed, full_report
 from reelstats.jobs.clean_export import export_clean_catalog
 from reelstats.jobs.quarantine import quarantine_impossible_rows, validate_deliveries
 from reelstats.jobs.ranking import write_ranking
+from reelstats.jobs.search import search
 from reelstats.operators import cleaning
 from reelstats.plans import changes_sql, deliveries_sql, streams_sql
 from reelstats.sources.csv_files import read_export
-from reelstats.sources.tables import MOVIE_FILES, MOVIE_UPDATES, MOVIES
+from reelstats.sources.tables import MAIN_COLUMNS, MOVIE_FILES, MOVIE_UPDATES, MOVIES, STOP_WORDS
 from reelstats.sources.versioned import SnapshotTable
-from tests.support import assert_matches_sql, assert_rows, frame, run_sql, stored_rows
+from tests.support import assert_matches_sql, assert_rows, final_plan, frame, run_sql, stored_rows
 
 PROFILE = {"schema", "preview", "missing", "cleaning", "numeric_summary"}
 ANALYSES = {"genre_stats", "top_rated", "year_trend", "top_per_genre"}
@@ -197,6 +200,45 @@ def test_model_commands_store_both_tables(spark, awkward_dir, tmp_path, model, t
         assert len(values) > 0 and values.null_count == 0
 
 
+def test_top_list_length_and_cell_width_are_options(spark, tmp_path, capsys):
+    title = "A title that is far too long for a cell of forty characters"
+    lines = [",".join(MAIN_COLUMNS), *(f"{n},{title},2000,{n},20000,a" for n in range(5))]
+    (tmp_path / "films.csv").write_text("\n".join(lines))
+    cli.main(["--width", "0", "analyse", f"{tmp_path}/films.csv", f"{tmp_path}/out", "--top", "2"])
+    assert sorted(pq.read_table(tmp_path / "out/top_rated")["rating_score"].to_pylist()) == [3, 4]
+    assert title in capsys.readouterr().out
+
+
+def test_searches_are_answered_from_the_newest_index_alone(spark, awkward_dir, tmp_path, capsys):
+    summaries = [(1, "Storm, storm 海风"), (1, "Storm, storm 海风"), (2, "the sea"), (3, "sea")]
+    movies = [{"movie_id": film, "summary": text} for film, text in [*summaries, (None, "sea")]]
+    frame(spark, movies).write.parquet(MOVIES.path(tmp_path))
+    frame(spark, [{"word": "THE"}], STOP_WORDS).write.parquet(STOP_WORDS.path(tmp_path))
+    for data_dir in (awkward_dir, str(tmp_path)):
+        cli.main(["index", data_dir, f"{tmp_path}/index"])
+    found = search(spark, f"{tmp_path}/index", ["STORM storm 海风吹", "the sea", "nothing", ""])
+    storm, sea = math.log(8 / 3) * (4.4 / 3.92 + 2.2 / 2.92), math.log(1.6) * 2.2 / 1.84
+    assert_rows(found.drop("search_text"), [(1, 1, 2, storm), (1, 2, 1, sea), (2, 3, 1, sea)])
+    assert all("/index/" in name for name in found.inputFiles())
+    assert "PushedFilters: [In(term" in final_plan(found)
+    cli.main(["search", f"{tmp_path}/index", "stormy sea", "--top", "1"])
+    assert capsys.readouterr().out.count("stormy sea") == 1
+
+
+def test_drift_of_plain_files_goes_by_their_modification_week(spark, tmp_path):
+    stored = [{"year": year, "genres": "a/b"} for year in (1990, 2000, 2010, None)]
+    frame(spark, stored).write.parquet(MOVIES.path(tmp_path))
+    delivery = tmp_path / "films.csv"
+    delivery.write_text(",".join(MOVIES.schema.names) + "\n1,,,2005,7,,a/a\n2,,,2020,NA,,c/")
+    os.utime(delivery, (86_400 * 6, 86_400 * 6))
+    cli.main(["drift", str(delivery), MOVIES.path(tmp_path), str(tmp_path)])
+    report = {row[1]: row for row in spark.read.parquet(f"{tmp_path}/drift").collect()}
+    assert {row.week_start for row in report.values()} == {date(1970, 1, 5)}
+    assert report["year"][2:] == (2, 0, 0.25, pytest.approx(2 / 3))
+    assert report["genres"][2:] == (2, 0, 0, 0.5)
+    assert report["rating_score"][2:] == (2, 0.5, 1, None)
+
+
 def test_any_query_runs_from_the_command_line(spark, awkward_dir, tmp_path):
     cli.main(["query", "weekly_vote_gainers", awkward_dir, str(tmp_path)])
     stored = spark.read.parquet(f"{tmp_path}/weekly_vote_gainers")

@@ -1,8 +1,10 @@
 """Models are measured on held-out rows, or on made-up data whose structure is known."""
 
 import logging
+import os
 import random
 from collections import Counter
+from datetime import datetime, timedelta
 from statistics import mode
 
 import numpy as np
@@ -10,10 +12,10 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from reelstats.models import genre, regression, segmentation, segments, topics
+from reelstats.models import forecast, genre, regression, segmentation, segments, topics
 from reelstats.operators.cleaning import rated
 from reelstats.plans import models
-from reelstats.sources.tables import GENRE_SPELLINGS, MOVIES, STOP_WORDS
+from reelstats.sources.tables import GENRE_SPELLINGS, MOVIES, STOP_WORDS, WEB_REQUESTS
 from tests.support import assert_rows, frame, only_rated, stored_rows
 
 IS_HELD_OUT = "movie_id % 5 = 0"
@@ -61,17 +63,58 @@ def test_genre_beats_the_commonest_genre_and_reports_it(spark, sample_dir, caplo
     assert f"'accuracy': {accuracy}, 'baseline_accuracy': {baseline}" in caplog.text
 
 
-def test_year_beats_the_commonest_year(spark, sample_dir):
+def reported(caplog, *names):
+    """The figures that a query has logged under these names."""
+    return [float(regex.search(rf"'{name}': ([0-9.e-]+)", caplog.text)[1]) for name in names]
+
+
+def test_year_beats_the_commonest_year_and_reports_it(spark, sample_dir, caplog):
     training, others = split_labels(sample_dir, within("year", 1888, 2100))
-    known, predicted = held_out(models.predict_year(spark, sample_dir), others)
-    baseline = np.abs(known - np.bincount(training).argmax()).mean()
-    assert np.abs(known - predicted).mean() <= 0.6 * baseline
+    with caplog.at_level(logging.INFO, "reelstats"):
+        known, predicted = held_out(models.predict_year(spark, sample_dir), others)
+    errors = [np.abs(known - each).mean() for each in (predicted, np.bincount(training).argmax())]
+    assert errors[0] <= 0.6 * errors[1]
+    assert reported(caplog, "mean_absolute_error", "baseline_error") == pytest.approx(errors)
 
 
-def test_score_beats_the_mean_score(spark, sample_dir):
+def test_score_beats_the_mean_score_and_reports_it(spark, sample_dir, caplog):
     training, others = split_labels(sample_dir, within("rating_score", 0, 10))
-    known, predicted = held_out(models.predict_score(spark, sample_dir), others)
-    assert np.linalg.norm(known - predicted) <= 0.85 * np.linalg.norm(known - np.mean(training))
+    with caplog.at_level(logging.INFO, "reelstats"):
+        known, predicted = held_out(models.predict_score(spark, sample_dir), others)
+    errors = [np.mean((known - each) ** 2) ** 0.5 for each in (predicted, np.mean(training))]
+    assert errors[0] <= 0.85 * errors[1]
+    assert reported(caplog, "root_mean_squared_error", "baseline_error") == pytest.approx(errors)
+
+
+def test_forecast_beats_last_weeks_counts_and_reports_it(spark, sample_dir, caplog):
+    data_dir = os.path.join(os.path.dirname(sample_dir), "sf0.1")
+    visits = (x for x in stored_rows(data_dir, WEB_REQUESTS) if x["url_path"] == "/api/count")
+    moments = {visit["request_id"]: visit["requested_at"] for visit in visits}
+    counts = Counter(x.replace(minute=0, second=0, microsecond=0) for x in moments.values())
+    start = max(counts).replace(hour=0) - timedelta(days=6)
+    hours = [start + timedelta(hours=n) for n in range(-168, 336)]
+    before, known = np.array([counts[hour] for hour in hours[:336]]).reshape(2, 168)
+    with caplog.at_level(logging.INFO, "reelstats"):
+        rows = models.visit_forecast(spark, data_dir).collect()
+    assert [row[:2] for row in rows] == list(zip(hours[168:], [*known, *[None] * 168]))
+    predicted = np.array([row.predicted_visits for row in rows])
+    errors = [np.mean((known - each) ** 2) ** 0.5 for each in (predicted[:168], before)]
+    assert predicted.min() >= 0 and errors[0] <= 0.85 * errors[1]
+    assert reported(caplog, "root_mean_squared_error", "baseline_error") == pytest.approx(errors)
+
+
+def test_each_week_is_forecast_from_earlier_visits_only(spread_out):
+    def predictions(*days):
+        visits = [
+            {"request_id": n, "requested_at": datetime(2025, 3, day, 2), "url_path": "/api/count"}
+            for n, day in enumerate(days)
+        ]
+        rows = forecast.forecast_visits(frame(spread_out, visits * 2, WEB_REQUESTS)).rows
+        return [row.predicted_visits for row in rows.collect()]
+
+    first_week_only = predictions(9, 12)
+    assert first_week_only[:168] == [None] * 168 and sum(first_week_only[168:]) > 0
+    assert predictions(5, 5, 9, 9, 9, 12)[:168] == pytest.approx([0, 0, 2, *[0] * 21] * 7)
 
 
 @pytest.mark.parametrize(
@@ -176,6 +219,20 @@ def test_topics_recover_planted_themes(spark):
         assert term in [word.removesuffix("的") for word in theme_of[topic]]
 
 
+def test_topics_recover_a_theme_whose_terms_are_all_rare(spark):
+    rng = random.Random(8)
+    themes = [[f"{name}{n}" for n in range(size)] for name, size in zip("abc", (600, 600, 300))]
+    texts = [rng.sample(themes[n % 2], 30) for n in range(1600)]
+    texts += [rng.sample(themes[2], 30) for _ in range(150)]
+    ranked = [term for term, _ in Counter(sum(texts, [])).most_common()]
+    assert not set(ranked[:1000]) & set(themes[2])
+    movies = frame(spark, [{"movie_id": n, "summary": " ".join(x)} for n, x in enumerate(texts)])
+    found = topics.summary_topics(movies, frame(spark, [], STOP_WORDS), count=3)
+    assert {row.term for row in found.terms.where("topic = 2").collect()} <= set(themes[2])
+    of_rarest = found.mixes.where("topic = 2 and share > 0.5").select("movie_id")
+    assert_rows(of_rarest, [(n,) for n in range(1600, 1750)])
+
+
 def test_topics_of_the_sample_follow_its_genres(spark, sample_dir):
     main_topics = (
         models.summary_topics(spark, sample_dir)
@@ -195,25 +252,42 @@ def test_film_with_only_unknown_terms_still_gets_a_mix(spread_out):
     assert_rows(found.mixes.groupBy("movie_id").sum("share"), [(n, 1.0) for n in range(5)])
 
 
-def test_segmentation_recovers_a_made_up_language(spread_out):
+CHARACTERS = [chr(code) for code in [*range(0x4E00, 0x4E00 + 600), 0x20078]]
+
+
+def made_up_clauses(lengths, count):
     rng = random.Random(7)
-    characters = [chr(code) for code in [*range(0x4E00, 0x4E00 + 600), 0x20078]]
-    lengths = [1, 2, 2, 3, 4]
-    vocabulary = ["".join(rng.choices(characters, k=rng.choice(lengths))) for _ in range(500)]
+    vocabulary = ["".join(rng.choices(CHARACTERS, k=rng.choice(lengths))) for _ in range(500)]
     weights = [1 / (rank + 5) for rank in range(len(vocabulary))]
-    clauses = [rng.choices(vocabulary, weights, k=rng.randint(1, 9)) for _ in range(6000)]
+    return [rng.choices(vocabulary, weights, k=rng.randint(1, 9)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("lengths", [[1, 2, 2, 3, 4], [1, 2, 2, 3, 4, 5, 6, 7, 8, 11]], ids=max)
+def test_segmentation_recovers_a_made_up_language(spread_out, lengths):
+    clauses = made_up_clauses(lengths, 6000)
     movies = [{"summary": "".join(clause) + "。ok"} for clause in clauses] + [{}, {"summary": ""}]
     found = Counter(dict(segmentation.segmented_word_count(frame(spread_out, movies)).collect()))
     truth = Counter(word for clause in clauses for word in clause)
     agreed = (found & truth).total()
     assert agreed >= 0.97 * truth.total() and agreed >= 0.97 * found.total()
+    for length in set(lengths) - {1}:
+        planted = Counter({word: count for word, count in truth.items() if len(word) == length})
+        assert (found & planted).total() >= 0.85 * planted.total()
+
+
+@pytest.mark.parametrize("clause_count", [8000, 80_000])
+def test_rare_word_survives_a_tenfold_corpus(spark, clause_count):
+    clauses, rare = made_up_clauses([1, 2, 2, 3, 4], clause_count), "".join(CHARACTERS[5:8])
+    for clause in clauses[:6]:
+        clause.insert(1, rare)
+    movies = frame(spark, [{"summary": "".join(clause)} for clause in clauses])
+    assert dict(segmentation.segmented_word_count(movies).collect())[rare] == 6
 
 
-@pytest.mark.parametrize("min_share", [0.5, 2e-6])
-def test_segmentation_counts_every_han_character_once(spark, awkward_dir, min_share):
+def test_segmentation_counts_every_han_character_once(spark, awkward_dir):
     text = "".join(row["summary"] or "" for row in stored_rows(awkward_dir, MOVIES))
     movies = MOVIES.read(spark, awkward_dir)
-    counts = segmentation.segmented_word_count(movies, min_share=min_share).collect()
+    counts = segmentation.segmented_word_count(movies).collect()
     counted = "".join(word * count for word, count in counts)
     assert Counter(counted) == Counter(regex.findall(r"\p{Han}", text))
 
@@ -228,6 +302,7 @@ def test_segmentation_counts_every_han_character_once(spark, awkward_dir, min_sh
         models.director_year_effects,
         models.summary_topics,
         models.segmented_word_count,
+        models.visit_forecast,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
