@@ -13,7 +13,7 @@ from reelstats.llm.quality_rules import judge_quality
 from reelstats.llm.secret_scan import KINDS, SecretScanner, bootstrap_samples
 from reelstats.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, in_fold
 from reelstats.llm.toxicity import ToxicityClassifier
-from reelstats.workspace import new_folder
+from reelstats.workspace import new_folder, spread
 
 MIN_QUALITY = 0.7
 MIN_TOXICITY = 0.5
@@ -25,7 +25,7 @@ LANGUAGE_MODEL_HOLDOUT = (2, 7)
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether the rules certified for its language keep it."""
-    return judge_quality(DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir))
+    return judge_quality(_documents(spark, data_dir), LABELS.read(spark, data_dir))
 
 
 def fit_quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
@@ -36,7 +36,7 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassif
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality."""
-    docs = DOCUMENTS.read(spark, data_dir)
+    docs = _documents(spark, data_dir)
     classifier = fit_quality_classifier(docs, LABELS.read(spark, data_dir))
     return _predictions(docs, in_fold(*QUALITY_HOLDOUT), classifier.score(), MIN_QUALITY)
 
@@ -44,7 +44,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text they decode to."""
     tokenizer = BytePairTokenizer.load()
-    encoded = DOCUMENTS.read(spark, data_dir).withColumn("ids", tokenizer.encode("text"))
+    encoded = _documents(spark, data_dir).withColumn("ids", tokenizer.encode("text"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -55,7 +55,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic."""
-    docs, held_out = DOCUMENTS.read(spark, data_dir), in_fold(*TOXICITY_HOLDOUT)
+    docs, held_out = _documents(spark, data_dir), in_fold(*TOXICITY_HOLDOUT)
     classifier = ToxicityClassifier.fit(docs, LABELS.read(spark, data_dir).where(~held_out))
     return _predictions(docs, held_out, classifier.score(), MIN_TOXICITY)
 
@@ -105,21 +105,25 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, with the item, its similarity and its place."""
-    leaks = find_leaks(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    leaks = find_leaks(_documents(spark, data_dir), BENCHMARK.read(spark, data_dir))
     return leaks.drop("text_hash")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under an interpolated trigram model of the corpus."""
-    return score_corpus(DOCUMENTS.read(spark, data_dir), in_fold(*LANGUAGE_MODEL_HOLDOUT)).scores
+    return score_corpus(_documents(spark, data_dir), in_fold(*LANGUAGE_MODEL_HOLDOUT)).scores
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.9 on three-word shingles."""
-    join = JaccardJoin.of(DOCUMENTS.read(spark, data_dir), shingle_words=3, threshold=0.9)
+    join = JaccardJoin.of(_documents(spark, data_dir), shingle_words=3, threshold=0.9)
     return join.components().select("doc_id", "n_shingles", "component_id")
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(DOCUMENTS.read(spark, data_dir))
+
+
 def _predictions(docs: DataFrame, held_out: Column, score: Column, cutoff: float) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
