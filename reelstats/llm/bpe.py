@@ -3,7 +3,7 @@
 A text is cut into pieces, and every piece gets a segment tree whose leaves hold the rank and the
 position of each adjacent pair of tokens. The root is thus the leftmost merge of the lowest rank,
 and applying it changes three leaves at logarithmic cost. Equal pieces of a slice of rows are merged
-once, and the trees of pieces of similar length advance together, as columns of one array.
+once, and the trees of many pieces of similar length advance together, as columns of one array.
 """
 
 import json
@@ -26,19 +26,43 @@ PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 _NO_TOKEN = -1
 _NO_MERGE = 2**62
+# With fewer trees than this, a step in arrays costs more than one in plain lists for each tree.
+_MIN_TREES_TOGETHER = 16
+
+
+def _tree_nodes(leaves: np.ndarray) -> np.ndarray:
+    """Node 1 is the root and node n has the children 2n and 2n + 1; node 0 is unused."""
+    levels = [leaves]
+    while len(levels[0]) > 1:
+        levels.insert(0, np.minimum(levels[0][::2], levels[0][1::2]))
+    return np.concatenate([levels[0], *levels])
+
+
+class MinimumTree:
+    """A segment tree of minima over ``leaves``, whose number is a power of two."""
+
+    def __init__(self, leaves: np.ndarray) -> None:
+        self._nodes = _tree_nodes(leaves).tolist()
+
+    def root(self) -> int:
+        """The least leaf."""
+        return self._nodes[1]
+
+    def update(self, leaf: int, value: int) -> None:
+        """Set one leaf, and mend the nodes above it until one stays as it is."""
+        nodes, node = self._nodes, len(self._nodes) // 2 + leaf
+        while node and nodes[node] != value:
+            nodes[node] = value
+            node, value = node // 2, min(value, nodes[node ^ 1])
 
 
 class MinimumTrees:
-    """One segment tree of minima per column of ``leaves``, whose height is a power of two."""
+    """A :class:`MinimumTree` for each column of ``leaves``."""
 
     def __init__(self, leaves: np.ndarray) -> None:
         self._width = len(leaves)
         self._levels = np.arange(self._width.bit_length())[:, None]
-        levels = [leaves]
-        while len(levels[0]) > 1:
-            levels.insert(0, np.minimum(levels[0][::2], levels[0][1::2]))
-        # Node 1 is the root and node n has the children 2n and 2n + 1; node 0 is unused.
-        self._nodes = np.concatenate([levels[0], *levels])
+        self._nodes = _tree_nodes(leaves)
 
     def roots(self, trees: np.ndarray) -> np.ndarray:
         """The least leaf of each of ``trees``."""
@@ -71,7 +95,7 @@ class BytePairTokenizer:
         self._byte_ids = np.array([vocabulary[bytes([byte])] for byte in range(256)])
 
         ranks = {vocabulary[a] << 32 | vocabulary[b]: rank for rank, (a, b) in enumerate(merges)}
-        self._pairs = pd.Index(list(ranks), np.int64)
+        self._rank_of, self._pairs = ranks, pd.Index(list(ranks), np.int64)
         self._ranks = np.array([*ranks.values(), -1])
         self._merged_ids = np.array([vocabulary[a + b] for a, b in merges], np.int64)
 
@@ -169,12 +193,36 @@ class BytePairTokenizer:
             filled = np.arange(width) < lengths[alike, None]
             grid = np.full(filled.shape, _NO_TOKEN)
             grid[filled] = tokens[places]
-            tokens[places] = self._merge(grid.T.copy()).T[filled]
+            if len(alike) >= _MIN_TREES_TOGETHER:
+                grid = self._merge_together(grid.T.copy()).T
+            else:
+                grid = np.array([self._merge_alone(piece) for piece in grid.tolist()])
+            tokens[places] = grid[filled]
         left = tokens != _NO_TOKEN
         return tokens[left].astype(np.int32), offsets_of(left)[offsets]
 
-    def _merge(self, tokens: np.ndarray) -> np.ndarray:
-        """Merge within each column until no pair has a rank; merged-away places become empty."""
+    def _merge_alone(self, tokens: list[int]) -> list[int]:
+        """Merge within one piece until no pair has a rank; merged-away places become empty."""
+        width = len(tokens)
+        following, preceding = [*range(1, width), 0], [width - 1, *range(width - 1)]
+
+        def leaf(place: int) -> int:
+            rank = self._rank_of.get(tokens[place] << 32 | tokens[following[place]])
+            return _NO_MERGE if rank is None else rank * width + place
+
+        tree = MinimumTree(np.array([leaf(place) for place in range(width)]))
+        while tree.root() < _NO_MERGE:
+            rank, left = divmod(tree.root(), width)
+            right = following[left]
+            before, after = preceding[left], following[right]
+            tokens[left], tokens[right] = int(self._merged_ids[rank]), _NO_TOKEN
+            following[left], preceding[after] = after, left
+            for place in (before, right, left):
+                tree.update(place, leaf(place))
+        return tokens
+
+    def _merge_together(self, tokens: np.ndarray) -> np.ndarray:
+        """:meth:`_merge_alone` for every column, with one merge in each of them per step."""
         width, count = tokens.shape
         places = np.arange(width)[:, None]
         following = np.tile((places + 1) % width, count)

@@ -2,6 +2,7 @@ import hashlib
 import json
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelstats.llm import queries
-from reelstats.llm.bpe import DEFAULT_VOCABULARY, BytePairTokenizer, MinimumTrees
+from reelstats.llm import bpe, queries
+from reelstats.llm.bpe import DEFAULT_VOCABULARY, BytePairTokenizer, MinimumTree, MinimumTrees
 from reelstats.llm.tables import DOCUMENTS
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, stored_rows
@@ -38,18 +39,22 @@ def theirs(path):
 def test_trees_keep_their_minimum_under_point_updates():
     chance, every = np.random.default_rng(0), np.arange(5)
     leaves = chance.integers(100, size=(16, 5))
-    trees = MinimumTrees(leaves)
+    trees, first = MinimumTrees(leaves), MinimumTree(leaves[:, 0])
     for _ in range(200):
         places, values = chance.integers(16, size=5), chance.integers(100, size=5)
         leaves[places, every] = values
         trees.update(every, places, values)
+        first.update(places[0], values[0])
         assert list(trees.roots(every)) == list(leaves.min(axis=0))
+        assert first.root() == leaves[:, 0].min()
 
 
+@pytest.mark.parametrize("min_trees", [1, 10**9], ids=["trees together", "trees alone"])
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=5))
-def test_ids_equal_those_of_the_tokenizers_library(ours, theirs, texts):
-    ids = ours.encode_texts(pa.array(texts, pa.string()))
+def test_ids_equal_those_of_the_tokenizers_library(ours, theirs, min_trees, texts):
+    with patch.object(bpe, "_MIN_TREES_TOGETHER", min_trees):
+        ids = ours.encode_texts(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [theirs.encode(x, add_special_tokens=False).ids for x in texts]
     assert ours.decode_lists(ids).to_pylist() == texts
 
