@@ -49,7 +49,7 @@ class Search:
     """What counts as a leak.
 
     An unchanged item has distance 0 and is always found. The default radius is wide enough for
-    about 99% of windows at similarity 0.9, 90% at 0.8 and 70% at 0.7.
+    about 99% of windows at similarity 0.9, 95% at 0.8 and 75% at 0.7.
     """
 
     shingle_words: int = 2

@@ -8,12 +8,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reelstats.llm import queries, warc_format
+from reelstats.llm import queries, queries_sql, warc_format
 from reelstats.llm.tables import PAGES
 from reelstats.llm.warc import GAP, read_archives, resolve_revisits, write_archives
 from reelstats.llm.warc_format import Gap, Record, salvage, serialise
 from tests.llm.support import prose, with_clashes
-from tests.support import assert_rows, frame, stored_rows
+from tests.support import assert_matches_sql, assert_rows, frame
 
 PAYLOADS = [prose(seed, 30).encode() + b"\x1f\x8b\x08 WARC/1.1\r\n\r\n" for seed in range(5)]
 
@@ -27,17 +27,6 @@ def payloads(found):
     return [each.payload for each in found if isinstance(each, Record)]
 
 
-def expected_listing(pages):
-    def listed(page):
-        payload = (page["html"] or "").encode()
-        newest = max(x["page_id"] for x in pages if (x["html"] or "") == (page["html"] or ""))
-        is_revisit = len(payload) >= 1000 and newest != page["page_id"]
-        kind = ("revisit", newest) if is_revisit else ("response", None)
-        return page["page_id"], len(payload), hashlib.sha1(payload).hexdigest(), *kind
-
-    return list(map(listed, pages))
-
-
 @given(st.booleans(), st.integers(0, 4), st.integers(0, 150), st.integers(1, 400), st.binary())
 def test_damage_to_one_record_costs_no_other(zipped, victim, start, length, noise):
     units = [gzip.compress(record(x), mtime=0) if zipped else record(x) for x in PAYLOADS]
@@ -88,7 +77,9 @@ def test_odd_pages_make_the_round_trip(spread_out, tmp_path):
     pages += [pages[2], pages[-1], {"page_id": -7, "url": "http://a/\r\nb: é", "html": "z"}]
     given_pages = with_clashes(frame(spread_out, pages, PAGES), "payload", "content", "original")
     given_pages.repartition(3).write.parquet(PAGES.path(tmp_path))
-    assert_rows(queries.archived_pages(spread_out, str(tmp_path)), expected_listing(pages))
+    listing = queries.archived_pages(spread_out, str(tmp_path))
+    assert_matches_sql(listing, queries_sql.ARCHIVED_PAGES, tmp_path)
+    assert listing.where("record_type = 'revisit' and refers_to = 46").count() == 41
 
 
 def test_files_are_plain_gzip_and_damage_is_quarantined(spark, tmp_path):
@@ -117,5 +108,5 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 
 def test_query_on_the_sample_tables(spark, sample_dir):
-    expected = expected_listing(stored_rows(sample_dir, PAGES))
-    assert_rows(queries.archived_pages(spark, sample_dir), expected)
+    listing = queries.archived_pages(spark, sample_dir)
+    assert_matches_sql(listing, queries_sql.ARCHIVED_PAGES, sample_dir)
