@@ -3,15 +3,15 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.genres import genre_stats
-from reelstats.operators.ordered import number_rows
+from reelstats.operators.ordered import Order, number_rows
 from reelstats.operators.rankings import top_per_genre, top_rated
 from reelstats.operators.trends import year_trend
 from reelstats.sources.csv_files import read_csv
-from reelstats.sources.results import concurrently, store_all
+from reelstats.sources.results import store_all
 from reelstats.sources.tables import MAIN_COLUMNS, MOVIES
 from reelstats.workspace import staged
 
@@ -37,15 +37,8 @@ def analyse_export(
 
 def stack_analyses(results: Mapping[str, DataFrame]) -> DataFrame:
     """The four results in one table, each row with its ``result_name`` and ``place`` there."""
-    genres, years = concurrently(
-        results["genre_stats"].sparkSession,
-        [
-            partial(
-                number_rows, results["genre_stats"], [F.desc("movie_count"), "genre_list"], "place"
-            ),
-            partial(number_rows, results["year_trend"], ["year"], "place"),
-        ],
-    )
+    genres = _with_places(results["genre_stats"], [F.desc("movie_count"), "genre_list"])
+    years = _with_places(results["year_trend"], ["year"])
     shared_names = {"genre_list": "genre", "genre_single": "genre", "rank_in_genre": "place"}
     parts = (
         rows.withColumnsRenamed(shared_names).withColumn("result_name", F.lit(name))
@@ -55,3 +48,10 @@ def stack_analyses(results: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(
         "result_name", "genre", place, *MAIN_COLUMNS[1:], "movie_count", "avg_rating"
     )
+
+
+def _with_places(stored: DataFrame, order: Order) -> DataFrame:
+    """What one task has written as one file, one task can number, without any checkpoint."""
+    if len(stored.inputFiles()) == 1:
+        return stored.coalesce(1).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    return number_rows(stored, order, "place")
