@@ -73,28 +73,27 @@ class SessionKeeper(StatefulProcessor):
 
 def session_changes(visits: DataFrame, gap_minutes: int) -> DataFrame:
     """A stream of new and extended sessions, and of those that another one has replaced."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    moment = F.timestamp_diff("MICROSECOND", epoch, "requested_at")
-    moments = visits.where(F.col("client_id").isNotNull()).select(
-        "client_id",
-        moment.alias("moment"),
-        (moment - F.pmod(moment, F.lit(gap_minutes * _MINUTE))).alias("slot"),
-    )
+    keeper = SessionKeeper(gap_minutes)
     changes = (
-        moments.mapInArrow(_spans, _SPANS)
+        visits.select("client_id", "requested_at")
+        .dropna()
+        .mapInArrow(partial(_spans, gap_minutes), _SPANS)
         .groupBy("client_id")
-        .transformWithState(
-            SessionKeeper(gap_minutes), f"{_SPANS}, is_replaced boolean", "Update", "None"
-        )
+        .transformWithState(keeper, f"{_SPANS}, is_replaced boolean", "Update", "None")
     )
-    ends = (F.timestamp_add("MICROSECOND", x, epoch).alias(f"{x}_visit") for x in ("first", "last"))
+    epoch, microsecond = F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.expr("INTERVAL '0.000001' SECOND")
+    ends = ((epoch + microsecond * F.col(x)).alias(f"{x}_visit") for x in ("first", "last"))
     return changes.select("client_id", *ends, "visits", "is_replaced")
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spans(gap_minutes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Visits within one slot share a session, so a busy client's are reduced before the shuffle."""
     for batch in batches:
-        slots = pa.table(batch).group_by(["client_id", "slot"], use_threads=False)
-        spans = slots.aggregate([("moment", each) for each in ("min", "max", "count")])
-        names = ["client_id", "first", "last", "visits"]
+        moments = batch["requested_at"].cast(pa.int64()).to_numpy()
+        slots = moments // (gap_minutes * _MINUTE)
+        visits = pa.table({"client_id": batch["client_id"], "moment": moments, "slot": slots})
+        spans = visits.group_by(["client_id", "slot"], use_threads=False).aggregate(
+            [("moment", each) for each in ("min", "max", "count")]
+        )
+        names = ["client_id", *Session._fields]
         yield from spans.drop_columns("slot").rename_columns(names).to_batches()
