@@ -92,8 +92,7 @@ def score_corpus(
         n_choices = 1 + (by_order[0].agg(F.sum("n_counted")).first()[0] or 0)
         answers = reduce(DataFrame.union, by_order)
 
-        deleted_blocks = blocks.where(F.col("kind") == _DELETED)
-        events = _deleted_events(deleted_blocks, answers, orders, retained, deleted)
+        events = _deleted_events(blocks, answers, orders, retained, deleted)
         weights = _learn_weights(tables.enter_context(staged(events)), orders, n_choices, tolerance)
 
         def score(stored: pa.Table, answered: pa.Table) -> pa.Table:
@@ -148,8 +147,9 @@ def _deleted_events(
         alike = pa.table(columns).group_by(list(columns), use_threads=False)
         return alike.aggregate([([], "count_all")]).rename_columns({"count_all": "tokens"})
 
+    blocks, answers = (rows.where(F.col("kind") == _DELETED) for rows in (blocks, answers))
     own_counts = (_counts(blocks, n, deleted.tokens, is_deleted=True) for n in orders)
-    needed = reduce(DataFrame.unionByName, own_counts, answers.join(blocks, "block", "semi"))
+    needed = reduce(DataFrame.union, own_counts, answers)
     schema = "".join(f"bucket_{n} int, estimate_{n} double, " for n in orders) + "tokens long"
     return blocks.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(events, schema)
 

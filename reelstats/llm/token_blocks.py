@@ -26,7 +26,9 @@ _KEYS_PER_SHARD = 2**20
 _BEFORE_TEXT, _END_OF_TEXT = np.uint64(1), np.uint64(2)
 # Most totals are small and travel as one byte; this byte says to take the next large total instead.
 _LARGE = 255
-_ANSWERS = "shard long, block long, totals binary, large_totals array<long>, n_counted long"
+_ADDRESS = "shard long, block long, kind long"
+_QUESTIONS = f"{_ADDRESS}, keys array<long>, counts array<int>"
+_ANSWERS = f"{_ADDRESS}, totals binary, large_totals array<long>, n_counted long"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -95,13 +97,13 @@ def corpus_totals(
                     {
                         "shard": shards,
                         "block": np.full(len(shards), number),
+                        "kind": np.full(len(shards), batch["kind"][row].as_py()),
                         "keys": lists(keys.view(np.int64), offsets_of(sizes)),
                         "counts": lists(counts.astype(np.int32), offsets_of(sizes)),
                     }
                 )
 
-    asked = blocks.mapInArrow(ask, "shard long, block long, keys array<long>, counts array<int>")
-    return asked.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+    return blocks.mapInArrow(ask, _QUESTIONS).groupBy("shard").applyInArrow(_answer, _ANSWERS)
 
 
 def totals_in_order(answers: pa.Table) -> np.ndarray:
@@ -156,12 +158,11 @@ def _answer(asked: pa.Table) -> pa.Table:
     _, codes = np.unique(keys.flatten().to_numpy(), return_inverse=True)
     totals = np.bincount(codes, counts.flatten().to_numpy()).astype(np.int64)
     answers, offsets = totals[codes], offsets_of(sizes_of(keys))
-    is_large = answers >= _LARGE
-    buffers = map(pa.py_buffer, (offsets.astype(np.int32), answers.clip(0, _LARGE).astype(np.uint8)))
+    is_large, as_bytes = answers >= _LARGE, answers.clip(0, _LARGE).astype(np.uint8)
+    buffers = map(pa.py_buffer, (offsets.astype(np.int32), as_bytes))
     return pa.table(
         {
-            "shard": asked["shard"],
-            "block": asked["block"],
+            **{name: asked[name] for name in ("shard", "block", "kind")},
             "totals": pa.Array.from_buffers(pa.binary(), len(asked), [None, *buffers]),
             "large_totals": lists(answers[is_large], offsets_of(is_large)[offsets]),
             "n_counted": (np.arange(len(asked)) == 0) * np.count_nonzero(totals),
