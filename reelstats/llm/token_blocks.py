@@ -5,6 +5,9 @@ Here documents are stored in blocks of word numbers. A block sends each of its *
 once, with its own count, to the shard that owns the key's range. Shards add the counts up and
 answer with bare totals in the order asked. A key arrives at most once per block however common it
 is, and shards grow in number with the corpus, so no group grows with the data or its skew.
+
+With very many shards, a block would have only a key or two for each. Its keys then go to far fewer
+*relays*, each of which pools a range of keys from many blocks and asks the shards on their behalf.
 """
 
 import math
@@ -23,11 +26,12 @@ from reelstats.llm.words import Words, extend
 
 _BLOCK_BYTES = 2**23
 _KEYS_PER_SHARD = 2**20
+_MAX_DIRECT_SHARDS = 2**16
 _BEFORE_TEXT, _END_OF_TEXT = np.uint64(1), np.uint64(2)
 # Most totals are small and travel as one byte; this byte says to take the next large total instead.
 _LARGE = 255
 _ADDRESS = "shard long, block long, kind long"
-_QUESTIONS = f"{_ADDRESS}, keys array<long>, counts array<int>"
+_QUESTIONS = f"{_ADDRESS}, keys array<long>, counts array<long>"
 _ANSWERS = f"{_ADDRESS}, totals binary, large_totals array<long>, n_counted long"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -87,23 +91,17 @@ def corpus_totals(
     :func:`totals_in_order`. The column ``n_counted`` adds up to the number of keys above zero.
     """
     n_shards = max(math.ceil(n_tokens / _KEYS_PER_SHARD), 1)
+    is_direct = n_shards <= _MAX_DIRECT_SHARDS
+    n_ranges = n_shards if is_direct else math.isqrt(n_shards) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, number in enumerate(batch["block"].to_pylist()):
+            for row, sender in enumerate(batch.select(["block", "kind"]).to_pylist()):
                 keys, counts = count(Block.unpack(batch, row))
-                shards, sizes = tally(((keys >> 32) * n_shards >> 32).view(np.int64))
-                yield pa.record_batch(
-                    {
-                        "shard": shards,
-                        "block": np.full(len(shards), number),
-                        "kind": np.full(len(shards), batch["kind"][row].as_py()),
-                        "keys": lists(keys.view(np.int64), offsets_of(sizes)),
-                        "counts": lists(counts.astype(np.int32), offsets_of(sizes)),
-                    }
-                )
+                yield from _questions(keys, counts, n_ranges, **sender).to_batches()
 
-    return blocks.mapInArrow(ask, _QUESTIONS).groupBy("shard").applyInArrow(_answer, _ANSWERS)
+    questions = blocks.mapInArrow(ask, _QUESTIONS)
+    return _answered(questions) if is_direct else _answered_through_relays(questions, n_ranges)
 
 
 def totals_in_order(answers: pa.Table) -> np.ndarray:
@@ -153,18 +151,62 @@ def _packed_block(kind: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    keys, counts = (asked[name].combine_chunks() for name in ("keys", "counts"))
-    _, codes = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-    totals = np.bincount(codes, counts.flatten().to_numpy()).astype(np.int64)
-    answers, offsets = totals[codes], offsets_of(sizes_of(keys))
-    is_large, as_bytes = answers >= _LARGE, answers.clip(0, _LARGE).astype(np.uint8)
-    buffers = map(pa.py_buffer, (offsets.astype(np.int32), as_bytes))
+def _questions(
+    keys: np.ndarray, counts: np.ndarray, n_shards: int, block: int, kind: int
+) -> pa.Table:
+    """Ascending keys and their counts, as a row for each of ``n_shards`` ranges that has any."""
+    shards, sizes = tally(((keys >> 32) * n_shards >> 32).view(np.int64))
+    return pa.table(
+        {
+            "shard": shards,
+            "block": np.full(len(shards), block),
+            "kind": np.full(len(shards), kind),
+            "keys": lists(keys.view(np.int64), offsets_of(sizes)),
+            "counts": lists(counts, offsets_of(sizes)),
+        }
+    )
+
+
+def _pooled(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys asked for, their summed counts, and each asked key's place among them."""
+    keys, counts = (asked[x].combine_chunks().flatten().to_numpy() for x in ("keys", "counts"))
+    different, places = np.unique(keys.view(np.uint64), return_inverse=True)
+    return different, np.bincount(places, counts).astype(np.int64), places
+
+
+def _replies(asked: pa.Table, totals: np.ndarray, n_counted: int) -> pa.Table:
+    offsets, is_large = offsets_of(sizes_of(asked["keys"])), totals >= _LARGE
+    buffers = map(pa.py_buffer, (offsets.astype(np.int32), totals.clip(0, _LARGE).astype(np.uint8)))
     return pa.table(
         {
             **{name: asked[name] for name in ("shard", "block", "kind")},
             "totals": pa.Array.from_buffers(pa.binary(), len(asked), [None, *buffers]),
-            "large_totals": lists(answers[is_large], offsets_of(is_large)[offsets]),
-            "n_counted": (np.arange(len(asked)) == 0) * np.count_nonzero(totals),
+            "large_totals": lists(totals[is_large], offsets_of(is_large)[offsets]),
+            "n_counted": (np.arange(len(asked)) == 0) * n_counted,
         }
     )
+
+
+def _answered(questions: DataFrame) -> DataFrame:
+    def answer(asked: pa.Table) -> pa.Table:
+        _, totals, places = _pooled(asked)
+        return _replies(asked, totals[places], np.count_nonzero(totals))
+
+    return questions.groupBy("shard").applyInArrow(answer, _ANSWERS)
+
+
+def _answered_through_relays(questions: DataFrame, n_ranges: int) -> DataFrame:
+    """Each range of keys has ``n_ranges`` relays, and as many shards behind them."""
+
+    def forward(asked: pa.Table) -> pa.Table:
+        keys, counts, _ = _pooled(asked)
+        return _questions(keys, counts, n_ranges**2, block=asked["relay"][0].as_py(), kind=0)
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        totals = totals_in_order(answers)[_pooled(asked)[2]]
+        return _replies(asked, totals, answers["n_counted"].to_numpy().sum())
+
+    relay = F.col("shard") * n_ranges + F.pmod(F.xxhash64("block"), F.lit(n_ranges))
+    relays = questions.withColumn("relay", relay).groupBy("relay")
+    answers = _answered(relays.applyInArrow(forward, _QUESTIONS))
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(hand_back, _ANSWERS)

@@ -72,7 +72,9 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(token_blocks, "_KEYS_PER_SHARD", 2**12)
 
 
-def test_scores_of_odd_rows_match_plain_counting(spread_out, small_blocks):
+@pytest.mark.parametrize("direct_shards", [1000, 2], ids=["direct", "through relays"])
+def test_odd_rows_score_as_by_plain_counts(spread_out, small_blocks, monkeypatch, direct_shards):
+    monkeypatch.setattr(token_blocks, "_MAX_DIRECT_SHARDS", direct_shards)
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 50_000), *(chained(at, 40) for at in range(150))]
     rows = [*enumerate(texts), (None, "one two"), (3, "one"), (3, "one")]
     docs = with_clashes(documents(spread_out, rows), "score", "held_out", "kind", "document")
