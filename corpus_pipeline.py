@@ -5,6 +5,8 @@ but the last return the columns that they were given. ``sf_dir`` holds ``labels`
 ``benchmark``. No rows give no rows; the operators say what becomes of null and repeated ones.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from reelstats.llm.jaccard_join import drop_near_copies
 from reelstats.llm.queries import MIN_QUALITY, fit_quality_classifier
 from reelstats.llm.secret_scan import SecretScanner, bootstrap_samples
 from reelstats.llm.tables import BENCHMARK, DOCUMENTS, LABELS
-from reelstats.workspace import RollingStage
+from reelstats.session import build_session
+from reelstats.workspace import RollingStage, release_staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store its result in a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    try:
+        run(spark, args.tables).write.parquet(args.output)
+    finally:
+        release_staged(spark)
+
+
+if __name__ == "__main__":
+    main()
