@@ -7,7 +7,7 @@
 
 To find components, a first pass gives each set just two seats, which connects even a huge cluster
 of near copies at linear cost. The second pass then leaves out only pairs that are already
-connected. No candidate is ever dropped.
+connected or provably unlinked. No candidate is ever dropped.
 """
 
 import math
@@ -17,7 +17,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.jaccard_tiles import CHUNK_SETS, chunks_needed, compare
+from reelstats.functions.columns import record
+from reelstats.llm.jaccard_tiles import CHUNK_SETS, chunks_needed, compare, reaches
 from reelstats.llm.shingle_sets import shingle_sets
 from reelstats.llm.tables import document_key
 from reelstats.llm.token_blocks import shuffle_files_released
@@ -25,6 +26,9 @@ from reelstats.operators.components import connected_components
 from reelstats.operators.joins import lookup
 from reelstats.workspace import stage
 
+# Sets per chunk in the first pass, where small chunks connect a cluster as well as large ones.
+_TRIAL_SETS = 32
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -129,24 +133,38 @@ def _band(size: Column) -> Column:
 
 
 def _group_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``group, node, n_shingles``, such that any two linked sets share a group.
+    """``group, node, n_shingles, leads``, such that two linked sets share a group that one leads.
 
-    A set enters the bands of all sizes that a partner no larger than itself can have.
+    A set enters the bands of all sizes that a partner no larger than itself can have. Two sets
+    overlap at most in the shingles from their first common one on (Xiao et al., 2008). A set
+    ``leads`` if those suffice for a partner of its own size, as they must in the smaller of two.
     """
     size = F.col("n_shingles")
+
+    def could_link_with(other_size: Column) -> Column:
+        return reaches(F.col("n_shared") - F.col("place"), size + other_size, threshold)
+
     smallest_partner = F.greatest(F.floor(size * float(threshold)), F.lit(1))
-    postings = sets.withColumn(
-        "band", F.explode(F.sequence(_band(smallest_partner), _band(size)))
-    ).select("node", "n_shingles", "band", F.explode("rarest").alias("shingle"))
+    banded = sets.withColumn("band", F.explode(F.sequence(_band(smallest_partner), _band(size))))
+    postings = banded.select(
+        "node", size, "n_shared", "band", F.posexplode("rarest").alias("place", "shingle")
+    )
     shared = (
         postings.groupBy("band", "shingle")
-        .agg(F.min("node").alias("lowest"), F.count("*").alias("n_sets"))
-        .where(F.col("n_sets") > 1)
-        .drop("n_sets")
+        .agg(
+            F.min("node").alias("lowest"),
+            F.min(F.when(could_link_with(size), size)).alias("smallest_leader"),
+            F.count("*").alias("n_sets"),
+        )
+        .where((F.col("n_sets") > 1) & F.col("smallest_leader").isNotNull())
     )
     # Should two groups get the same hash, they merge, which costs time but loses nothing.
-    group = F.xxhash64("lowest", "band").alias("group")
-    return lookup(postings, shared, ["band", "shingle"]).select(group, "node", size).distinct()
+    return (
+        lookup(postings, shared, ["band", "shingle"])
+        .where(could_link_with(F.col("smallest_leader")))
+        .groupBy(F.xxhash64("lowest", "band").alias("group"), "node", size)
+        .agg(F.bool_or(could_link_with(size)).alias("leads"))
+    )
 
 
 def _trial_seats(members: DataFrame) -> DataFrame:
@@ -160,7 +178,8 @@ def _trial_seats(members: DataFrame) -> DataFrame:
         .agg(F.array(largest, random).alias("groups"))
         .select("node", "n_shingles", F.posexplode("groups").alias("pick", "group"))
     )
-    n_chunks = chunks_needed(F.count("*"), F.sum("n_shingles")).alias("n_chunks")
+    load = F.count("*") * CHUNK_SETS / _TRIAL_SETS
+    n_chunks = chunks_needed(load, F.sum("n_shingles")).alias("n_chunks")
     chunk = F.pmod(F.xxhash64("node", "pick"), F.col("n_chunks"))
     return (
         lookup(picks, picks.groupBy("group").agg(n_chunks), ["group"])
@@ -171,33 +190,65 @@ def _trial_seats(members: DataFrame) -> DataFrame:
 
 
 def _complete_seats(members: DataFrame) -> DataFrame:
-    """Seats that bring together, once, any two sets of a group that differ in their component.
+    """Seats at which any two sets of a group meet once, if one leads and their components differ.
 
-    A group's largest component, if it is large, is its *core* and has chunks of its own. Those
-    meet the chunks of the rest, but not each other.
+    Two crowds therefore need not meet among themselves, and get chunks of their own if they are
+    large: the group's biggest component, its *core*, and the *followers* outside it that do not
+    lead. Chunks are numbered first for the *rest*, then for the followers, then for the core.
     """
-    parts = members.groupBy("group", "component").agg(
-        F.count("*").alias("n_sets"), F.sum("n_shingles").alias("volume")
+    n_rest, n_followers, n_core = map(F.col, ("n_rest", "n_followers", "n_core"))
+    crowd = (
+        F.when(F.col("component") == F.col("core"), record(first=n_rest + n_followers, size=n_core))
+        .when(~F.col("leads") & (n_followers > 0), record(first=n_rest, size=n_followers))
+        .otherwise(record(first=0, size=0))
     )
-    largest = F.max(F.struct("n_sets", "volume", "component"))
-    core = F.when(largest["n_sets"] > CHUNK_SETS // 8, largest)
-    core_sets, core_volume = (F.coalesce(core[name], F.lit(0)) for name in ("n_sets", "volume"))
-    n_rest = chunks_needed(F.sum("n_sets") - core_sets, F.sum("volume") - core_volume)
-    layouts = parts.groupBy("group").agg(
-        core["component"].alias("core"),
-        n_rest.alias("n_rest"),
-        chunks_needed(core_sets, core_volume).alias("n_core"),
-        F.count("*").alias("n_components"),
+    first, n_own = F.col("crowd.first"), F.col("crowd.size")
+    chunk = first + F.pmod(F.xxhash64("node"), F.when(n_own > 0, n_own).otherwise(n_rest))
+    meetings = F.explode(F.sequence(F.lit(0), n_rest + n_followers + n_core - n_own - 1))
+    met = F.col("meeting") + F.when(F.col("meeting") >= first, n_own).otherwise(0)
+    return (
+        lookup(members, _layouts(members), ["group"])
+        .withColumn("crowd", crowd)
+        .withColumns({"chunk": chunk, "meeting": meetings})
+        .withColumns({"low": F.least("chunk", met), "high": F.greatest("chunk", met)})
     )
 
-    in_core, draw = F.col("component").eqNullSafe(F.col("core")), F.xxhash64("node")
-    n_rest, n_core = F.col("n_rest"), F.col("n_core")
-    chunk = F.when(in_core, n_rest + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_rest))
-    n_met = F.when(in_core, n_rest).otherwise(n_rest + n_core)
-    return (
-        lookup(members, layouts.where(F.col("n_components") > 1), ["group"])
-        .withColumns({"chunk": chunk, "met": F.explode(F.sequence(F.lit(0), n_met - 1))})
-        .withColumns({"low": F.least("chunk", "met"), "high": F.greatest("chunk", "met")})
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """The ``core`` and each crowd's number of chunks, for the groups in which any two sets meet."""
+
+    def load(counts: Column) -> Column:
+        volume = F.when(counts, F.col("n_shingles")).otherwise(0)
+        return record(sets=F.count_if(counts), shingles=F.sum(volume))
+
+    def total(name: str) -> Column:
+        return record(**{x: F.sum(f"{name}.{x}") for x in ("sets", "shingles")})
+
+    def without(whole: Column, part: Column) -> Column:
+        return record(**{x: whole[x] - F.coalesce(part[x], F.lit(0)) for x in ("sets", "shingles")})
+
+    def chunks(crowd: Column) -> Column:
+        return F.coalesce(chunks_needed(crowd["sets"], crowd["shingles"]), F.lit(0))
+
+    components = members.groupBy("group", "component").agg(
+        load(F.lit(True)).alias("everyone"), load(~F.col("leads")).alias("followers")
+    )
+    biggest, min_crowd = F.max(F.struct("everyone", "followers", "component")), CHUNK_SETS // 8
+    groups = components.groupBy("group").agg(
+        F.when(biggest["everyone"]["sets"] > min_crowd, biggest).alias("core"),
+        total("everyone").alias("everyone"),
+        total("followers").alias("followers"),
+        F.count("*").alias("n_components"),
+    )
+    outside = without(F.col("followers"), F.col("core.followers"))
+    followers = F.when(outside["sets"] > min_crowd, outside)
+    rest = without(without(F.col("everyone"), F.col("core.everyone")), followers)
+    return groups.where(F.col("n_components") > 1).select(
+        "group",
+        F.col("core.component").alias("core"),
+        chunks(rest).alias("n_rest"),
+        chunks(followers).alias("n_followers"),
+        chunks(F.col("core.everyone")).alias("n_core"),
     )
 
 

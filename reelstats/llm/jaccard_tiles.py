@@ -5,6 +5,7 @@ it sits in, and the component that it is already known to belong to.
 """
 
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.arrays import find, offsets_of, reduce_segments, slices
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 CHUNK_SETS = 512
 CHUNK_SHINGLES = 2**20
 
@@ -48,7 +51,8 @@ def compare(seats: DataFrame, sets: DataFrame, threshold: Fraction, every_link:
     return loaded.groupBy(*_TILE).applyInArrow(verify, "node long, other long, similarity double")
 
 
-def _reaches(overlap: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+def reaches(overlap: Counts, both_sizes: Counts, threshold: Fraction) -> Counts:
+    """Whether two sets with this overlap and this sum of sizes are linked, in exact arithmetic."""
     return threshold.denominator * overlap >= threshold.numerator * (both_sizes - overlap)
 
 
@@ -71,7 +75,7 @@ def _possible_links(tile: pa.Table, threshold: Fraction) -> np.ndarray:
         unequal_bits = np.bitwise_count(folded[:, left] ^ folded[:, None, right]).sum(0, np.int64)
         both_sizes = sizes[left] + sizes[right]
         differing = np.maximum(unequal_bits, np.abs(sizes[left] - sizes[right]))
-        could_reach = _reaches((both_sizes - differing) // 2, both_sizes, threshold)
+        could_reach = reaches((both_sizes - differing) // 2, both_sizes, threshold)
         is_possible[left, right] = could_reach & (components[left] != components[right])
     return np.triu(is_possible) if low == high else is_possible
 
@@ -87,7 +91,7 @@ def _exact_links(tile: pa.Table, threshold: Fraction, every_link: bool) -> pa.Ta
         is_shared = find(shingles[row], np.concatenate([shingles[x] for x in others])) >= 0
         overlap = reduce_segments(np.add, is_shared, offsets_of(sizes[others]), np.int64)
         both_sizes = sizes[row] + sizes[others]
-        linked = np.flatnonzero(_reaches(overlap, both_sizes, threshold))
+        linked = np.flatnonzero(reaches(overlap, both_sizes, threshold))
         if not every_link:
             joined, one_each = np.unique(components[others[linked]], return_index=True)
             components[find(joined, components) >= 0] = components[row]

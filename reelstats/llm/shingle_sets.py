@@ -14,7 +14,7 @@ from reelstats.llm.words import scramble
 from reelstats.workspace import stage, staged
 
 _SETS = (
-    "doc_id long, text_hash long, n_shingles long, digest binary,"
+    "doc_id long, text_hash long, n_shingles long, n_shared long, digest binary,"
     " rarest array<long>, bitmap binary, shingles binary"
 )
 
@@ -22,11 +22,12 @@ _SETS = (
 def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """A stored table with a unique ``node`` for each row of ``docs``.
 
-    Equal sets have the same 128-bit ``digest``. With all shingles of the corpus ordered by their
-    number of documents, two sets that reach ``threshold`` must share one of the first
-    ``n - ceil(threshold * n) + 1`` shingles of each. ``rarest`` holds those of them that occur in
-    another document too. Most sets have none, and so are similar to nothing. The others also get
-    their sorted ``shingles`` and a ``bitmap``, at least on the lowest node of each digest.
+    Equal sets have the same 128-bit ``digest``, and ``n_shared`` of a set's shingles occur in
+    another document too. With all shingles of the corpus ordered by their number of documents, two
+    sets that reach ``threshold`` must share one of the first ``n - ceil(threshold * n) + 1``
+    shingles of each. ``rarest`` holds the shared ones among those, in that order. Most sets have
+    none, and so are similar to nothing. The others also get their sorted ``shingles`` and a
+    ``bitmap``, at least on the lowest node of each digest.
     """
     document = F.struct(F.col("doc_id").cast("long"), F.xxhash64("text")).cast(
         "struct<doc_id long, text_hash long>"
@@ -98,6 +99,7 @@ class _Sets:
             bitmaps[row], arrays[row] = bitmap_of(own), own.tobytes()
         return {
             "n_shingles": pa.array(sizes),
+            "n_shared": pa.array(sizes - n_unique),
             "digest": pa.array(digests, pa.binary()),
             "rarest": pa.array(rarest, pa.list_(pa.int64())),
             "bitmap": pa.array(bitmaps, pa.binary()),

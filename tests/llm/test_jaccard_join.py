@@ -4,14 +4,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from reelstats.llm import jaccard_join, jaccard_tiles, queries, token_blocks
+from reelstats.llm import jaccard_join, jaccard_tiles, queries, queries_sql, token_blocks
 from reelstats.llm.jaccard_join import JaccardJoin, drop_near_copies
 from reelstats.llm.shingle_sets import bitmap_of
 from reelstats.llm.tables import DOCUMENTS
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashes, words_of
-from tests.support import assert_rows, stored_rows
+from tests.support import assert_matches_sql, assert_rows, stored_rows
 
 
 def shingles(text, width):
@@ -41,6 +40,7 @@ def plain_components(texts, width, percent):
 def small_tiles(monkeypatch):
     monkeypatch.setattr(jaccard_tiles, "CHUNK_SETS", 16)
     monkeypatch.setattr(jaccard_join, "CHUNK_SETS", 16)
+    monkeypatch.setattr(jaccard_join, "_TRIAL_SETS", 16)
     monkeypatch.setattr(token_blocks, "_BLOCK_BYTES", 2**14)
     monkeypatch.setattr(token_blocks, "_KEYS_PER_SHARD", 2**12)
 
@@ -89,7 +89,19 @@ def test_bitmaps_never_differ_more_than_their_sets():
         assert np.bitwise_count(folded ^ narrow).sum() <= cut
 
 
-def test_cluster_of_near_copies_takes_a_few_seats_for_each(spark, small_tiles, monkeypatch):
+@pytest.mark.parametrize(
+    "texts, n_components, seats_each",
+    [
+        ([edited(prose(1, 300), seed, 2) for seed in range(1200)], 1, 4),
+        ([f"{prose(1, 100)} {prose(seed, 20)}" for seed in range(2, 1202)], 1200, 0),
+        # Beside its two trial seats, a set meets the up to three chunks that found the hub.
+        ([f"{prose(1, 100)} {prose(seed, 20 * (seed != 99))}" for seed in range(2, 1202)], 1, 8),
+    ],
+    ids=["all linked", "all just too different", "all linked through one"],
+)
+def test_huge_cluster_takes_few_seats_per_set(
+    spark, small_tiles, monkeypatch, texts, n_components, seats_each
+):
     seats_taken = []
 
     def counting(seats, *others):
@@ -97,9 +109,9 @@ def test_cluster_of_near_copies_takes_a_few_seats_for_each(spark, small_tiles, m
         return jaccard_tiles.compare(seats, *others)
 
     monkeypatch.setattr(jaccard_join, "compare", counting)
-    docs = documents(spark, [edited(prose(1, 300), seed, 2) for seed in range(1200)])
-    assert JaccardJoin.of(docs).components().agg(F.max("component_id")).first()[0] == 0
-    assert sum(seats_taken) <= 4 * 1200
+    components = JaccardJoin.of(documents(spark, texts)).components()
+    assert components.where("is_first").count() == n_components
+    assert sum(seats_taken) <= seats_each * len(texts)
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -120,4 +132,6 @@ def test_no_documents_and_impossible_thresholds(spark):
 
 def test_query_on_the_sample_tables(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, DOCUMENTS)}
-    assert_rows(queries.near_copy_components(spark, sample_dir), plain_components(texts, 3, 90))
+    components = queries.near_copy_components(spark, sample_dir)
+    assert_rows(components, plain_components(texts, 3, 90))
+    assert_matches_sql(components, queries_sql.NEAR_COPY_COMPONENTS, sample_dir)
