@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Bytes of text, or elements of arrays, that a task works on at a time.
-SLICE_SIZE = 2**21
+SLICE_SIZE = 2**20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

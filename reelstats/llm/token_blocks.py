@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from reelstats.llm.arrays import lists, offsets_of, sizes_of, slices, tally
 from reelstats.llm.words import Words, extend
 
-_BLOCK_BYTES = 2**23
+_BLOCK_BYTES = 2**22
 _KEYS_PER_SHARD = 2**20
-_MAX_DIRECT_SHARDS = 2**16
+_MAX_DIRECT_SHARDS = 2**15
 _BEFORE_TEXT, _END_OF_TEXT = np.uint64(1), np.uint64(2)
 # Most totals are small and travel as one byte; this byte says to take the next large total instead.
 _LARGE = 255
@@ -125,26 +125,22 @@ def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kinds = batch["kind"].to_numpy()
+        kinds, sizes = batch["kind"].to_numpy(), sizes_of(batch["text"])
         for kind in np.unique(kinds).tolist():
-            alike = batch.filter(kinds == kind)
-            for part in slices(sizes_of(alike["text"]), _BLOCK_BYTES):
-                yield _packed_block(kind, alike[part])
+            alike = np.flatnonzero(kinds == kind)
+            for part in slices(sizes[alike], _BLOCK_BYTES):
+                yield _packed_block(kind, batch.take(alike[part]))
 
 
 def _packed_block(kind: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-    lengths, tokens = [], []
-    for part in slices(sizes_of(rows["text"]), _BLOCK_BYTES // 8):
-        words = Words.between_spaces(rows["text"][part], lower_ascii=True)
-        lengths.append(words.counts + 1)
-        tokens.append(np.insert(words.hashes(), words.offsets[1:], _END_OF_TEXT))
-    numbers, vocabulary = pd.factorize(np.concatenate(tokens))
+    words = Words.between_spaces(rows["text"], lower_ascii=True)
+    numbers, vocabulary = pd.factorize(np.insert(words.hashes(), words.offsets[1:], _END_OF_TEXT))
     return pa.record_batch(
         {
             "kind": [kind],
             "n_tokens": [len(numbers)],
             "documents": lists(rows["document"], [0, len(rows)]),
-            "lengths": [np.concatenate(lengths)],
+            "lengths": [words.counts + 1],
             "vocabulary": [vocabulary.tobytes()],
             "numbers": [pa.compress(numbers.astype(np.int32), "zstd", asbytes=True)],
         }

@@ -38,6 +38,7 @@ _EMBEDDING = 8
 _HIDDEN = 16
 _MIN_TEXTS = 3
 _SCORED_AT_ONCE = 512
+_GRAMS_AT_ONCE = 2**16
 _BATCH = 64
 _PASSES = 3
 _NETWORK_RATE = 0.02
@@ -197,7 +198,7 @@ class _Lookup:
 
     def all_vectors(self) -> np.ndarray:
         vectors = np.empty((len(self.word_rows), 2 * _EMBEDDING), np.float32)
-        for words in slices(self._gram_counts, 2**16):
+        for words in slices(self._gram_counts, _GRAMS_AT_ONCE):
             vectors[words] = self.vectors(words)
         return vectors
 
@@ -255,6 +256,10 @@ def _character_grams(
     lengths = (ends - starts)[:, None]
     counts = np.maximum(lengths - np.array(GRAM_LENGTHS) + 1, 0)
     counts[:, 0] = np.maximum(counts[:, 0], 1)
-    places = ranges(np.repeat(starts, len(GRAM_LENGTHS)), counts.ravel())
-    sizes = np.repeat(np.minimum(lengths, GRAM_LENGTHS).ravel(), counts.ravel())
-    return scramble(short_spans(data, places, sizes)), offsets_of(counts.sum(axis=1))
+    offsets = offsets_of(counts.sum(axis=1))
+    keys = np.empty(offsets[-1], np.uint64)
+    for part in slices(np.diff(offsets), _GRAMS_AT_ONCE):
+        places = ranges(np.repeat(starts[part], len(GRAM_LENGTHS)), counts[part].ravel())
+        sizes = np.repeat(np.minimum(lengths[part], GRAM_LENGTHS).ravel(), counts[part].ravel())
+        keys[offsets[part.start] : offsets[part.stop]] = scramble(short_spans(data, places, sizes))
+    return keys, offsets

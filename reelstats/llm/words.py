@@ -20,6 +20,7 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_FACTOR = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_FACTOR = np.uint64(0x94D049BB133111EB)
 
+_SPANS_AT_ONCE = 2**15
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _SPACES_ONLY = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256))
@@ -65,13 +66,17 @@ def short_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
 
 def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The hash of each span of ``data``, however long."""
-    lengths = ends - starts
-    pieces = (lengths + 7) // 8
-    steps = 8 * ranges(0, pieces)
-    sizes = np.minimum(np.repeat(lengths, pieces) - steps, 8)
-    values = short_spans(data, np.repeat(starts, pieces) + steps, sizes)
-    terms = extend((steps + sizes).view(np.uint64), values)
-    return reduce_segments(np.add, terms, offsets_of(pieces))
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        part = slice(first, first + _SPANS_AT_ONCE)
+        lengths = ends[part] - starts[part]
+        pieces = (lengths + 7) // 8
+        steps = 8 * ranges(0, pieces)
+        sizes = np.minimum(np.repeat(lengths, pieces) - steps, 8)
+        values = short_spans(data, np.repeat(starts[part], pieces) + steps, sizes)
+        terms = extend((steps + sizes).view(np.uint64), values)
+        hashes[part] = reduce_segments(np.add, terms, offsets_of(pieces))
+    return hashes
 
 
 @dataclass(frozen=True)
@@ -106,7 +111,8 @@ class Words:
     @classmethod
     def _locate(cls, raw: bytes, data: bytes, borders: np.ndarray) -> "Words":
         in_word = np.frombuffer(data, np.uint8) != SPACE
-        starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T.copy()
+        starts = np.flatnonzero(in_word[1:] > in_word[:-1]) + 1
+        ends = np.flatnonzero(in_word[1:] < in_word[:-1]) + 1
         return cls(raw, data, borders, starts, ends, starts.searchsorted(borders))
 
     @property
