@@ -44,7 +44,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text they decode to."""
     tokenizer = BytePairTokenizer.load()
-    encoded = _documents(spark, data_dir).withColumn("ids", tokenizer.encode("text"))
+    # A generator, unlike a projection, is not copied into the decoding and run a second time.
+    ids = F.explode(F.array(tokenizer.encode("text"))).alias("ids")
+    encoded = _documents(spark, data_dir).select("doc_id", ids)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -15,7 +15,7 @@ from reelstats.llm import bpe, queries
 from reelstats.llm.bpe import DEFAULT_VOCABULARY, BytePairTokenizer, MinimumTree, MinimumTrees
 from reelstats.llm.tables import DOCUMENTS
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import assert_rows, stored_rows
+from tests.support import assert_rows, final_plan, stored_rows
 
 FRAGMENTS = ["a", "aa", "the", " ", "  ", "\n", "'s", "'LL", "12", "é", "́", "漢", "😀", "="]
 FRAGMENTS += [" ", "\x1c", "\x85", "<|endoftext|>", "<|", "²"]
@@ -92,5 +92,6 @@ def test_query_on_the_sample_tables(spark, sample_dir, theirs):
         texts = ",".join(map(str, ids)), theirs.decode(ids, skip_special_tokens=False)
         return row["doc_id"], len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in texts)
 
-    wanted = map(expected, stored_rows(sample_dir, DOCUMENTS))
-    assert_rows(queries.token_round_trip(spark, sample_dir), wanted)
+    result = queries.token_round_trip(spark, sample_dir)
+    assert_rows(result, map(expected, stored_rows(sample_dir, DOCUMENTS)))
+    assert final_plan(result).split("== Initial Plan ==")[0].count("encode_texts") == 1
