@@ -158,11 +158,11 @@ class QualityClassifier:
         examples = training_table(docs, chosen, max_bytes, tags.alias("tags"))
         if not examples.num_rows:
             return cls(None, tags)
-        texts, tag_lists = examples["text"].combine_chunks(), examples["tags"].combine_chunks()
-        parts = slices(sizes_of(texts), SLICE_SIZE)
-        features = Features.joined([Features.of(texts[at], tag_lists[at], n_slots) for at in parts])
         machine = FactorisationMachine(n_slots, rank)
-        machine.fit(features, examples["label"].to_numpy(), steps)
+        machine.fit(_features_of(examples, n_slots), examples["label"].to_numpy(), steps)
+        # Arrow would otherwise hold on to the sample's memory for the rest of a long job.
+        del examples
+        pa.default_memory_pool().release_unused()
         return cls(machine, tags)
 
     def score(self) -> Column:
@@ -176,6 +176,15 @@ class QualityClassifier:
         return vectorised(self.machine.probabilities, "double", "text", self.tags)
 
 
+def _features_of(examples: pa.Table, n_slots: int) -> Features:
+    parts = (
+        batch[part]
+        for batch in examples.to_batches()
+        for part in slices(sizes_of(batch["text"]), SLICE_SIZE)
+    )
+    return Features.joined([Features.of(part["text"], part["tags"], n_slots) for part in parts])
+
+
 def _structure(words: Words, word_rows: np.ndarray, repeats: np.ndarray) -> np.ndarray:
     """A row of statistics per text, each scaled to a range of a few units."""
     n_words = np.maximum(words.counts, 1)
