@@ -86,11 +86,13 @@ def score_corpus(
         retained, deleted = (sizes.get(each, _Size()) for each in (_RETAINED, _DELETED))
         training = _Size(retained.documents + deleted.documents, retained.tokens + deleted.tokens)
 
-        # One order at a time, so that only one order's keys are ever on the shuffle disks.
+        # One order at a time and the largest first, which keeps the peak use of disk low.
         n_tokens = sum(size.tokens for size in sizes.values())
-        by_order = [tables.enter_context(staged(_counts(blocks, n, n_tokens))) for n in orders]
-        n_choices = 1 + (by_order[0].agg(F.sum("n_counted")).first()[0] or 0)
-        answers = reduce(DataFrame.union, by_order)
+        by_order = {
+            n: tables.enter_context(staged(_counts(blocks, n, n_tokens))) for n in reversed(orders)
+        }
+        n_choices = 1 + (by_order[1].agg(F.sum("n_counted")).first()[0] or 0)
+        answers = reduce(DataFrame.union, by_order.values())
 
         events = _deleted_events(blocks, answers, orders, retained, deleted)
         weights = _learn_weights(tables.enter_context(staged(events)), orders, n_choices, tolerance)

@@ -31,7 +31,8 @@ _BEFORE_TEXT, _END_OF_TEXT = np.uint64(1), np.uint64(2)
 # Most totals are small and travel as one byte; this byte says to take the next large total instead.
 _LARGE = 255
 _ADDRESS = "shard long, block long, kind long"
-_QUESTIONS = f"{_ADDRESS}, keys array<long>, counts array<long>"
+_QUESTIONS = f"{_ADDRESS}, keys array<long>, counts array<int>"
+_POOLED_QUESTIONS = f"{_ADDRESS}, keys array<long>, counts array<long>"
 _ANSWERS = f"{_ADDRESS}, totals binary, large_totals array<long>, n_counted long"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -98,7 +99,7 @@ def corpus_totals(
         for batch in batches:
             for row, sender in enumerate(batch.select(["block", "kind"]).to_pylist()):
                 keys, counts = count(Block.unpack(batch, row))
-                yield from _questions(keys, counts, n_ranges, **sender).to_batches()
+                yield from _questions(keys, np.int32(counts), n_ranges, **sender).to_batches()
 
     questions = blocks.mapInArrow(ask, _QUESTIONS)
     return _answered(questions) if is_direct else _answered_through_relays(questions, n_ranges)
@@ -204,5 +205,5 @@ def _answered_through_relays(questions: DataFrame, n_ranges: int) -> DataFrame:
 
     relay = F.col("shard") * n_ranges + F.pmod(F.xxhash64("block"), F.lit(n_ranges))
     relays = questions.withColumn("relay", relay).groupBy("relay")
-    answers = _answered(relays.applyInArrow(forward, _QUESTIONS))
+    answers = _answered(relays.applyInArrow(forward, _POOLED_QUESTIONS))
     return relays.cogroup(answers.groupBy("block")).applyInArrow(hand_back, _ANSWERS)
