@@ -86,6 +86,12 @@ def sizes_of(values: pa.Array) -> np.ndarray:
     return measure(values).fill_null(0).to_numpy().astype(np.int64)
 
 
+def bytes_of(texts: pa.Array) -> bytes:
+    """The UTF-8 of all texts, one after the other; null has none."""
+    present = texts.drop_null().cast(pa.binary())
+    return pc.binary_join(lists(present, [0, len(present)]), b"")[0].as_py()
+
+
 def vectorised(function: Callable[..., pa.Array], result: str, *columns: Column | str) -> Column:
     """A column of type ``result`` that ``function`` computes from Arrow arrays of ``columns``.
 

@@ -9,20 +9,17 @@ once, and the trees of many pieces of similar length advance together, as column
 import json
 import os
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 
-from reelstats.llm.arrays import lists, offsets_of, ranges, sizes_of, vectorised
+from reelstats.llm.arrays import bytes_of, lists, offsets_of, ranges, sizes_of, vectorised
+from reelstats.llm.pieces import PieceCutter
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# The pieces within which byte-level BPE vocabularies merge.
-PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _NO_TOKEN = -1
 _NO_MERGE = 2**62
@@ -98,11 +95,7 @@ class BytePairTokenizer:
         self._rank_of, self._pairs = ranks, pd.Index(list(ranks), np.int64)
         self._ranks = np.array([*ranks.values(), -1])
         self._merged_ids = np.array([vocabulary[a + b] for a, b in merges], np.int64)
-
-        longest_first = sorted(special_tokens, key=len, reverse=True)
-        specials = "|".join(map(regex.escape, longest_first)) or "(?!)"
-        self._special_pattern = regex.compile(f"({specials})")
-        self._piece_pattern = regex.compile(PIECE_PATTERN)
+        self._cutter = PieceCutter(special_tokens)
 
     @classmethod
     def load(
@@ -146,12 +139,12 @@ class BytePairTokenizer:
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """:meth:`encode` for use inside tasks."""
-        pieces = [self._pieces(text or "") for text in texts.to_pylist()]
-        coded = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
+        pieces, piece_offsets = self._cutter.cut(texts)
+        coded = pieces.dictionary_encode()
         tokens, token_offsets = self._encode_pieces(coded.dictionary)
         uses = coded.indices.to_numpy()
         counts = np.diff(token_offsets)[uses]
-        text_offsets = offsets_of(counts)[offsets_of([len(each) for each in pieces])]
+        text_offsets = offsets_of(counts)[piece_offsets]
         return lists(tokens[ranges(token_offsets[uses], counts)], text_offsets)
 
     def encode_with_offsets(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
@@ -169,18 +162,11 @@ class BytePairTokenizer:
         texts = (data[a:b].decode(errors="replace") for a, b in zip(borders, borders[1:]))
         return pa.array(list(texts), pa.string())
 
-    def _pieces(self, text: str) -> list[str]:
-        pieces = []
-        for place, part in enumerate(self._special_pattern.split(text)):
-            pieces += [part] if place % 2 else self._piece_pattern.findall(part, concurrent=False)
-        return pieces
-
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all ``pieces`` as a ragged array."""
         lengths = sizes_of(pieces)
         offsets = offsets_of(lengths)
-        spelt = pc.binary_join(lists(pieces, [0, len(pieces)]), "")[0].as_buffer()
-        tokens = self._byte_ids[np.frombuffer(spelt, np.uint8)]
+        tokens = self._byte_ids[np.frombuffer(bytes_of(pieces), np.uint8)]
         # Each piece gets more leaves than bytes, so that an empty place ends it on both sides.
         widths = 2 ** np.frexp(lengths)[1].astype(np.int64)
         for spelling, token_id in self.special_tokens.items():
