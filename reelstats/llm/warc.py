@@ -149,7 +149,8 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
         if name.endswith(".txt"):
             file_system, written = folders.resolve(spark, f"{folder}/{name}")
             _, wanted = folders.resolve(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-            file_system.rename(written, wanted)
+            if not file_system.rename(written, wanted):
+                raise OSError(f"Could not give {folder}/{name} the name of an archive")
 
 
 def _entries(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

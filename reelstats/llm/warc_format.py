@@ -61,7 +61,8 @@ def salvage(data: bytes, inflate: bool = True) -> Iterator[Record | Gap]:
 
     After a failed check, each later gzip header or version line is tried until one passes all
     checks. The search starts just behind the damaged record's first byte, since its stated length
-    cannot be trusted. Records that share a gzip member all have that member's extent.
+    cannot be trusted. Records that share a gzip member all have that member's extent, and so has
+    the one gap that stands for all damage among them.
     """
     starts = _MEMBER_OR_RECORD_START if inflate else _RECORD_START
     position, gap = 0, None
@@ -69,7 +70,7 @@ def salvage(data: bytes, inflate: bool = True) -> Iterator[Record | Gap]:
         try:
             if inflate and data.startswith(_GZIP_START, position):
                 content, end = _inflate(data, position)
-                found = salvage(content, inflate=False)
+                found = _salvage_member(content)
             else:
                 found = [_parse(data, position)]
                 end = found[0].end
@@ -86,6 +87,15 @@ def salvage(data: bytes, inflate: bool = True) -> Iterator[Record | Gap]:
         yield gap
 
 
+def _salvage_member(content: bytes) -> Iterator[Record | Gap]:
+    """The records of an inflated member and its first gap, which quarantines the whole member."""
+    is_quarantined = False
+    for found in salvage(content, inflate=False):
+        if isinstance(found, Record) or not is_quarantined:
+            yield found
+        is_quarantined |= isinstance(found, Gap)
+
+
 def _inflate(data: bytes, start: int) -> tuple[bytes, int]:
     """The content and the end of the gzip member at ``start``; zlib verifies its checksum."""
     inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), start

@@ -65,6 +65,13 @@ def test_reads_foreign_styles_and_records_nested_in_payloads():
     assert payloads(found) == [b"hi", record(b"inner")] and found[0].fields["note"] == "folded line"
 
 
+def test_member_with_many_damaged_records_is_quarantined_once():
+    member = gzip.compress((record(b"abc").replace(b"abc", b"abd") + record(b"ok")) * 50)
+    gap, *records = salvage(member)
+    assert gap == Gap(0, len(member), "wrong digest")
+    assert [each.payload for each in records] == [b"ok"] * 50
+
+
 def test_decompression_bomb_is_set_aside(monkeypatch):
     monkeypatch.setattr(warc_format, "MAX_MEMBER_BYTES", 1000)
     gap, rest = salvage(gzip.compress(bytes(10**5)) + record(b"ok"))
