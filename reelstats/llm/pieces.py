@@ -22,6 +22,7 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SIGN, _LETTER, _DIGIT, _SPACE = range(4)
 _CLASS_PATTERNS = {_LETTER: r"\p{L}", _DIGIT: r"\p{N}", _SPACE: r"\s"}
 _SURROGATES = slice(0xD800, 0xE000)
+_CLASSED_AT_ONCE = 2**14
 
 
 class PieceCutter:
@@ -81,10 +82,12 @@ def _character_classes() -> np.ndarray:
     from tokenizers import Regex, decoders
 
     classes = np.full(sys.maxunicode + 1, _SIGN, np.uint8)
-    every = np.delete(np.arange(len(classes), dtype="<u4"), _SURROGATES).tobytes()
+    every = np.delete(np.arange(len(classes), dtype="<u4"), _SURROGATES)
     for kind, pattern in _CLASS_PATTERNS.items():
-        drop_others = decoders.Replace(Regex(f"[^{pattern}]{{1,4096}}"), "")
-        classes[_code_points(drop_others.decode([every.decode("utf-32-le")]))] = kind
+        drop_others = decoders.Replace(Regex(f"[^{pattern}]+"), "")
+        for first in range(0, len(every), _CLASSED_AT_ONCE):
+            some = every[first : first + _CLASSED_AT_ONCE].tobytes().decode("utf-32-le")
+            classes[_code_points(drop_others.decode([some]))] = kind
     return classes
 
 
