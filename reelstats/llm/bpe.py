@@ -2,13 +2,13 @@
 
 A text is cut into pieces, and every piece gets a segment tree whose leaves hold the rank and the
 position of each adjacent pair of tokens. The root is thus the leftmost merge of the lowest rank,
-and applying it changes three leaves at logarithmic cost. Equal pieces of a slice of rows are merged
-once, and the trees of many pieces of similar length advance together, as columns of one array.
+and applying it changes three leaves at logarithmic cost. A task remembers the pieces that it has
+merged, and the trees of many pieces of similar length advance together, as columns of one array.
 """
 
 import json
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,7 @@ _NO_TOKEN = -1
 _NO_MERGE = 2**62
 # With fewer trees than this, a step in arrays costs more than one in plain lists for each tree.
 _MIN_TREES_TOGETHER = 16
+_MEMO_BYTES = 2**20
 
 
 def _tree_nodes(leaves: np.ndarray) -> np.ndarray:
@@ -74,6 +75,36 @@ class MinimumTrees:
         self._nodes[path, trees] = np.minimum.accumulate(minima)
 
 
+class PieceMemo:
+    """The tokens of the pieces met so far, within ``_MEMO_BYTES`` of text and those of one call."""
+
+    def __init__(self, merge: Callable[[pa.Array], pa.ListArray]) -> None:
+        self._merge = merge
+        self._pieces = pa.array([], pa.large_string())
+        self._tokens = pa.array([], pa.list_(pa.int32()))
+
+    def tokens_of(self, pieces: pa.Array) -> pa.ListArray:
+        """The tokens of each piece; only those that are not remembered are merged, once each."""
+        self._make_room()
+        coded = pieces.dictionary_encode()
+        # The memo probes the given pieces and not the reverse, which keeps the hash table small.
+        wanted_at = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(coded.dictionary), -1)
+        entries[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = coded.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._pieces) + np.arange(len(new))
+        self._tokens = pa.concat_arrays([self._tokens, self._merge(new)])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        return self._tokens.take(entries[coded.indices.to_numpy()])
+
+    def _make_room(self) -> None:
+        """A full memo keeps its older half, since common pieces tend to be met first."""
+        sizes = sizes_of(self._pieces)
+        if sizes.sum() > _MEMO_BYTES:
+            older = slice((sizes.cumsum() <= _MEMO_BYTES // 2).sum())
+            self._pieces, self._tokens = self._pieces[older], self._tokens[older]
+
+
 class BytePairTokenizer:
     """A vocabulary with its merges in order of rank, and special tokens that are never split."""
 
@@ -87,7 +118,7 @@ class BytePairTokenizer:
         spellings = {token_id: token for token, token_id in vocabulary.items()}
         spellings |= {token_id: token.encode() for token, token_id in special_tokens.items()}
         tokens = [spellings.get(token_id, b"") for token_id in range(max(spellings) + 1)]
-        self._token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self._spellings = pa.array([*tokens, b""], pa.binary())
         self._token_lengths = np.array([len(token) for token in tokens])
         self._byte_ids = np.array([vocabulary[bytes([byte])] for byte in range(256)])
 
@@ -95,7 +126,7 @@ class BytePairTokenizer:
         self._rank_of, self._pairs = ranks, pd.Index(list(ranks), np.int64)
         self._ranks = np.array([*ranks.values(), -1])
         self._merged_ids = np.array([vocabulary[a + b] for a, b in merges], np.int64)
-        self._cutter = PieceCutter(special_tokens)
+        self._cutter, self._memo = PieceCutter(special_tokens), PieceMemo(self._encode_pieces)
 
     @classmethod
     def load(
@@ -140,12 +171,8 @@ class BytePairTokenizer:
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """:meth:`encode` for use inside tasks."""
         pieces, piece_offsets = self._cutter.cut(texts)
-        coded = pieces.dictionary_encode()
-        tokens, token_offsets = self._encode_pieces(coded.dictionary)
-        uses = coded.indices.to_numpy()
-        counts = np.diff(token_offsets)[uses]
-        text_offsets = offsets_of(counts)[piece_offsets]
-        return lists(tokens[ranges(token_offsets[uses], counts)], text_offsets)
+        tokens = self._memo.tokens_of(pieces)
+        return lists(tokens.flatten(), offsets_of(sizes_of(tokens))[piece_offsets])
 
     def encode_with_offsets(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """The ids of ``texts``, and the offsets of all tokens in the texts' concatenated bytes."""
@@ -155,15 +182,13 @@ class BytePairTokenizer:
     def decode_lists(self, token_ids: pa.ListArray) -> pa.Array:
         """:meth:`decode` for use inside tasks."""
         given = token_ids.flatten().fill_null(_NO_TOKEN).to_numpy()
-        ids = given.clip(0, len(self._token_lengths) - 1)
-        lengths = self._token_lengths[ids] * (ids == given)
-        data = self._token_bytes[ranges(offsets_of(self._token_lengths)[ids], lengths)].tobytes()
-        borders = offsets_of(lengths)[offsets_of(sizes_of(token_ids))]
-        texts = (data[a:b].decode(errors="replace") for a, b in zip(borders, borders[1:]))
-        return pa.array(list(texts), pa.string())
-
-    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all ``pieces`` as a ragged array."""
+        unknown = len(self._spellings) - 1
+        spelt = self._spellings.take(np.where(given < 0, unknown, np.minimum(given, unknown)))
+        joined = pc.binary_join(lists(spelt, offsets_of(sizes_of(token_ids))), b"")
+        return pa.array([x.decode(errors="replace") for x in joined.to_pylist()], pa.string())
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The tokens of each of ``pieces``, which all differ."""
         lengths = sizes_of(pieces)
         offsets = offsets_of(lengths)
         tokens = self._byte_ids[np.frombuffer(bytes_of(pieces), np.uint8)]
@@ -185,7 +210,7 @@ class BytePairTokenizer:
                 grid = np.array([self._merge_alone(piece) for piece in grid.tolist()])
             tokens[places] = grid[filled]
         left = tokens != _NO_TOKEN
-        return tokens[left].astype(np.int32), offsets_of(left)[offsets]
+        return lists(tokens[left].astype(np.int32), offsets_of(left)[offsets])
 
     def _merge_alone(self, tokens: list[int]) -> list[int]:
         """Merge within one piece until no pair has a rank; merged-away places become empty."""

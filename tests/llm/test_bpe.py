@@ -59,6 +59,21 @@ def test_ids_equal_those_of_the_tokenizers_library(ours, theirs, min_trees, text
     assert ours.decode_lists(ids).to_pylist() == texts
 
 
+def test_pieces_are_merged_once_until_a_full_memo_forgets_the_newest(monkeypatch):
+    merged = []
+
+    def merge(pieces):
+        merged.append(pieces.to_pylist())
+        return pa.array([list(x.encode()) for x in merged[-1]], pa.list_(pa.int32()))
+
+    monkeypatch.setattr(bpe, "_MEMO_BYTES", 4)
+    memo = bpe.PieceMemo(merge)
+    for letters in ("abab", "bca", "de", "edcba", ""):
+        tokens = memo.tokens_of(pa.array(list(letters), pa.large_string()))
+        assert bytes(tokens.flatten().to_pylist()).decode() == letters
+    assert ["".join(each) for each in merged] == ["ab", "c", "de", "edc", ""]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 300) | st.integers(50_250, 50_260)))
 def test_broken_and_unknown_ids_decode_as_in_the_library(ours, theirs, ids):
