@@ -63,7 +63,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the patterns' finds, then all spans."""
+    """Each document's secrets: counts and a digest of the patterns' finds, then all spans.
+
+    A pattern's span is its whole match, so that of an assignment begins at the keyword.
+    """
     docs = DOCUMENTS.read(spark, data_dir)
     scanner = SecretScanner.fit(bootstrap_samples(docs))
     by_pattern = KINDS[:-1]
@@ -75,7 +78,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         spelt = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
         return F.array_join(spelt, ",")
 
-    return docs.select("doc_id", scanner.spans().alias("found")).select(
+    return docs.select("doc_id", scanner.spans(whole_assignments=True).alias("found")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in by_pattern),
         F.sha2(listed(of_kinds(*by_pattern)), 256).alias("base_sha256"),

@@ -91,20 +91,24 @@ class SecretScanner:
 
         return _let(candidate.cast("binary"), total)
 
-    def spans(self, text: Column | str = "text") -> Column:
+    def spans(self, text: Column | str = "text", whole_assignments: bool = False) -> Column:
         """The secrets of a whole text as ``kind, start, end``, by start and then by kind.
 
         Positions count code points from 0 and the end is exclusive. An assignment's span is the
-        assigned value. Spans of different kinds may overlap. Null and empty texts have none.
+        assigned value, or with ``whole_assignments`` all from its keyword on. Spans of different
+        kinds may overlap. Null and empty texts have none.
         """
 
+        def is_long_enough(value: Column) -> Column:
+            return F.length(value) >= MIN_ASSIGNED_LENGTH
+
         def looks_random(candidate: Column) -> Column:
             needed = F.greatest(F.lit(self.min_total), F.length(candidate) * self.min_per_character)
             return self.log_ratio(candidate) >= needed
 
         text = or_empty(text)
         found = F.concat(
-            _matches(text, "assign", ASSIGNMENT, 2, lambda x: F.length(x) >= MIN_ASSIGNED_LENGTH),
+            _matches(text, "assign", ASSIGNMENT, 2, is_long_enough, whole_assignments),
             _matches(text, "access", ACCESS_KEY),
             _matches(text, "hex", HEX_STRING),
             _matches(text, "random", CANDIDATE, accept=looks_random),
@@ -223,23 +227,25 @@ def _matches(
     pattern: str,
     group: int = 0,
     accept: Callable[[Column], Column] = F.isnotnull,
+    whole: bool = False,
 ) -> Column:
     """The accepted spans of ``group``, which ends its match, in leftmost non-overlapping matches.
 
+    With ``whole``, a span covers all of the match whose ``group`` is accepted.
+
     Spark reports no positions of matches, so they are summed up from the lengths of the matches
     and of the gaps between them. That is only done for texts that hold an accepted one.
     """
 
     def located(values: Column) -> Column:
-        def span(end: Column, place: Column) -> Column:
-            start = end - F.length(values[place])
-            found = record(start=start, order=KINDS.index(kind), end=end, kind=kind)
-            return F.when(accept(values[place]), found)
+        def span(end: Column, found: Column) -> Column:
+            return record(start=end - F.length(found), order=KINDS.index(kind), end=end, kind=kind)
 
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         matches = F.regexp_extract_all(text, F.lit(pattern), 0)
         ends = _running_sums(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
-        spans = F.array_compact(F.transform(ends, span))
+        spans = F.zip_with(ends, matches if whole else values, span)
+        spans = F.filter(spans, lambda _, place: accept(values[place]))
         return F.when(F.exists(values, lambda x: accept(x)), spans).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), group), located)

@@ -23,10 +23,10 @@ IDENTIFIERS = """
 """.split()
 
 
-def base_spans(text):
+def base_spans(text, whole=False):
     rules = [(ASSIGNMENT, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     found = [
-        (match.start(group), order, match.end(group))
+        (match.start(0 if whole else group), order, match.end(group))
         for order, (pattern, group, shortest) in enumerate(rules)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= shortest
@@ -84,7 +84,7 @@ def test_without_samples_only_the_patterns_find_anything(spark):
 
 def test_query_on_the_sample_tables_needs_no_python_and_no_shuffle(spark, sample_dir):
     def expected(row):
-        spans = base_spans(row["text"])
+        spans = base_spans(row["text"], whole=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS[:3])
         return row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -93,3 +93,12 @@ def test_query_on_the_sample_tables_needs_no_python_and_no_shuffle(spark, sample
     assert_rows(findings.drop("spans"), map(expected, stored_rows(sample_dir, DOCUMENTS)))
     assert findings.where("spans != '' and n_assign + n_access + n_hex = 0").count() <= 2
     assert not re.search("Python|Arrow|Exchange", final_plan(findings))
+
+
+def test_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = ["😀 token=abc Password = 'hunter22'", f"api_key:{'a' * 24}"]
+    documents(spark, texts).write.parquet(DOCUMENTS.path(tmp_path))
+    rows = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, base in zip(rows, ["assign:12:32", "assign:0:32,hex:8:32"], strict=True):
+        assert re.sub(r",random:\d+:\d+", "", row.spans) == base
+        assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
