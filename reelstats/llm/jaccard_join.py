@@ -21,10 +21,9 @@ from reelstats.functions.columns import record
 from reelstats.llm.jaccard_tiles import CHUNK_SETS, chunks_needed, compare, reaches
 from reelstats.llm.shingle_sets import shingle_sets
 from reelstats.llm.tables import document_key
-from reelstats.llm.token_blocks import shuffle_files_released
 from reelstats.operators.components import connected_components
 from reelstats.operators.joins import lookup
-from reelstats.workspace import stage
+from reelstats.workspace import shuffle_files_released, stage
 
 # Sets per chunk in the first pass, where small chunks connect a cluster as well as large ones.
 _TRIAL_SETS = 32

@@ -24,14 +24,8 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.columns import array_literal
 from reelstats.llm.arrays import reduce_segments, tally
-from reelstats.llm.token_blocks import (
-    Block,
-    corpus_totals,
-    shuffle_files_released,
-    token_blocks,
-    totals_in_order,
-)
-from reelstats.workspace import stage, staged
+from reelstats.llm.token_blocks import Block, corpus_totals, token_blocks, totals_in_order
+from reelstats.workspace import shuffle_files_released, stage, staged
 
 _UNSEEN, _RETAINED, _DELETED = range(3)
 _BUCKETS = 64

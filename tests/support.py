@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -70,6 +70,16 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_files(spark):
+    """The size of each file of shuffled rows that the local session now keeps."""
+    sizes = {}
+    for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path.name] = path.stat().st_size
+    return sizes
+
+
 def _sort_key(row):
     def part(value):
         if value is None or (isinstance(value, float) and math.isnan(value)):

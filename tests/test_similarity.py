@@ -11,7 +11,7 @@ from reelstats.operators.similarity import candidate_pairs, similar_movies, weig
 from reelstats.plans import summaries
 from reelstats.sources.tables import MOVIES, STOP_WORDS
 from tests import awkward
-from tests.support import assert_rows, frame, stored_rows
+from tests.support import assert_rows, frame, shuffle_files, stored_rows
 
 
 def share_of_exact_sum(result, movies, stop_words):
@@ -89,3 +89,17 @@ def test_neighbours_on_sample_tables(spark, sample_dir):
 
 def test_no_films_have_no_neighbours(spark, empty_dir):
     assert_rows(summaries.similar_movies(spark, empty_dir), [])
+
+
+def test_blocks_passes_and_slices_lose_no_pair_and_leave_no_shuffle_files(spark, monkeypatch):
+    frames = frame(spark, crowded_catalogue()[700:1250]), frame(spark, [], STOP_WORDS)
+    at_once = candidate_pairs(weighted_terms(*frames), 0.5, 10).collect()
+    monkeypatch.setattr("reelstats.operators.terms._TEXT_PER_PART", 4000)
+    monkeypatch.setattr("reelstats.operators.similarity._ENTRIES_PER_PASS", 1)
+    monkeypatch.setattr("reelstats.operators.similarity._ENTRIES_PER_SLICE", 300)
+    monkeypatch.setattr("reelstats.operators.similarity._ENTRIES_AT_ONCE", 50)
+    earlier = shuffle_files(spark)
+    in_parts = candidate_pairs(weighted_terms(*frames), 0.5, 10)
+    assert sum(size for name, size in shuffle_files(spark).items() if name not in earlier) < 2000
+    assert len(at_once) > 1000
+    assert_rows(in_parts, at_once)
