@@ -1,4 +1,4 @@
-"""Recurring plot topics, from a mixture model that is fitted entirely by joins and aggregations.
+"""Recurring plot topics, from a mixture model that is fitted on blocks of texts across the cluster.
 
 Summaries are too short for latent Dirichlet allocation to see several topics within one of them.
 Here each text belongs to the topics by degrees, and every step judges it by where the *other* texts
@@ -7,20 +7,25 @@ by topics stays distributed, so the vocabulary has no limit. Only the topics' si
 terms are collected.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstats.functions.columns import array_literal
 from reelstats.functions.numbers import unit_hash
 from reelstats.functions.text import text_units
+from reelstats.models.topic_blocks import BLOCK_SCHEMA, Block, Blocks, first_blocks, memberships
 from reelstats.operators.joins import lookup
 from reelstats.operators.ordered import top_per_group
+from reelstats.operators.term_blocks import in_blocks, shared_terms, term_sets
+from reelstats.operators.terms import summary_parts
 from reelstats.sources.tables import no_rows
-from reelstats.workspace import RollingStage, spread, stage
+from reelstats.workspace import RollingStage, shuffle_files_released, stage, staged
 
 _TERMS_SCHEMA = "topic int, place int, term string, weight double"
 _MIXES_SCHEMA = "movie_id bigint, topic int, share double, leading_terms string"
@@ -52,119 +57,106 @@ def summary_topics(
     A film is the set of text units in all rows with its id. Every unit that two films have in
     common takes part; a film with no such unit gets the topics' overall shares.
     """
-    film_terms = stage(_film_terms(movies, stop_words))
-    films = stage(film_terms.groupBy("movie_id").agg(F.bit_xor(F.xxhash64("term")).alias("text")))
-    holdings = stage(_shared_terms(film_terms, films))
-    if holdings.isEmpty():
-        schemas = map(StructType.fromDDL, (_TERMS_SCHEMA, _MIXES_SCHEMA))
-        return Topics(*(no_rows(movies.sparkSession, schema) for schema in schemas))
-
-    holdings, states = spread(holdings), RollingStage()
+    spark, states = movies.sparkSession, RollingStage()
+    summaries, n_blocks = summary_parts(movies)
+    sets = term_sets(_film_terms(summaries, stop_words))
+    text = F.aggregate("terms", F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(F.xxhash64(y)))
     noise = [4 * F.log(unit_hash("text", F.lit(seed), F.lit(topic))) for topic in range(count)]
-    texts = states.advance(_memberships(holdings, noise))
-    logs = [F.expr(f"sum(ln({x})) * {_EVIDENCE} / sqrt(count(*))") for x in _support(count)]
-    for _ in range(steps):
-        texts = states.advance(_memberships(_with_counts(holdings, texts, count), logs))
-
-    sizes = texts.selectExpr(*_sizes(count)).first()
-    commonest_first = sorted(range(count), key=lambda topic: -sizes[topic])
-    texts = texts.select("text", "n_terms", *(f"member_{topic}" for topic in commonest_first))
-    texts, sizes = texts.toDF("text", "n_terms", *_members(count)), sorted(sizes, reverse=True)
-    terms = stage(_leading_terms(holdings, texts, sizes, leading_terms))
+    with shuffle_files_released(spark):
+        with staged(sets.withColumn("text", text)) as sets, staged(_texts(sets, n_blocks)) as texts:
+            shared = shared_terms(texts, F.col("copies"))
+            shared = stage(shared.withColumn("key", F.xxhash64("term")))
+            if shared.isEmpty():
+                schemas = map(StructType.fromDDL, (_TERMS_SCHEMA, _MIXES_SCHEMA))
+                return Topics(*(no_rows(spark, schema) for schema in schemas))
+            films = stage(sets.select("movie_id", "text"))
+            drawn = texts.repartitionById(n_blocks, "block").withColumn("log_odds", F.array(*noise))
+            blocks = Blocks(states.advance(first_blocks(drawn, shared, n_blocks)), n_blocks, count)
+        for _ in range(steps):
+            blocks = replace(blocks, rows=states.advance(_judged_anew(blocks)))
+        sizes = blocks.sizes()
+        terms = stage(_leading_terms(blocks, shared, sizes, leading_terms))
     leaders = terms.orderBy("place").collect()
     labels = [" ".join(x.term for x in leaders if x.topic == topic) for topic in range(count)]
 
-    overall = array_literal([size / sum(sizes) for size in sizes], "double")
-    mixes = lookup(films, _mixes(holdings, texts, sizes), ["text"], "left").select(
+    overall = array_literal((sizes[_commonest_first(sizes)] / sizes.sum()).tolist(), "double")
+    mixes = lookup(films, _mixes(blocks, sizes), ["text"], "left").select(
         "movie_id", F.posexplode(F.coalesce("shares", overall)).alias("topic", "share")
     )
     return Topics(terms, mixes.withColumn("leading_terms", F.get(F.lit(labels), "topic")))
 
 
-def _film_terms(movies: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Each film's different units, without stop words and Han pairs that contain one."""
-    rows = movies.where(F.col("movie_id").isNotNull()).select(
-        "movie_id", F.explode(text_units("summary")).alias("term")
-    )
+def _film_terms(summaries: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Each summary's different units, without stop words and Han pairs that contain one."""
+    units = F.array_distinct(text_units("summary"))
+    rows = summaries.select("movie_id", F.explode(units).alias("term"))
     term, stops = F.col("term"), stop_words.select(F.lower("word").alias("stop"))
-    is_pair = term.rlike(r"\A\p{IsHan}")
+    is_pair = (F.length(term) == 2) & term.rlike(r"\A\p{IsHan}")
     for part in (term, F.when(is_pair, term.substr(1, 1)), F.when(is_pair, term.substr(2, 1))):
         rows = rows.join(stops, F.coalesce(part, term) == F.col("stop"), "left_anti")
-    return rows.distinct()
-
-
-def _shared_terms(film_terms: DataFrame, films: DataFrame) -> DataFrame:
-    """``text, term``. A text counts once however many films have it, so copies make no topic."""
-    one_film_each = films.groupBy("text").agg(F.min("movie_id").alias("movie_id"))
-    holdings = lookup(film_terms, one_film_each, ["movie_id"]).select("text", "term")
-    shared = film_terms.groupBy("term").count().where(F.col("count") > 1)
-    return lookup(holdings, shared, ["term"], "left_semi")
+    return rows
 
 
-def _members(count: int) -> list[str]:
-    return [f"member_{topic}" for topic in range(count)]
-
-
-def _memberships(holdings: DataFrame, log_odds: Sequence[Column]) -> DataFrame:
-    """Each text's degree of belonging to every topic, from aggregates over its terms."""
-    topics = range(len(log_odds))
-    total = " + ".join(f"odds_{topic}" for topic in topics)
-    return (
-        holdings.groupBy("text")
-        .agg(F.count("*").alias("n_terms"), F.array(*log_odds).alias("logs"))
-        .selectExpr("*", *(f"exp(logs[{x}] - array_max(logs)) + 1e-9 AS odds_{x}" for x in topics))
-        .selectExpr("*", f"{total} AS total")
-        .selectExpr("text", "n_terms", *(f"odds_{x} / total AS member_{x}" for x in topics))
+def _texts(sets: DataFrame, n_blocks: int) -> DataFrame:
+    """The different sets. A text counts once however many films have it: copies make no topic."""
+    different = sets.groupBy("text").agg(
+        F.first("terms").alias("terms"), F.count("*").alias("copies")
     )
+    return in_blocks(different, "text", n_blocks)
 
 
-def _sizes(count: int) -> list[str]:
-    """For each topic, SQL for how many terms of all texts belong to it."""
-    return [f"sum(n_terms * {name})" for name in _members(count)]
+def _commonest_first(sizes: np.ndarray) -> np.ndarray:
+    return np.argsort(-sizes, kind="stable")
 
 
-def _term_counts(weighted: DataFrame, count: int) -> DataFrame:
-    sums = (F.sum(name).alias(f"count_{topic}") for topic, name in enumerate(_members(count)))
-    return weighted.groupBy("term").agg(*sums)
+def _supports(block: Block, counts: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each topic, in proportion to each term's probability there without its own text."""
+    for members, held, size in zip(block.members, counts.T, sizes):
+        support = held.copy()[block.places]
+        support -= block.per_term(members)
+        np.maximum(support, 0, out=support)
+        support *= sizes.sum() / size
+        support += _PRIOR_TEXTS
+        yield support
 
 
-def _with_counts(holdings: DataFrame, texts: DataFrame, count: int) -> DataFrame:
-    weighted = lookup(holdings, texts, ["text"])
-    scales = ", ".join(f"sum(n_terms) / {size}" for size in _sizes(count))
-    counted = lookup(weighted, _term_counts(weighted, count), ["term"])
-    return counted.withColumn("scales", texts.selectExpr(f"array({scales})").scalar())
+def _judged_anew(blocks: Blocks) -> DataFrame:
+    """The blocks with the memberships that follow from the present counts of their terms."""
+    sizes = blocks.sizes()
 
+    def judge(block: Block, counts: np.ndarray) -> pa.Table:
+        logs = np.array([block.per_text(np.log(x, out=x)) for x in _supports(block, counts, sizes)])
+        return replace(block, members=memberships(logs * _EVIDENCE / np.sqrt(block.lengths))).pack()
 
-def _support(count: int) -> list[str]:
-    """For each topic, SQL in proportion to a term's probability there without its own text."""
-    return [
-        f"(greatest(count_{x} - member_{x}, 0) * scales[{x}] + {_PRIOR_TEXTS})"
-        for x in range(count)
-    ]
+    return blocks.with_counts(judge, BLOCK_SCHEMA)
 
 
-def _leading_terms(
-    holdings: DataFrame, texts: DataFrame, sizes: Sequence[float], limit: int
-) -> DataFrame:
-    weights = F.array(*(F.col(f"count_{topic}") / size for topic, size in enumerate(sizes)))
-    weighted = _term_counts(lookup(holdings, texts, ["text"]), len(sizes)).select(
-        "term", F.posexplode(weights).alias("topic", "weight")
+def _leading_terms(blocks: Blocks, shared: DataFrame, sizes: np.ndarray, limit: int) -> DataFrame:
+    ranks = array_literal(_commonest_first(sizes).argsort().tolist(), "int")
+    weight = F.col("count") / F.get(array_literal(sizes.tolist(), "double"), "topic")
+    weighted = (
+        shared.join(blocks.highest_counts(limit), "key")
+        .select("term", F.get(ranks, "topic").alias("topic"), weight.alias("weight"))
+        .distinct()
     )
     leaders = top_per_group(weighted, ["topic"], [F.desc("weight"), "term"], limit)
     return leaders.select("topic", "place", "term", "weight")
 
 
-def _mixes(holdings: DataFrame, texts: DataFrame, sizes: Sequence[float]) -> DataFrame:
+def _mixes(blocks: Blocks, sizes: np.ndarray) -> DataFrame:
     """Divide each text's terms among the topics, expecting half its own topics and half any."""
-    topics = range(len(sizes))
-    claims = (
-        f"{support} * (member_{x} + {sizes[x] / sum(sizes):e}) AS claim_{x}"
-        for x, support in enumerate(_support(len(sizes)))
-    )
-    return (
-        _with_counts(holdings, texts, len(sizes))
-        .selectExpr("text", *claims)
-        .selectExpr("*", " + ".join(f"claim_{x}" for x in topics) + " AS total")
-        .groupBy("text")
-        .agg(F.array(*(F.expr(f"avg(claim_{x} / total)") for x in topics)).alias("shares"))
-    )
+
+    def divide(block: Block, counts: np.ndarray) -> pa.Table:
+        expected = block.members + sizes[:, None] / sizes.sum()
+
+        def claims() -> Iterator[np.ndarray]:
+            for support, share in zip(_supports(block, counts, sizes), expected):
+                yield support * block.per_term(share)
+
+        total = sum(claims())
+        shares = np.array([block.per_text(claim / total) for claim in claims()]) / block.lengths
+        offsets = np.arange(len(block.texts) + 1, dtype=np.int32) * len(sizes)
+        ranked = pa.ListArray.from_arrays(offsets, shares[_commonest_first(sizes)].T.ravel())
+        return pa.table({"text": block.texts, "shares": ranked})
+
+    return blocks.with_counts(divide, "text long, shares array<double>")

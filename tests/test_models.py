@@ -16,7 +16,7 @@ from reelstats.models import forecast, genre, regression, segmentation, segments
 from reelstats.operators.cleaning import rated
 from reelstats.plans import models
 from reelstats.sources.tables import GENRE_SPELLINGS, MOVIES, STOP_WORDS, WEB_REQUESTS
-from tests.support import assert_rows, frame, only_rated, stored_rows
+from tests.support import assert_rows, frame, only_rated, shuffle_files, stored_rows
 
 IS_HELD_OUT = "movie_id % 5 = 0"
 
@@ -252,6 +252,20 @@ def test_film_with_only_unknown_terms_still_gets_a_mix(spread_out):
     assert_rows(found.mixes.groupBy("movie_id").sum("share"), [(n, 1.0) for n in range(5)])
 
 
+def test_topics_do_not_depend_on_blocks_and_leave_no_shuffle_files(spark, monkeypatch):
+    rng = random.Random(9)
+    themes = [[f"{name}{n}" for n in range(40)] for name in "abc"]
+    texts = [" ".join(rng.sample(themes[n % 3], 3 + n % 9)) for n in range(300)] + ["alone"]
+    movies = frame(spark, [{"movie_id": n, "summary": text} for n, text in enumerate(texts)])
+    whole = topics.summary_topics(movies, frame(spark, [], STOP_WORDS), count=3, steps=2)
+    monkeypatch.setattr("reelstats.operators.terms._TEXT_PER_PART", 2000)
+    earlier = shuffle_files(spark)
+    divided = topics.summary_topics(movies, frame(spark, [], STOP_WORDS), count=3, steps=2)
+    assert sum(size for name, size in shuffle_files(spark).items() if name not in earlier) < 5000
+    assert_rows(divided.terms, whole.terms)
+    assert_rows(divided.mixes, whole.mixes)
+
+
 CHARACTERS = [chr(code) for code in [*range(0x4E00, 0x4E00 + 600), 0x20078]]
 
 
