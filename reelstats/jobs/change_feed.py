@@ -14,7 +14,7 @@ from reelstats.sources.folders import COMPLETE_MARKER, is_complete, mark_complet
 from reelstats.sources.results import concurrently, store
 from reelstats.sources.tables import no_rows
 from reelstats.sources.versioned import SnapshotTable
-from reelstats.workspace import freeze
+from reelstats.workspace import freeze, partitions_for, with_settings
 
 WEEKLY_SCHEMA = (
     StructType()
@@ -24,6 +24,8 @@ WEEKLY_SCHEMA = (
     .add("avg_rating", "double")
 )
 
+_ROWS_PER_PARTITION = 2**18
+
 
 def merge_updates(initial: DataFrame, updates: DataFrame, output: str) -> DataFrame:
     """Merge ``updates`` into the catalogue stored at ``output`` and return the merged table.
@@ -31,10 +33,19 @@ def merge_updates(initial: DataFrame, updates: DataFrame, output: str) -> DataFr
     ``initial`` is the catalogue to start from while none is stored. The result becomes a new
     version, so a stop leaves the earlier one whole and a rerun completes the merge.
     """
-    table = SnapshotTable(initial.sparkSession, output, initial.schema)
+    spark = initial.sparkSession
+    table = SnapshotTable(spark, output, initial.schema)
     version = table.latest_version()
     catalog = table.read(version) if version >= 0 else initial
-    table.publish(apply_updates(catalog, updates), version + 1)
+    # Partitions grow in number with the tables. Adaptive execution must not join them again: it
+    # would leave the search for new ids, which has few bytes but all films, to a single task.
+    partitions = partitions_for(spark, catalog.count() + updates.count(), _ROWS_PER_PARTITION)
+    bounded_tasks = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with with_settings(spark, bounded_tasks):
+        table.publish(apply_updates(catalog, updates), version + 1)
     return table.read(version + 1)
 
 

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reelstats.jobs.change_feed import merge_updates
 from reelstats.operators.joins import lookup
 from reelstats.operators.ordered import OrderedGroups, number_rows
 from reelstats.plans import cleaning, deliveries, genres, profiles, rankings, summaries, visits
-from tests.support import assert_rows, final_plan, settings
+from reelstats.sources.tables import MOVIE_UPDATES
+from tests.support import assert_rows, final_plan, frame, settings
 
 ROWS = 30_000
 
@@ -108,3 +110,16 @@ def test_result_outlives_everything_that_executors_hold(spread_out, awkward_dir,
     for cached_id in list(spread_out._jsc.getPersistentRDDs()):
         environment.blockManager().master().removeRdd(cached_id, True)
     assert_rows(result, before)
+
+
+def test_merge_looks_for_new_films_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelstats.jobs.change_feed._ROWS_PER_PARTITION", 200, raising=False)
+    catalog = frame(spark, [{"movie_id": n} for n in range(1000)])
+    feed = [{"update_id": n, "movie_id": n, "removed": False} for n in range(500, 3000)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        earlier = spark.conf.get("spark.sql.shuffle.partitions")
+        merged = merge_updates(catalog, frame(spark, feed, MOVIE_UPDATES), str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == earlier
+    assert_rows(merged.select("movie_id"), [(n,) for n in range(3000)])
+    per_task = merged.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert per_task.agg(F.max("count")).first()[0] <= 200
