@@ -6,7 +6,7 @@ a score takes time linear in the features. See Rendle, "Factorization Machines"
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,7 @@ from reelstats.llm.arrays import (
     tally,
     vectorised,
 )
-from reelstats.llm.samples import bounded_sample, clear_labels, training_table
+from reelstats.llm.samples import bounded_sample, clear_labels, training_rows
 from reelstats.llm.words import CAPITALS, CHARACTER_STARTS, Words
 
 # Kinds of characters whose shares describe the structure of a text.
@@ -41,6 +41,7 @@ _CHARACTER_CLASSES = (
 _BATCH = 32
 _LEARNING_RATE = 0.2
 _DECAY = 1e-3
+_PACKED = "bias double, weights binary, factors binary"
 
 
 @dataclass(frozen=True)
@@ -89,6 +90,19 @@ class FactorisationMachine:
         self.weights = np.zeros(n_slots, np.float32)
         self.factors = np.random.default_rng(0).normal(0, 0.02, (n_slots, rank)).astype(np.float32)
 
+    @classmethod
+    def unpacked(cls, bias: float, weights: bytes, factors: bytes) -> "FactorisationMachine":
+        """The machine in a row made by :meth:`packed`, ready to score."""
+        machine = cls(0, 0)
+        machine.bias, machine.weights = bias, np.frombuffer(weights, np.float32)
+        machine.factors = np.frombuffer(factors, np.float32).reshape(len(machine.weights), -1)
+        return machine
+
+    def packed(self) -> pa.RecordBatch:
+        """All parameters as one row."""
+        cells = [[self.bias], [self.weights.tobytes()], [self.factors.tobytes()]]
+        return pa.record_batch(cells, ["bias", "weights", "factors"])
+
     def logits(self, features: Features) -> np.ndarray:
         """The log-odds of label 1 for each document."""
         return self._forward(features)[0]
@@ -150,20 +164,22 @@ class QualityClassifier:
 
         ``metadata`` are categorical columns or expressions over ``docs``, in which null is a value.
         Unlabelled documents and null or contradictory labels are not learned from, and a repeated
-        id counts once.
+        id counts once. The sample stays on an executor, and only the fitted machine is collected.
         """
         hashed = (F.xxhash64(F.lit(place), value) for place, value in enumerate(metadata))
         tags = F.array(*hashed).cast("array<long>")
         chosen = bounded_sample(clear_labels(labels, "quality"), max_examples)
-        examples = training_table(docs, chosen, max_bytes, tags.alias("tags"))
-        if not examples.num_rows:
-            return cls(None, tags)
-        machine = FactorisationMachine(n_slots, rank)
-        machine.fit(_features_of(examples, n_slots), examples["label"].to_numpy(), steps)
-        # Arrow would otherwise hold on to the sample's memory for the rest of a long job.
-        del examples
-        pa.default_memory_pool().release_unused()
-        return cls(machine, tags)
+        examples = training_rows(docs, chosen, max_bytes, tags.alias("tags"))
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if parts := list(_labelled_features(batches, n_slots)):
+                features, known = zip(*parts)
+                machine = FactorisationMachine(n_slots, rank)
+                machine.fit(Features.joined(features), np.concatenate(known), steps)
+                yield machine.packed()
+
+        fitted = examples.mapInArrow(train, _PACKED).collect()
+        return cls(FactorisationMachine.unpacked(*fitted[0]) if fitted else None, tags)
 
     def score(self) -> Column:
         """The probability that a row is of good quality, from its whole text and its metadata.
@@ -176,13 +192,14 @@ class QualityClassifier:
         return vectorised(self.machine.probabilities, "double", "text", self.tags)
 
 
-def _features_of(examples: pa.Table, n_slots: int) -> Features:
-    parts = (
-        batch[part]
-        for batch in examples.to_batches()
-        for part in slices(sizes_of(batch["text"]), SLICE_SIZE)
-    )
-    return Features.joined([Features.of(part["text"], part["tags"], n_slots) for part in parts])
+def _labelled_features(
+    examples: Iterator[pa.RecordBatch], n_slots: int
+) -> Iterator[tuple[Features, np.ndarray]]:
+    for batch in examples:
+        for rows in slices(sizes_of(batch["text"]), SLICE_SIZE):
+            part = batch[rows]
+            # A view of the labels would keep the batch's texts in memory.
+            yield Features.of(part["text"], part["tags"], n_slots), part["label"].to_numpy().copy()
 
 
 def _structure(words: Words, word_rows: np.ndarray, repeats: np.ndarray) -> np.ndarray:

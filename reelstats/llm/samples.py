@@ -29,7 +29,12 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
 def training_table(
     docs: DataFrame, chosen: DataFrame, max_bytes: int, *extras: Column
 ) -> pa.Table:
-    """``text``, ``label`` and ``extras`` of a :func:`bounded_sample` of labels, in memory.
+    """The :func:`training_rows`, in memory."""
+    return training_rows(docs, chosen, max_bytes, *extras).toArrow()
+
+
+def training_rows(docs: DataFrame, chosen: DataFrame, max_bytes: int, *extras: Column) -> DataFrame:
+    """``text``, ``label`` and ``extras`` of a :func:`bounded_sample` of labels, in one partition.
 
     Texts are whole, one per id, and are taken in random order while they fit into ``max_bytes``.
     A text that would take over a quarter of that by itself is not drawn.
@@ -45,4 +50,4 @@ def training_table(
         .withColumn("spent", F.sum(F.octet_length("example.text")).over(so_far))
         .where(F.col("spent") <= max_bytes)
     )
-    return examples.select("label", "example.*").toArrow()
+    return examples.select("label", "example.*")

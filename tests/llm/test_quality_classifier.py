@@ -60,3 +60,16 @@ def test_query_is_accurate_on_held_out_documents(spark, sample_dir):
     for label in (0, 1):
         hits = [x.predicted == label for x in rows if x.held_out and truth.get(x.doc_id) == label]
         assert np.mean(hits) >= 0.9
+
+
+def test_fitting_collects_no_texts(spark, monkeypatch):
+    docs, collected = documents(spark, ["cold", "warm"] * 10), []
+
+    def noting(action):
+        return lambda rows: collected.extend(rows.columns) or action(rows)
+
+    for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+        monkeypatch.setattr(type(docs), name, noting(getattr(type(docs), name)))
+    classifier = QualityClassifier.fit(docs, labels(spark, "quality", [0, 1] * 10), steps=300)
+    assert "text" not in collected
+    assert all((x > 0.5) == n % 2 for n, x in docs.select("doc_id", classifier.score()).collect())
