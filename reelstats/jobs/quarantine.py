@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import validation
 from reelstats.sources.csv_records import read_records
-from reelstats.sources.results import store_all
+from reelstats.sources.results import store, store_all
 from reelstats.sources.tables import MOVIES
 from reelstats.workspace import staged
 
@@ -37,4 +37,6 @@ def quarantine_impossible_rows(movies: DataFrame, output: str) -> dict[str, Data
         "quarantine": checked.where(is_faulty),
         "accepted": checked.where(~is_faulty).drop("violations"),
     }
-    return store_all(results, output)
+    # One after the other: on a local table Spark evaluates the rules while planning, and two
+    # threads would overwrite each other's values in the array functions that they share.
+    return {name: store(rows, f"{output}/{name}") for name, rows in results.items()}
