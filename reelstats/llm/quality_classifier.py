@@ -5,13 +5,14 @@ product of their vectors. The sum over all pairs equals ``(|sum x v|^2 - sum |x
 a score takes time linear in the features. See Rendle, "Factorization Machines" (2010).
 """
 
+import math
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.arrays import (
@@ -41,7 +42,9 @@ _CHARACTER_CLASSES = (
 _BATCH = 32
 _LEARNING_RATE = 0.2
 _DECAY = 1e-3
-_PACKED = "bias double, weights binary, factors binary"
+# A collected row is copied several times on its way, so a machine travels in small pieces.
+_SLOTS_PER_PIECE = 2**13
+_PACKED = "first_slot long, bias double, weights binary, factors binary"
 
 
 @dataclass(frozen=True)
@@ -91,17 +94,21 @@ class FactorisationMachine:
         self.factors = np.random.default_rng(0).normal(0, 0.02, (n_slots, rank)).astype(np.float32)
 
     @classmethod
-    def unpacked(cls, bias: float, weights: bytes, factors: bytes) -> "FactorisationMachine":
-        """The machine in a row made by :meth:`packed`, ready to score."""
+    def unpacked(cls, pieces: Sequence[tuple]) -> "FactorisationMachine":
+        """The machine in the rows made by :meth:`packed`, in any order, ready to score."""
+        _, biases, *parameters = zip(*sorted(pieces))
+        weights, factors = (np.frombuffer(b"".join(cells), np.float32) for cells in parameters)
         machine = cls(0, 0)
-        machine.bias, machine.weights = bias, np.frombuffer(weights, np.float32)
-        machine.factors = np.frombuffer(factors, np.float32).reshape(len(machine.weights), -1)
+        machine.bias, machine.weights = biases[0], weights
+        machine.factors = factors.reshape(len(weights), -1)
         return machine
 
-    def packed(self) -> pa.RecordBatch:
-        """All parameters as one row."""
-        cells = [[self.bias], [self.weights.tobytes()], [self.factors.tobytes()]]
-        return pa.record_batch(cells, ["bias", "weights", "factors"])
+    def packed(self) -> Iterator[pa.RecordBatch]:
+        """All parameters, as a row for each run of slots."""
+        for first in range(0, len(self.weights), _SLOTS_PER_PIECE):
+            slots = slice(first, first + _SLOTS_PER_PIECE)
+            row = first, self.bias, self.weights[slots].tobytes(), self.factors[slots].tobytes()
+            yield pa.record_batch([[x] for x in row], ["first_slot", "bias", "weights", "factors"])
 
     def logits(self, features: Features) -> np.ndarray:
         """The log-odds of label 1 for each document."""
@@ -176,10 +183,11 @@ class QualityClassifier:
                 features, known = zip(*parts)
                 machine = FactorisationMachine(n_slots, rank)
                 machine.fit(Features.joined(features), np.concatenate(known), steps)
-                yield machine.packed()
+                yield from machine.packed()
 
-        fitted = examples.mapInArrow(train, _PACKED).collect()
-        return cls(FactorisationMachine.unpacked(*fitted[0]) if fitted else None, tags)
+        n_pieces = math.ceil(n_slots / _SLOTS_PER_PIECE)
+        pieces = examples.mapInArrow(train, _PACKED).repartition(n_pieces).collect()
+        return cls(FactorisationMachine.unpacked(pieces) if pieces else None, tags)
 
     def score(self) -> Column:
         """The probability that a row is of good quality, from its whole text and its metadata.
@@ -189,7 +197,13 @@ class QualityClassifier:
         """
         if self.machine is None:
             return F.lit(1.0)
-        return vectorised(self.machine.probabilities, "double", "text", self.tags)
+        # Inside the function, the machine would be kept a second time, as pickled bytes.
+        shared = SparkSession.active().sparkContext.broadcast(self.machine)
+
+        def probabilities(texts: pa.Array, tags: pa.ListArray) -> pa.Array:
+            return shared.value.probabilities(texts, tags)
+
+        return vectorised(probabilities, "double", "text", self.tags)
 
 
 def _labelled_features(

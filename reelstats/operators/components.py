@@ -2,8 +2,17 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Chains shrink
 geometrically, the number of edges never grows, and no node's neighbours are gathered in one place.
+
+Each step is several shuffles and broadcasts to plan and keep track of, however few the edges are.
+So tasks first merge lots of bounded size in memory, and the steps only join what spans lots.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,18 +20,45 @@ from reelstats.operators.iteration import until_settled
 from reelstats.operators.joins import lookup
 from reelstats.workspace import stage
 
+_LINKS_PER_LOT = 2**18
+
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``node, root`` for every linked node but the roots; a root is its component's lowest node."""
     downward = edges.select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     ).where(F.col("node") != F.col("root"))
-    stars = until_settled(
-        stage(downward.distinct()), lambda links: _small_star(_large_star(links)), F.col("moved")
-    )
+    stored = stage(downward)
+    n_lots = max(math.ceil(stored.count() / _LINKS_PER_LOT), 1)
+    stars = stage(stored.repartition(n_lots).mapInArrow(_stars_of_lot, stored.schema))
+    if n_lots > 1:
+        stars = until_settled(stars, lambda links: _small_star(_large_star(links)), F.col("moved"))
     return stars.select("node", "root")
 
 
+def _stars_of_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node straight to the lowest one that the links of this lot lead to."""
+    if lot := list(batches):
+        upper, lower = pa.Table.from_batches(lot).columns
+        nodes = pa.chunked_array(upper.chunks + lower.chunks).unique().sort()
+        ends = np.stack([pc.index_in(end, nodes).to_numpy() for end in (upper, lower)])
+        roots = _lowest_reachable(ends, len(nodes))
+        leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(roots[leaves])})
+
+
+def _lowest_reachable(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The root of each node numbered from 0, where every column of ``ends`` is a link."""
+    roots = np.arange(n_nodes, dtype=ends.dtype)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(onward := roots[roots], roots):
+            roots = onward
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return roots
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 

@@ -2,6 +2,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from reelstats.llm import queries
@@ -73,3 +74,32 @@ def test_fitting_collects_no_texts(spark, monkeypatch):
     classifier = QualityClassifier.fit(docs, labels(spark, "quality", [0, 1] * 10), steps=300)
     assert "text" not in collected
     assert all((x > 0.5) == n % 2 for n, x in docs.select("doc_id", classifier.score()).collect())
+
+
+def test_machine_is_rebuilt_exactly_from_its_pieces_in_any_order():
+    machine = FactorisationMachine(20_001, 3)
+    machine.bias, machine.weights = 0.3, np.arange(20_001, dtype=np.float32)
+    pieces = [tuple(row.values()) for batch in machine.packed() for row in batch.to_pylist()]
+    rebuilt = FactorisationMachine.unpacked(pieces[::-1])
+    assert len(pieces) > 1 and rebuilt.bias == machine.bias
+    assert np.array_equal(rebuilt.weights, machine.weights)
+    assert np.array_equal(rebuilt.factors, machine.factors)
+
+
+def test_neither_a_task_result_nor_the_scoring_function_holds_the_whole_machine(spark, monkeypatch):
+    docs, results, functions = documents(spark, ["cold", "warm"]), [], []
+    collect, arrow_udf = type(docs).collect, F.arrow_udf
+
+    def noting_results(rows):
+        results.extend(len(cloudpickle.dumps(part)) for part in rows.rdd.glom().collect())
+        return collect(rows)
+
+    def noting_function(function, result):
+        functions.append(len(cloudpickle.dumps(function)))
+        return arrow_udf(function, result)
+
+    monkeypatch.setattr(type(docs), "collect", noting_results)
+    monkeypatch.setattr(F, "arrow_udf", noting_function)
+    score = QualityClassifier.fit(docs, labels(spark, "quality", [0, 1]), steps=300).score()
+    assert docs.where(score > 0.5).count() == 1
+    assert max(results) < 2**19 and max(functions) < 2**19

@@ -29,6 +29,32 @@ def test_long_shuffled_chain_and_large_star_are_one_component_each(spread_out):
     assert_rows(connected_components(edges, "a", "b"), expected)
 
 
+def test_components_that_span_many_lots_are_joined(spread_out, monkeypatch):
+    monkeypatch.setattr("reelstats.operators.components._LINKS_PER_LOT", 100)
+    chain = random.Random(1).sample(range(300), 300)
+    star = [(leaf, 900) for leaf in range(500, 900)]
+    links = [*pairwise(chain), *star, *star[:90], (999, 999), (None, 7), (None, None)]
+    edges = spread_out.createDataFrame(links, "a long, b long")
+    expected = [(node, 0) for node in range(1, 300)] + [(node, 500) for node in range(501, 901)]
+    assert_rows(connected_components(edges, "a", "b"), expected)
+
+
+def test_long_chain_within_one_lot_takes_no_more_jobs_than_one_link(spark):
+    def jobs_for(n_nodes):
+        chain = [f"{node:03}" for node in random.Random(1).sample(range(n_nodes), n_nodes)]
+        edges = spark.createDataFrame([*pairwise(chain)] * 2, "a string, b string")
+        context, group = spark.sparkContext, f"chain of {n_nodes}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            members = connected_components(edges, "a", "b")
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert_rows(members, [(node, "000") for node in chain if node != "000"])
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs_for(100) <= jobs_for(2)
+
+
 def clip_by_hand(scores):
     kept, passes = [Fraction(str(score)) for score in scores], 0
     while len(kept) > 1:
