Keep session state in small pages instead of by day

Symptom: visit_sessions_stream took 3770 CPU seconds a GB on 943,320 requests, 3594 of them in Python.
Evidence: In a profile, state calls took 12.3 of the workers' 20.7 s. Each is a round trip to the JVM, and there was a read and a write for every client and day.
Fix: Store each client's sessions in pages of at most 16, so visits in order need one read however many days they span, and a long session is stored once. Results are unchanged. Checkpoints of the old layout are refused and need a replay into a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1084 -> 682 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4841 -> 2953 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 43 -> 24 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 1 GB of input CPU 1034 -> 637 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -1,7 +1,10 @@
-"""Sessions as keyed state, of which a batch reads only the days that its visits reach."""
+"""Sessions as keyed state, of which a batch reads only the pages that its visits reach."""
 
+import math
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,8 +14,10 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import TimerValues
 
 _MINUTE = 60 * 10**6
-_DAY = 24 * 60 * _MINUTE
 _SPANS = "client_id long, first long, last long, visits long"
+_PAGE = "sessions array<array<long>>"
+# Every visit rewrites a page, so pages stay small.
+_PAGE_SESSIONS = 16
 
 
 class Session(NamedTuple):
@@ -22,45 +27,63 @@ class Session(NamedTuple):
     last: int
     visits: int
 
-    def days(self, margin: int = 0) -> range:
-        """The days that the session touches when widened by ``margin`` at both ends."""
-        return range((self.first - margin) // _DAY, (self.last + margin) // _DAY + 1)
-
 
 class SessionKeeper(StatefulProcessor):
-    """Keeps each client's sessions under every day that they touch, and reports what changes."""
+    """Keeps each client's sessions in pages of consecutive ones, and reports what changes.
+
+    Each state call is a round trip to the JVM, which costs far more than merging sessions. Visits
+    that come in order need only the newest page, however many days they or their sessions span.
+    Older pages are kept under their first visit, and only late visits read them.
+    """
 
     def __init__(self, gap_minutes: int) -> None:
         self._gap = gap_minutes * _MINUTE
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._by_day = handle.getMapState("sessions", "day long", "sessions array<array<long>>")
+        self._newest = handle.getValueState("sessions", _PAGE)
+        self._older = handle.getMapState("older_sessions", "start long", _PAGE)
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[Row], timers: TimerValues
     ) -> Iterator[Row]:
         arrived = [Session(*row[1:]) for row in rows]
-        reached = {day for span in arrived for day in span.days(self._gap)}
-        stored = {day: self._sessions_on(day) for day in reached}
-        before = set().union(*stored.values())
-        after = set(self._merged([*before, *arrived]))
-        gone, new = before - after, after - before
-
-        changed = {}
-        for session in new:
-            for day in session.days():
-                if day not in changed:
-                    changed[day] = (stored[day] if day in stored else self._sessions_on(day)) - gone
-                changed[day].add(session)
-        for day, sessions in changed.items():
-            self._by_day.updateValue((day,), (list(map(list, sessions)),))
+        pages = self._pages_reached(arrived)
+        before = set().union(*pages)
+        after = self._merged([*before, *arrived])
+        self._replace(pages, after)
+        gone, new = before.difference(after), set(after) - before
         # A session that keeps its start overwrites its old form, which needs no removal then.
         for session in {each.first: each for each in [*gone, *new]}.values():
             yield Row(client_id=key[0], **session._asdict(), is_replaced=session in gone)
 
-    def _sessions_on(self, day: int) -> set[Session]:
-        (sessions,) = self._by_day.getValue((day,)) or ([],)
-        return {Session(*session) for session in sessions}
+    def _pages_reached(self, spans: list[Session]) -> list[list[Session]]:
+        """The pages that ``spans`` fall into or could join, in order, and always the newest."""
+        newest = _page_from(self._newest.get())
+        late = [span for span in spans if newest and span.first < newest[0].first]
+        if not late:
+            return [newest]
+        starts, reached = sorted(start for (start,) in self._older.keys()), set()
+        for span in late:
+            # The first page also takes what comes before it.
+            low, high = (bisect_right(starts, x, lo=1) for x in (span.first, span.last + self._gap))
+            reached.update(starts[low - 1 : high])
+        return [*(_page_from(self._older.getValue((start,))) for start in sorted(reached)), newest]
+
+    def _replace(self, pages: list[list[Session]], sessions: list[Session]) -> None:
+        """Store ``sessions`` in the place of ``pages``, writing only the pages that differ."""
+        # Unread pages may lie between those that were read, so the borders have to stay.
+        borders = [page[0].first for page in pages[1:]]
+        runs = groupby(sessions, lambda session: bisect_right(borders, session.first))
+        *older, newest = (page for _, run in runs for page in _even_pages(list(run)))
+
+        outdated = {page[0].first: page for page in pages[:-1]}
+        for page in older:
+            if page != outdated.pop(page[0].first, None):
+                self._older.updateValue((page[0].first,), _state_from(page))
+        for start in outdated:
+            self._older.removeKey((start,))
+        if newest != pages[-1]:
+            self._newest.update(_state_from(newest))
 
     def _merged(self, spans: Iterable[Session]) -> list[Session]:
         merged = []
@@ -98,3 +121,16 @@ def _spans(gap_minutes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         )
         names = ["client_id", *Session._fields]
         yield from spans.drop_columns("slot").rename_columns(names).to_batches()
+
+
+def _even_pages(sessions: list[Session]) -> list[list[Session]]:
+    size = math.ceil(len(sessions) / math.ceil(len(sessions) / _PAGE_SESSIONS))
+    return [sessions[at : at + size] for at in range(0, len(sessions), size)]
+
+
+def _page_from(state: tuple | None) -> list[Session]:
+    return [Session(*session) for session in state[0]] if state else []
+
+
+def _state_from(page: list[Session]) -> tuple:
+    return (list(map(list, page)),)

@@ -78,7 +78,7 @@ class VisitSessions(StreamJob):
     """Each client's sessions. A late visit extends or joins stored sessions, however old they are.
 
     Spark's session windows cannot do that without rewriting every session in every batch. Here a
-    batch looks up its own clients' days in keyed state, and stores only the sessions that changed.
+    batch looks up its own clients in keyed state, and stores only the sessions that changed.
     """
 
     output_mode = "update"

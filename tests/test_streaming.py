@@ -1,6 +1,7 @@
 """Streaming results must not depend on arrival order, batch borders, stops or repeated batches."""
 
 import os
+import random
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -192,6 +193,39 @@ def test_session_grows_across_midnights_in_both_directions(spark, tmp_path):
     assert_matches_sql(job.catch_up(arrivals.stream), streams_sql.VISIT_SESSIONS, arrivals.data_dir)
 
 
+def visit_of(client_id, **since):
+    return visit_at(0) | {"client_id": client_id, "requested_at": SHORT_DAY + timedelta(**since)}
+
+
+def test_session_state_is_written_once_per_client_and_not_per_day(spark, tmp_path):
+    arrivals, job = Arrivals(spark, tmp_path, WEB_REQUESTS), VisitSessions(spark, f"{tmp_path}/job")
+    daily = [visit_of(1, days=day) for day in range(10)]
+    unbroken = [visit_of(2, minutes=30 * step) for step in range(48 * 100)]
+    arrivals.add(daily[:-1] + unbroken[:-1])
+    arrivals.add([daily[-1], unbroken[-1]])
+    query = job.start(arrivals.stream)
+    query.awaitTermination()
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [2, 2]
+    assert_matches_sql(job.result(), streams_sql.VISIT_SESSIONS, arrivals.data_dir)
+
+
+def test_long_histories_take_odd_and_repeated_visits_in_any_order(spark, tmp_path):
+    arrivals, job = Arrivals(spark, tmp_path, WEB_REQUESTS), VisitSessions(spark, f"{tmp_path}/job")
+    chance = random.Random(0)
+    odd = [visit_of(None), *(visit_of(5) | {name: None} for name in ("url_path", "requested_at"))]
+    for part, first_step in enumerate([0, 2, 1, 3]):
+        scattered = [visit_of(1, minutes=chance.randrange(20_000)) for _ in range(300 // 4**part)]
+        closing_up = [visit_of(2, minutes=30 * step) for step in range(first_step, 400, 4)]
+        backwards = [visit_of(3, days=-8000 * part, hours=hour) for hour in range(20)]
+        resent = 2 * [visit_of(4, hours=-part)]
+        arrivals.add(scattered + closing_up + backwards + resent + odd)
+        result = job.catch_up(arrivals.stream)
+        stated = streams_sql.VISIT_SESSIONS
+        assert_matches_sql(result, f"FROM ({stated}) WHERE first_visit NOTNULL", arrivals.data_dir)
+    arrivals.add([])
+    assert_rows(job.catch_up(arrivals.stream), result)
+
+
 def test_counter_starts_at_zero_and_takes_files_of_any_age(spark, tmp_path):
     arrivals, job = Arrivals(spark, tmp_path, WEB_REQUESTS), VisitCounter(spark, f"{tmp_path}/job")
     assert_rows(job.catch_up(arrivals.stream), [(0,)])
