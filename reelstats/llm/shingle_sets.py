Count shingles with half-length keys in the near-copy join

Symptom: The ngram_jaccard_join query (op10) wrote and read 433 MB of shuffle for 0.10 GB of documents.
Evidence: Its largest shuffle, 194 MB, sent a 64-bit key for each shingle of each block to be counted, although the counts only choose candidates.
Fix: The upper half of a key already picks its shard, so send only the lower half. A rare clash raises a count, which can add a candidate but never lose one. Sets are still compared by whole keys, so results are unchanged. The language model keeps exact counts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 470 -> 478 s, shuffle 2.44 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.56 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2577 -> 2317 s, shuffle 25.72 -> 8.82 GB, spill 0.00 -> 0.00 GB, read 26.36 -> 26.34 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 203 -> 243 MB; with hot keys, at 0.6 GB of input CPU 338 -> 338 s, shuffle 0.70 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.78 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -22,12 +22,15 @@ _SETS = (
 def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """A stored table with a unique ``node`` for each row of ``docs``.
 
-    Equal sets have the same 128-bit ``digest``, and ``n_shared`` of a set's shingles occur in
-    another document too. With all shingles of the corpus ordered by their number of documents, two
-    sets that reach ``threshold`` must share one of the first ``n - ceil(threshold * n) + 1``
+    Equal sets have the same 128-bit ``digest``, and at most ``n_shared`` of a set's shingles occur
+    in another document too. With all shingles of the corpus ordered by their number of documents,
+    two sets that reach ``threshold`` must share one of the first ``n - ceil(threshold * n) + 1``
     shingles of each. ``rarest`` holds the shared ones among those, in that order. Most sets have
     none, and so are similar to nothing. The others also get their sorted ``shingles`` and a
     ``bitmap``, at least on the lowest node of each digest.
+
+    That holds for any order on which all sets agree, so numbers of documents that are a little too
+    high can add a candidate but never lose one. Sets themselves are compared by their whole keys.
     """
     document = F.struct(F.col("doc_id").cast("long"), F.xxhash64("text")).cast(
         "struct<doc_id long, text_hash long>"
@@ -44,7 +47,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Da
 
     with staged(token_blocks(docs, document, F.lit(0))) as blocks:
         n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-        with staged(corpus_totals(blocks, count, n_tokens)) as frequencies:
+        with staged(corpus_totals(blocks, count, n_tokens, short_keys=True)) as frequencies:
             paired = blocks.groupBy("block").cogroup(frequencies.groupBy("block"))
             sets = paired.applyInArrow(describe, _SETS)
             return stage(sets.withColumn("node", F.monotonically_increasing_id()))

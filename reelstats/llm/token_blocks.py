@@ -30,8 +30,9 @@ _BEFORE_TEXT, _END_OF_TEXT = np.uint64(1), np.uint64(2)
 # Most totals are small and travel as one byte; this byte says to take the next large total instead.
 _LARGE = 255
 _ADDRESS = "shard long, block long, kind long"
-_QUESTIONS = f"{_ADDRESS}, keys array<long>, counts array<int>"
-_POOLED_QUESTIONS = f"{_ADDRESS}, keys array<long>, counts array<long>"
+_KEY_TYPES = {"long": np.int64, "int": np.int32}
+_QUESTIONS = _ADDRESS + ", keys array<{}>, counts array<int>"
+_POOLED_QUESTIONS = _ADDRESS + ", keys array<{}>, counts array<long>"
 _ANSWERS = f"{_ADDRESS}, totals binary, large_totals array<long>, n_counted long"
 
 
@@ -81,26 +82,38 @@ def token_blocks(docs: DataFrame, document: Column, kind: Column) -> DataFrame:
 
 
 def corpus_totals(
-    blocks: DataFrame, count: Callable[[Block], tuple[np.ndarray, np.ndarray]], n_tokens: int
+    blocks: DataFrame,
+    count: Callable[[Block], tuple[np.ndarray, np.ndarray]],
+    n_tokens: int,
+    short_keys: bool = False,
 ) -> DataFrame:
     """Answer every block with the sums over all ``blocks`` of what it has counted.
 
     ``count`` gives a block's different keys in ascending order and a count for each, which may be
     zero. ``n_tokens`` in all blocks sets the number of shards. Pass a block's rows of the result to
     :func:`totals_in_order`. The column ``n_counted`` adds up to the number of keys above zero.
+
+    A key's upper half picks its shard. With ``short_keys`` only the lower half is sent there, and
+    about one key in 4,000 is summed together with another, at any size of corpus. Such a total is
+    too high, never too low, and every block gets the same total for the same key.
     """
     n_shards = max(math.ceil(n_tokens / _KEYS_PER_SHARD), 1)
     is_direct = n_shards <= _MAX_DIRECT_SHARDS
     n_ranges = n_shards if is_direct else math.isqrt(n_shards) + 1
+    shard_key_type = "int" if short_keys else "long"
+    key_type = shard_key_type if is_direct else "long"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, sender in enumerate(batch.select(["block", "kind"]).to_pylist()):
                 keys, counts = count(Block.unpack(batch, row))
-                yield from _questions(keys, np.int32(counts), n_ranges, **sender).to_batches()
+                asked = _questions(keys, np.int32(counts), n_ranges, key_type, **sender)
+                yield from asked.to_batches()
 
-    questions = blocks.mapInArrow(ask, _QUESTIONS)
-    return _answered(questions) if is_direct else _answered_through_relays(questions, n_ranges)
+    questions = blocks.mapInArrow(ask, _QUESTIONS.format(key_type))
+    if is_direct:
+        return _answered(questions)
+    return _answered_through_relays(questions, n_ranges, shard_key_type)
 
 
 def totals_in_order(answers: pa.Table) -> np.ndarray:
@@ -136,16 +149,17 @@ def _packed_block(kind: int, rows: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _questions(
-    keys: np.ndarray, counts: np.ndarray, n_shards: int, block: int, kind: int
+    keys: np.ndarray, counts: np.ndarray, n_shards: int, key_type: str, block: int, kind: int
 ) -> pa.Table:
     """Ascending keys and their counts, as a row for each of ``n_shards`` ranges that has any."""
     shards, sizes = tally(((keys >> 32) * n_shards >> 32).view(np.int64))
+    sent = keys.view(np.int64).astype(_KEY_TYPES[key_type], copy=False)
     return pa.table(
         {
             "shard": shards,
             "block": np.full(len(shards), block),
             "kind": np.full(len(shards), kind),
-            "keys": lists(keys.view(np.int64), offsets_of(sizes)),
+            "keys": lists(sent, offsets_of(sizes)),
             "counts": lists(counts, offsets_of(sizes)),
         }
     )
@@ -154,7 +168,7 @@ def _questions(
 def _pooled(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different keys asked for, their summed counts, and each asked key's place among them."""
     keys, counts = (asked[x].combine_chunks().flatten().to_numpy() for x in ("keys", "counts"))
-    different, places = np.unique(keys.view(np.uint64), return_inverse=True)
+    different, places = np.unique(keys.view(f"uint{8 * keys.itemsize}"), return_inverse=True)
     return different, np.bincount(places, counts).astype(np.int64), places
 
 
@@ -179,12 +193,13 @@ def _answered(questions: DataFrame) -> DataFrame:
     return questions.groupBy("shard").applyInArrow(answer, _ANSWERS)
 
 
-def _answered_through_relays(questions: DataFrame, n_ranges: int) -> DataFrame:
+def _answered_through_relays(questions: DataFrame, n_ranges: int, key_type: str) -> DataFrame:
     """Each range of keys has ``n_ranges`` relays, and as many shards behind them."""
 
     def forward(asked: pa.Table) -> pa.Table:
         keys, counts, _ = _pooled(asked)
-        return _questions(keys, counts, n_ranges**2, block=asked["relay"][0].as_py(), kind=0)
+        sender = asked["relay"][0].as_py()
+        return _questions(keys, counts, n_ranges**2, key_type, block=sender, kind=0)
 
     def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
         totals = totals_in_order(answers)[_pooled(asked)[2]]
@@ -192,5 +207,5 @@ def _answered_through_relays(questions: DataFrame, n_ranges: int) -> DataFrame:
 
     relay = F.col("shard") * n_ranges + F.pmod(F.xxhash64("block"), F.lit(n_ranges))
     relays = questions.withColumn("relay", relay).groupBy("relay")
-    answers = _answered(relays.applyInArrow(forward, _POOLED_QUESTIONS))
+    answers = _answered(relays.applyInArrow(forward, _POOLED_QUESTIONS.format(key_type)))
     return relays.cogroup(answers.groupBy("block")).applyInArrow(hand_back, _ANSWERS)

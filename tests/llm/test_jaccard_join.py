@@ -3,14 +3,17 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelstats.llm import jaccard_join, jaccard_tiles, queries, queries_sql, token_blocks
 from reelstats.llm.jaccard_join import JaccardJoin, drop_near_copies
-from reelstats.llm.shingle_sets import bitmap_of
+from reelstats.llm.shingle_sets import bitmap_of, shingle_sets
 from reelstats.llm.tables import DOCUMENTS
+from reelstats.llm.words import Words
+from reelstats.workspace import stage
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashes, words_of
-from tests.support import assert_matches_sql, assert_rows, stored_rows
+from tests.support import assert_matches_sql, assert_rows, bytes_shuffled, stored_rows
 
 
 def shingles(text, width):
@@ -114,6 +117,30 @@ def test_huge_cluster_takes_few_seats_per_set(
     assert sum(seats_taken) <= seats_each * len(texts)
 
 
+def test_shingles_are_counted_without_shuffling_whole_keys(spark):
+    docs = stage(documents(spark, [prose(seed, 1000) for seed in range(100)]))
+    earlier = bytes_shuffled(spark)
+    shingle_sets(docs, 3, Fraction(9, 10))
+    assert 0 < bytes_shuffled(spark) - earlier < 8 * 100 * 1000
+
+
+@pytest.mark.parametrize("direct_shards", [1, 0], ids=["direct", "through relays"])
+def test_shingles_that_are_counted_together_stay_apart(spark, monkeypatch, direct_shards):
+    words = [f"w{number}" for number in range(300_000)]
+    keys = Words.between_spaces(pa.array(words)).hashes()
+    # The lower half, and the two bits that choose among up to four shards.
+    seen_by_shard = keys & np.uint64(0xC000_0000_FFFF_FFFF)
+    values, counts = np.unique(seen_by_shard, return_counts=True)
+    one, twin = (words[at] for at in np.flatnonzero(seen_by_shard == values[counts.argmax()]))
+
+    monkeypatch.setattr(token_blocks, "_MAX_DIRECT_SHARDS", direct_shards)
+    texts = [(1, one), (2, twin), (3, "a b c d e"), (4, "a b c d"), (5, None), (6, ""), (6, "")]
+    join = JaccardJoin.of(documents(spark, [*texts, (None, "a b c d")]), shingle_words=1)
+    assert_rows(join.sets.where("doc_id <= 2").select("n_shared"), [(1,), (1,)])
+    expected = [(1, 1), (2, 2), (3, 3), (4, 3), (5, 5), (6, 6), (6, 6), (None, 3)]
+    assert_rows(join.components().select("doc_id", "component_id"), expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     long, text = prose(1, 400_000), prose(2, 90)
     stay = [(1, long), (3, text), (3, prose(3, 9)), (None, prose(4, 9)), (5, None), (6, None)]

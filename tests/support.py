@@ -80,6 +80,13 @@ def shuffle_files(spark):
     return sizes
 
 
+def bytes_shuffled(spark):
+    """How many bytes the local session has written to shuffles since it started."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def _sort_key(row):
     def part(value):
         if value is None or (isinstance(value, float) and math.isnan(value)):
