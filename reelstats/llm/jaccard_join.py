Keep token blocks and shingle sets out of the near-copy join's shuffles

Symptom: The ngram_jaccard_join query (op10) still wrote and read 1727 MB of shuffle for 0.51 GB of documents.
Evidence: 517 MB were stored token blocks, moved only to meet their counts. Twice 214 MB were the shingles of all candidate sets, of which the comparisons used 72 MB.
Fix: Store both tables in buckets as their tasks write them, so only the narrow side of each join is shuffled. Buckets follow the number of shuffle partitions, and nothing new is broadcast. Results are unchanged. The join now needs the right to create a table in the default database, and drops the entry at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 470 -> 478 s, shuffle 2.44 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.56 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2577 -> 2317 s, shuffle 25.72 -> 8.82 GB, spill 0.00 -> 0.00 GB, read 26.36 -> 26.34 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 203 -> 243 MB; with hot keys, at 0.6 GB of input CPU 338 -> 338 s, shuffle 0.70 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.78 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -23,7 +23,7 @@ from reelstats.llm.shingle_sets import shingle_sets
 from reelstats.llm.tables import document_key
 from reelstats.operators.components import connected_components
 from reelstats.operators.joins import lookup
-from reelstats.workspace import shuffle_files_released, stage
+from reelstats.workspace import joins_in_place, shuffle_files_released, stage
 
 # Sets per chunk in the first pass, where small chunks connect a cluster as well as large ones.
 _TRIAL_SETS = 32
@@ -64,7 +64,8 @@ class JaccardJoin:
         ``component_id`` is the smallest id that links lead to, the document's own included. Just
         one row of a component ``is_first``: that with the smallest id, then the smallest hash.
         """
-        with shuffle_files_released(self.sets.sparkSession):
+        spark = self.sets.sparkSession
+        with shuffle_files_released(spark), joins_in_place(spark):
             roots = _roots(self._compare(_trial_seats(self.members), every_link=False))
             placed = stage(_with_component(self.members, roots))
             missed = stage(self._compare(_complete_seats(placed), every_link=False))

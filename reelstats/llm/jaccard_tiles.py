@@ -34,20 +34,22 @@ def compare(seats: DataFrame, sets: DataFrame, threshold: Fraction, every_link:
 
     A seat's tile is its ``group`` with the chunks ``low`` and ``high``. Tiles are first assembled
     from bitmaps alone, and only the sets left with a possible partner follow with their shingles.
+    Those are looked up by ``home``, the bucket key of ``sets``, so that the others need not move.
     Unless ``every_link`` is wanted, a tile skips the pairs that its links already connect.
     """
-    seats = seats.select(*_SEAT)
+    seats, located = seats.select(*_SEAT), [*_SEAT, "home"]
 
     def screen(tile: pa.Table) -> pa.Table:
         is_possible = _possible_links(tile, threshold)
-        return tile.select(_SEAT).filter(is_possible.any(axis=0) | is_possible.any(axis=1))
+        return tile.select(located).filter(is_possible.any(axis=0) | is_possible.any(axis=1))
 
     def verify(tile: pa.Table) -> pa.Table:
         return _exact_links(tile.sort_by("node"), threshold, every_link)
 
-    signed = seats.join(sets.select("node", "n_shingles", "bitmap"), "node")
-    survivors = signed.groupBy(*_TILE).applyInArrow(screen, seats.schema)
-    loaded = survivors.join(sets.select("node", "n_shingles", "bitmap", "shingles"), "node")
+    sets = sets.select("home", "node", "n_shingles", "bitmap", "shingles")
+    signed = seats.join(sets.drop("shingles"), "node")
+    survivors = signed.groupBy(*_TILE).applyInArrow(screen, signed.select(located).schema)
+    loaded = survivors.join(sets, ["home", "node"])
     return loaded.groupBy(*_TILE).applyInArrow(verify, "node long, other long, similarity double")
 
 

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from reelstats.llm.arrays import offsets_of, owners_of, ranges, reduce_segments, tally
 from reelstats.llm.token_blocks import Block, corpus_totals, token_blocks, totals_in_order
 from reelstats.llm.words import scramble
-from reelstats.workspace import stage, staged
+from reelstats.workspace import home_of, joins_in_place, stage_in_buckets, staged, staged_in_buckets
 
 _SETS = (
     "doc_id long, text_hash long, n_shingles long, n_shared long, digest binary,"
-    " rarest array<long>, bitmap binary, shingles binary"
+    " rarest array<long>, bitmap binary, shingles binary, home long"
 )
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """A stored table with a unique ``node`` for each row of ``docs``.
+    """A stored table with a unique ``node`` for each row of ``docs``, bucketed by ``home``.
 
     Equal sets have the same 128-bit ``digest``, and at most ``n_shared`` of a set's shingles occur
     in another document too. With all shingles of the corpus ordered by their number of documents,
@@ -43,14 +43,20 @@ def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Da
     def describe(stored: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block.unpack(stored)
         described = _Sets.of(block, shingle_words).describe(totals_in_order(answers), threshold)
+        described["home"] = pa.repeat(stored["home"][0], len(block.documents))
         return pa.table(dict(zip(("doc_id", "text_hash"), block.documents.flatten())) | described)
 
-    with staged(token_blocks(docs, document, F.lit(0))) as blocks:
+    spark = docs.sparkSession
+    home = home_of(spark, "block")
+    packed = token_blocks(docs, document, F.lit(0)).withColumn("home", home)
+    with staged_in_buckets(packed, "home") as blocks:
         n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-        with staged(corpus_totals(blocks, count, n_tokens, short_keys=True)) as frequencies:
-            paired = blocks.groupBy("block").cogroup(frequencies.groupBy("block"))
-            sets = paired.applyInArrow(describe, _SETS)
-            return stage(sets.withColumn("node", F.monotonically_increasing_id()))
+        totals = corpus_totals(blocks.drop("home"), count, n_tokens, short_keys=True)
+        with staged(totals) as frequencies, joins_in_place(spark):
+            answers = frequencies.withColumn("home", home).groupBy("home", "block")
+            sets = blocks.groupBy("home", "block").cogroup(answers).applyInArrow(describe, _SETS)
+            numbered = sets.withColumn("node", F.monotonically_increasing_id())
+            return stage_in_buckets(numbered, "home")
 
 
 def bitmap_of(shingles: np.ndarray) -> bytes:

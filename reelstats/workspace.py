@@ -6,13 +6,17 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelstats.functions.columns import array_literal
 from reelstats.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A bucket is to be no larger than a shuffle partition, which by default is half an input split.
+_BUCKETS_PER_TASK = 2
 
 _staged_folders: list[str] = []
 
@@ -73,6 +77,21 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         _delete_staged(rows.sparkSession, folder)
 
 
+def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`stage`, for use in :func:`joins_in_place`; ``key`` comes from :func:`home_of`."""
+    return _write_buckets(rows, key)[0]
+
+
+@contextmanager
+def staged_in_buckets(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Like :func:`stage_in_buckets`, but the table is deleted after the block."""
+    table, folder = _write_buckets(rows, key)
+    try:
+        yield table
+    finally:
+        _delete_staged(rows.sparkSession, folder)
+
+
 class RollingStage:
     """Stages the successive states of a loop, and keeps only the newest in the shared folder."""
 
@@ -96,6 +115,26 @@ def _write_staged(rows: DataFrame) -> tuple[DataFrame, str]:
     return spark.read.schema(rows.schema).parquet(folder), folder
 
 
+def _write_buckets(rows: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """Spark learns of buckets only from its catalog; the entry can go once the table is opened."""
+    spark, name = rows.sparkSession, f"spark_catalog.default.reelstats_{uuid.uuid4().hex}"
+    folder = new_folder(spark, "stage")
+    # A task that stays below this number of open files need not sort its rows by bucket.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(_BUCKETS_PER_TASK + 1)}
+    with with_settings(spark, open_files):
+        rows.write.bucketBy(_n_buckets(spark), key).saveAsTable(name, "parquet", path=folder)
+    _staged_folders.append(folder)
+    try:
+        return spark.table(name), folder
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _n_buckets(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return _BUCKETS_PER_TASK * int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _delete_staged(spark: SparkSession, folder: str) -> None:
     _staged_folders.remove(folder)
     file_system, location = folders.resolve(spark, folder)
@@ -130,6 +169,25 @@ def shuffle_files_released(spark: SparkSession) -> AbstractContextManager[None]:
     return with_settings(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
+def home_of(spark: SparkSession, row_id: str) -> Column:
+    """A bucket key by which each task fills just two buckets, and tasks take the buckets in turn.
+
+    ``row_id`` comes from ``monotonically_increasing_id``, whose upper 31 bits number the task.
+    """
+    n_buckets = _n_buckets(spark)
+    # Buckets go by hash, so the tasks' own numbers would crowd some and leave others empty.
+    numbers = spark.range(8 * n_buckets, numPartitions=1)
+    one_per_bucket = numbers.groupBy(F.pmod(F.hash("id"), n_buckets)).agg(F.min("id"))
+    keys = sorted(key for _, key in one_per_bucket.collect())
+    turn = F.shiftright(row_id, 33) * _BUCKETS_PER_TASK + F.col(row_id) % _BUCKETS_PER_TASK
+    return array_literal(keys, "long")[turn % len(keys)]
+
+
+def joins_in_place(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a bucketed table is not shuffled if its key is one of a join's keys."""
+    return with_settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+
+
 def partitions_for(spark: SparkSession, amount: int, per_partition: int) -> int:
     """How many partitions hold ``amount`` with at most ``per_partition`` in each.
 

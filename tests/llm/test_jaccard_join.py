@@ -124,6 +124,18 @@ def test_shingles_are_counted_without_shuffling_whole_keys(spark):
     assert 0 < bytes_shuffled(spark) - earlier < 8 * 100 * 1000
 
 
+def test_blocks_and_unneeded_sets_are_not_shuffled(spread_out):
+    n_words = 20_000
+    docs = stage(documents(spread_out, [prose(1, n_words)] * 3))
+    earlier = bytes_shuffled(spread_out)
+    join = JaccardJoin.of(docs, threshold=1)
+    to_count = bytes_shuffled(spread_out) - earlier
+    assert_rows(join.components().select("component_id"), [(0,)] * 3)
+    to_compare = bytes_shuffled(spread_out) - earlier - to_count
+    # Counting a shingle takes about four bytes, and moving it with its set eight.
+    assert to_count < 3 * n_words * 5 and to_compare < n_words * 8
+
+
 @pytest.mark.parametrize("direct_shards", [1, 0], ids=["direct", "through relays"])
 def test_shingles_that_are_counted_together_stay_apart(spark, monkeypatch, direct_shards):
     words = [f"w{number}" for number in range(300_000)]

@@ -90,6 +90,19 @@ def test_table_staged_for_a_block_goes_even_if_the_block_fails(spark):
     assert not folder.exists() and other.count() == 2
 
 
+@pytest.mark.parametrize("n_tasks", [5, 10])
+def test_buckets_are_even_and_joined_in_place_without_a_trace_in_the_catalog(spread_out, n_tasks):
+    rows = spread_out.range(100, numPartitions=n_tasks).select(F.monotonically_increasing_id())
+    rows = rows.toDF("row").withColumn("home", workspace.home_of(spread_out, "row"))
+    with workspace.staged_in_buckets(rows, "home") as table, workspace.joins_in_place(spread_out):
+        files = [Path(urlparse(name).path) for name in table.inputFiles()]
+        assert len(files) == 2 * n_tasks and not spread_out.catalog.listTables("default", "reel*")
+        joined = table.join(rows, ["home", "row"]).select(F.spark_partition_id().alias("task"))
+        assert final_plan(joined).split("Initial Plan")[0].count("Exchange") == 1
+        assert_rows(joined, [(task,) for task in range(10)] * 10)
+    assert not any(path.exists() for path in files)
+
+
 def test_iteration_keeps_only_its_newest_state(spark):
     start, folders = workspace.stage(spark.range(1)), []
 
